@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.keys import lookup
+from orderloom.operators.keys import lookup, top_per_key
 from orderloom.sources.scratch import materialize
 
 TILE_ITEMS = 256
@@ -56,17 +56,12 @@ def frequent_pairs(rows: DataFrame, min_baskets: int, tile_items: int = TILE_ITE
 
 
 def _largest_baskets(entries: DataFrame, count: int) -> DataFrame:
-    """Per item, its ``count - 1`` largest baskets as ``deferred``, and the place of the next largest.
-
-    Spark applies the limit on the rank in each task before the shuffle, so a hot item stays small.
-    """
-    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.col("place").desc()))
+    """Per item, its ``count - 1`` largest baskets as ``deferred``, and the place of the next largest."""
     return (
-        entries.withColumn("rank", rank)
-        .where(F.col("rank") <= count)
+        top_per_key(entries, ["item"], [F.desc("size"), F.desc("basket")], count)
         .groupBy("item", "support")
         .agg(
-            F.collect_list(F.when(F.col("rank") < count, F.col("basket"))).alias("deferred"),
+            F.collect_list(F.when(F.col("row_num") < count, F.col("basket"))).alias("deferred"),
             F.min("place").alias("last_proposing"),
         )
     )

@@ -5,30 +5,51 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.session import shuffle_partitions
+
+ARRIVAL = ("src_seq",)
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str = "src_seq") -> DataFrame:
-    """The row with the lowest ``order`` of each key.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all tasks, ahead of a step whose cost is far beyond what their size suggests."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession))
+
 
-    As an aggregate, this sends at most one row per key and input task through the shuffle.
+def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first ``count`` rows of each key in a sort order, numbered from 1 in ``row_num``.
+
+    Spark applies the limit within each input task before the shuffle, as a partial
+    ``WindowGroupLimit``. A hot key therefore reaches its window as a few rows per task.
     """
-    return _one_per_key(rows, key, order, F.min_by)
+    row_num = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("row_num", row_num).where(F.col("row_num") <= count)
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str] = ARRIVAL) -> DataFrame:
+    """The first row of each key, by default the first to arrive."""
+    return top_per_key(rows, key, order, 1).drop("row_num")
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Column | str = "src_seq") -> DataFrame:
-    """The row with the highest ``order`` of each key. In a struct, null sorts first."""
-    return _one_per_key(rows, key, order, F.max_by)
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ARRIVAL) -> DataFrame:
+    """The last row of each key, by default the last to arrive. Null counts as earliest."""
+    return first_per_key(rows, key, [F.desc_nulls_last(name) for name in order])
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], order: Column | str, pick) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in key))
-    return rows.groupBy(*key).agg(pick(values, order).alias("_row")).select(*key, "_row.*")
+def first_of_new_keys(rows: DataFrame, stored_keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row to arrive of each key that is not stored yet: insert-if-absent in one shuffle.
+
+    Stored keys take part as rows without a ``src_seq``, which come before every arrival. Parts of
+    the key that ``stored_keys`` lacks count as null.
+    """
+    contenders = rows.unionByName(stored_keys, allowMissingColumns=True)
+    return first_per_key(contenders, key).where("src_seq IS NOT NULL")
 
 
 def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str] | str, how: str = "inner") -> DataFrame:
@@ -49,11 +70,3 @@ def with_keys_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
 def without_keys_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``. A key with a null part occurs nowhere."""
     return lookup(rows, other.select(*key).distinct(), key, "left_anti")
-
-
-def first_of_new_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The first row to arrive of each key that is not stored yet: insert-if-absent as a set operation.
-
-    Both sides are reduced to one row per key before they meet, and the join reuses that partitioning.
-    """
-    return first_per_key(rows, key).join(stored.select(*key).distinct(), list(key), "left_anti")

@@ -5,7 +5,7 @@ group and sort order instead, so that a large group is cut into consecutive *blo
 processed alone, and one summary row per block carries the result across the cuts. Block numbers
 depend on sampled boundaries, so they are fixed in a written table before anything uses them.
 
-The sort order must be unique within a group.
+The sort order must be unique within a group, and its columns must not be null.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.operators.keys import lookup
+from orderloom.session import shuffle_partitions
 from orderloom.sources.scratch import materialize
 
 _BLOCK = "_block"
@@ -34,18 +35,19 @@ class Counter(NamedTuple):
     where: Column | None = None
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], *counters: Counter) -> DataFrame:
-    """Add gapless numbers in sort order, with one shuffle however many counters there are.
+def number_rows(rows: DataFrame, order: Sequence[str], *counters: Counter) -> DataFrame:
+    """Add gapless numbers in ascending order, with one shuffle however many counters there are.
 
     Rows that a counter skips get null. The result is materialised, so it is cheap to read again.
     """
     # The low bits of this id count the rows of a partition from 0.
     position = F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
     placed = rows.repartitionByRange(*order)
-    for counter in counters:
-        counted = F.lit(True) if counter.where is None else F.coalesce(counter.where, F.lit(False))
-        placed = placed.sortWithinPartitions(*([] if counter.where is None else [~counted]), *order)
-        placed = placed.withColumn(counter.name, position).withColumn(counter.name, F.when(counted, F.col(counter.name)))
+    for name, _, where in counters:
+        counted = F.lit(True) if where is None else where
+        skipped_last = F.when(counted, F.col(order[0])).asc_nulls_last()
+        placed = placed.sortWithinPartitions(skipped_last, *order[1:]).withColumn(name, position)
+        placed = placed.withColumn(name, F.when(counted, F.col(name)))
     placed = materialize(placed.withColumn(_BLOCK, F.spark_partition_id()), "numbered")
 
     # One row of counts per shuffle partition.
@@ -60,8 +62,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], *counters: Count
     return placed.withColumns(numbers).drop(_BLOCK)
 
 
-def nth_row(rows: DataFrame, order: Sequence[Column | str], position: int) -> DataFrame:
-    """The row at a position of the sort order, counted from 1, or no row if there are too few."""
+def nth_row(rows: DataFrame, order: Sequence[str], position: int) -> DataFrame:
+    """The row at a position in ascending order, counted from 1, or no row if there are too few."""
     if position < 1:
         raise ValueError("positions count from 1")
     if position <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
@@ -125,7 +127,7 @@ class Sequences:
         carried = F.struct(*(t.aggregate(F.col("_end")[name]).over(so_far).alias(name) for name, t in totals.items()))
 
         in_block = self._in_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = self.blocks.withColumns({name: t.aggregate(t.value).over(in_block) for name, t in totals.items()})
+        local = self._block_per_task().withColumns({name: t.aggregate(t.value).over(in_block) for name, t in totals.items()})
         joined = self._hand_over(local, open_ends, carried, F.lead)
         combined = {name: total.combine(F.col(name), F.col("_carried")[name]) for name, total in totals.items()}
         return replace(self, blocks=joined.withColumns(combined).drop("_carried"))
@@ -142,7 +144,7 @@ class Sequences:
         edge_row = F.struct(self._group_key().alias("_group"), value.alias("value"))
         ends = self.blocks.groupBy(_BLOCK).agg(edge(edge_row, F.struct(*self.group, *self.order)).alias("_end"))
         wrapped = F.struct(value.alias("value"))
-        local = self.blocks.withColumn("_local", neighbour(wrapped).over(self._in_block()))
+        local = self._block_per_task().withColumn("_local", neighbour(wrapped).over(self._in_block()))
         joined = self._hand_over(local, ends, F.struct("_end.value"), receiver)
         blocks = joined.withColumn(name, F.coalesce("_local", "_carried")["value"]).drop("_local", "_carried")
         return replace(self, blocks=blocks)
@@ -160,7 +162,11 @@ class Sequences:
         continues = (F.col(_BLOCK) == F.col("_to_block")) & (self._group_key() == F.col("_to_group"))
         return rows.join(F.broadcast(handed), continues, "left").drop("_to_block", "_to_group")
 
-    def _in_block(self):
+    def _block_per_task(self) -> DataFrame:
+        """Hashing the block numbers would give some tasks several blocks and others none."""
+        return self.blocks.repartitionById(shuffle_partitions(self.blocks.sparkSession), _BLOCK)
+
+    def _in_block(self) -> WindowSpec:
         return Window.partitionBy(_BLOCK, *self.group).orderBy(*self.order)
 
     def _group_key(self) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.keys import spread
+
 MAX_EDITS = 2
 LONG_TEXT = 100
 
@@ -15,9 +17,7 @@ def near_pairs(texts: DataFrame, long_text: int = LONG_TEXT) -> DataFrame:
     Texts meet through keys that any such pair must share, and each meeting is then measured, so no
     pair is missed and none is wrong.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Every text fans out into hundreds of keys, so the partitions must not be sized by the texts alone.
-    distinct = texts.select("text").dropna().distinct().repartition(partitions, "text")
+    distinct = spread(texts.select("text").dropna().distinct())
     size = F.length("text")
     short = _meetings(_deletion_keys(distinct.where(size <= long_text + MAX_EDITS)))
     long = _long_meetings(distinct.where(size > long_text))

@@ -29,6 +29,11 @@ def payments_by_line(lines: DataFrame, payments: DataFrame) -> DataFrame:
     return payments.join(line_facts(lines), "order_line_id")
 
 
+def invoiced_order_refs(lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """The distinct ``order_ref`` of the lines that have a payment."""
+    return payments_by_line(lines, payments.select("order_line_id").distinct()).select("order_ref").distinct()
+
+
 def payments_by_order(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
     """Each payment with the columns of its line and of that line's order."""
     return payments_by_line(lines, payments).join(orders, "order_ref")

@@ -28,7 +28,7 @@ def merge_order_statuses(warehouse: Warehouse, staging: DataFrame, ref_len: int
     """
     headers = staging.where(is_header(ref_len) & F.col("order_status").isin(*ORDER_STATUSES))
     offered = headers.select("order_ref", "sent_at", "src_seq", F.col("order_status").alias("new_status"))
-    newest = last_per_key(offered, ORDERS.key, F.struct("sent_at", "src_seq"))
+    newest = last_per_key(offered, ORDERS.key, ["sent_at", "src_seq"])
     applied = (
         newest.join(warehouse.recover().read(ORDERS), "order_ref")
         .join(status_times(warehouse), "order_ref", "left")

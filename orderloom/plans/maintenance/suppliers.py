@@ -46,7 +46,7 @@ def upsert_details(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     latest = last_per_key(fit.select("src_seq", *SUPPLIERS.key, F.struct(*_DETAILS).alias("latest")), SUPPLIERS.key)
 
     known = plan.stored.suppliers.withColumn("outcome", F.lit("updated"))
-    unknown = SUPPLIERS.conform(plan.new_suppliers).withColumn("outcome", F.lit("inserted"))
+    unknown = SUPPLIERS.conform(plan.new_rows(SUPPLIERS)).withColumn("outcome", F.lit("inserted"))
     changes = (
         lookup(known.unionByName(unknown), latest, SUPPLIERS.key)
         .where((F.col("outcome") == "inserted") | (F.struct(*_DETAILS) != F.col("latest")))

@@ -9,7 +9,7 @@ from orderloom.functions.amounts import has_slip, parse_amount, repair_slip
 from orderloom.functions.refs import row_kind
 from orderloom.plans.migration.plan import LoadPlan
 from orderloom.plans.migration.rules import is_fit
-from orderloom.schema import LINES, MONEY_TOTAL, ORDERS, SUPPLIERS, Table
+from orderloom.schema import LINES, MONEY_TOTAL, ORDERS, PAYMENTS, SUPPLIERS, Table
 
 
 def row_outcomes(plan: LoadPlan) -> DataFrame:
@@ -18,8 +18,8 @@ def row_outcomes(plan: LoadPlan) -> DataFrame:
     A fate is ``rejected``, ``stored`` (known before the load), ``added`` or ``repeat``. Rows that are
     neither header nor line are ``ignored``.
     """
-    as_supplier = _fates(plan, SUPPLIERS, row_kind(plan.ref_len).alias("row_kind"))
-    as_row = _fates(plan, ORDERS).unionByName(_fates(plan, LINES))
+    as_supplier = _fates(plan, SUPPLIERS, plan.supplier_rows, row_kind(plan.ref_len).alias("row_kind"))
+    as_row = _fates(plan, ORDERS, plan.headers).unionByName(_fates(plan, LINES, plan.lines))
     reasons = F.concat_ws("; ", "supplier.reason", "row.reason")
     return (
         as_supplier.alias("supplier")
@@ -34,7 +34,7 @@ def row_outcomes(plan: LoadPlan) -> DataFrame:
     )
 
 
-def _fates(plan: LoadPlan, table: Table, *further: Column) -> DataFrame:
+def _fates(plan: LoadPlan, table: Table, judged: DataFrame, *further: Column) -> DataFrame:
     # A fit row's key is either added by this load or was stored, so the stored table is not needed.
     added = plan.new_rows(table).select(*table.key, F.col("src_seq").alias("added_by"))
     fate = (
@@ -43,8 +43,8 @@ def _fates(plan: LoadPlan, table: Table, *further: Column) -> DataFrame:
         .when(F.col("added_by") == F.col("src_seq"), "added")
         .otherwise("repeat")
     )
-    judged = plan.judged_rows(table).join(added, list(table.key), "left")
-    return judged.select("src_seq", fate.alias("fate"), F.when(~is_fit(), F.col("reason")).alias("reason"), *further)
+    reason = F.when(~is_fit(), F.col("reason")).alias("reason")
+    return judged.join(added, list(table.key), "left").select("src_seq", fate.alias("fate"), reason, *further)
 
 
 def header_conflicts(plan: LoadPlan) -> DataFrame:
@@ -77,7 +77,7 @@ def substituted_amounts(plan: LoadPlan) -> DataFrame:
     )
     loaded, corrected = F.col("invoice_amount"), F.col("corrected_amount")
     return (
-        plan.new_payments.join(mistyped, "src_seq")
+        plan.new_rows(PAYMENTS).join(mistyped, "src_seq")
         .where(~loaded.eqNullSafe(corrected))
         .select(
             "payment_id",

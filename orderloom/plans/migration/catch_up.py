@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.refs import is_invoiced
 from orderloom.operators.keys import first_per_key, lookup, with_keys_in
-from orderloom.operators.ordering import number_rows
+from orderloom.operators.ordering import Counter, number_rows
 from orderloom.plans.migration.load import additions
-from orderloom.plans.migration.plan import LoadPlan, next_ids
+from orderloom.plans.migration.plan import LoadPlan
 from orderloom.plans.migration.rules import UNKNOWN_ORDER, is_fit
 from orderloom.schema import LINES, PAYMENTS, QUARANTINE, REF_LEN, STAGING
 from orderloom.sources.scratch import materialize
@@ -26,7 +26,7 @@ def replay_held_lines(warehouse: Warehouse, delivery: str, ref_len: int = REF_LE
     held = quarantine.where((F.col("delivery") == delivery) & (F.col("reason") == UNKNOWN_ORDER))
     plan = LoadPlan(STAGING.conform(held), warehouse.stored(), ref_len, corrected)
 
-    new_ids = plan.new_lines.select("src_seq", "order_line_id", "payment_id")
+    new_ids = plan.new_rows(LINES).select("src_seq", "order_line_id", "payment_id")
     outcome = F.when(~is_fit(), "waiting").when(F.col("order_line_id").isNotNull(), "added").otherwise("repeat")
     outcomes = plan.lines.join(new_ids, "src_seq", "left").select(
         "src_seq", "order_ref", outcome.alias("outcome"), "order_line_id", "payment_id"
@@ -56,6 +56,7 @@ def recover_invoices(warehouse: Warehouse, plan: LoadPlan) -> DataFrame:
     """After a load, append the instalments and late invoices that it passed over, and return them."""
     stored = warehouse.recover().stored((LINES, PAYMENTS))
     lost = lost_invoices(plan, stored.lines, stored.payments)
-    recovered = number_rows(lost, ["src_seq"], next_ids(PAYMENTS, stored.payments))
+    highest = stored.payments.agg(F.max("payment_id")).first()[0] or 0
+    recovered = number_rows(lost, ["src_seq"], Counter("payment_id", highest + 1))
     warehouse.commit(append(PAYMENTS, recovered))
     return recovered

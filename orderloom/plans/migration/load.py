@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import total
-from orderloom.operators.keys import union_all, without_keys_in
-from orderloom.plans.migration.plan import LoadPlan
-from orderloom.plans.migration.rules import is_fit
+from orderloom.operators.keys import first_of_new_keys, union_all
+from orderloom.plans.migration.plan import LoadPlan, faults_of
+from orderloom.plans.migration.rules import AMBIGUOUS_SUPPLIER, is_fit
 from orderloom.schema import LINES, MONEY, MONEY_TOTAL, ORDERS, QUARANTINE, REF_LEN, STORED_TABLES, SUPPLIERS, Table
 from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import LOAD_COLUMN, Warehouse, Write, append
@@ -97,29 +97,22 @@ def fatal_rows(plan: LoadPlan) -> DataFrame:
     """
     lookup_fails = {
         SUPPLIERS: _lacks_key(SUPPLIERS),
-        ORDERS: F.coalesce(F.col("supplier_matches") > 1, F.lit(False)),
+        ORDERS: F.col("reason").contains(AMBIGUOUS_SUPPLIER),
         LINES: _lacks_key(LINES),
     }
-    return union_all(_fatal_for(plan, table, fails) for table, fails in lookup_fails.items())
+    fatal = []
+    for table, fails in lookup_fails.items():
+        screened = plan.screened(table).select("src_seq", "reason", *table.key)
+        unfit_firsts = first_of_new_keys(screened, plan.stored_keys(table), table.key).where(~is_fit() & ~fails)
+        failing = (plan.supplier_rows if table == SUPPLIERS else screened).where(fails)
+        fatal += [faults_of(unfit_firsts, table), faults_of(failing, table)]
+    return union_all(fatal)
 
 
 def _lacks_key(table: Table) -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in table.key))
 
 
-def _fatal_for(plan: LoadPlan, table: Table, lookup_fails: Column) -> DataFrame:
-    # A row whose lookup fails forms a group of its own, with a null key that matches nothing stored.
-    key = [F.when(~lookup_fails, F.col(name)).alias(name) for name in table.key]
-    firsts = (
-        plan.judged_rows(table)
-        .groupBy(*key, F.when(lookup_fails, F.col("src_seq")).alias("alone"))
-        .agg(F.min("src_seq").alias("src_seq"), F.min_by("reason", "src_seq").alias("reason"))
-        .where(~is_fit())
-    )
-    new = without_keys_in(firsts, plan.stored.rows_of(table), table.key)
-    return new.select("src_seq", F.lit(table.name).alias("target_table"), "reason")
-
-
 def control_totals(warehouse: Warehouse, load_id: str | None) -> DataFrame:
     """Per table, what a load added and what the table holds now, counted from the written files."""
     added = F.col(LOAD_COLUMN) == load_id

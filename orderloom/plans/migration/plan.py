@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.refs import is_invoiced, is_line, parent_ref
@@ -16,6 +16,10 @@ from orderloom.plans.migration.rules import is_fit, with_reason
 from orderloom.schema import LINES, ORDERS, PAYMENTS, REF_LEN, STORED_TABLES, SUPPLIERS, Stored, Table
 from orderloom.sources.scratch import materialize
 
+# A delivery is small if it has at most this many rows and is outnumbered this many times by a stored table.
+SMALL_DELIVERY_ROWS = 5_000_000
+SMALL_DELIVERY_RATIO = 20
+
 
 class LoadPlan:
     """The verdict on every row of a delivery, and the new rows of each table.
@@ -41,18 +45,13 @@ class LoadPlan:
         """Every feed row as a supplier, with the ``reason`` why it is unfit."""
         return judged_suppliers(self.feed)
 
-    @cached_property
-    def new_suppliers(self) -> DataFrame:
-        # Nearly all rows repeat a supplier word for word, so only the distinct spellings are judged.
-        spellings = self.staging.groupBy(*SUPPLIER_COLUMNS).agg(F.min("src_seq").alias("src_seq"))
-        added = self._first_new(SUPPLIERS, judged_suppliers(feed_rows(spellings)), SUPPLIERS.columns)
-        return number_rows(added, ["src_seq"], self._ids(SUPPLIERS))
-
     @cached_property
     def headers(self) -> DataFrame:
         """The parsed headers, with their ``supplier_id`` and the ``reason`` why they are unfit."""
-        ids = self.after(SUPPLIERS).groupBy(*SUPPLIERS.key).agg(
-            F.min("supplier_id").alias("supplier_id"), F.count("*").alias("supplier_matches")
+        ids = (
+            self.after(SUPPLIERS)
+            .groupBy(*SUPPLIERS.key)
+            .agg(F.min("supplier_id").alias("supplier_id"), F.count("*").alias("supplier_matches"))
         )
         return with_reason(
             lookup(as_headers(self.feed, self.ref_len), ids, SUPPLIERS.key, "left"),
@@ -61,10 +60,6 @@ class LoadPlan:
             F.when(F.col("supplier_matches") > 1, rules.AMBIGUOUS_SUPPLIER),
         )
 
-    @cached_property
-    def new_orders(self) -> DataFrame:
-        return materialize(self._first_new(ORDERS, self.headers, ORDERS.columns), "new-orders")
-
     @cached_property
     def lines(self) -> DataFrame:
         """The parsed lines, with the ``reason`` why they are unfit.
@@ -73,7 +68,8 @@ class LoadPlan:
         first and is normally tiny, in which case Spark broadcasts it and the lines are not shuffled.
         """
         named = self.staging.where(is_line(self.ref_len)).select(parent_ref(self.ref_len).alias("order_ref"))
-        absent = named.distinct().join(self.after(ORDERS), "order_ref", "left_anti")
+        known = self.stored_keys(ORDERS).unionByName(self.new_rows(ORDERS).select("order_ref"))
+        absent = named.distinct().join(known, "order_ref", "left_anti")
         absent = materialize(absent.selectExpr("order_ref AS order_parent_ref", "true AS orphan"), "absent-orders")
         return with_reason(
             as_lines(self.feed, self.ref_len, self.corrected).join(absent, "order_parent_ref", "left"),
@@ -81,56 +77,107 @@ class LoadPlan:
             F.when(F.col("orphan"), rules.UNKNOWN_ORDER),
         )
 
-    @cached_property
-    def new_lines(self) -> DataFrame:
-        """The new lines, each with the columns of its payment, so that both get their ids in one pass."""
-        added = self._first_new(LINES, self.lines, LINES.columns + PAYMENTS.columns)
-        counters = [self._ids(LINES)]
-        if PAYMENTS in self.tables:
-            counters.insert(0, self._ids(PAYMENTS)._replace(where=is_invoiced()))
-        return number_rows(added, ["src_seq"], *counters)
+    def screened(self, table: Table) -> DataFrame:
+        """The rows that a table gains and the unfit ones, as a scratch table. Repeats are gone.
 
-    @property
-    def new_payments(self) -> DataFrame:
-        """Only a row that adds a line adds a payment. A later invoice for a known line is passed over."""
-        return self.new_lines.where(is_invoiced())
+        A line carries the columns of its payment. A supplier row stands for all that spell it alike.
+        """
+        if table == SUPPLIERS:
+            return self._screened_suppliers
+        return self._screened_headers if table == ORDERS else self._screened_lines
 
     def new_rows(self, table: Table) -> DataFrame:
-        """The rows to add to a table, each with the ``src_seq`` of the feed row it came from."""
-        step = {SUPPLIERS: "new_suppliers", ORDERS: "new_orders", LINES: "new_lines", PAYMENTS: "new_payments"}
-        return getattr(self, step[table])
+        """The rows to add to a table, with their ids and the ``src_seq`` they came from.
 
-    def judged_rows(self, table: Table) -> DataFrame:
-        """The feed rows that are offered to a table, with their ``reason``."""
-        return getattr(self, {SUPPLIERS: "supplier_rows", ORDERS: "headers", LINES: "lines"}[table])
+        Only a row that adds a line adds a payment. A later invoice for a known line is passed over.
+        """
+        return self.screened(table).where(is_fit() & is_invoiced() if table == PAYMENTS else is_fit())
 
     def after(self, table: Table) -> DataFrame:
         """A table as it will be after the load."""
         return self.stored.rows_of(table).unionByName(table.conform(self.new_rows(table)))
 
     def rejected(self) -> DataFrame:
-        """The unfit rows as they were sent, once for each table that turns them down."""
-        return union_all(
-            as_rejected(self.judged_rows(table).where(~is_fit()), table) for table in self.tables if table != PAYMENTS
+        """The unfit rows as they were sent, with a ``reason`` for each ``target_table`` that turns them down.
+
+        The faults are written first, so that the feed is not shuffled to meet what are normally few rows.
+        """
+        faults = union_all(
+            faults_of(self.screened(table).where(~is_fit()), table, "spelling" if table == SUPPLIERS else "NULL AS spelling")
+            for table in self.tables
+            if table != PAYMENTS
         )
+        faults = materialize(faults, "faults")
+        of_suppliers = self.staging.withColumn("spelling", _spelling()).join(faults.drop("src_seq"), "spelling")
+        of_rows = self.staging.join(faults.where("spelling IS NULL"), "src_seq")
+        return of_suppliers.unionByName(of_rows).drop("spelling")
 
-    def _first_new(self, table: Table, judged: DataFrame, wanted: list[str]) -> DataFrame:
-        fit = judged.where(is_fit()).selectExpr("src_seq", *(name for name in judged.columns if name in wanted))
-        return first_of_new_keys(fit, self.stored.rows_of(table), table.key)
+    def stored_keys(self, table: Table) -> DataFrame:
+        """The stored keys that the delivery has to be compared with.
 
-    def _ids(self, table: Table) -> Counter:
-        return next_ids(table, self.stored.rows_of(table))
+        A small delivery should not cost a shuffle of the whole history. Its order refs are then
+        broadcast, as hashes, to drop the keys of all other orders while they are scanned.
+        """
+        keys = self.stored.rows_of(table).select(*table.key)
+        if table == SUPPLIERS or not self._is_small_beside(table):
+            return keys
+        order = F.xxhash64(parent_ref(self.ref_len))
+        mentioned = self.staging.select(order.alias("mentioned")).distinct()
+        return keys.join(F.broadcast(mentioned), order == F.col("mentioned"), "left_semi")
 
+    @cached_property
+    def _screened_suppliers(self) -> DataFrame:
+        # Nearly all rows repeat a supplier word for word, so only the distinct spellings are judged.
+        spellings = self.staging.groupBy(*SUPPLIER_COLUMNS).agg(F.min("src_seq").alias("src_seq"))
+        judged = judged_suppliers(feed_rows(spellings.withColumn("spelling", _spelling())))
+        rows = self._without_repeats(SUPPLIERS, judged, [*SUPPLIERS.columns, "spelling"])
+        return number_rows(rows, ["src_seq"], Counter("supplier_id", self._next_id(SUPPLIERS), is_fit()))
+
+    @cached_property
+    def _screened_headers(self) -> DataFrame:
+        return materialize(self._without_repeats(ORDERS, self.headers, ORDERS.columns), "headers")
+
+    @cached_property
+    def _screened_lines(self) -> DataFrame:
+        rows = self._without_repeats(LINES, self.lines, LINES.columns + PAYMENTS.columns)
+        counters = [Counter("order_line_id", self._next_id(LINES), is_fit())]
+        if PAYMENTS in self.tables:
+            counters.insert(0, Counter("payment_id", self._next_id(PAYMENTS), is_fit() & is_invoiced()))
+        return number_rows(rows, ["src_seq"], *counters)
 
-def next_ids(table: Table, rows: DataFrame) -> Counter:
-    """The ids that follow the highest one in use, or start at 1."""
-    highest = rows.agg(F.max(table.id_column)).first()[0]
-    return Counter(table.id_column, start=(highest or 0) + 1)
+    def _without_repeats(self, table: Table, judged: DataFrame, wanted: list[str]) -> DataFrame:
+        """Each unfit row competes in a group of its own, so one pass yields the new rows and the faults."""
+        columns = [name for name in judged.columns if name in wanted]
+        rows = judged.selectExpr("src_seq", "reason", *columns, "IF(reason = '', NULL, src_seq) AS alone")
+        return first_of_new_keys(rows, self.stored_keys(table), [*table.key, "alone"]).drop("alone")
+
+    @cached_property
+    def _extents(self) -> dict:
+        """The row count and highest id of each stored table, and the row count of the delivery, from one job."""
+
+        def extent(name: str, rows: DataFrame, ids: str = "0") -> DataFrame:
+            return rows.selectExpr(f"'{name}' AS name", "count(*) AS size", f"coalesce(max({ids}), 0) AS highest")
+
+        stored = (
+            extent(table.name, self.stored.rows_of(table), "0" if table == ORDERS else table.id_column)
+            for table in self.tables
+        )
+        return {row.name: row for row in union_all([extent("delivery", self.staging), *stored]).collect()}
+
+    def _next_id(self, table: Table) -> int:
+        return self._extents[table.name].highest + 1
+
+    def _is_small_beside(self, table: Table) -> bool:
+        return self._extents["delivery"].size <= min(SMALL_DELIVERY_ROWS, self._extents[table.name].size // SMALL_DELIVERY_RATIO)
 
 
 def judged_suppliers(feed: DataFrame) -> DataFrame:
     return with_reason(as_suppliers(feed), rules.supplier_rules())
 
 
-def as_rejected(judged: DataFrame, table: Table) -> DataFrame:
-    return judged.select(F.lit(table.name).alias("target_table"), "reason", "raw.*")
+def faults_of(judged: DataFrame, table: Table, *further: str) -> DataFrame:
+    return judged.selectExpr("src_seq", f"'{table.name}' AS target_table", "reason", *further)
+
+
+def _spelling() -> Column:
+    return F.struct(*SUPPLIER_COLUMNS)

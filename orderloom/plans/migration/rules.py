@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -88,12 +88,19 @@ def is_fit() -> Column:
     return F.col("reason") == ""
 
 
-def violations(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
+def violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per feed row and broken rule, with the value as it was sent."""
-    found = ", ".join(
-        f"IF({rule.broken}, named_struct('target_table', '{rule.table.name}', 'column_name', '{rule.column}',"
-        f" 'rule', '{rule.name}', 'value', raw.{rule.column}), NULL)"
-        for rule in rules
+    tables = {rule.column: rule.table.name for rule in rules}
+    return (
+        with_reason(rows, rules)
+        .where(~is_fit())
+        .selectExpr("src_seq", "raw", "explode(split(reason, '; ')) AS fault")
+        .selectExpr("*", "substring_index(fault, ': ', 1) AS column_name", "substring_index(fault, ': ', -1) AS rule")
+        .selectExpr(
+            "src_seq",
+            "column_name",
+            "rule",
+            f"decode(column_name, {', '.join(f'{name!r}, {table!r}' for name, table in tables.items())}) AS target_table",
+            f"decode(column_name, {', '.join(f'{name!r}, raw.{name}' for name in tables)}) AS value",
+        )
     )
-    listed = rows.selectExpr("src_seq", f"explode(array({found})) AS violation")
-    return listed.where("violation IS NOT NULL").select("src_seq", "violation.*")

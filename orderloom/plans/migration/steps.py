@@ -36,18 +36,17 @@ def invoiced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first row to name each supplier and contact, fit or not."""
     named = _feed(spark, data_dir).dropna(subset=list(SUPPLIERS.key))
-    return _offered_to(SUPPLIERS, first_per_key(_offered_to(SUPPLIERS, as_suppliers(named)), SUPPLIERS.key))
+    return first_per_key(_offered_to(SUPPLIERS, as_suppliers(named)), SUPPLIERS.key)
 
 
 def first_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first header of each order, fit or not."""
-    return _offered_to(ORDERS, first_per_key(header_rows(spark, data_dir), ORDERS.key))
+    return first_per_key(header_rows(spark, data_dir), ORDERS.key)
 
 
 def first_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first row of each line ref, description and parsed amount, fit or not."""
-    lines = _offered_to(LINES, keyed_lines(Dataset(spark, data_dir).staging))
-    return _offered_to(LINES, first_per_key(lines, LINES.key))
+    return first_per_key(_offered_to(LINES, keyed_lines(Dataset(spark, data_dir).staging)), LINES.key)
 
 
 def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that the load would give its new lines and their payments, in order of arrival."""
     data = Dataset(spark, data_dir)
-    return LoadPlan(data.staging, data.stored()).new_lines.select("src_seq", "order_line_id", "payment_id")
+    return LoadPlan(data.staging, data.stored()).new_rows(LINES).select("src_seq", "order_line_id", "payment_id")
 
 
 def lookup_supplier_id(spark: SparkSession, data_dir: str) -> DataFrame:

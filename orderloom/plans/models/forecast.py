@@ -33,6 +33,7 @@ def spend_forecast(orders: DataFrame, horizon: int = 3) -> DataFrame:
     ).agg(
         F.count("*").alias("orders"),
         total("order_total_amount").cast("double").alias("spend"),
+        F.sum(F.col("order_total_amount").cast("double") ** 2).alias("squared_totals"),
         F.max(F.dayofmonth("order_date") / F.dayofmonth(F.last_day("order_date"))).alias("elapsed"),
     )
     monthly = materialize(monthly, "monthly-spend")
@@ -49,13 +50,16 @@ def spend_forecast(orders: DataFrame, horizon: int = 3) -> DataFrame:
     # Months without orders add nothing to either sum, so they need no rows.
     level = F.sum(weight * F.col("spend")) / all_exposure
     scatter = (F.sum(weight * F.col("spend") ** 2 / exposure) - level**2 * all_exposure) / all_weight
+    # Even a steady category varies by the luck of which orders fall into a month.
+    luck = F.sum(weight * F.col("squared_totals")) / all_exposure - level**2 * all_exposure / F.sum(weight * F.col("orders"))
     ahead = (
         monthly.groupBy("category")
-        .agg(level.alias("level"), F.greatest(scatter, F.lit(0.0)).alias("scatter"), F.count("*").alias("active_months"))
+        .agg(level.alias("level"), F.greatest(scatter, luck, F.lit(0.0)).alias("scatter"), F.count("*").alias("active_months"))
         .withColumn("month", F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon))))
     )
     expected = F.col("level") * activity
-    margin = _Z_80_PERCENT * F.sqrt(F.col("scatter") * activity)
+    # The second term allows for the error in the level itself.
+    margin = _Z_80_PERCENT * F.sqrt(F.col("scatter") * (activity + activity**2 / all_exposure))
     return ahead.select(
         "category",
         F.make_date(F.floor(month / 12), month % 12 + 1, F.lit(1)).alias("forecast_month"),

@@ -72,9 +72,10 @@ def invoice_lags(orders: DataFrame, lines: DataFrame, payments: DataFrame, cut_o
     effect. Each effect is shrunk toward zero while it rests on few orders, so an unseen supplier gets
     its category's lag. Working in logarithms aims at the typical lag and not at the long tail.
     """
-    first_invoices = payments_by_line(lines, payments).groupBy("order_ref").agg(F.min("invoice_date").alias("invoiced_on"))
+    earliest = F.min("invoice_date").alias("invoice_date")
+    first_invoices = payments_by_line(lines, payments.groupBy("order_line_id").agg(earliest)).groupBy("order_ref").agg(earliest)
     categorised = orders.withColumn("category", spend_category(F.col("order_description")))
-    log_lag = F.log1p(F.greatest(F.datediff("invoiced_on", "order_date"), F.lit(0)))
+    log_lag = F.log1p(F.greatest(F.datediff("invoice_date", "order_date"), F.lit(0)))
     training = categorised.where(F.col("order_date") <= cut_off).join(first_invoices, "order_ref")
     # The effects need only the sum and count of each category and supplier.
     cells = training.groupBy(*_LAG_PRIOR_ROWS).agg(stable_sum(log_lag).alias("log_lags"), F.count("*").alias("orders"))

@@ -11,7 +11,7 @@ from orderloom.functions.amounts import parse_amount, repair_slip
 from orderloom.functions.dates import parse_day_first
 from orderloom.functions.refs import is_header, is_invoiced, is_line, parent_ref
 from orderloom.functions.text import article
-from orderloom.operators.keys import first_per_key, lookup
+from orderloom.operators.keys import first_per_key, lookup, union_all
 from orderloom.plans.migration.feed import feed_rows
 from orderloom.plans.models.fitting import STABLE_DIGITS, stable_sum
 from orderloom.schema import LINE_STATUSES, ORDER_STATUSES, PAYMENT_STATUSES, REF_LEN
@@ -34,91 +34,86 @@ class Cell(NamedTuple):
     needed: Column
     value: Column
     reading: Column
-    contexts: dict[str, Column]
+    contexts: Column
 
 
 def repair_suggestions(staging: DataFrame, ref_len: int = REF_LEN) -> DataFrame:
     """One row per missing or unreadable value, with the best ``suggested_value``, if any, and its grounds.
 
-    Values are proposed by reading the text leniently, and by the readable rows that share a context
-    with it, such as its order or its invoice. How far each kind of context can be trusted is measured
-    on the readable rows. Proposals of the same value reinforce each other in ``confidence``.
+    Text that can be read leniently, such as ``$27,500`` or ``Canceled``, is taken at its word. Any
+    other value is proposed by the readable rows that share a context with it, such as its order or its
+    invoice, and how far each kind of context can be trusted is measured on those rows. Proposals of
+    the same value reinforce each other in ``confidence``. They are meant for review, not for loading.
     """
-    cells = materialize(_cells(staging, ref_len), "cells")
-    broken = cells.where("value IS NULL")
-    by_context = lookup(broken.selectExpr("*", "explode(contexts) AS (evidence, context)"), _usual_values(cells), ["evidence", "context"])
+    feed, kinds = feed_rows(staging), _cell_kinds(ref_len)
+    broken = materialize(union_all(_broken_cells(feed, kind) for kind in kinds), "broken-cells")
+    in_context = broken.selectExpr("*", "explode(contexts) AS (evidence, context)")
+    by_context = lookup(in_context, _usual_values(feed, kinds), ["evidence", "context"])
     by_reading = broken.where("reading IS NOT NULL").withColumns(
         {"evidence": F.lit("its own text"), "suggested_value": F.col("reading"), "trust": F.lit(_READING_CONFIDENCE)}
     )
     key = ["src_seq", "column_name"]
-    proposal = [*key, "suggested_value", "evidence", "trust"]
     doubt = F.exp(stable_sum(F.log1p(-F.least("trust", F.lit(_MAX_CONFIDENCE)))))
     proposals = (
-        by_context.select(*proposal)
-        .unionByName(by_reading.select(*proposal))
+        by_context.where("reading IS NULL OR reading = suggested_value")
+        .drop("context")
+        .unionByName(by_reading)
         .groupBy(*key, "suggested_value")
         .agg(
             F.round(1 - doubt, STABLE_DIGITS).alias("confidence"),
             F.array_join(F.array_sort(F.collect_list("evidence")), ", ").alias("evidence"),
         )
     )
-    best = first_per_key(proposals, key, F.struct(-F.col("confidence"), "suggested_value"))
+    best = first_per_key(proposals, key, [F.desc("confidence"), "suggested_value"])
     return broken.select(*key, "raw_value").join(best, key, "left")
 
 
-def _usual_values(cells: DataFrame) -> DataFrame:
+def _broken_cells(feed: DataFrame, kind: Cell) -> DataFrame:
+    return feed.where(kind.needed & kind.value.isNull()).select(
+        "src_seq",
+        F.lit(kind.column).alias("column_name"),
+        F.col(kind.column).alias("raw_value"),
+        kind.reading.cast("string").alias("reading"),
+        kind.contexts.alias("contexts"),
+    )
+
+
+def _usual_values(feed: DataFrame, kinds: list[Cell]) -> DataFrame:
     """The most common readable value of each context, and the ``trust`` that another row has it too."""
-    tallies = (
-        cells.where("value IS NOT NULL")
-        .selectExpr("value", "explode(contexts) AS (evidence, context)")
-        .where("context IS NOT NULL")
-        .groupBy("evidence", "context", "value")
-        .agg(F.count("*").alias("copies"))
+    sightings = union_all(
+        feed.select(kind.value.cast("string").alias("suggested_value"), kind.contexts.alias("contexts")).selectExpr(
+            "suggested_value", "explode(IF(suggested_value IS NULL, NULL, contexts)) AS (evidence, context)"
+        )
+        for kind in kinds
     )
     copies = F.col("copies")
-    contexts = tallies.groupBy("evidence", "context").agg(
-        F.min_by("value", F.struct(-copies, "value")).alias("suggested_value"),
-        F.max(copies).alias("agreeing"),
-        F.sum(copies).alias("rows"),
+    contexts = (
+        sightings.where("context IS NOT NULL")
+        .groupBy("evidence", "context", "suggested_value")
+        .agg(F.count("*").alias("copies"))
+        .groupBy("context", "evidence")
+        .agg(
+            F.min_by("suggested_value", F.struct(-copies, "suggested_value")).alias("suggested_value"),
+            F.max(copies).alias("agreeing"),
+            F.sum(copies).alias("rows"),
+        )
     )
     contexts = materialize(contexts, "contexts")
     # One row always agrees with itself, so it is left out of both counts.
     agreeing, others = F.col("agreeing") - 1, F.col("rows") - 1
-    track_records = contexts.groupBy("evidence").agg(((F.sum(agreeing) + 1) / (F.sum(others) + 2)).alias("hit_rate"))
-    trust = (agreeing + _PRIOR_ROWS * F.col("hit_rate")) / (others + _PRIOR_ROWS)
-    return contexts.join(F.broadcast(track_records), "evidence").select("evidence", "context", "suggested_value", trust.alias("trust"))
-
-
-def _cells(staging: DataFrame, ref_len: int) -> DataFrame:
-    """One row per feed row and value that is readable, or that is needed and is not."""
-    kinds = _cell_kinds(ref_len)
-    parsed = feed_rows(staging).withColumns({f"_{index}": kind.value.cast("string") for index, kind in enumerate(kinds)})
-
-    def cell(index: int, kind: Cell) -> Column:
-        value = F.col(f"_{index}")
-        broken = kind.needed & value.isNull()
-        return F.when(
-            broken | value.isNotNull(),
-            F.struct(
-                F.lit(kind.column).alias("column_name"),
-                value.alias("value"),
-                F.when(broken, F.col(kind.column)).alias("raw_value"),
-                F.when(broken, kind.reading.cast("string")).alias("reading"),
-                F.create_map(*(part for name, key in kind.contexts.items() for part in (F.lit(name), key))).alias("contexts"),
-            ),
-        )
-
-    listed = F.array(*(cell(index, kind) for index, kind in enumerate(kinds)))
-    return parsed.select("src_seq", F.inline(listed)).where("column_name IS NOT NULL")
+    # One row for each of the few kinds of context.
+    hit_rates = contexts.groupBy("evidence").agg(((F.sum(agreeing) + 1) / (F.sum(others) + 2)).alias("hit_rate"))
+    trust = ((agreeing + _PRIOR_ROWS * F.col("hit_rate")) / (others + _PRIOR_ROWS)).alias("trust")
+    return contexts.join(F.broadcast(hit_rates), "evidence").select("evidence", "context", "suggested_value", trust)
 
 
 def _cell_kinds(ref_len: int) -> list[Cell]:
     header, line = is_header(ref_len), is_line(ref_len)
     invoiced = line & is_invoiced()
-    order, invoice = _context(parent_ref(ref_len)), _context(F.col("invoice_reference"))
+    order, invoice = parent_ref(ref_len), F.col("invoice_reference")
     amount_contexts = {
-        "the row's other amount": _context(F.col("src_seq")),
-        "amounts of the article": _context(article(F.col("order_description"))),
+        "the row's other amount": F.col("src_seq"),
+        "amounts of the article": article(F.col("order_description")),
     }
     return [
         _amount("order_total_amount", header, F.col("order_total_amount"), {"totals of the order": order}),
@@ -130,34 +125,36 @@ def _cell_kinds(ref_len: int) -> list[Cell]:
             "order_status",
             header,
             ORDER_STATUSES,
-            {"statuses of the order": order, "the supplier's orders": _context(F.col("supplier_name"))},
+            {"statuses of the order": order, "the supplier's orders": F.col("supplier_name")},
         ),
-        _status("order_status", line, LINE_STATUSES, {"lines invoiced alike": _context(F.isnull("invoice_reference"))}),
+        _status("order_status", line, LINE_STATUSES, {"lines invoiced alike": F.isnull("invoice_reference")}),
         _status(
             "invoice_status",
             invoiced,
             PAYMENT_STATUSES,
-            {"statuses of the invoice": invoice, "payments held alike": _context(F.isnull("invoice_hold_reason"))},
+            {"statuses of the invoice": invoice, "payments held alike": F.isnull("invoice_hold_reason")},
         ),
     ]
 
 
-def _context(value: Column) -> Column:
-    return F.when(value.isNotNull(), F.xxhash64(value))
+def _hashed(contexts: dict[str, Column]) -> Column:
+    """A map from the name of each kind of context to a hash of the row's key in it."""
+    hashes = (F.when(key.isNotNull(), F.xxhash64(key)) for key in contexts.values())
+    return F.map_from_arrays(F.lit(list(contexts)), F.array(*hashes))
 
 
 def _amount(column: str, needed: Column, text: Column, contexts: dict[str, Column]) -> Cell:
     without_marks = F.regexp_replace(column, r"[\p{Sc}()\s]", "")
-    return Cell(column, needed, parse_amount(text), parse_amount(F.translate(without_marks, _LOOK_ALIKES, _DIGITS)), contexts)
+    return Cell(column, needed, parse_amount(text), parse_amount(F.translate(without_marks, _LOOK_ALIKES, _DIGITS)), _hashed(contexts))
 
 
 def _date(column: str, needed: Column, contexts: dict[str, Column]) -> Cell:
     dashed = F.translate(F.trim(column), "/. ", "---")
     reading = F.coalesce(*(F.try_to_date(dashed, layout) for layout in _OTHER_DATE_LAYOUTS))
-    return Cell(column, needed, parse_day_first(F.col(column)), reading, contexts)
+    return Cell(column, needed, parse_day_first(F.col(column)), reading, _hashed(contexts))
 
 
 def _status(column: str, needed: Column, allowed: tuple[str, ...], contexts: dict[str, Column]) -> Cell:
     spelt = F.lower(F.trim(column))
     reading = F.coalesce(*(F.when(F.levenshtein(spelt, F.lit(word.lower())) <= 1, word) for word in allowed))
-    return Cell(column, needed, F.when(needed & F.col(column).isin(*allowed), F.col(column)), reading, contexts)
+    return Cell(column, needed, F.when(needed & F.col(column).isin(*allowed), F.col(column)), reading, _hashed(contexts))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import empty_to_null, folded
-from orderloom.operators.keys import first_per_key, lookup, without_keys_in
+from orderloom.operators.keys import first_per_key, lookup, spread, with_keys_in, without_keys_in
 from orderloom.plans.migration.feed import SUPPLIER_COLUMNS, as_suppliers, feed_rows
 from orderloom.plans.models.fitting import fit_probability
 from orderloom.schema import SUPPLIERS
@@ -16,58 +16,62 @@ DETAILS = ("contact", "address", "email", "domain", "number")
 
 _ALL_DETAILS = (1 << len(DETAILS)) - 1
 _BY_NAME = 0
+_SLIPS_IN_A_NAME = 2
 
 
 def supplier_matches(staging: DataFrame, suppliers: DataFrame, threshold: float = 0.5) -> DataFrame:
     """For each name and contact of the feed that is not stored, the most likely stored supplier, if any.
 
-    Nobody labels matches, but most feed rows name a stored firm. Comparing their details with those of
-    their own and of other firms teaches a logistic regression how much an equal contact, address,
-    email, mail domain or number is worth. ``match_score`` comes from those details alone.
-    ``is_match`` also holds if the names differ only in case, spacing or punctuation.
+    Nobody labels matches, but most feed rows name a stored firm, give or take a slip. Comparing their
+    details with those of their own and of other firms teaches a logistic regression how much an equal
+    contact, address, email, mail domain or number is worth. ``match_score`` comes from those details
+    alone. ``is_match`` also holds if the names differ only in case, spacing or punctuation.
     """
-    spellings = as_suppliers(feed_rows(staging.select(*SUPPLIER_COLUMNS).distinct())).dropna(subset=list(SUPPLIERS.key))
+    key = list(SUPPLIERS.key)
+    spellings = as_suppliers(feed_rows(staging.select(*SUPPLIER_COLUMNS).distinct())).dropna(subset=key)
     spellings = materialize(spellings.drop("raw"), "supplier-spellings")
     candidates = materialize(_candidates(spellings, suppliers), "supplier-candidates")
 
     agrees = [F.bit_get("agreement", F.lit(index)) for index in range(len(DETAILS))]
-    known_firms = candidates.where("same_name = 1").select(*SUPPLIERS.key).distinct()
-    score = fit_probability(materialize(candidates.join(known_firms, list(SUPPLIERS.key)), "labelled"), agrees, "same_name")
+    labelled = candidates.withColumn("same_firm", F.when(F.col("name_distance") <= _SLIPS_IN_A_NAME, 1).otherwise(0))
+    labelled = materialize(with_keys_in(labelled, labelled.where("same_firm = 1"), key), "labelled")
+    score = fit_probability(labelled, agrees, "same_firm")
 
     scored = candidates.select(
-        *SUPPLIERS.key,
+        *key,
         "matched_supplier_id",
         "matched_name",
+        "name_distance",
         F.concat_ws(",", *(F.when(agree == 1, name) for name, agree in zip(DETAILS, agrees))).alias("shared_details"),
-        F.levenshtein(folded(F.col("supplier_name")), folded(F.col("matched_name"))).alias("name_distance"),
         score.alias("match_score"),
-        ((F.col("same_name") == 1) | (score > threshold)).alias("is_match"),
+        ((F.col("name_distance") == 0) | (score > threshold)).alias("is_match"),
     )
-    preference = F.struct(~F.col("is_match"), -F.col("match_score"), "name_distance", "matched_supplier_id")
-    new = without_keys_in(spellings.select(*SUPPLIERS.key).distinct(), suppliers, SUPPLIERS.key)
-    best = new.join(first_per_key(scored, SUPPLIERS.key, preference), list(SUPPLIERS.key), "left")
-    return best.fillna({"match_score": 0.0, "is_match": False})
+    best = first_per_key(scored, key, [F.desc("is_match"), F.desc("match_score"), "name_distance", "matched_supplier_id"])
+    new = without_keys_in(spellings.select(*key).distinct(), suppliers, key)
+    return new.join(best, key, "left").fillna({"match_score": 0.0, "is_match": False})
 
 
 def _candidates(spellings: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Stored suppliers to compare each feed supplier with, and a bit for every detail they agree in.
 
-    Suppliers that agree in the same details get the same score, so the first and the last firm stand
-    for all that share a combination of values. Every combination is tried, which is sure to reach a
+    Suppliers that agree in the same details get the same score, so the oldest and the newest stand for
+    all that share a combination of values. Every combination is tried, which is sure to reach a
     supplier with the fullest agreement, yet a mail domain that everyone uses yields just two pairs.
     """
-    stored = F.struct("firm", "supplier_id", "supplier_name")
-    holders = _combinations(suppliers).groupBy("details", "values").agg(F.array(F.min(stored), F.max(stored)).alias("holders"))
+    holders = (
+        _combinations(suppliers)
+        .groupBy("details", "values")
+        .agg(F.array_distinct(F.array(F.min("supplier_id"), F.max("supplier_id"))).alias("holders"))
+    )
+    names = suppliers.selectExpr("supplier_id AS matched_supplier_id", "supplier_name AS matched_name")
+    firm, matched_firm = (empty_to_null(folded(F.col(name))) for name in ("supplier_name", "matched_name"))
     return (
         lookup(_combinations(spellings), holders, ["details", "values"])
-        .select(*SUPPLIERS.key, "firm", "details", F.explode("holders").alias("stored"))
-        .groupBy(
-            *SUPPLIERS.key,
-            F.col("stored.supplier_id").alias("matched_supplier_id"),
-            F.col("stored.supplier_name").alias("matched_name"),
-            F.expr("IF(firm = stored.firm, 1, 0)").alias("same_name"),
-        )
+        .withColumn("matched_supplier_id", F.explode("holders"))
+        .groupBy(*SUPPLIERS.key, "matched_supplier_id")
         .agg(F.bit_or("details").alias("agreement"))
+        .join(names, "matched_supplier_id")
+        .withColumn("name_distance", F.levenshtein(firm, matched_firm))
     )
 
 
@@ -83,9 +87,9 @@ def _combinations(records: DataFrame) -> DataFrame:
         "firm": folded(F.col("supplier_name")),
     }
     chosen = ", ".join(f"IF(bit_get(details, {index}) = 1, {name}, ''), '|'" for index, name in enumerate(DETAILS))
+    per_number = records.withColumn("number", F.explode_outer(F.array_compact(F.array("supp_mobile_number", "supp_phone_number"))))
     return (
-        records.withColumn("number", F.explode(F.array_distinct(F.array("supp_mobile_number", "supp_phone_number"))))
-        .withColumns({name: empty_to_null(value) for name, value in details.items()})
+        spread(per_number.withColumns({name: empty_to_null(value) for name, value in details.items()}))
         .withColumn("details", F.explode(F.sequence(F.lit(_BY_NAME), F.lit(_ALL_DETAILS))))
         .withColumn("values", F.expr(f"IF(details = {_BY_NAME}, firm, concat({chosen}))"))
         .where(F.col("values").isNotNull())

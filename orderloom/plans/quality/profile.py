@@ -54,7 +54,8 @@ def frequent_articles(staging: DataFrame, share: float = 0.005, ref_len: int = R
     sketches = articles.groupBy("merger").agg(
         F.expr(f"approx_top_k_accumulate(article, {tracked})").alias("sketch"), F.count("*").alias("lines")
     )
-    leaders = sketches.agg(
+    # A constant group, because a global aggregate cannot combine the sketches of no rows.
+    leaders = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})").alias("leaders"),
         F.sum("lines").alias("lines"),
     )

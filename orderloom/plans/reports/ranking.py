@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.display import long_date_text, money_text
@@ -11,17 +11,15 @@ from orderloom.plans.reports.details import ORDER_COLUMNS
 
 DEFAULT_POSITION = 2
 
+# Equal totals each take a place, the lower order number first.
+_LARGEST_FIRST = ("negated_total", "order_reference")
+
 # The wording of the text report: its title, and the label of each line.
 TITLE = "The {place} Order Detail is displayed below: "
 PLACES = {1: "Highest", 2: "Second Highest", 3: "Third Highest"}
 LABELS = ("Order_Reference", "ORDER_PERIOD", "SUPPLIER_NAME", "ORDER_TOTAL_AMOUNT", "Order_Status", "INVOICE_REFERENCES")
 
 
-def largest_first() -> list[Column]:
-    """Equal totals each take a place, the lower order number first."""
-    return [F.col("order_total_amount").desc(), F.col("order_reference")]
-
-
 def invoiced_orders(details: DataFrame) -> DataFrame:
     """One row per order of the detail view, with the supplier in capitals."""
     return details.select(*ORDER_COLUMNS).distinct().withColumn("supplier_name", F.upper("supplier_name"))
@@ -45,7 +43,7 @@ def orders_with_invoices(details: DataFrame) -> DataFrame:
 def ranked_orders(details: DataFrame) -> DataFrame:
     """Every invoiced order with its position by total, from 1."""
     orders = orders_with_invoices(details).drop("order_period", "order_status")
-    return number_rows(orders, largest_first(), Counter("row_num")).select(
+    return number_rows(_sortable(orders), _LARGEST_FIRST, Counter("row_num")).select(
         "order_reference",
         "row_num",
         F.col("order_total_amount").alias("order_total"),
@@ -60,7 +58,8 @@ def nth_highest_order(details: DataFrame, position: int = DEFAULT_POSITION) -> D
 
     The order is found first, so that only its own invoices are listed.
     """
-    found = nth_row(details.select("order_reference", "order_total_amount").distinct(), largest_first(), position).first()
+    totals = details.select("order_reference", "order_total_amount").distinct()
+    found = nth_row(_sortable(totals), _LARGEST_FIRST, position).first()
     its_details = details.where(F.col("order_reference") == (found.order_reference if found else None))
     return orders_with_invoices(its_details).select(
         "order_reference",
@@ -79,3 +78,7 @@ def labelled_lines(order: DataFrame, position: int = DEFAULT_POSITION) -> DataFr
     return order.select(F.posexplode(F.array(F.lit(title), *lines)).alias("offset", "line_text")).select(
         (F.col("offset") + 1).alias("line_no"), "line_text"
     )
+
+
+def _sortable(orders: DataFrame) -> DataFrame:
+    return orders.withColumn("negated_total", -F.col("order_total_amount"))

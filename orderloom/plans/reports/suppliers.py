@@ -9,7 +9,7 @@ from orderloom.functions.amounts import or_zero, total
 from orderloom.functions.dates import REPORT_PERIOD, Period
 from orderloom.functions.display import WIDE_MONEY, mobile_text, money_text, phone_text
 from orderloom.operators.keys import lookup
-from orderloom.plans.joins import payments_by_line
+from orderloom.plans.joins import invoiced_order_refs
 from orderloom.schema import SUPPLIER_REPORT, Stored
 
 
@@ -59,7 +59,7 @@ def busiest_first(report: DataFrame) -> DataFrame:
 
 def true_supplier_totals(stored: Stored, period: Period = REPORT_PERIOD) -> DataFrame:
     """Every supplier record with its own orders of the period, each counted once, and the invoiced part."""
-    invoiced = payments_by_line(stored.lines, stored.payments).select("order_ref", F.lit(True).alias("invoiced"))
+    invoiced = invoiced_order_refs(stored.lines, stored.payments).withColumn("invoiced", F.lit(True))
     figures = {
         "total_orders": F.count("*"),
         "total_value": total("order_total_amount"),
@@ -68,7 +68,7 @@ def true_supplier_totals(stored: Stored, period: Period = REPORT_PERIOD) -> Data
     }
     per_supplier = (
         stored.orders.where(F.col("order_date").between(*period))
-        .join(invoiced.distinct(), "order_ref", "left")
+        .join(invoiced, "order_ref", "left")
         .groupBy("supplier_id")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
     )

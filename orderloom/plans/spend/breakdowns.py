@@ -9,6 +9,7 @@ from orderloom.functions.amounts import or_zero, total
 from orderloom.functions.dates import REPORT_PERIOD, Period, months_from
 from orderloom.functions.text import article, spend_category
 from orderloom.operators.baskets import frequent_pairs
+from orderloom.operators.keys import top_per_key
 from orderloom.operators.ordering import Sequences, running_count, running_sum
 from orderloom.plans.joins import payments_by_line
 from orderloom.schema import CANCELLED
@@ -97,23 +98,15 @@ def abc_classes(orders: DataFrame, period: Period = REPORT_PERIOD) -> DataFrame:
 
 
 def largest_by_supplier(orders: DataFrame, lines: DataFrame, payments: DataFrame, count: int = 2) -> DataFrame:
-    """Each supplier's ``count`` largest invoiced orders.
-
-    Spark applies the limit on the row number within each task before the shuffle, so a large
-    supplier arrives as a few rows per task.
-    """
+    """Each supplier's ``count`` largest invoiced orders."""
     invoices = (
         payments_by_line(lines, payments)
         .groupBy("order_ref")
         .agg(F.count_distinct("invoice_reference").alias("invoice_count"))
     )
-    by_size = Window.partitionBy("supplier_id").orderBy(F.col("order_total_amount").desc(), "order_ref")
-    return (
-        orders.join(invoices, "order_ref")
-        .withColumn("row_num", F.row_number().over(by_size))
-        .where(F.col("row_num") <= count)
-        .select("supplier_id", "row_num", "order_ref", "order_date", "order_total_amount", "invoice_count")
-    )
+    largest_first = [F.desc("order_total_amount"), "order_ref"]
+    largest = top_per_key(orders.join(invoices, "order_ref"), ["supplier_id"], largest_first, count)
+    return largest.select("supplier_id", "row_num", "order_ref", "order_date", "order_total_amount", "invoice_count")
 
 
 def article_pairs(lines: DataFrame, min_orders: int = 5) -> DataFrame:

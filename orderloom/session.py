@@ -24,6 +24,12 @@ def apply_defaults(spark: SparkSession, settings: Mapping[str, str] = SKEW_SETTI
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The most partitions that a shuffle has in this session, before small ones are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent actions as concurrent Spark jobs and return their results in order.
 

@@ -45,7 +45,9 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     since there is no telling which field belongs where.
     """
     ddl = ", ".join(f"{name} string" for name in (*FEED_COLUMNS, "_malformed"))
-    record = F.from_csv("line_text", ddl, {**_DIALECT, "columnNameOfCorruptRecord": "_malformed"})
+    # A quote that is never closed runs to the end of the line.
+    closed = F.concat("line_text", F.repeat(F.lit('"'), F.regexp_count("line_text", F.lit('"')) % 2))
+    record = F.from_csv(closed, ddl, {**_DIALECT, "columnNameOfCorruptRecord": "_malformed"})
     return (
         lines.where(is_record())
         .withColumn("_record", F.explode(F.array(record)))

@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom import schema
 from orderloom.schema import Stored, Table
 from orderloom.session import apply_defaults
+from orderloom.sources.folders import Folder
 
 
 class Dataset:
-    """Reads ``<folder>/<table name>.parquet`` with the declared schema, so nothing is inferred."""
+    """Parquet tables named ``<table>.parquet`` or, as in a warehouse, ``<table>``. No schema is inferred."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = apply_defaults(spark)
-        self.folder = str(folder).rstrip("/")
+        self.folder = Folder(spark, folder)
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{table.name}.parquet")
+        name = table.name if self.folder.exists(table.name) else f"{table.name}.parquet"
+        return self.spark.read.schema(table.ddl).parquet(self.folder / name).selectExpr(*table.columns)
 
     def stored(self, tables: tuple[Table, ...] = schema.STORED_TABLES) -> Stored:
         return Stored(*(self.read(table) if table in tables else None for table in schema.STORED_TABLES))

@@ -98,10 +98,10 @@ def migrate_continuously(
         names_supplier = (F.col("supplier_name") != "") & (F.col("supp_contact_name") != "")
         waits = (F.col("reason") == UNKNOWN_ORDER) | ((F.col("reason") == UNKNOWN_SUPPLIER) & names_supplier)
         return [
-            append(SUPPLIERS, plan.new_suppliers),
+            append(SUPPLIERS, plan.new_rows(SUPPLIERS)),
             *_order_writes(warehouse, plan, held),
-            append(LINES, plan.new_lines),
-            append(PAYMENTS, plan.new_payments),
+            append(LINES, plan.new_rows(LINES)),
+            append(PAYMENTS, plan.new_rows(PAYMENTS)),
             set_aside(warehouse, rejected.where(~waits.eqNullSafe(True)), MIGRATION_JOB),
             replace(HELD_ROWS, rejected.where(waits)),
         ]
@@ -115,9 +115,9 @@ def _order_writes(warehouse: Warehouse, plan: LoadPlan, held: DataFrame) -> list
     While a header waits for its supplier, a later header of the same order may be loaded. One big load
     would have preferred the earlier one, so it takes the order over once it is fit.
     """
-    orders, write = plan.new_orders, append(ORDERS, plan.new_orders)
+    orders, write = plan.new_rows(ORDERS), append(ORDERS, plan.new_rows(ORDERS))
     held_headers = held.where(is_header(plan.ref_len))
-    if not held_headers.join(plan.new_suppliers, list(SUPPLIERS.key), "left_semi").isEmpty():
+    if not held_headers.join(plan.new_rows(SUPPLIERS), list(SUPPLIERS.key), "left_semi").isEmpty():
         sources = warehouse.read(ORDER_SOURCES).groupBy("order_ref").agg(F.min("src_seq").alias("source_seq"))
         earlier = lookup(plan.headers.where(is_fit()), sources, "order_ref").where("src_seq < source_seq")
         revised = materialize(first_per_key(earlier.select(*orders.columns), ORDERS.key), "revised-orders")

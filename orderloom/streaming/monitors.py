@@ -130,7 +130,7 @@ def follow_invoices(staging: DataFrame, warehouse: Warehouse, ref_len: int = REF
     def writes_of(batch: DataFrame, batch_id: int) -> list[Write]:
         known = INVOICE_ENTRIES.read(warehouse, batch.select(*_INVOICE_KEY))
         offered = known.withColumn("arrived", F.lit(False)).unionByName(batch.withColumn("arrived", F.lit(True)))
-        latest = materialize(last_per_key(offered, INVOICE_ENTRIES.table.key, F.struct("sent_at", "src_seq")), "entries")
+        latest = materialize(last_per_key(offered, INVOICE_ENTRIES.table.key, ["sent_at", "src_seq"]), "entries")
         invoices = latest.groupBy(*_INVOICE_KEY).agg(*status_counts("entry_count"))
         return [
             INVOICE_ENTRIES.update(warehouse, latest.where("arrived"), batch_id),

@@ -6,9 +6,12 @@ Each function returns the table that the job has written by the end.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.plans.migration.feed import SUPPLIER_COLUMNS
 from orderloom.schema import INVOICE_REPORT, LINES, ORDERS, PAYMENTS, STAGING, SUPPLIERS
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.streams import replay
@@ -36,7 +39,7 @@ def stream_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each order line the first time it is seen, unless it is stored already."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark)
-    for stream in replay(data.staging, STAGING):
+    for stream in _replay_without_suppliers(data):
         loading.pass_on_new_lines(stream, warehouse, data.lines).awaitTermination()
     return warehouse.read_or_empty(loading.NEW_LINES)
 
@@ -44,7 +47,7 @@ def stream_new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume and keying quality of the feed, hour by hour."""
     warehouse = Warehouse(spark)
-    for stream in replay(Dataset(spark, data_dir).staging, STAGING):
+    for stream in _replay_without_suppliers(Dataset(spark, data_dir)):
         monitors.watch_quality(stream, warehouse).awaitTermination()
     return monitors.HOURLY_QUALITY.read(warehouse)
 
@@ -52,7 +55,7 @@ def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_header_line_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line with the headers of its order that were sent within a day of it, if any."""
     warehouse = Warehouse(spark)
-    for stream in replay(Dataset(spark, data_dir).staging, STAGING):
+    for stream in _replay_without_suppliers(Dataset(spark, data_dir)):
         monitors.match_lines_to_headers(stream, warehouse).awaitTermination()
     return monitors.LINE_MATCHES.read(warehouse).drop("sent_at")
 
@@ -60,7 +63,7 @@ def stream_header_line_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_invoice_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which invoices to follow up or verify, by the latest statuses in the feed."""
     warehouse = Warehouse(spark)
-    for stream in replay(Dataset(spark, data_dir).staging, STAGING):
+    for stream in _replay_without_suppliers(Dataset(spark, data_dir)):
         monitors.follow_invoices(stream, warehouse).awaitTermination()
     return monitors.INVOICE_ACTIONS.read(warehouse)
 
@@ -79,3 +82,8 @@ def stream_supplier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for stream in replay(data.payments, PAYMENTS):
         reports.keep_supplier_report(stream, warehouse, data.stored((ORDERS, LINES))).awaitTermination()
     return reports.LIVE_SUPPLIER_REPORT.read(warehouse).drop("highest_total")
+
+
+def _replay_without_suppliers(data: Dataset) -> Iterator[DataFrame]:
+    """Most of the feed's bytes describe the supplier. They are not copied for a job that never reads them."""
+    return replay(data.staging.drop(*SUPPLIER_COLUMNS), STAGING)

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import dataclasses
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.amounts import total
 from orderloom.functions.dates import REPORT_PERIOD, Period
-from orderloom.plans.joins import payments_by_line
+from orderloom.operators.keys import top_per_key
+from orderloom.plans.joins import invoiced_order_refs
 from orderloom.plans.reports.details import order_details
 from orderloom.plans.reports.invoices import invoice_figures, with_report_columns
 from orderloom.schema import INVOICE_REPORT, MONEY, MONEY_TOTAL, REF_LEN, Stored, Table
@@ -87,7 +88,7 @@ def keep_supplier_report(
     orders = stored.orders.where(F.col("order_date").between(*period)).select("order_ref", "supplier_id", "order_total_amount")
 
     def writes_of(batch: DataFrame, batch_id: int) -> list[Write]:
-        invoiced = payments_by_line(stored.lines, batch).select("order_ref").distinct()
+        invoiced = invoiced_order_refs(stored.lines, batch)
         uncounted = invoiced.join(warehouse.read_or_empty(COUNTED_ORDERS), "order_ref", "left_anti")
         starting = materialize(orders.join(uncounted, "order_ref"), "starting-orders")
 
@@ -107,12 +108,9 @@ def keep_supplier_report(
 
 def _supplier_figures(parts: DataFrame) -> DataFrame:
     sums = parts.groupBy("supplier_id").agg(F.sum("orders").alias("total_orders"), total("value").alias("total_value"))
-    # Spark applies the limit on the place in each task before the shuffle.
-    place = F.row_number().over(Window.partitionBy("supplier_id").orderBy(F.col("size").desc()))
     leaders = (
-        parts.withColumn("place", place)
-        .where("place <= 2")
+        top_per_key(parts, ["supplier_id"], [F.desc("size")], 2)
         .groupBy("supplier_id")
-        .agg(F.max("size").alias("highest_total"), F.expr("max(IF(place = 2, size, NULL))").alias("second_highest_total"))
+        .agg(F.max("size").alias("highest_total"), F.expr("max(IF(row_num = 2, size, NULL))").alias("second_highest_total"))
     )
     return sums.join(leaders, "supplier_id")

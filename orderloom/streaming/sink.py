@@ -75,7 +75,7 @@ class LiveTable:
         rows = warehouse.read_or_empty(self.versions)
         if matching is not None:
             rows = with_keys_in(rows, matching, matching.columns)
-        return self.table.conform(last_per_key(rows, self.table.key, "batch_id"))
+        return self.table.conform(last_per_key(rows, self.table.key, ["batch_id"]))
 
     def update(self, warehouse: Warehouse, rows: DataFrame, batch_id: int) -> Write:
         """A write that makes ``rows`` the current ones of their keys."""
@@ -83,4 +83,4 @@ class LiveTable:
         if (batch_id + 1) % self.compact_every:
             return append(self.versions, changed)
         everything = warehouse.read_or_empty(self.versions).unionByName(changed)
-        return replace(self.versions, last_per_key(everything, self.table.key, "batch_id"))
+        return replace(self.versions, last_per_key(everything, self.table.key, ["batch_id"]))
