@@ -43,8 +43,12 @@ def order_details(stored: Stored, ref_len: int = REF_LEN, corrected: bool = Fals
 
 
 def displayed(details: DataFrame) -> DataFrame:
-    """Detail rows as people read them: with the total as money text, and sorted by order."""
-    return details.withColumn("order_total_amount", money_text(F.col("order_total_amount"))).orderBy("order_reference")
+    """Detail rows as people read them: with the total as money text, and sorted by order.
+
+    The sort goes on to the payment's columns, so that a very large order is not sorted by one task.
+    """
+    in_order = details.orderBy("order_reference", *PAYMENT_COLUMNS)
+    return in_order.withColumn("order_total_amount", money_text(F.col("order_total_amount")))
 
 
 def publish_details(stored: Stored, ref_len: int = REF_LEN, corrected: bool = False) -> DataFrame:
