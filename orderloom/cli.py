@@ -75,7 +75,9 @@ def build_parser() -> argparse.ArgumentParser:
     rules.add_argument("--ref-len", type=int, default=REF_LEN, help="characters in an order ref")
     rules.add_argument("--corrected", action="store_true", help="do without the standard rules that misstate amounts")
 
-    command(init, warehouse).add_argument("--start-from", metavar="DATA", help="copy the stored tables from this folder")
+    command(init, warehouse).add_argument(
+        "--start-from", metavar="DATA", help="copy the stored tables from this folder"
+    )
 
     loading = command(load, warehouse, rules)
     loading.add_argument("staging", help="the delivery, as a Parquet file or folder")

@@ -31,7 +31,9 @@ def frequent_pairs(rows: DataFrame, min_baskets: int, tile_items: int = TILE_ITE
     proposing = entries.join(deferred.select("item", "last_proposing"), "item").where("place <= last_proposing")
     candidates = _meetings(proposing, tile_items)
     for side in "ab":
-        candidates = candidates.join(deferred.select(F.col("item").alias(f"item_{side}"), F.struct("*").alias(side)), f"item_{side}")
+        candidates = candidates.join(
+            deferred.select(F.col("item").alias(f"item_{side}"), F.struct("*").alias(side)), f"item_{side}"
+        )
 
     # Every shared basket not counted yet is deferred by the item that stops proposing first.
     a_stops_first = F.col("a.last_proposing") <= F.col("b.last_proposing")

@@ -17,7 +17,11 @@ def linked_groups(holdings: DataFrame) -> DataFrame:
     each other, so a token that a third of the members hold makes one edge for each of them.
     """
     holdings = holdings.select("member", "token").dropna().distinct()
-    shared = holdings.groupBy("token").agg(F.min("member").alias("root"), F.count("*").alias("holders")).where("holders > 1")
+    shared = (
+        holdings.groupBy("token")
+        .agg(F.min("member").alias("root"), F.count("*").alias("holders"))
+        .where("holders > 1")
+    )
     edges = lookup(holdings, shared, "token").where(F.col("member") != F.col("root"))
     return connected_components(edges.select("member", "root").distinct())
 
@@ -25,24 +29,38 @@ def linked_groups(holdings: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Reshape edges from ``member`` to a lower ``root`` until each points to its component's lowest node.
 
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). The edges never grow in number, and a chain halves with each pass.
-    Each pass is written, so that lineage stays short and a lost executor costs at most one pass.
+    Most members hang on a single edge and simply follow their root. The rest go through alternating
+    large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond",
+    2014), in which the edges never grow in number and a chain halves with each pass. Each pass is
+    written, so that lineage stays short and a lost executor costs at most one pass.
     """
     edges = materialize(edges, "edges")
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
-    return edges
+    core = materialize(lookup(edges, _junctions(edges), "member"), "edges")
+    while not _junctions(core).isEmpty():
+        core = materialize(_small_star(_large_star(core)), "edges")
+    followers = _moved_on(edges, core.toDF("member", "lowest"))
+    return materialize(followers.unionByName(core).distinct(), "components")
+
+
+def _junctions(edges: DataFrame) -> DataFrame:
+    """The members that have several roots or are a root themselves. Without any, all components are stars."""
+    ends = edges.selectExpr("stack(2, member, true, root, false) AS (node, is_member)")
+    per_node = ends.groupBy("node").agg(F.count("*").alias("edges"), F.bool_or("is_member").alias("is_member"))
+    return per_node.where("is_member AND edges > 1").selectExpr("node AS member")
 
 
 def _lowest_roots(edges: DataFrame) -> DataFrame:
     return edges.groupBy("member").agg(F.min("root").alias("lowest"))
 
 
+def _moved_on(edges: DataFrame, lowest_roots: DataFrame) -> DataFrame:
+    onward = lowest_roots.withColumnRenamed("member", "root")
+    return lookup(edges, onward, "root", "left").select("member", F.coalesce("lowest", "root").alias("root"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge on to the lowest neighbour of its root."""
-    onward = _lowest_roots(edges).withColumnRenamed("member", "root")
-    return lookup(edges, onward, "root", "left").select("member", F.coalesce("lowest", "root").alias("root"))
+    return _moved_on(edges, _lowest_roots(edges))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -50,10 +68,3 @@ def _small_star(edges: DataFrame) -> DataFrame:
     moved = F.when(F.col("root") == F.col("lowest"), F.col("member")).otherwise(F.col("root"))
     tied = lookup(edges, _lowest_roots(edges), "member")
     return tied.select(moved.alias("member"), F.col("lowest").alias("root")).distinct()
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every member has a single root, and no root is a member."""
-    ends = edges.selectExpr("stack(2, member, true, root, false) AS (node, is_member)")
-    per_node = ends.groupBy("node").agg(F.count("*").alias("edges"), F.bool_or("is_member").alias("is_member"))
-    return per_node.where("is_member AND edges > 1").isEmpty()

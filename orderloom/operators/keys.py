@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,10 @@ from orderloom.session import shuffle_partitions
 
 ARRIVAL = ("src_seq",)
 
+# An increment is small if it has at most this many rows and the history outnumbers it this many times.
+SMALL_INCREMENT_ROWS = 2_000_000
+SMALL_INCREMENT_RATIO = 20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
@@ -70,3 +75,21 @@ def with_keys_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
 def without_keys_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``. A key with a null part occurs nowhere."""
     return lookup(rows, other.select(*key).distinct(), key, "left_anti")
+
+
+class Increment(NamedTuple):
+    """The size of a delivery or micro-batch, beside that of the history it has to be compared with."""
+
+    rows: int
+    history_rows: int
+
+    def narrow(self, history: DataFrame, key: Column | str, wanted: DataFrame) -> DataFrame:
+        """Spare a small increment a shuffle of the whole history, by dropping other keys during the scan.
+
+        ``wanted`` has one column, with at most one distinct key per row of the increment; that bounds
+        the broadcast. A large increment gets the history back whole, so this never replaces a join.
+        """
+        if self.rows > min(SMALL_INCREMENT_ROWS, self.history_rows // SMALL_INCREMENT_RATIO):
+            return history
+        hashes = wanted.select(F.xxhash64(*wanted.columns).alias("_wanted")).distinct()
+        return history.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")

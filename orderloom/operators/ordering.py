@@ -127,7 +127,9 @@ class Sequences:
         carried = F.struct(*(t.aggregate(F.col("_end")[name]).over(so_far).alias(name) for name, t in totals.items()))
 
         in_block = self._in_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = self._block_per_task().withColumns({name: t.aggregate(t.value).over(in_block) for name, t in totals.items()})
+        local = self._block_per_task().withColumns(
+            {name: t.aggregate(t.value).over(in_block) for name, t in totals.items()}
+        )
         joined = self._hand_over(local, open_ends, carried, F.lead)
         combined = {name: total.combine(F.col(name), F.col("_carried")[name]) for name, total in totals.items()}
         return replace(self, blocks=joined.withColumns(combined).drop("_carried"))

@@ -7,18 +7,46 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.amounts import or_zero
+from orderloom.operators.keys import top_per_key
 from orderloom.operators.ordering import Sequences, running_min, running_sum
+from orderloom.sources.scratch import materialize
 
+FEW_EVENTS = 32
 
-def nearby_events(probes: DataFrame, events: DataFrame, reach: timedelta) -> DataFrame:
+
+def nearby_events(probes: DataFrame, events: DataFrame, reach: timedelta, few_events: int = FEW_EVENTS) -> DataFrame:
     """For each probe, the number and lowest id of the events of its key at most ``reach`` away.
 
     Both inputs have the columns ``id``, ``key`` and ``time``, a timestamp without zone. The result
-    is the probes with ``event_count`` and ``first_event``.
+    is the probes with ``first_event`` and ``event_count``.
+
+    A range join would emit every pair of a busy key. Here a probe looks through its key's events only
+    if they are few, as they nearly always are. The other keys are swept, which gives the same result.
+    """
+    listed = top_per_key(events, ["key"], ["id"], few_events + 1).groupBy("key")
+    listed = materialize(listed.agg(F.collect_list(F.struct("id", "time")).alias("events")), "events")
+    is_busy = or_zero(F.array_size("events")) > few_events
+
+    near = F.filter("events", lambda event: event["time"].between(F.col("time") - reach, F.col("time") + reach))
+    looked_up = (
+        probes.join(listed, "key", "left")
+        .where(~is_busy)
+        .select("id", "key", "time", near["id"].alias("near"))
+        .withColumns({"first_event": F.array_min("near"), "event_count": or_zero(F.array_size("near")).cast("bigint")})
+        .drop("near")
+    )
+    busy = listed.where(is_busy)
+    if busy.isEmpty():
+        return looked_up
+    return looked_up.unionByName(_swept(*(rows.join(busy, "key", "left_semi") for rows in (probes, events)), reach))
+
+
+def _swept(probes: DataFrame, events: DataFrame, reach: timedelta) -> DataFrame:
+    """Answer the probes with running aggregates, in work that is linear in probes plus events.
 
-    A range join would emit every pair of a busy key. Here time is cut into spans as long as a probe's
-    whole reach, which therefore covers the end of one span and the start of the next. Both parts are
-    running aggregates, the first of them against the direction of time, so the work is linear.
+    Time is cut into spans as long as a probe's whole reach, which therefore covers the end of one span
+    and the start of the next. The first part is summed against the direction of time, the second with it.
     """
     seconds = int(reach.total_seconds())
     clock = "CAST(time - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS DECIMAL(18, 6))"

@@ -33,12 +33,15 @@ def _deletion_keys(texts: DataFrame) -> DataFrame:
     """What remains of each text after deleting up to two characters.
 
     Two texts within two edits have such a remainder in common. Texts that share one are themselves
-    nearly equal, so a common word such as ``LTD`` never makes a large bucket.
+    nearly equal, so a common word such as ``LTD`` never makes a large bucket. Of equal neighbours
+    only the first is deleted, since the others would leave the same remainder.
     """
     return (
         texts.selectExpr("text", "explode(sequence(1, length(text) + 1)) AS first")
+        .where("first = 1 OR substr(text, first, 1) <> substr(text, first - 1, 1)")
         .selectExpr("text", "first", "overlay(text, '', first, 1) AS shorter")
         .selectExpr("text", "shorter", "explode(sequence(first, length(shorter) + 1)) AS second")
+        .where("second = first OR substr(shorter, second, 1) <> substr(shorter, second - 1, 1)")
         .selectExpr("text", "xxhash64(overlay(shorter, '', second, 1)) AS key")
     )
 

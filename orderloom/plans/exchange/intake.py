@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from orderloom.operators.keys import union_all
 from orderloom.schema import FEED_TYPES, FILE_LINES, Table
 from orderloom.sources.csv_files import parse_feed_lines
 from orderloom.sources.scratch import materialize
@@ -20,8 +21,9 @@ def stage_file_lines(warehouse: Warehouse, file_lines: DataFrame) -> DataFrame:
     the newly parsed lines of both kinds.
     """
     key = list(FILE_LINES.key)
-    taken = [warehouse.recover().read_or_empty(table).select(*key) for table in (STAGED_RECORDS, MALFORMED_LINES)]
-    fresh = file_lines.dropDuplicates(key).join(taken[0].unionByName(taken[1]), key, "left_anti")
+    warehouse.recover()
+    taken = union_all(warehouse.read_or_empty(table).select(*key) for table in (STAGED_RECORDS, MALFORMED_LINES))
+    fresh = file_lines.distinct().join(taken, key, "left_anti")
     parsed = parse_feed_lines(fresh).selectExpr("* EXCEPT (line_text)", "IF(well_formed, NULL, line_text) AS line_text")
     parsed = materialize(parsed, "parsed-lines")
     warehouse.commit(

@@ -49,7 +49,9 @@ def settlement_groups(lines: DataFrame, payments: DataFrame) -> DataFrame:
     roots = linked_groups(invoices.selectExpr("order_ref AS member", "invoice_reference AS token"))
 
     members = roots.union(roots.select("root", "root").distinct()).toDF("order_ref", "group_ref")
-    per_order = invoices.groupBy("order_ref").agg(total("invoiced").alias("invoiced"), total("pending").alias("pending"))
+    per_order = invoices.groupBy("order_ref").agg(
+        total("invoiced").alias("invoiced"), total("pending").alias("pending")
+    )
     per_group = (
         members.join(per_order, "order_ref")
         .groupBy("group_ref")

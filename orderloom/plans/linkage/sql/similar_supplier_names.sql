@@ -2,7 +2,10 @@
 WITH names AS (SELECT DISTINCT upper(trim(supplier_name, ' ')) AS name FROM suppliers),
 alphabet AS (
     SELECT string_agg(letter, '' ORDER BY code) AS letters, string_agg(chr(code::INT), '' ORDER BY code) AS bytes
-    FROM (SELECT letter, row_number() OVER () AS code FROM (SELECT DISTINCT unnest(string_split(name, '')) AS letter FROM names WHERE name <> ''))
+    FROM (
+        SELECT letter, row_number() OVER () AS code
+        FROM (SELECT DISTINCT unnest(string_split(name, '')) AS letter FROM names WHERE name <> '')
+    )
 ), coded AS (
     SELECT name, translate(name, letters, bytes) AS code FROM names, alphabet
 )

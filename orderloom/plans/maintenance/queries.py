@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.plans.maintenance.statuses import merge_order_statuses, merge_payment_statuses, status_times
-from orderloom.plans.maintenance.suppliers import HISTORY, detail_history, merge_duplicates, merge_summary, upsert_details
+from orderloom.plans.maintenance.suppliers import (
+    HISTORY,
+    detail_history,
+    merge_duplicates,
+    merge_summary,
+    upsert_details,
+)
 from orderloom.schema import ORDERS, PAYMENTS, SUPPLIERS
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.warehouse import Warehouse, replace

@@ -45,14 +45,18 @@ def merge_order_statuses(warehouse: Warehouse, staging: DataFrame, ref_len: int
     warehouse.commit(warehouse.upsert(ORDERS, applied.where("changed")), append(STATUS_LOG, applied))
 
 
-def merge_payment_statuses(warehouse: Warehouse, lines: DataFrame, staging: DataFrame, ref_len: int = REF_LEN) -> DataFrame:
+def merge_payment_statuses(
+    warehouse: Warehouse, lines: DataFrame, staging: DataFrame, ref_len: int = REF_LEN
+) -> DataFrame:
     """Give stored payments the status and hold reason last sent for their line and invoice.
 
     Returns the payments that changed, with their ``old_status``.
     """
     key = [*LINES.key, "invoice_reference"]
     state = F.struct("invoice_status", "invoice_hold_reason")
-    resent = as_lines(feed_rows(staging), ref_len).where(is_invoiced() & F.col("invoice_status").isin(*PAYMENT_STATUSES))
+    resent = as_lines(feed_rows(staging), ref_len).where(
+        is_invoiced() & F.col("invoice_status").isin(*PAYMENT_STATUSES)
+    )
     newest = last_per_key(resent.select(*key, "src_seq", state.alias("sent")), key)
 
     payments = warehouse.recover().read(PAYMENTS).join(lines.select("order_line_id", *LINES.key), "order_line_id")

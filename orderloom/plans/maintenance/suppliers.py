@@ -97,7 +97,9 @@ def merge_summary(suppliers: DataFrame, orders: DataFrame, retired: DataFrame) -
     return (
         suppliers.join(absorbed, "supplier_id", "left")
         .join(ordered, "supplier_id", "left")
-        .select(*SUPPLIERS.columns, (or_zero("absorbed") + 1).alias("merged_count"), or_zero("orders").alias("order_count"))
+        .select(
+            *SUPPLIERS.columns, (or_zero("absorbed") + 1).alias("merged_count"), or_zero("orders").alias("order_count")
+        )
     )
 
 

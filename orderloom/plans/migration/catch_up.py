@@ -9,14 +9,16 @@ from orderloom.functions.refs import is_invoiced
 from orderloom.operators.keys import first_per_key, lookup, with_keys_in
 from orderloom.operators.ordering import Counter, number_rows
 from orderloom.plans.migration.load import additions
-from orderloom.plans.migration.plan import LoadPlan
+from orderloom.plans.migration.plan import LoadPlan, highest_id
 from orderloom.plans.migration.rules import UNKNOWN_ORDER, is_fit
 from orderloom.schema import LINES, PAYMENTS, QUARANTINE, REF_LEN, STAGING
 from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Warehouse, append
 
 
-def replay_held_lines(warehouse: Warehouse, delivery: str, ref_len: int = REF_LEN, corrected: bool = False) -> DataFrame:
+def replay_held_lines(
+    warehouse: Warehouse, delivery: str, ref_len: int = REF_LEN, corrected: bool = False
+) -> DataFrame:
     """Load again those quarantined lines of a delivery that lacked nothing but their order.
 
     Returns each held line with its ``outcome`` and any new ids. ``added`` and ``repeat`` lines leave
@@ -56,7 +58,7 @@ def recover_invoices(warehouse: Warehouse, plan: LoadPlan) -> DataFrame:
     """After a load, append the instalments and late invoices that it passed over, and return them."""
     stored = warehouse.recover().stored((LINES, PAYMENTS))
     lost = lost_invoices(plan, stored.lines, stored.payments)
-    highest = stored.payments.agg(F.max("payment_id")).first()[0] or 0
+    highest = stored.payments.agg(highest_id(PAYMENTS)).first()[0] or 0
     recovered = number_rows(lost, ["src_seq"], Counter("payment_id", highest + 1))
     warehouse.commit(append(PAYMENTS, recovered))
     return recovered

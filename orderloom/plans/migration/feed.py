@@ -60,4 +60,6 @@ def as_lines(feed: DataFrame, ref_len: int = REF_LEN, corrected: bool = False) -
 
 def keyed_lines(staging: DataFrame, ref_len: int = REF_LEN) -> DataFrame:
     """The lines that can be recognised, having a description and a readable amount. Nothing else is checked."""
-    return as_lines(feed_rows(staging), ref_len).where("order_description IS NOT NULL AND order_line_amount IS NOT NULL")
+    return as_lines(feed_rows(staging), ref_len).where(
+        "order_description IS NOT NULL AND order_line_amount IS NOT NULL"
+    )

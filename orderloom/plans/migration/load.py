@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import total
 from orderloom.operators.keys import first_of_new_keys, union_all
-from orderloom.plans.migration.plan import LoadPlan, faults_of
+from orderloom.plans.migration.plan import LoadPlan, faults_of, highest_id
 from orderloom.plans.migration.rules import AMBIGUOUS_SUPPLIER, is_fit
 from orderloom.schema import LINES, MONEY, MONEY_TOTAL, ORDERS, QUARANTINE, REF_LEN, STORED_TABLES, SUPPLIERS, Table
 from orderloom.sources.scratch import materialize
@@ -119,13 +119,12 @@ def control_totals(warehouse: Warehouse, load_id: str | None) -> DataFrame:
 
     def totals_of(table: Table) -> DataFrame:
         amount = next((name for name, kind in table.types.items() if kind == MONEY), None)
-        numbered = table.types[table.id_column] == "bigint"
         return warehouse.read_with_load(table).agg(
             F.lit(table.name).alias("table_name"),
             F.count_if(added).alias("rows_added"),
             F.count("*").alias("rows_after"),
             (total(amount, added) if amount else F.lit(None)).cast(MONEY_TOTAL).alias("amount_added"),
-            (F.max(table.id_column) if numbered else F.lit(None)).cast("bigint").alias("highest_id"),
+            highest_id(table).alias("highest_id"),
         )
 
     return union_all(map(totals_of, STORED_TABLES))

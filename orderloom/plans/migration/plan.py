@@ -4,22 +4,18 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderloom.functions.refs import is_invoiced, is_line, parent_ref
-from orderloom.operators.keys import first_of_new_keys, lookup, union_all
+from orderloom.operators.keys import Increment, first_of_new_keys, lookup, union_all
 from orderloom.operators.ordering import Counter, number_rows
 from orderloom.plans.migration import rules
 from orderloom.plans.migration.feed import SUPPLIER_COLUMNS, as_headers, as_lines, as_suppliers, feed_rows
 from orderloom.plans.migration.rules import is_fit, with_reason
-from orderloom.schema import LINES, ORDERS, PAYMENTS, REF_LEN, STORED_TABLES, SUPPLIERS, Stored, Table
+from orderloom.schema import LINES, ORDERS, PAYMENTS, REF_LEN, STAGING, STORED_TABLES, SUPPLIERS, Stored, Table
 from orderloom.sources.scratch import materialize
 
-# A delivery is small if it has at most this many rows and is outnumbered this many times by a stored table.
-SMALL_DELIVERY_ROWS = 5_000_000
-SMALL_DELIVERY_RATIO = 20
-
 
 class LoadPlan:
     """The verdict on every row of a delivery, and the new rows of each table.
@@ -103,7 +99,9 @@ class LoadPlan:
         The faults are written first, so that the feed is not shuffled to meet what are normally few rows.
         """
         faults = union_all(
-            faults_of(self.screened(table).where(~is_fit()), table, "spelling" if table == SUPPLIERS else "NULL AS spelling")
+            faults_of(
+                self.screened(table).where(~is_fit()), table, "spelling" if table == SUPPLIERS else "NULL AS spelling"
+            )
             for table in self.tables
             if table != PAYMENTS
         )
@@ -113,17 +111,13 @@ class LoadPlan:
         return of_suppliers.unionByName(of_rows).drop("spelling")
 
     def stored_keys(self, table: Table) -> DataFrame:
-        """The stored keys that the delivery has to be compared with.
-
-        A small delivery should not cost a shuffle of the whole history. Its order refs are then
-        broadcast, as hashes, to drop the keys of all other orders while they are scanned.
-        """
+        """The stored keys that the delivery has to be compared with."""
         keys = self.stored.rows_of(table).select(*table.key)
-        if table == SUPPLIERS or not self._is_small_beside(table):
+        if table == SUPPLIERS:
             return keys
-        order = F.xxhash64(parent_ref(self.ref_len))
-        mentioned = self.staging.select(order.alias("mentioned")).distinct()
-        return keys.join(F.broadcast(mentioned), order == F.col("mentioned"), "left_semi")
+        order = parent_ref(self.ref_len)
+        delivery = Increment(self._extents[STAGING.name].size, self._extents[table.name].size)
+        return delivery.narrow(keys, order, self.staging.select(order))
 
     @cached_property
     def _screened_suppliers(self) -> DataFrame:
@@ -152,23 +146,22 @@ class LoadPlan:
         return first_of_new_keys(rows, self.stored_keys(table), [*table.key, "alone"]).drop("alone")
 
     @cached_property
-    def _extents(self) -> dict:
-        """The row count and highest id of each stored table, and the row count of the delivery, from one job."""
-
-        def extent(name: str, rows: DataFrame, ids: str = "0") -> DataFrame:
-            return rows.selectExpr(f"'{name}' AS name", "count(*) AS size", f"coalesce(max({ids}), 0) AS highest")
-
-        stored = (
-            extent(table.name, self.stored.rows_of(table), "0" if table == ORDERS else table.id_column)
-            for table in self.tables
+    def _extents(self) -> dict[str, Row]:
+        """The ``size`` and ``highest`` id of the delivery and of each stored table, from one job."""
+        frames = {STAGING: self.staging, **{table: self.stored.rows_of(table) for table in self.tables}}
+        extents = union_all(
+            rows.agg(F.lit(table.name).alias("name"), F.count("*").alias("size"), highest_id(table).alias("highest"))
+            for table, rows in frames.items()
         )
-        return {row.name: row for row in union_all([extent("delivery", self.staging), *stored]).collect()}
+        return {extent.name: extent for extent in extents.collect()}
 
     def _next_id(self, table: Table) -> int:
-        return self._extents[table.name].highest + 1
+        return (self._extents[table.name].highest or 0) + 1
+
 
-    def _is_small_beside(self, table: Table) -> bool:
-        return self._extents["delivery"].size <= min(SMALL_DELIVERY_ROWS, self._extents[table.name].size // SMALL_DELIVERY_RATIO)
+def highest_id(table: Table) -> Column:
+    """Aggregate: the highest id in use. It is null for an empty table and for orders, which go by ref."""
+    return F.lit(None).cast("bigint") if table == ORDERS else F.max(table.id_column)
 
 
 def judged_suppliers(feed: DataFrame) -> DataFrame:

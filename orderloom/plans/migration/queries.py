@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from orderloom.operators.keys import union_all
 from orderloom.plans.migration import audit
 from orderloom.plans.migration.catch_up import recover_invoices, replay_held_lines
-from orderloom.plans.migration.load import DeliveryRefused, control_totals, migrate, migrate_strictly, prepare_load, set_aside
+from orderloom.plans.migration.load import (
+    DeliveryRefused,
+    control_totals,
+    migrate,
+    migrate_strictly,
+    prepare_load,
+    set_aside,
+)
 from orderloom.plans.migration.plan import LoadPlan
 from orderloom.schema import LINES, NEXT_STAGING, ORDERS, PAYMENTS, STAGING, STORED_TABLES, SUPPLIERS, Table
 from orderloom.session import run_together

@@ -49,7 +49,9 @@ def header_rules(ref_len: int = REF_LEN) -> list[Rule]:
 def line_rules(ref_len: int = REF_LEN) -> list[Rule]:
     """A line and its payment stand or fall together, so an invoiced line must keep both tables' rules."""
     return _rules_of(LINES, ref_len) + [
-        rule._replace(broken=f"invoice_reference IS NOT NULL AND ({rule.broken})") for rule in _rules_of(PAYMENTS, ref_len)
+        rule._replace(broken=f"invoice_reference IS NOT NULL AND ({rule.broken})") for rule in _rules_of(
+            PAYMENTS, ref_len
+        )
     ]
 
 
@@ -90,17 +92,13 @@ def is_fit() -> Column:
 
 def violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per feed row and broken rule, with the value as it was sent."""
+    column = F.substring_index("fault", ": ", 1)
     tables = {rule.column: rule.table.name for rule in rules}
-    return (
-        with_reason(rows, rules)
-        .where(~is_fit())
-        .selectExpr("src_seq", "raw", "explode(split(reason, '; ')) AS fault")
-        .selectExpr("*", "substring_index(fault, ': ', 1) AS column_name", "substring_index(fault, ': ', -1) AS rule")
-        .selectExpr(
-            "src_seq",
-            "column_name",
-            "rule",
-            f"decode(column_name, {', '.join(f'{name!r}, {table!r}' for name, table in tables.items())}) AS target_table",
-            f"decode(column_name, {', '.join(f'{name!r}, raw.{name}' for name in tables)}) AS value",
-        )
+    faults = with_reason(rows, rules).where(~is_fit()).withColumn("fault", F.explode(F.split("reason", "; ")))
+    return faults.select(
+        "src_seq",
+        column.alias("column_name"),
+        F.substring_index("fault", ": ", -1).alias("rule"),
+        F.map_from_arrays(F.lit(list(tables)), F.lit(list(tables.values())))[column].alias("target_table"),
+        F.map_from_arrays(F.lit(list(tables)), F.array(*(f"raw.{name}" for name in tables)))[column].alias("value"),
     )

@@ -28,16 +28,24 @@ def line_categories(orders: DataFrame, lines: DataFrame, cut_off: date = TRAININ
     labelled = lines_by_order(orders, lines).select(
         "order_line_id",
         "order_date",
-        article(F.col("line_description")).alias("article"),
+        article(F.upper("line_description")).alias("article"),
         spend_category(F.col("order_description")).alias("category"),
     )
-    training = labelled.where(F.col("order_date") <= cut_off).groupBy("article", "category").agg(F.count("*").alias("lines"))
-    unlabelled = materialize(labelled.where(F.col("order_date") > cut_off).select("order_line_id", "article"), "unlabelled")
+    training = (
+        labelled.where(F.col("order_date") <= cut_off)
+        .groupBy("article", "category")
+        .agg(F.count("*").alias("lines"))
+    )
+    unlabelled = materialize(
+        labelled.where(F.col("order_date") > cut_off).select("order_line_id", "article"), "unlabelled"
+    )
 
     tallies = _with_terms(training).groupBy("term", "category").agg(F.sum("lines").alias("lines"))
     purity = F.max("lines") / (F.sum("lines") + _DOUBT_LINES)
     votes = tallies.groupBy("term").agg(
-        _leading_category("lines").alias("category"), F.when(F.col("term") == "", 0.0).otherwise(purity**3).alias("vote")
+        _leading_category("lines").alias("category"), F.when(F.col("term") == "", 0.0).otherwise(purity**3).alias(
+            "vote"
+        )
     )
     predicted = (
         lookup(_with_terms(unlabelled.select("article").distinct()), votes, "term")

@@ -51,10 +51,16 @@ def spend_forecast(orders: DataFrame, horizon: int = 3) -> DataFrame:
     level = F.sum(weight * F.col("spend")) / all_exposure
     scatter = (F.sum(weight * F.col("spend") ** 2 / exposure) - level**2 * all_exposure) / all_weight
     # Even a steady category varies by the luck of which orders fall into a month.
-    luck = F.sum(weight * F.col("squared_totals")) / all_exposure - level**2 * all_exposure / F.sum(weight * F.col("orders"))
+    luck = F.sum(weight * F.col("squared_totals")) / all_exposure - level**2 * all_exposure / F.sum(
+        weight * F.col("orders")
+    )
     ahead = (
         monthly.groupBy("category")
-        .agg(level.alias("level"), F.greatest(scatter, luck, F.lit(0.0)).alias("scatter"), F.count("*").alias("active_months"))
+        .agg(
+            level.alias("level"),
+            F.greatest(scatter, luck, F.lit(0.0)).alias("scatter"),
+            F.count("*").alias("active_months"),
+        )
         .withColumn("month", F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon))))
     )
     expected = F.col("level") * activity

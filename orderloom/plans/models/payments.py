@@ -20,7 +20,9 @@ _RATE_PRIOR_ROWS = 50
 _LAG_PRIOR_ROWS = {"category": 10, "supplier_id": 1}
 
 
-def pending_scores(orders: DataFrame, lines: DataFrame, payments: DataFrame, cut_off: date = TRAINING_CUT_OFF) -> DataFrame:
+def pending_scores(
+    orders: DataFrame, lines: DataFrame, payments: DataFrame, cut_off: date = TRAINING_CUT_OFF
+) -> DataFrame:
     """For each payment dated after the cut-off, the chance that it is pending, learned from earlier ones.
 
     The model is a logistic regression on the payment's size, whether it is a part payment, whether
@@ -58,14 +60,20 @@ def _with_past_rates(examples: DataFrame) -> DataFrame:
         examples = lookup(examples, training.groupBy(key).agg(tally.alias(f"{key}_tally")), key, "left")
 
     def excess_rate(key: str):
-        rows, pending = (or_zero(f"{key}_tally.{name}") - or_zero(f"order_ref_tally.{name}") for name in ("rows", "pending"))
+        rows, pending = (
+            or_zero(f"{key}_tally.{name}") - or_zero(f"order_ref_tally.{name}") for name in ("rows", "pending")
+        )
         return (pending - rows * average) / (rows + _RATE_PRIOR_ROWS)
 
     rates = {f"{key}_rate": excess_rate(key) for key in ("supplier_id", "category")}
-    return examples.withColumns(rates).drop("order_ref", "supplier_id", "category", "order_ref_tally", "supplier_id_tally", "category_tally")
+    return examples.withColumns(rates).drop(
+        "order_ref", "supplier_id", "category", "order_ref_tally", "supplier_id_tally", "category_tally"
+    )
 
 
-def invoice_lags(orders: DataFrame, lines: DataFrame, payments: DataFrame, cut_off: date = TRAINING_CUT_OFF) -> DataFrame:
+def invoice_lags(
+    orders: DataFrame, lines: DataFrame, payments: DataFrame, cut_off: date = TRAINING_CUT_OFF
+) -> DataFrame:
     """For each order dated after the cut-off, the expected days to its first invoice.
 
     The logarithm of the lag is modelled as an overall mean plus a category effect plus a supplier
@@ -73,7 +81,11 @@ def invoice_lags(orders: DataFrame, lines: DataFrame, payments: DataFrame, cut_o
     its category's lag. Working in logarithms aims at the typical lag and not at the long tail.
     """
     earliest = F.min("invoice_date").alias("invoice_date")
-    first_invoices = payments_by_line(lines, payments.groupBy("order_line_id").agg(earliest)).groupBy("order_ref").agg(earliest)
+    first_invoices = (
+        payments_by_line(lines, payments.groupBy("order_line_id").agg(earliest))
+        .groupBy("order_ref")
+        .agg(earliest)
+    )
     categorised = orders.withColumn("category", spend_category(F.col("order_description")))
     log_lag = F.log1p(F.greatest(F.datediff("invoice_date", "order_date"), F.lit(0)))
     training = categorised.where(F.col("order_date") <= cut_off).join(first_invoices, "order_ref")
@@ -88,7 +100,9 @@ def invoice_lags(orders: DataFrame, lines: DataFrame, payments: DataFrame, cut_o
         residual = stable_sum(F.col("log_lags") - F.col("orders") * F.col("estimate"))
         effects = cells.groupBy(key).agg((residual / (F.sum("orders") + prior_rows)).alias("effect"))
         cells, scored = (
-            lookup(rows, effects, key, "left").withColumn("estimate", F.col("estimate") + or_zero("effect")).drop("effect")
+            lookup(rows, effects, key, "left").withColumn("estimate", F.col("estimate") + or_zero("effect")).drop(
+                "effect"
+            )
             for rows in (cells, scored)
         )
     return scored.select("order_ref", F.expm1("estimate").alias("predicted_lag_days"))

@@ -145,7 +145,13 @@ def _hashed(contexts: dict[str, Column]) -> Column:
 
 def _amount(column: str, needed: Column, text: Column, contexts: dict[str, Column]) -> Cell:
     without_marks = F.regexp_replace(column, r"[\p{Sc}()\s]", "")
-    return Cell(column, needed, parse_amount(text), parse_amount(F.translate(without_marks, _LOOK_ALIKES, _DIGITS)), _hashed(contexts))
+    return Cell(
+        column,
+        needed,
+        parse_amount(text),
+        parse_amount(F.translate(without_marks, _LOOK_ALIKES, _DIGITS)),
+        _hashed(contexts),
+    )
 
 
 def _date(column: str, needed: Column, contexts: dict[str, Column]) -> Cell:
@@ -157,4 +163,6 @@ def _date(column: str, needed: Column, contexts: dict[str, Column]) -> Cell:
 def _status(column: str, needed: Column, allowed: tuple[str, ...], contexts: dict[str, Column]) -> Cell:
     spelt = F.lower(F.trim(column))
     reading = F.coalesce(*(F.when(F.levenshtein(spelt, F.lit(word.lower())) <= 1, word) for word in allowed))
-    return Cell(column, needed, F.when(needed & F.col(column).isin(*allowed), F.col(column)), reading, _hashed(contexts))
+    return Cell(
+        column, needed, F.when(needed & F.col(column).isin(*allowed), F.col(column)), reading, _hashed(contexts)
+    )

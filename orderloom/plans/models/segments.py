@@ -29,7 +29,9 @@ def supplier_segments(orders: DataFrame, segments: int = 5) -> DataFrame:
     idle_days = F.datediff(orders.agg(F.max("order_date")).scalar(), "last_order")
     habits = materialize(habits.withColumn("log_recency", F.log1p(idle_days)).drop("last_order"), "supplier-habits")
 
-    count, *moments = habits.agg(F.count("*"), *(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
+    count, *moments = habits.agg(
+        F.count("*"), *(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)
+    ).first()
     if count < 2:
         return habits.withColumn("segment", F.lit(0))
     z_scores = [
@@ -42,7 +44,7 @@ def supplier_segments(orders: DataFrame, segments: int = 5) -> DataFrame:
         .sortWithinPartitions("supplier_id")
         .select(array_to_vector(F.array(*z_scores)).alias("features"))
     )
-    model = KMeans(k=segments, seed=1, maxIter=50, tol=0.01).fit(points)
+    model = KMeans(k=segments, seed=1, maxIter=60, tol=0.003).fit(points)
     centres = sorted([round(float(value), STABLE_DIGITS) for value in centre] for centre in model.clusterCenters())
     distances = F.array(*(sum((z - at) ** 2 for z, at in zip(z_scores, centre)) for centre in centres))
     return habits.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))

@@ -46,7 +46,9 @@ def supplier_matches(staging: DataFrame, suppliers: DataFrame, threshold: float
         score.alias("match_score"),
         ((F.col("name_distance") == 0) | (score > threshold)).alias("is_match"),
     )
-    best = first_per_key(scored, key, [F.desc("is_match"), F.desc("match_score"), "name_distance", "matched_supplier_id"])
+    best = first_per_key(
+        scored, key, [F.desc("is_match"), F.desc("match_score"), "name_distance", "matched_supplier_id"]
+    )
     new = without_keys_in(spellings.select(*key).distinct(), suppliers, key)
     return new.join(best, key, "left").fillna({"match_score": 0.0, "is_match": False})
 
@@ -87,7 +89,9 @@ def _combinations(records: DataFrame) -> DataFrame:
         "firm": folded(F.col("supplier_name")),
     }
     chosen = ", ".join(f"IF(bit_get(details, {index}) = 1, {name}, ''), '|'" for index, name in enumerate(DETAILS))
-    per_number = records.withColumn("number", F.explode_outer(F.array_compact(F.array("supp_mobile_number", "supp_phone_number"))))
+    per_number = records.withColumn(
+        "number", F.explode_outer(F.array_compact(F.array("supp_mobile_number", "supp_phone_number")))
+    )
     return (
         spread(per_number.withColumns({name: empty_to_null(value) for name, value in details.items()}))
         .withColumn("details", F.explode(F.sequence(F.lit(_BY_NAME), F.lit(_ALL_DETAILS))))

@@ -41,7 +41,9 @@ def possible_duplicates(orders: DataFrame, lines: DataFrame, payments: DataFrame
 def amount_outliers(lines: DataFrame, factor: int = 20, min_lines: int = 10) -> DataFrame:
     """Lines whose amount is at least ``factor`` times above or below the exact median of their article."""
     amount, median = F.col("order_line_amount"), F.col("median_amount")
-    priced = lines.where(amount > 0).select("order_line_id", article(F.col("order_description")).alias("article"), amount)
+    priced = lines.where(amount > 0).select(
+        "order_line_id", article(F.col("order_description")).alias("article"), amount
+    )
     usual = exact_quantiles(priced, ["article"], "order_line_amount", {"median_amount": Fraction(1, 2)})
     return (
         lookup(priced, usual.where(F.col("row_count") >= min_lines), "article")

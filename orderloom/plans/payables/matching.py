@@ -55,7 +55,9 @@ def overbilled(lines: DataFrame, payments: DataFrame) -> DataFrame:
     allowed = F.when(F.col("order_status") == CANCELLED, 0).otherwise(F.col("order_line_amount")).cast(MONEY)
     return (
         lines.join(billed, "order_line_id")
-        .select("order_line_id", "order_parent_ref", "payment_count", allowed.alias("allowed_amount"), "invoiced_amount")
+        .select(
+            "order_line_id", "order_parent_ref", "payment_count", allowed.alias("allowed_amount"), "invoiced_amount"
+        )
         .withColumn("excess_amount", F.col("invoiced_amount") - F.col("allowed_amount"))
         .where(F.col("excess_amount") > 0)
     )

@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS calendar_day FROM purchase_orders
+    SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS calendar_day
+    FROM purchase_orders
 ), waits AS (
     SELECT o.order_ref, order_date, order_line_amount,
            coalesce((SELECT min(invoice_date) FROM invoice_payments p WHERE p.order_line_id = l.order_line_id),

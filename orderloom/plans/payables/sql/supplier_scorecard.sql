@@ -1,6 +1,8 @@
 -- uses: payment_facts
-SELECT supplier_id, coalesce(orders, 0) AS order_count, coalesce(lines, 0) AS line_count, coalesce(n, 0) AS payment_count,
-       cancelled_share, pending_share, lags[(n + 1) // 2]::INT AS median_lag_days, lags[(9 * n + 9) // 10]::INT AS p90_lag_days
+SELECT supplier_id, coalesce(orders, 0) AS order_count, coalesce(lines, 0) AS line_count,
+       coalesce(n, 0) AS payment_count,
+       cancelled_share, pending_share, lags[(n + 1) // 2]::INT AS median_lag_days,
+       lags[(9 * n + 9) // 10]::INT AS p90_lag_days
 FROM suppliers
 LEFT JOIN (
     SELECT supplier_id, count(DISTINCT o.order_ref) AS orders, count(order_line_id) AS lines,

@@ -11,7 +11,18 @@ from orderloom.functions.refs import is_header, is_line, parent_ref
 from orderloom.operators.keys import union_all, without_keys_in
 from orderloom.plans.migration import rules
 from orderloom.plans.migration.feed import as_headers, as_lines, as_suppliers, feed_rows
-from orderloom.schema import EMAIL_PATTERN, FOREIGN_KEYS, LINES, ORDERS, REF_LEN, STAGING, STORED_TABLES, SUPPLIERS, Stored, Table
+from orderloom.schema import (
+    EMAIL_PATTERN,
+    FOREIGN_KEYS,
+    LINES,
+    ORDERS,
+    REF_LEN,
+    STAGING,
+    STORED_TABLES,
+    SUPPLIERS,
+    Stored,
+    Table,
+)
 
 
 def feed_violations(staging: DataFrame, kinds: Sequence[str], ref_len: int = REF_LEN) -> DataFrame:

@@ -28,4 +28,6 @@ def amounts(staging: DataFrame) -> DataFrame:
 
 
 def dates(staging: DataFrame) -> DataFrame:
-    return staging.select("src_seq", *(parse_day_first(F.col(name)).alias(name) for name in ("order_date", "invoice_date")))
+    return staging.select(
+        "src_seq", *(parse_day_first(F.col(name)).alias(name) for name in ("order_date", "invoice_date"))
+    )

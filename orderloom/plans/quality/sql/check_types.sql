@@ -5,7 +5,8 @@ FROM (SELECT *, row_kind = 'line' AND invoice_reference IS NOT NULL AS invoiced
     ('supp_contact_name', 'too_wide', supp_contact_name, length(supp_contact_name) > 100),
     ('supp_address', 'too_wide', supp_address, length(supp_address) > 200),
     ('supp_email', 'too_wide', supp_email, length(supp_email) > 50),
-    ('supp_contact_number', 'too_wide', supp_contact_number, length(supp_mobile_number) > 15 OR length(supp_phone_number) > 15),
+    ('supp_contact_number', 'too_wide', supp_contact_number,
+        length(supp_mobile_number) > 15 OR length(supp_phone_number) > 15),
     ('order_description', 'too_wide', order_description, row_kind <> 'other' AND length(order_description) > 100),
     ('order_ref', 'too_wide', order_ref, length(order_ref) > 14),
     ('invoice_reference', 'too_wide', invoice_reference, invoiced AND length(invoice_reference) > 22),

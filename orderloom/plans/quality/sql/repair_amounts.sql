@@ -12,7 +12,8 @@ WITH slips AS (
     FROM slips
 ), numbers AS (
     -- The first decimal alone decides which way a number is rounded.
-    SELECT src_seq, [try_cast(round(try_cast(regexp_extract(text, '^([+-]?[0-9]+(\.[0-9])?)[0-9]*$', 1) AS DECIMAL(38, 1)))
+    SELECT src_seq,
+           [try_cast(round(try_cast(regexp_extract(text, '^([+-]?[0-9]+(\.[0-9])?)[0-9]*$', 1) AS DECIMAL(38, 1)))
                               AS DECIMAL(20, 0)) FOR text IN texts] AS n
     FROM texts
 )

@@ -23,7 +23,9 @@ def payment_details(stored: Stored, ref_len: int = REF_LEN) -> DataFrame:
     orders = stored.orders.withColumns(
         {"order_reference": order_number(F.col("order_ref"), ref_len), "order_period": F.col("order_date")}
     )
-    lines = stored.lines.select("order_line_id", order_number(F.col("order_parent_ref"), ref_len).alias("order_reference"))
+    lines = stored.lines.select(
+        "order_line_id", order_number(F.col("order_parent_ref"), ref_len).alias("order_reference")
+    )
     # The join on the order comes last, so that the groupings of the reports reuse its partitioning.
     return (
         stored.payments.join(lines, "order_line_id")

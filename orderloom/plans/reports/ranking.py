@@ -17,7 +17,14 @@ _LARGEST_FIRST = ("negated_total", "order_reference")
 # The wording of the text report: its title, and the label of each line.
 TITLE = "The {place} Order Detail is displayed below: "
 PLACES = {1: "Highest", 2: "Second Highest", 3: "Third Highest"}
-LABELS = ("Order_Reference", "ORDER_PERIOD", "SUPPLIER_NAME", "ORDER_TOTAL_AMOUNT", "Order_Status", "INVOICE_REFERENCES")
+LABELS = (
+    "Order_Reference",
+    "ORDER_PERIOD",
+    "SUPPLIER_NAME",
+    "ORDER_TOTAL_AMOUNT",
+    "Order_Status",
+    "INVOICE_REFERENCES",
+)
 
 
 def invoiced_orders(details: DataFrame) -> DataFrame:

@@ -59,7 +59,9 @@ def load_and_refresh(
     refresh_reports(warehouse, ref_len, position, period, corrected)
 
 
-def update_invoice_report(warehouse: Warehouse, load_id: str, ref_len: int = REF_LEN, corrected: bool = False) -> DataFrame:
+def update_invoice_report(
+    warehouse: Warehouse, load_id: str, ref_len: int = REF_LEN, corrected: bool = False
+) -> DataFrame:
     """Bring the written invoice report up to date with one load, and return the rows that changed.
 
     Only the orders that the load touched are reported anew, and only the report files that hold a

@@ -40,7 +40,10 @@ def monthly_by_supplier(orders: DataFrame) -> DataFrame:
     in_sequence = Window.partitionBy("supplier_id").orderBy("order_month")
     in_year = Window.partitionBy("supplier_id", F.year("order_month")).orderBy("order_month")
     return every_month.withColumns(
-        {"spend_change": F.col("spend") - F.lag("spend").over(in_sequence), "year_to_date": F.sum("spend").over(in_year)}
+        {
+            "spend_change": F.col("spend") - F.lag("spend").over(in_sequence),
+            "year_to_date": F.sum("spend").over(in_year),
+        }
     )
 
 
@@ -114,4 +117,6 @@ def article_pairs(lines: DataFrame, min_orders: int = 5) -> DataFrame:
     held = lines.where(F.col("order_status") != CANCELLED).select(
         F.col("order_parent_ref").alias("basket"), article(F.col("order_description")).alias("item")
     )
-    return frequent_pairs(held, min_orders).toDF("article_a", "article_b", "pair_orders", "orders_a", "orders_b", "lift")
+    return frequent_pairs(held, min_orders).toDF(
+        "article_a", "article_b", "pair_orders", "orders_a", "orders_b", "lift"
+    )

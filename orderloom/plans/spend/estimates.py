@@ -64,5 +64,7 @@ def invoice_quantiles(payments: DataFrame) -> DataFrame:
     )
     if groups.where(imprecise).isEmpty():
         return result
-    exact = exact_quantiles(amounts.join(groups.where(imprecise), group, "left_semi"), group, "invoice_amount", QUANTILES)
+    exact = exact_quantiles(
+        amounts.join(groups.where(imprecise), group, "left_semi"), group, "invoice_amount", QUANTILES
+    )
     return result.unionByName(exact.withColumnRenamed("row_count", "payment_count"))

@@ -1,6 +1,7 @@
 WITH dated AS (SELECT *, date_trunc('month', order_date)::DATE AS order_month FROM purchase_orders),
 months AS (
-    SELECT supplier_id, unnest(generate_series(min(order_month), max(order_month), INTERVAL 1 MONTH))::DATE AS order_month
+    SELECT supplier_id,
+           unnest(generate_series(min(order_month), max(order_month), INTERVAL 1 MONTH))::DATE AS order_month
     FROM dated GROUP BY supplier_id
 )
 SELECT *, spend - lag(spend) OVER (PARTITION BY supplier_id ORDER BY order_month) AS spend_change,

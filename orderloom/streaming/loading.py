@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.refs import is_header, is_line
-from orderloom.operators.keys import first_per_key, lookup
+from orderloom.operators.keys import Increment, first_of_new_keys, first_per_key, lookup
 from orderloom.plans.migration.feed import keyed_lines
 from orderloom.plans.migration.load import set_aside
 from orderloom.plans.migration.plan import LoadPlan
@@ -38,7 +38,10 @@ def stage_files(lines: DataFrame, warehouse: Warehouse, every: str | None = None
     """Stage the well-formed records of arriving CSV files, and quarantine their malformed lines."""
 
     def writes_of(parsed: DataFrame, _: int) -> list[Write]:
-        return [append(LANDED_RECORDS, parsed.where("well_formed")), append(LANDED_MALFORMED, parsed.where("NOT well_formed"))]
+        return [
+            append(LANDED_RECORDS, parsed.where("well_formed")),
+            append(LANDED_MALFORMED, parsed.where("NOT well_formed")),
+        ]
 
     return start_job("stage-files", parse_feed_lines(lines), warehouse, writes_of, every)
 
@@ -71,13 +74,18 @@ def pass_on_new_lines(
         keyed_lines(staging, ref_len)
         .withColumn("batch_time", F.current_timestamp())
         .groupBy(*LINES.key)
-        .agg(F.min(F.struct("batch_time", "src_seq", "invoice_reference")).alias("first"), F.max("batch_time").alias("last"))
+        .agg(
+            F.min(F.struct("batch_time", "src_seq", "invoice_reference")).alias("first"),
+            F.max("batch_time").alias("last"),
+        )
     )
     first_sightings = sightings.where("first.batch_time = last").select(*LINES.key, "first.*")
-    stored_keys = stored_lines.select(*LINES.key).distinct()
+    stored_count = stored_lines.count()
 
-    def writes_of(lines: DataFrame, _: int) -> list[Write]:
-        return [append(NEW_LINES, lines.join(stored_keys, list(LINES.key), "left_anti"))]
+    def writes_of(batch: DataFrame, _: int) -> list[Write]:
+        lines = materialize(NEW_LINES.conform(batch), "first-sightings")
+        stored = Increment(lines.count(), stored_count).narrow(stored_lines, "order_ref", lines.select("order_ref"))
+        return [append(NEW_LINES, first_of_new_keys(lines, stored.select(*LINES.key), LINES.key))]
 
     return start_job("new-lines", first_sightings, warehouse, writes_of, every)
 
@@ -95,20 +103,26 @@ def migrate_continuously(
         held = warehouse.read_or_empty(HELD_ROWS)
         plan = LoadPlan(materialize(held.unionByName(batch), "batch"), warehouse.stored(), ref_len, corrected)
         rejected = materialize(plan.rejected(), "rejected")
-        names_supplier = (F.col("supplier_name") != "") & (F.col("supp_contact_name") != "")
-        waits = (F.col("reason") == UNKNOWN_ORDER) | ((F.col("reason") == UNKNOWN_SUPPLIER) & names_supplier)
         return [
             append(SUPPLIERS, plan.new_rows(SUPPLIERS)),
             *_order_writes(warehouse, plan, held),
             append(LINES, plan.new_rows(LINES)),
             append(PAYMENTS, plan.new_rows(PAYMENTS)),
-            set_aside(warehouse, rejected.where(~waits.eqNullSafe(True)), MIGRATION_JOB),
-            replace(HELD_ROWS, rejected.where(waits)),
+            set_aside(warehouse, rejected.where(~_awaits_parent()), MIGRATION_JOB),
+            replace(HELD_ROWS, rejected.where(_awaits_parent())),
         ]
 
     return start_job(MIGRATION_JOB, staging, warehouse, writes_of, every)
 
 
+def _awaits_parent() -> Column:
+    """A rejected row lacks nothing but its order, or a supplier that can still arrive under its name."""
+    key_fields = (field for field in SUPPLIERS.fields if field.name in SUPPLIERS.key)
+    loadable_name = F.expr(" AND ".join(f"length({field.name}) BETWEEN 1 AND {field.width}" for field in key_fields))
+    reason = F.col("reason")
+    return (reason == UNKNOWN_ORDER) | ((reason == UNKNOWN_SUPPLIER) & loadable_name.eqNullSafe(True))
+
+
 def _order_writes(warehouse: Warehouse, plan: LoadPlan, held: DataFrame) -> list[Write]:
     """Add the batch's orders, and revise those that a released header should have added.
 

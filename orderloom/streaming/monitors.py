@@ -67,10 +67,14 @@ INVOICE_ACTIONS = LiveTable(
 )
 
 
-def watch_quality(staging: DataFrame, warehouse: Warehouse, ref_len: int = REF_LEN, every: str | None = None) -> StreamingQuery:
+def watch_quality(
+    staging: DataFrame, warehouse: Warehouse, ref_len: int = REF_LEN, every: str | None = None
+) -> StreamingQuery:
     """Keep the feed's volume, repairs and unreadable values per hour of sending in ``feed_quality``."""
     sent_amount = F.col("order_line_amount")
-    rows = staging.where(F.col("sent_at").isNotNull()).withColumn("readable", parse_amount(repair_slip(sent_amount)).isNotNull())
+    rows = staging.where(F.col("sent_at").isNotNull()).withColumn(
+        "readable", parse_amount(repair_slip(sent_amount)).isNotNull()
+    )
     hours = rows.groupBy(F.window("sent_at", "1 hour")).agg(
         F.count("*").alias("row_count"),
         F.count_if(is_header(ref_len)).alias("header_rows"),
@@ -104,11 +108,15 @@ def match_lines_to_headers(
 
     def writes_of(batch: DataFrame, batch_id: int) -> list[Write]:
         new_lines, new_headers = (SENT_HEADERS.conform(batch.where(kind)) for kind in ("is_line", "NOT is_line"))
-        spans = new_headers.groupBy("order_parent_ref").agg(F.min("sent_at").alias("first"), F.max("sent_at").alias("last"))
+        spans = new_headers.groupBy("order_parent_ref").agg(
+            F.min("sent_at").alias("first"), F.max("sent_at").alias("last")
+        )
         known_lines = lookup(LINE_MATCHES.read(warehouse, spans.select("order_parent_ref")), spans, "order_parent_ref")
         reopened = known_lines.where(F.col("sent_at").between(F.col("first") - reach, F.col("last") + reach))
         lines = SENT_HEADERS.conform(reopened).unionByName(new_lines)
-        headers = with_keys_in(warehouse.read_or_empty(SENT_HEADERS), batch, ["order_parent_ref"]).unionByName(new_headers)
+        headers = with_keys_in(warehouse.read_or_empty(SENT_HEADERS), batch, ["order_parent_ref"]).unionByName(
+            new_headers
+        )
 
         as_event = ("src_seq AS id", "order_parent_ref AS key", "sent_at AS time")
         matches = nearby_events(lines.selectExpr(*as_event), headers.selectExpr(*as_event), reach)
@@ -120,7 +128,9 @@ def match_lines_to_headers(
     return start_job("line-matches", rows, warehouse, writes_of, every)
 
 
-def follow_invoices(staging: DataFrame, warehouse: Warehouse, ref_len: int = REF_LEN, every: str | None = None) -> StreamingQuery:
+def follow_invoices(
+    staging: DataFrame, warehouse: Warehouse, ref_len: int = REF_LEN, every: str | None = None
+) -> StreamingQuery:
     """Keep in ``invoice_actions`` what to do about each invoice, by the latest status of its entries.
 
     An entry is an invoice's claim on one line. Each batch recounts only the invoices that it mentions.

@@ -7,7 +7,7 @@ off in a query with streaming state.
 
 from __future__ import annotations
 
-import dataclasses
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.amounts import total
 from orderloom.functions.dates import REPORT_PERIOD, Period
-from orderloom.operators.keys import top_per_key
+from orderloom.functions.refs import order_number
+from orderloom.operators.keys import Increment, top_per_key
 from orderloom.plans.joins import invoiced_order_refs
 from orderloom.plans.reports.details import order_details
 from orderloom.plans.reports.invoices import invoice_figures, with_report_columns
@@ -56,23 +57,33 @@ def keep_invoice_report(
     payments: DataFrame, warehouse: Warehouse, stored: Stored, ref_len: int = REF_LEN, every: str | None = None
 ) -> StreamingQuery:
     """Keep the invoice report in ``live_invoice_report``. Like payments count once, whenever they come."""
+    stored_lines = stored.lines.count()
 
     def writes_of(batch: DataFrame, batch_id: int) -> list[Write]:
-        details = order_details(dataclasses.replace(stored, payments=batch), ref_len)
-        seen = warehouse.read_or_empty(SEEN_DETAILS)
+        narrow = Increment(batch.count(), stored_lines).narrow
+        lines = narrow(stored.lines, "order_line_id", batch.select("order_line_id"))
+        orders = narrow(stored.orders, "order_ref", lines.select("order_parent_ref"))
+        numbers = lines.select(order_number(F.col("order_parent_ref"), ref_len).alias("number"))
+        seen = narrow(warehouse.read_or_empty(SEEN_DETAILS), "order_reference", numbers)
+        details = order_details(Stored(stored.suppliers, orders, lines, batch), ref_len)
         unseen = materialize(_join_with_nulls(details, seen, SEEN_DETAILS.columns, "left_anti"), "unseen-details")
 
         key = LIVE_INVOICE_REPORT.table.key
         before = LIVE_INVOICE_REPORT.read(warehouse, unseen.select("order_reference"))
-        both = _join_with_nulls(invoice_figures(unseen), before.select(*key, F.struct(*_FIGURES).alias("before")), key, "left")
+        both = _join_with_nulls(
+            invoice_figures(unseen), before.select(*key, F.struct(*_FIGURES).alias("before")), key, "left"
+        )
         figures = both.withColumns({name: F.expr(f"{name} + coalesce(before.{name}, 0)") for name in _FIGURES})
-        return [append(SEEN_DETAILS, unseen), LIVE_INVOICE_REPORT.update(warehouse, with_report_columns(figures), batch_id)]
+        return [
+            append(SEEN_DETAILS, unseen),
+            LIVE_INVOICE_REPORT.update(warehouse, with_report_columns(figures), batch_id),
+        ]
 
     needed = payments.select("order_line_id", "invoice_reference", "invoice_amount", "invoice_status")
     return start_job("invoice-report", needed, warehouse, writes_of, every)
 
 
-def _join_with_nulls(left: DataFrame, right: DataFrame, key, how: str) -> DataFrame:
+def _join_with_nulls(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join on a struct of the key, in which nulls equal each other."""
     packed = F.struct(*key)
     return left.withColumn("_key", packed).join(right.withColumn("_key", packed).drop(*key), "_key", how).drop("_key")
@@ -85,19 +96,26 @@ def keep_supplier_report(
 
     An order of the period starts to count with its first payment, and counts once.
     """
-    orders = stored.orders.where(F.col("order_date").between(*period)).select("order_ref", "supplier_id", "order_total_amount")
+    orders = stored.orders.where(F.col("order_date").between(*period))
+    orders = orders.select("order_ref", "supplier_id", "order_total_amount")
+    stored_lines = stored.lines.count()
 
     def writes_of(batch: DataFrame, batch_id: int) -> list[Write]:
-        invoiced = invoiced_order_refs(stored.lines, batch)
-        uncounted = invoiced.join(warehouse.read_or_empty(COUNTED_ORDERS), "order_ref", "left_anti")
-        starting = materialize(orders.join(uncounted, "order_ref"), "starting-orders")
+        narrow = Increment(batch.count(), stored_lines).narrow
+        invoiced = invoiced_order_refs(narrow(stored.lines, "order_line_id", batch), batch)
+        counted = narrow(warehouse.read_or_empty(COUNTED_ORDERS), "order_ref", invoiced)
+        uncounted = invoiced.join(counted, "order_ref", "left_anti")
+        starting = materialize(narrow(orders, "order_ref", invoiced).join(uncounted, "order_ref"), "starting-orders")
 
         # A supplier's figures so far stand in for its earlier orders, as two rows with its two highest totals.
         before = LIVE_SUPPLIER_REPORT.read(warehouse, starting.select("supplier_id")).selectExpr(
             "supplier_id",
-            "stack(2, highest_total, total_orders, total_value, second_highest_total, NULL, NULL) AS (size, orders, value)",
+            "stack(2, highest_total, total_orders, total_value, second_highest_total, NULL, NULL)"
+            " AS (size, orders, value)",
+        )
+        added = starting.selectExpr(
+            "supplier_id", "order_total_amount AS size", "1 AS orders", "order_total_amount AS value"
         )
-        added = starting.selectExpr("supplier_id", "order_total_amount AS size", "1 AS orders", "order_total_amount AS value")
         return [
             append(COUNTED_ORDERS, starting),
             LIVE_SUPPLIER_REPORT.update(warehouse, _supplier_figures(before.unionByName(added)), batch_id),
@@ -111,6 +129,9 @@ def _supplier_figures(parts: DataFrame) -> DataFrame:
     leaders = (
         top_per_key(parts, ["supplier_id"], [F.desc("size")], 2)
         .groupBy("supplier_id")
-        .agg(F.max("size").alias("highest_total"), F.expr("max(IF(row_num = 2, size, NULL))").alias("second_highest_total"))
+        .agg(
+            F.max("size").alias("highest_total"),
+            F.expr("max(IF(row_num = 2, size, NULL))").alias("second_highest_total"),
+        )
     )
     return sums.join(leaders, "supplier_id")

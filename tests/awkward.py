@@ -25,7 +25,18 @@ STORED_AMOUNTS = [0, 1, -12, 100, 100, 100, 500, 1500, 1500, 250_000, 9_999_999,
 AMOUNTS = ["100", "1,500", "1,S00", "I00", "5oo", " 500 ", "99.5", "-12.49", "+100", "0", str(LARGEST)]
 BAD_AMOUNTS = [None, "", " ", "S,ooo", "1e3", "5.", ".5", "١٢", "100\n", "\t100", "$5", "1 0", f"{LARGEST}.5", "1" * 45]
 DATES = ["05/03/2022", "5-mar-2022", "31.08.2022", " 1 September 2022 ", "1/1-2022", "29/FEB/2020", "1/1/0001"]
-BAD_DATES = [None, "", "31/02/2022", "4/3/22", "2022-03-05", "05032022", "1/1/0000", "5  3 2022", "1 Sept 2022", "1/1/2022\n"]
+BAD_DATES = [
+    None,
+    "",
+    "31/02/2022",
+    "4/3/22",
+    "2022-03-05",
+    "05032022",
+    "1/1/0000",
+    "5  3 2022",
+    "1 Sept 2022",
+    "1/1/2022\n",
+]
 NUMBERS = [None, "", ".", ",", " , 5.1", "5.111.2222, 333 4444", "2o1o000,,59990000,1", "S7770000", " 5o ", "1" * 15]
 INVOICES = ["INV_1", "INV_1.10", "INV_1.2", "inv_1", "INV_é", "INV_📦", "INV_\uffee", "I" * 22]
 HOLD_REASONS = [None, None, "", " ", "Price", " PRICE ", "(none)"]
@@ -59,7 +70,15 @@ class _Draw(random.Random):
         return self.mostly([date(2022, 5, 1) + timedelta(self.randrange(170))], edges, 0.25)
 
     def supplier(self, supplier_id: int) -> tuple:
-        numbers = [None, None, "", " ", "333 4444", "3334444", *(str(self.randrange(10**6, 6 * 10**7)) for _ in range(12))]
+        numbers = [
+            None,
+            None,
+            "",
+            " ",
+            "333 4444",
+            "3334444",
+            *(str(self.randrange(10**6, 6 * 10**7)) for _ in range(12)),
+        ]
         email = self.mostly([f"{supplier_id}@firm.example"], ["a@b.example", " A@B.example", "a.b@c", "", "@."], 0.3)
         name = self.mostly(NAMES[:-4], ["", "N" * 102, "N" * 103], 0.1)
         return (supplier_id, name, self.choice(["Desk", "desk", "Bo"]), "1, Road", *self.choices(numbers, k=2), email)
@@ -67,7 +86,14 @@ class _Draw(random.Random):
     def order(self, order_ref: str) -> tuple:
         description = self.choice(["Tools", "Tools, site 2", "tools", ",", "", "Food\r\nand drink"])
         status = self.mostly(["Open", "Closed"], ["open", "", "Draft"], 0.1)
-        return (order_ref, self.day(), self.hot([*range(1, 70, 6), 71, 999]), self.choice(STORED_AMOUNTS), description, status)
+        return (
+            order_ref,
+            self.day(),
+            self.hot([*range(1, 70, 6), 71, 999]),
+            self.choice(STORED_AMOUNTS),
+            description,
+            status,
+        )
 
     def line(self, line_id: int, order_refs: list[str]) -> tuple:
         parent = self.hot(order_refs)
@@ -80,13 +106,24 @@ class _Draw(random.Random):
         invoice = self.mostly([f"INV_{line_id}", f"INV_{line_id}.2", None], [*INVOICES, ""], 0.1)
         status = self.mostly(["Paid", "Paid", "Pending"], ["paid", "Disputed", ""], 0.15)
         remark = self.choice([None, 'See "B"', " padded "])
-        return (payment_id, invoice, line_id, self.day(), status, self.choice(HOLD_REASONS), self.choice(STORED_AMOUNTS), remark)
+        return (
+            payment_id,
+            invoice,
+            line_id,
+            self.day(),
+            status,
+            self.choice(HOLD_REASONS),
+            self.choice(STORED_AMOUNTS),
+            remark,
+        )
 
     def feed_row(self, seq: int, stored_lines: list[tuple], numbers: range) -> dict:
         is_header = self.random() < 0.25
         order_ref = ref(self.hot(list(numbers[:-8] if is_header else numbers)))
         # Whole hours, give or take a microsecond, around a night on which clocks go forward.
-        moment = datetime(2023, 3, 10, 2) + timedelta(hours=6 * self.randrange(20), microseconds=self.choice([0, 0, 1, -1]))
+        moment = datetime(2023, 3, 10, 2) + timedelta(
+            hours=6 * self.randrange(20), microseconds=self.choice([0, 0, 1, -1])
+        )
         statuses = ["Open", "Closed"] if is_header else ["Received", "Cancelled"]
         row = {
             "src_seq": seq,
@@ -129,7 +166,14 @@ class _Draw(random.Random):
                 row = self.feed_row(0, stored_lines, range(1, 20))
                 text = ",".join(field(row[column]) for column in FEED_COLUMNS)
                 titles = ["ORDER_REF,ORDER_DATE", '"ORDER_REF","X"', "ORDER_REF", '"ORDER_REF', "ORDER_REFS," + text]
-                damaged = [None, "", " ", text[: self.randrange(len(text))], text + ",", "#" + text.lstrip('"').replace('"', "")]
+                damaged = [
+                    None,
+                    "",
+                    " ",
+                    text[: self.randrange(len(text))],
+                    text + ",",
+                    "#" + text.lstrip('"').replace('"', ""),
+                ]
                 unusual = ["," * 16, "," * 16 + '"open, to the end', "," * 16 + '"', "," * 16 + '"a""', "," * 15]
                 lines.append((name, line_no, self.mostly([text], [*titles, *damaged, *unusual], 0.5)))
         return lines + lines[:70]

@@ -28,7 +28,9 @@ _ARROW_TYPES = {
 def arrow_table(table: Table, rows) -> pa.Table:
     """Rows are tuples in column order, or dicts in which absent columns are null."""
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in table.types.items()])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(table.columns, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(table.columns, row)) for row in rows], schema
+    )
 
 
 def frame(spark: SparkSession, table: Table, rows) -> DataFrame:

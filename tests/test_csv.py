@@ -59,5 +59,7 @@ def test_lines_are_staged_or_quarantined_once_across_runs(spark, warehouse):
     lines = [("a.csv", 1, "ORDER_REF,ORDER_DATE"), ("a.csv", 2, "PO1" + "," * 16), ("a.csv", 3, "PO2,cut off")]
     stage_file_lines(warehouse, frame(spark, FILE_LINES, lines * 2))
     stage_file_lines(warehouse, frame(spark, FILE_LINES, [*lines, ("b.csv", 2, "PO3" + "," * 16)]))
-    assert_same_rows(warehouse.read(STAGED_RECORDS).select("file_name", "order_ref"), [("a.csv", "PO1"), ("b.csv", "PO3")])
+    assert_same_rows(
+        warehouse.read(STAGED_RECORDS).select("file_name", "order_ref"), [("a.csv", "PO1"), ("b.csv", "PO3")]
+    )
     assert_same_rows(warehouse.read(MALFORMED_LINES), [lines[2]])

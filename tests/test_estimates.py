@@ -18,8 +18,11 @@ def data_dir(request, samples) -> str:
 def test_distinct_counts(spark, data_dir):
     exact = Expected(data_dir).rows(
         f"""
-        WITH facts AS (SELECT *, date_trunc('month', invoice_date)::DATE AS month FROM ({sql_definition("payment_facts")}))
-        SELECT month, count(*), count(DISTINCT supplier_id), count(DISTINCT order_ref), count(DISTINCT invoice_reference),
+        WITH facts AS (
+            SELECT *, date_trunc('month', invoice_date)::DATE AS month FROM ({sql_definition("payment_facts")})
+        )
+        SELECT month, count(*),
+               count(DISTINCT supplier_id), count(DISTINCT order_ref), count(DISTINCT invoice_reference),
                (SELECT count(DISTINCT supplier_id) FROM facts WHERE year(month) = year(f.month) AND month <= f.month)
         FROM facts f GROUP BY month ORDER BY month
         """

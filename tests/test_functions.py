@@ -29,7 +29,9 @@ def check(spark):
 
 
 def test_amounts_are_rounded_half_away_from_zero(check):
-    check(parse_amount, {"12,500": 12500, " 12.5 ": 13, "-12.5": -13, "+0.4" + "9" * 50: 0, "0" * 50 + "7": 7, ", 1,": 1})
+    check(
+        parse_amount, {"12,500": 12500, " 12.5 ": 13, "-12.5": -13, "+0.4" + "9" * 50: 0, "0" * 50 + "7": 7, ", 1,": 1}
+    )
 
 
 def test_amounts_have_at_most_twenty_digits(check):
@@ -41,7 +43,10 @@ def test_only_plain_numbers_are_amounts(check):
 
 
 def test_only_the_first_kind_of_slip_is_repaired(check):
-    check(repair_slip, {"S,S00": "5,500", "4,ooo": "4,000", "I0I": "101", "S,ooo": "5,ooo", "Io": "I0", "1O": "1O", None: None})
+    check(
+        repair_slip,
+        {"S,S00": "5,500", "4,ooo": "4,000", "I0I": "101", "S,ooo": "5,ooo", "Io": "I0", "1O": "1O", None: None},
+    )
 
 
 def test_the_line_amount_stands_in_for_a_mistyped_invoice_amount(check):
@@ -51,11 +56,24 @@ def test_the_line_amount_stands_in_for_a_mistyped_invoice_amount(check):
 
 def test_dates_are_read_day_first_in_any_style(check):
     styles = ["05/03/2022", "5-mar-2022", "05.03.2022", "5 March 2022", " 5/MAR.2022 "]
-    check(parse_day_first, dict.fromkeys(styles, date(2022, 3, 5)) | {"1/1/0001": date.min, "10 oct 1582": date(1582, 10, 10)})
+    check(
+        parse_day_first,
+        dict.fromkeys(styles, date(2022, 3, 5)) | {"1/1/0001": date.min, "10 oct 1582": date(1582, 10, 10)},
+    )
 
 
 def test_other_text_is_no_date(check):
-    texts = ["31/02/2022", "29 feb 1500", "04/03/22", "2022-03-05", "05032022", "03/13/2022", "1/1/0000", "1 Sept 2022", ""]
+    texts = [
+        "31/02/2022",
+        "29 feb 1500",
+        "04/03/22",
+        "2022-03-05",
+        "05032022",
+        "03/13/2022",
+        "1/1/0000",
+        "1 Sept 2022",
+        "",
+    ]
     check(parse_day_first, dict.fromkeys(texts))
 
 
@@ -77,7 +95,9 @@ def test_contact_numbers_are_sorted_into_mobile_and_phone(spark):
 
 
 def test_rows_are_told_apart_by_ref_length_and_total(spark):
-    rows = pa.table({"order_ref": ["PO101", "PO101", "PO101-1", "PO1", None], "order_total_amount": ["1", "", "1", "1", "1"]})
+    rows = pa.table(
+        {"order_ref": ["PO101", "PO101", "PO101-1", "PO1", None], "order_total_amount": ["1", "", "1", "1", "1"]}
+    )
     kinds = spark.createDataFrame(rows).select(row_kind(ref_len=5))
     assert [kind for (kind,) in rows_of(kinds)] == ["header", "other", "line", "other", "other"]
 
@@ -87,7 +107,10 @@ def test_order_numbers(check):
 
 
 def test_title_case_starts_a_word_after_any_other_character(check):
-    check(title_case, {"O'NEIL A.B.C. 3M": "O'Neil A.B.C. 3m", " acme-WEST ": " Acme-West ", "ÉCLAIR СКЛАД": "Éclair Склад", "": ""})
+    check(
+        title_case,
+        {"O'NEIL A.B.C. 3M": "O'Neil A.B.C. 3m", " acme-WEST ": " Acme-West ", "ÉCLAIR СКЛАД": "Éclair Склад", "": ""},
+    )
 
 
 def test_folding_keeps_accents(check):
@@ -95,7 +118,13 @@ def test_folding_keeps_accents(check):
 
 
 def test_narrow_money(check):
-    cases = {0: "          .00", -12: "       -12.00", -9_999_999: "-9,999,999.00", 10_000_000: "#############", None: None}
+    cases = {
+        0: "          .00",
+        -12: "       -12.00",
+        -9_999_999: "-9,999,999.00",
+        10_000_000: "#############",
+        None: None,
+    }
     check(display.money_text, cases)
 
 

@@ -63,10 +63,26 @@ def test_every_row_is_accounted_for(spark, awkward_dir):
     assert all(bool(row[4]) == ("rejected" in row[2:4]) for row in outcomes)
 
 
+def test_the_quarantine_gets_each_unfit_row_as_it_was_sent(spark, awkward_dir):
+    data, expected = Dataset(spark, awkward_dir), Expected(awkward_dir)
+    expected.keep("fates", sql_definition("row_fates"))
+    unfit = expected.rows(
+        """
+        SELECT 'suppliers', s.* FROM order_staging s JOIN fates USING (src_seq) WHERE supplier_outcome = 'rejected'
+        UNION ALL
+        SELECT if(row_kind = 'line', 'order_lines', 'purchase_orders'), s.*
+        FROM order_staging s JOIN fates USING (src_seq) WHERE row_outcome = 'rejected'
+        """
+    )
+    assert_same_rows(LoadPlan(data.staging, data.stored()).rejected().select("target_table", *STAGING.columns), unfit)
+
+
 def test_held_lines_are_replayed_after_the_next_delivery(spark, awkward_dir):
     # The held lines are those that would be fit if every order that a line names existed.
     lenient = Expected(awkward_dir)
-    lenient.keep("purchase_orders", "FROM purchase_orders UNION BY NAME SELECT order_ref[:12] AS order_ref FROM order_staging")
+    lenient.keep(
+        "purchase_orders", "FROM purchase_orders UNION BY NAME SELECT order_ref[:12] AS order_ref FROM order_staging"
+    )
     otherwise_fit = lenient.result("fit_lines")["src_seq"].to_pylist()
     expected = Expected(awkward_dir)
     held = set(otherwise_fit) - set(expected.result("fit_lines")["src_seq"].to_pylist())
@@ -94,7 +110,9 @@ def test_only_waiting_lines_stay_in_the_quarantine(spark, warehouse):
     migrate(warehouse, frame(spark, STAGING, [line(1, 3), header(2, 1)]), "late")
     outcomes = replay_held_lines(warehouse, "early").select("src_seq", "outcome", "payment_id")
     assert_same_rows(outcomes, [(1, "added", 1), (2, "repeat", None), (3, "waiting", None)])
-    assert_same_rows(warehouse.read(QUARANTINE).select("delivery", "src_seq"), [("early", 3), ("early", 4), ("late", 1)])
+    assert_same_rows(
+        warehouse.read(QUARANTINE).select("delivery", "src_seq"), [("early", 3), ("early", 4), ("late", 1)]
+    )
 
 
 def test_a_second_recovery_finds_nothing(spark, warehouse):
@@ -107,7 +125,10 @@ def test_a_second_recovery_finds_nothing(spark, warehouse):
 
 
 STORED = {
-    "suppliers": [(index, name, "Desk", "Road", None, None, "a@b.example") for index, name in enumerate(["ACME LTD", "TWIN", "TWIN"])],
+    "suppliers": [
+        (index, name, "Desk", "Road", None, None, "a@b.example")
+        for index, name in enumerate(["ACME LTD", "TWIN", "TWIN"])
+    ],
     "purchase_orders": [(ref(1), date(2022, 1, 1), 0, 5, "Tools", "Open")],
     "order_lines": [(1, f"{ref(1)}-1", ref(1), "Hammer", "Received", 100)],
 }
@@ -120,9 +141,18 @@ HARMLESS = [
     line(15, 2, invoice_date="?"),
 ]
 FATAL = {
-    "suppliers": [header(20, 1, supp_contact_name=""), header(21, 1, supp_contact_name=""), line(1, 1, supplier_name="NEW", supp_email="?")],
+    "suppliers": [
+        header(20, 1, supp_contact_name=""),
+        header(21, 1, supp_contact_name=""),
+        line(1, 1, supplier_name="NEW", supp_email="?"),
+    ],
     "purchase_orders": [header(22, 1, supplier_name="TWIN"), header(2, 2, order_date="?")],
-    "order_lines": [line(23, 1, order_description=None), line(24, 1, order_line_amount="?"), line(25, 9), line(3, 2, invoice_status="?")],
+    "order_lines": [
+        line(23, 1, order_description=None),
+        line(24, 1, order_line_amount="?"),
+        line(25, 9),
+        line(3, 2, invoice_status="?"),
+    ],
 }
 
 
@@ -178,7 +208,9 @@ def test_a_refresh_lists_the_difference_between_the_reports(spark, awkward_dir):
     expected.load("order_staging_next")
     new = bag(expected.result("order_invoice_report"))
     assert old - new
-    changes = [("added", *row) for row in (new - old).elements()] + [("removed", *row) for row in (old - new).elements()]
+    changes = [("added", *row) for row in (new - old).elements()] + [
+        ("removed", *row) for row in (old - new).elements()
+    ]
     assert_same_rows(refresh_invoice_report(spark, awkward_dir), changes)
 
 
@@ -210,4 +242,6 @@ def test_merging_suppliers_moves_their_orders_and_loses_none(spark, awkward_dir)
     survivor = dict(rows_of(warehouse.read(ID_MAP)))
     orders = rows_of(data.orders)
     assert any(order[2] in survivor for order in orders)
-    assert_same_rows(warehouse.read(ORDERS), [(*order[:2], survivor.get(order[2], order[2]), *order[3:]) for order in orders])
+    assert_same_rows(
+        warehouse.read(ORDERS), [(*order[:2], survivor.get(order[2], order[2]), *order[3:]) for order in orders]
+    )

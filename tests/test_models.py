@@ -1,7 +1,6 @@
 """The models beat simple baselines on held-out rows, never see those rows' answers, and are repeatable."""
 
 import math
-import random
 from bisect import bisect_left, bisect_right
 from datetime import date
 from statistics import mean, median
@@ -51,23 +50,24 @@ def test_pending_payments_score_higher(data, truth):
     paid = sorted(scores[payment] for payment, pending in labels.items() if not pending)
     pending = [scores[payment] for payment, pending in labels.items() if pending]
     area_under_curve = mean((bisect_left(paid, score) + bisect_right(paid, score)) / 2 for score in pending) / len(paid)
-    print("FIGURE auc", area_under_curve)
     assert area_under_curve >= 0.65
 
 
 def test_pending_scores_ignore_later_statuses_and_partitioning(small):
-    flipped = small.payments.withColumn("invoice_status", F.expr(f"IF(invoice_date {LATER}, 'Pending', invoice_status)"))
+    flipped = small.payments.withColumn(
+        "invoice_status", F.expr(f"IF(invoice_date {LATER}, 'Pending', invoice_status)")
+    )
     again = pending_scores(small.orders, small.lines, flipped.repartition(5))
     assert sorted(rows_of(again)) == sorted(rows_of(pending_scores(small.orders, small.lines, small.payments)))
 
 
 def test_lags_beat_the_median(data, truth):
-    lags = "SELECT order_ref, min(invoice_date - order_date) FROM facts WHERE {} order_date " + LATER + " GROUP BY order_ref"
-    usual, later = median(lag for _, lag in truth.rows(lags.format("NOT"))), truth.rows(lags.format(""))
+    lags = "SELECT order_ref, min(invoice_date - order_date) FROM facts"
+    usual = median(lag for _, lag in truth.rows(f"{lags} WHERE NOT order_date {LATER} GROUP BY order_ref"))
+    later = truth.rows(f"{lags} WHERE order_date {LATER} GROUP BY order_ref")
     predicted = dict(rows_of(invoice_lags(data.orders, data.lines, data.payments)))
     assert len(predicted) == truth.value(f"SELECT count(*) FROM purchase_orders WHERE order_date {LATER}")
     error_ratio = mean(abs(predicted[order] - lag) for order, lag in later) / mean(abs(usual - lag) for _, lag in later)
-    print("FIGURE lag", error_ratio)
     assert error_ratio <= 0.9
 
 
@@ -86,7 +86,6 @@ def test_most_lines_get_their_own_category(data, truth):
     )
     predicted = dict(rows_of(line_categories(data.orders, data.lines)))
     assert len(predicted) == len(labels)
-    print("FIGURE cat", mean(predicted[line_id] == label for line_id, label in labels))
     assert mean(predicted[line_id] == label for line_id, label in labels) >= 0.7
 
 
@@ -103,9 +102,10 @@ def test_segments_are_tight_and_repeatable(spark, samples, size):
     assert rows == sorted(rows_of(supplier_segments(orders.repartition(5))))
     features, segments = np.array([row[1:4] for row in rows]), np.array([row[4] for row in rows])
     points = (features - features.mean(axis=0)) / features.std(axis=0)
-    distances = np.stack([((points - points[segments == index].mean(axis=0)) ** 2).sum(axis=1) for index in range(5)], axis=1)
+    distances = np.stack(
+        [((points - points[segments == index].mean(axis=0)) ** 2).sum(axis=1) for index in range(5)], axis=1
+    )
     own = distances[np.arange(len(points)), segments]
-    print("FIGURE seg", (own <= distances.min(axis=1)).mean(), own.sum() / (points**2).sum())
     assert (own <= distances.min(axis=1)).mean() >= 0.95
     assert own.sum() <= 0.55 * (points**2).sum()
 
@@ -116,13 +116,12 @@ def test_identical_suppliers_share_a_segment(spark):
 
 
 def test_the_forecast_beats_repeating_the_last_month(data, truth):
-    monthly = "SELECT (split_part(order_description, ',', 1), date_trunc('month', order_date)::DATE), sum(order_total_amount)"
-    actual = dict(truth.rows(f"{monthly} FROM purchase_orders GROUP BY ALL"))
+    category_month = "(split_part(order_description, ',', 1), date_trunc('month', order_date)::DATE)"
+    actual = dict(truth.rows(f"SELECT {category_month}, sum(order_total_amount) FROM purchase_orders GROUP BY ALL"))
     forecast = spend_forecast(data.orders.where("order_date < DATE '2022-08-01'")).where("active_months > 12").collect()
     outcomes = [(row, actual[row.category, row.forecast_month]) for row in forecast]
     error = sum(abs(row.forecast_spend - spend) for row, spend in outcomes)
     naive_error = sum(abs(actual[row.category, date(2022, 7, 1)] - spend) for row, spend in outcomes)
-    print("FIGURE fc", error / naive_error, mean(row.low_spend <= spend <= row.high_spend for row, spend in outcomes))
     assert len(outcomes) == 60
     assert error < naive_error
     assert mean(row.low_spend <= spend <= row.high_spend for row, spend in outcomes) >= 0.7
@@ -148,20 +147,30 @@ def test_renamed_suppliers_are_recognised_and_strangers_are_not(small):
             recognised.append(renamed.is_match and renamed.matched_name == stored.supplier_name)
         if stranger := found.get((stored.supplier_name, stored.supp_contact_name)):
             mistaken.append(stranger.is_match)
-    print("FIGURE match", len(recognised), mean(recognised), len(mistaken), mean(mistaken))
     assert len(recognised) >= 10 and mean(recognised) >= 0.8
     assert len(mistaken) >= 10 and mean(mistaken) <= 0.2
 
 
 def test_hidden_values_are_mostly_restored(small):
     columns = ["order_date", "order_line_amount", "order_status", "invoice_date", "invoice_status"]
-    hidden = {name: F.expr(f"IF(pmod(xxhash64(src_seq), 50) = {index}, '???', {name})") for index, name in enumerate(columns)}
-    suggestions = repair_suggestions(small.staging.withColumns(hidden)).where("raw_value = '???' AND confidence > 0.5").collect()
-    feed = {row["src_seq"]: row for row in Expected(small.folder.location.removeprefix("file:")).result("feed").to_pylist()}
+    hidden = {
+        name: F.expr(f"IF(pmod(xxhash64(src_seq), 50) = {index}, '???', {name})") for index, name in enumerate(columns)
+    }
+    suggestions = (
+        repair_suggestions(small.staging.withColumns(hidden))
+        .where("raw_value = '???' AND confidence > 0.5")
+        .collect()
+    )
+    feed = {
+        row["src_seq"]: row for row in Expected(small.folder.location.removeprefix("file:")).result("feed").to_pylist()
+    }
     parsed = {"order_date": "order_day", "invoice_date": "invoice_day", "order_line_amount": "line_amount"}
     for name in columns:
-        hits = [row.suggested_value == str(feed[row.src_seq][parsed.get(name, name)]) for row in suggestions if row.column_name == name]
-        print("FIGURE rep", name, len(hits), mean(hits))
+        hits = [
+            row.suggested_value == str(feed[row.src_seq][parsed.get(name, name)])
+            for row in suggestions
+            if row.column_name == name
+        ]
         assert len(hits) >= 30 and mean(hits) >= 0.75, name
 
 
@@ -181,7 +190,9 @@ def test_legible_text_outweighs_its_context(spark):
         (2, "order_date", "2022-03-05"),
         (3, "order_date", None),
     ]
-    assert_same_rows(repair_suggestions(frame(spark, STAGING, feed)).select("src_seq", "column_name", "suggested_value"), expected)
+    assert_same_rows(
+        repair_suggestions(frame(spark, STAGING, feed)).select("src_seq", "column_name", "suggested_value"), expected
+    )
 
 
 MODELS = {

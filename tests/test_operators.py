@@ -56,7 +56,9 @@ def test_first_arrival_of_each_new_key(spark):
 
 
 def test_null_counts_as_earliest(spark):
-    rows = table(spark, [("a", None, 9), ("a", 1, 1), ("b", None, 2), ("b", None, 3)], "key string, at bigint, seq bigint")
+    rows = table(
+        spark, [("a", None, 9), ("a", 1, 1), ("b", None, 2), ("b", None, 3)], "key string, at bigint, seq bigint"
+    )
     assert_same_rows(last_per_key(rows, ["key"], ["at", "seq"]), [("a", 1, 1), ("b", None, 3)])
 
 
@@ -100,7 +102,9 @@ def test_exact_quantiles(spark, sequences):
     expected = []
     for members in by_group(filled):
         values = sorted(row[2] for row in members)
-        expected.append((members[0][0], len(values), *(values[math.ceil(q * len(values)) - 1] for q in quantiles.values())))
+        expected.append(
+            (members[0][0], len(values), *(values[math.ceil(q * len(values)) - 1] for q in quantiles.values()))
+        )
     rows = table(spark, filled, "key string, at bigint, value bigint")
     assert_same_rows(exact_quantiles(rows, ["key"], "value", quantiles), expected)
 
@@ -134,7 +138,9 @@ def test_frequent_pairs_include_the_largest_baskets(spark, min_baskets):
         if count >= min_baskets
     ]
     rows = [(index, item) for index, basket in enumerate(baskets) for item in basket] * 2
-    assert_same_rows(frequent_pairs(table(spark, rows, "basket bigint, item bigint"), min_baskets, tile_items=4), expected)
+    assert_same_rows(
+        frequent_pairs(table(spark, rows, "basket bigint, item bigint"), min_baskets, tile_items=4), expected
+    )
 
 
 def edit_distance(left: str, right: str) -> int:
@@ -160,7 +166,8 @@ def test_near_pairs_misses_nothing(spark, long_text):
     assert_same_rows(near_pairs(rows, long_text), [pair for pair in measured if pair[2] <= 2])
 
 
-def test_nearby_events_include_both_ends_of_the_reach(spark):
+@pytest.mark.parametrize("few_events", [0, 100, 1000])
+def test_nearby_events_include_both_ends_of_the_reach(spark, few_events):
     draw, reach = random.Random(5), timedelta(hours=24)
 
     def moments(ids: range) -> list[tuple]:
@@ -174,4 +181,4 @@ def test_nearby_events_include_both_ends_of_the_reach(spark):
         near = [index for index, key, time in events if key == probe[1] and abs(time - probe[2]) <= reach]
         expected.append((*probe, min(near, default=None), len(near)))
     ddl = "id bigint, key string, time timestamp_ntz"
-    assert_same_rows(nearby_events(table(spark, probes, ddl), table(spark, events, ddl), reach), expected)
+    assert_same_rows(nearby_events(table(spark, probes, ddl), table(spark, events, ddl), reach, few_events), expected)

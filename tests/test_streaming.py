@@ -19,13 +19,13 @@ from tests.support import Expected, arrow_table, assert_same_rows, frame, rows_o
 
 @pytest.fixture
 def land(spark, tmp_path):
-    """Put feed rows into a landing folder as one more file, and return the stream over that folder."""
+    """Put rows into a landing folder as one more file, and return the stream over that folder."""
     folder, numbers = tmp_path / "landing", count()
     folder.mkdir()
 
-    def add(*rows: dict):
-        pq.write_table(arrow_table(STAGING, rows), folder / f"{next(numbers)}.parquet")
-        return table_stream(spark, str(folder), STAGING)
+    def add(*rows, table: Table = STAGING):
+        pq.write_table(arrow_table(table, rows), folder / f"{next(numbers)}.parquet")
+        return table_stream(spark, str(folder), table)
 
     return add
 
@@ -61,7 +61,9 @@ def test_rows_wait_for_their_parents_and_the_earliest_header_wins(warehouse, lan
     orders = warehouse.read(ORDERS).join(warehouse.read(SUPPLIERS), "supplier_id")
     expected = [(ref(1), "Earliest", "LATE"), (ref(2), "Tools", "LATE")]
     assert_same_rows(orders.select("order_ref", "order_description", "supplier_name"), expected)
-    assert_same_rows(warehouse.read(PAYMENTS).select("order_line_id", "invoice_reference"), [(1, "INV_1"), (2, "INV_1")])
+    assert_same_rows(
+        warehouse.read(PAYMENTS).select("order_line_id", "invoice_reference"), [(1, "INV_1"), (2, "INV_1")]
+    )
     assert warehouse.read(loading.HELD_ROWS).isEmpty()
     assert rows_of(warehouse.read(QUARANTINE).select("src_seq", "target_table")) == [(2, "suppliers")]
 
@@ -88,6 +90,18 @@ def test_the_invoice_report_survives_a_stop_in_every_batch(spark, awkward_dir, w
     assert_same_rows(written, Expected(awkward_dir).result("order_invoice_report"))
 
 
+def test_batches_that_are_tiny_beside_the_history_give_the_same_reports(spark, awkward_dir, warehouse, land):
+    data, expected = Dataset(spark, awkward_dir), Expected(awkward_dir)
+    payments = rows_of(data.payments)
+    for batch in (payments[:10], payments[10:-10], payments[-10:]):
+        stream = land(*batch, table=PAYMENTS)
+        reports.keep_invoice_report(stream, warehouse, data.stored()).awaitTermination()
+        reports.keep_supplier_report(stream, warehouse, data.stored()).awaitTermination()
+    invoices, suppliers = reports.LIVE_INVOICE_REPORT.read(warehouse), reports.LIVE_SUPPLIER_REPORT.read(warehouse)
+    assert_same_rows(INVOICE_REPORT.conform(invoices), expected.result("order_invoice_report"))
+    assert_same_rows(suppliers.drop("highest_total"), expected.result("stream_supplier_report"))
+
+
 def test_a_running_job_counts_a_row_that_is_months_late(warehouse, land):
     january, june = datetime(2023, 1, 5, 9), datetime(2023, 6, 5, 9)
     stream = land(line(1, 1, sent_at=january), line(2, 1, sent_at=june))
@@ -105,7 +119,9 @@ def test_a_running_job_counts_a_row_that_is_months_late(warehouse, land):
 def test_a_file_is_taken_once_even_if_it_is_delivered_again(spark, warehouse, tmp_path):
     landing = tmp_path / "in box"
     landing.mkdir()
-    text = "\r\n".join(["ORDER_REF,ORDER_DATE", f"{ref(1)},,,,,,,100" + "," * 9, "", f"{ref(1)}-1" + "," * 16, "cut,off"])
+    text = "\r\n".join(
+        ["ORDER_REF,ORDER_DATE", f"{ref(1)},,,,,,,100" + "," * 9, "", f"{ref(1)}-1" + "," * 16, "cut,off"]
+    )
     for names in (["a+b 100%.csv"], ["a+b 100%.csv", "é.csv"]):
         for name in names:
             (landing / name).write_text(text)

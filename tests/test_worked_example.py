@@ -12,7 +12,16 @@ from orderloom.plans.reports.details import DETAIL_VIEW, publish_details
 from orderloom.plans.reports.ranking import nth_highest_order
 from orderloom.plans.reports.refresh import RANKED_ORDER_FOLDER, load_and_refresh
 from orderloom.plans.reports.suppliers import supplier_report
-from orderloom.schema import INVOICE_REPORT, PAYMENTS, QUARANTINE, REPORT_TABLES, STAGING, STORED_TABLES, SUPPLIER_REPORT, SUPPLIERS
+from orderloom.schema import (
+    INVOICE_REPORT,
+    PAYMENTS,
+    QUARANTINE,
+    REPORT_TABLES,
+    STAGING,
+    STORED_TABLES,
+    SUPPLIER_REPORT,
+    SUPPLIERS,
+)
 from orderloom.sources.warehouse import Warehouse
 from tests.feeds import supplier
 from tests.support import assert_same_rows, bag, frame, rows_of
@@ -23,7 +32,9 @@ CORE = supplier("CORE INC", supp_contact_number="S7770000")
 
 
 def order(firm: dict, *values: str | None) -> dict:
-    return firm | dict(zip(("order_ref", "order_date", "order_total_amount", "order_description", "order_status"), values))
+    return firm | dict(
+        zip(("order_ref", "order_date", "order_total_amount", "order_description", "order_status"), values)
+    )
 
 
 def item(firm: dict, *values: str) -> dict:
