@@ -13,10 +13,12 @@ from pyspark.sql import SparkSession
 from orderloom.catalog import named_queries
 from orderloom.functions.dates import REPORT_PERIOD, Period
 from orderloom.plans.exchange.exports import export_csv
+from orderloom.plans.exchange.intake import delivery_from_files
 from orderloom.plans.migration.load import DeliveryRefused, control_totals, migrate, migrate_strictly
 from orderloom.plans.reports.ranking import DEFAULT_POSITION
 from orderloom.plans.reports.refresh import refresh_reports
 from orderloom.schema import REF_LEN, REPORT_TABLES, STAGING, STORED_TABLES
+from orderloom.sources.csv_files import read_file_lines
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.warehouse import Warehouse
 
@@ -32,7 +34,10 @@ def init(spark: SparkSession, args: argparse.Namespace) -> None:
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a delivery and print its control totals."""
     warehouse = Warehouse(spark, args.warehouse)
-    staging = spark.read.schema(STAGING.ddl).parquet(args.staging)
+    if args.csv:
+        staging = delivery_from_files(warehouse, read_file_lines(spark, args.staging))
+    else:
+        staging = spark.read.schema(STAGING.ddl).parquet(args.staging)
     run_load = migrate_strictly if args.strict else migrate
     done = run_load(warehouse, staging, args.delivery or args.staging, ref_len=args.ref_len, corrected=args.corrected)
     control_totals(warehouse, done.id).show(truncate=False)
@@ -81,6 +86,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     loading = command(load, warehouse, rules)
     loading.add_argument("staging", help="the delivery, as a Parquet file or folder")
+    loading.add_argument("--csv", action="store_true", help="the delivery is CSV files with the feed's 17 columns")
     loading.add_argument("--delivery", help="its name in the quarantine (default: its path)")
     loading.add_argument("--strict", action="store_true", help="refuse the whole delivery over one fatal row")
 

@@ -1,11 +1,13 @@
-"""From the lines of delivered files to staged records."""
+"""From the lines of delivered files to staged records, and on into the stored tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from orderloom.operators.keys import union_all
-from orderloom.schema import FEED_TYPES, FILE_LINES, Table
+from orderloom.operators.keys import union_all, with_keys_in
+from orderloom.operators.ordering import Counter, number_rows
+from orderloom.schema import FEED_TYPES, FILE_LINES, STAGING, Table
 from orderloom.sources.csv_files import parse_feed_lines
 from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Warehouse, append
@@ -30,3 +32,15 @@ def stage_file_lines(warehouse: Warehouse, file_lines: DataFrame) -> DataFrame:
         append(STAGED_RECORDS, parsed.where("well_formed")), append(MALFORMED_LINES, parsed.where("NOT well_formed"))
     )
     return parsed.drop("line_text")
+
+
+def delivery_from_files(warehouse: Warehouse, file_lines: DataFrame) -> DataFrame:
+    """Stage some files, and return all their well-formed records as a feed that can be loaded.
+
+    Records arrive in order of file name and line. They come from the staging table, so a run that
+    stopped between staging and loading can simply be repeated.
+    """
+    stage_file_lines(warehouse, file_lines)
+    records = with_keys_in(warehouse.read(STAGED_RECORDS), file_lines, ["file_name"])
+    numbered = number_rows(records, STAGED_RECORDS.key, Counter("src_seq"))
+    return STAGING.conform(numbered.withColumn("sent_at", F.lit(None)))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.plans.exchange.exports import export_csv
-from orderloom.plans.exchange.intake import stage_file_lines
+from orderloom.plans.exchange.intake import delivery_from_files, stage_file_lines
+from orderloom.plans.migration.load import control_totals, migrate
 from orderloom.plans.reports.details import DETAIL_VIEW, displayed, publish_details
 from orderloom.plans.reports.invoices import invoice_report
 from orderloom.plans.reports.suppliers import supplier_report
@@ -20,6 +21,14 @@ def ingest_order_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     return stage_file_lines(Warehouse(spark, output_dir), Dataset(spark, data_dir).read(FILE_LINES))
 
 
+def load_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the delivered CSV files all the way into a copy of the four tables, and give the control totals."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.copy_of(data)
+    load = migrate(warehouse, delivery_from_files(warehouse, data.read(FILE_LINES)), FILE_LINES.name)
+    return control_totals(warehouse, load.id)
+
+
 def export_tables_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the four stored tables as CSV, and return the records that the files hold."""
     data = Dataset(spark, data_dir)

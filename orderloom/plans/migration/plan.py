@@ -150,10 +150,18 @@ class LoadPlan:
         """The ``size`` and ``highest`` id of the delivery and of each stored table, from one job."""
         frames = {STAGING: self.staging, **{table: self.stored.rows_of(table) for table in self.tables}}
         extents = union_all(
-            rows.agg(F.lit(table.name).alias("name"), F.count("*").alias("size"), highest_id(table).alias("highest"))
+            rows.agg(
+                F.lit(table.name).alias("name"),
+                F.count("*").alias("size"),
+                F.count_if(F.isnull(table.id_column)).alias("unnumbered"),
+                highest_id(table).alias("highest"),
+            )
             for table, rows in frames.items()
         )
-        return {extent.name: extent for extent in extents.collect()}
+        by_name = {extent.name: extent for extent in extents.collect()}
+        if by_name[STAGING.name].unnumbered:
+            raise ValueError("every feed row needs a src_seq, which decides which of its repeats is loaded")
+        return by_name
 
     def _next_id(self, table: Table) -> int:
         return (self._extents[table.name].highest or 0) + 1

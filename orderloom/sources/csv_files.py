@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.schema import FEED_COLUMNS
+from orderloom.operators.ordering import Sequences, running_count
+from orderloom.schema import FEED_COLUMNS, FILE_LINES
 
 # Spark's defaults escape with a backslash and strip the padding of money text.
 _DIALECT = {
@@ -33,6 +34,21 @@ def read_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.schema(ddl).options(**_FILES, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
 
 
+def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the text files in a folder, with its ``file_name`` and ``line_no``.
+
+    A large file is read in several splits, so a line's place is its split and its position within that.
+    """
+    lines = spark.read.text(folder).select(
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
+    )
+    files = Sequences.of(lines, ["file_name"], ["file_block_start", "position"])
+    return FILE_LINES.conform(files.with_running(line_no=running_count()).rows)
+
+
 def is_record() -> Column:
     """False or null for the lines that carry no data: empty ones and title lines, wherever they stand."""
     return (F.col("line_text") != "") & ~F.col("line_text").rlike(_TITLE_LINE)

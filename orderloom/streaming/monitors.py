@@ -16,11 +16,13 @@ from orderloom.operators.proximity import nearby_events
 from orderloom.plans.migration.feed import keyed_lines
 from orderloom.plans.reports.invoices import action, status_counts
 from orderloom.schema import LINES, MONEY, REF_LEN, Table
+from orderloom.session import settings, shuffle_partitions
 from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Warehouse, Write, append
 from orderloom.streaming.sink import LiveTable, start_job
 
 _INVOICE_KEY = ("order_parent_ref", "invoice_reference")
+_HOURLY_STORES = 16
 
 HOURLY_QUALITY = LiveTable(
     Table.of(
@@ -87,7 +89,10 @@ def watch_quality(
     def writes_of(changed: DataFrame, batch_id: int) -> list[Write]:
         return [HOURLY_QUALITY.update(warehouse, changed.withColumn("hour_start", F.col("window.start")), batch_id)]
 
-    return start_job("feed-quality", hours, warehouse, writes_of, every)
+    # The state is one row per hour, so it does not need a store for each of the session's shuffle partitions.
+    spark = staging.sparkSession
+    with settings(spark, {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), _HOURLY_STORES))}):
+        return start_job("feed-quality", hours, warehouse, writes_of, every)
 
 
 def match_lines_to_headers(

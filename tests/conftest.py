@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from orderloom.session import settings
 from orderloom.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import settings, write_dataset
+from tests.support import write_dataset
 
 
 @pytest.fixture(scope="session")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -62,21 +61,6 @@ def assert_same_rows(actual, expected) -> None:
     assert not unexpected and not missing, f"unexpected: {unexpected}\nmissing: {missing}"
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class Expected:
     """A dataset in DuckDB, on which the SQL definitions can be evaluated and loads can be chained."""
 

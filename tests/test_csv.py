@@ -7,7 +7,8 @@ from pathlib import Path
 from orderloom.plans.exchange.exports import export_csv
 from orderloom.plans.exchange.intake import MALFORMED_LINES, STAGED_RECORDS, stage_file_lines
 from orderloom.schema import FILE_LINES, ORDERS, Table
-from orderloom.sources.csv_files import parse_feed_lines, read_csv, write_csv
+from orderloom.session import settings
+from orderloom.sources.csv_files import parse_feed_lines, read_csv, read_file_lines, write_csv
 from orderloom.sources.dataset import Dataset
 from tests.support import assert_same_rows, frame
 
@@ -55,6 +56,15 @@ def test_quoted_fields_are_read_whether_or_not_the_last_quote_closes(spark):
     assert_same_rows(parsed.select("line_text", "well_formed", "order_ref", "invoice_description"), expected)
 
 
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, many_partitions):
+    files = {"long.csv": [str(number) * (number % 4) for number in range(2000)], "short.csv": ["b", "", "a"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\r\n".join(lines))
+    expected = [(name, *numbered) for name, lines in files.items() for numbered in enumerate(lines, start=1)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        assert_same_rows(read_file_lines(spark, str(tmp_path)), expected)
+
+
 def test_lines_are_staged_or_quarantined_once_across_runs(spark, warehouse):
     lines = [("a.csv", 1, "ORDER_REF,ORDER_DATE"), ("a.csv", 2, "PO1" + "," * 16), ("a.csv", 3, "PO2,cut off")]
     stage_file_lines(warehouse, frame(spark, FILE_LINES, lines * 2))

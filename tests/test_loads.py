@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from orderloom.definitions import sql_definition
+from orderloom.plans.exchange.queries import load_order_files
 from orderloom.plans.maintenance.statuses import merge_payment_statuses
 from orderloom.plans.maintenance.suppliers import ID_MAP, merge_duplicates, upsert_details
 from orderloom.plans.migration import queries
@@ -38,21 +39,26 @@ def test_first_load(spark, awkward_dir):
     assert_same_rows(queries.migrate_first_load(spark, awkward_dir), traced)
 
 
-def test_control_totals_of_successive_deliveries(spark, awkward_dir):
-    expected = Expected(awkward_dir)
+def control_totals_of(expected: Expected, staging: str) -> list[tuple]:
+    """Load a feed in SQL, and work out the control totals from the tables before and after."""
     figures = """
         SELECT 'suppliers', count(*), NULL, max(supplier_id) FROM suppliers
         UNION ALL SELECT 'purchase_orders', count(*), sum(order_total_amount), NULL FROM purchase_orders
         UNION ALL SELECT 'order_lines', count(*), sum(order_line_amount), max(order_line_id) FROM order_lines
         UNION ALL SELECT 'invoice_payments', count(*), sum(invoice_amount), max(payment_id) FROM invoice_payments
     """
-    totals = []
-    for run_no, staging in enumerate(["order_staging", "order_staging_next", "order_staging_next"], start=1):
-        before = expected.rows(figures)
-        expected.load(staging)
-        for (name, rows, amount, highest), (_, rows_before, amount_before, _) in zip(expected.rows(figures), before):
-            added = None if amount is None else amount - amount_before
-            totals.append((run_no, name, rows - rows_before, rows, added, highest))
+    before = expected.rows(figures)
+    expected.load(staging)
+    return [
+        (name, rows - rows_before, rows, None if amount is None else amount - amount_before, highest)
+        for (name, rows, amount, highest), (_, rows_before, amount_before, _) in zip(expected.rows(figures), before)
+    ]
+
+
+def test_control_totals_of_successive_deliveries(spark, awkward_dir):
+    expected = Expected(awkward_dir)
+    runs = enumerate(["order_staging", "order_staging_next", "order_staging_next"], start=1)
+    totals = [(run_no, *row) for run_no, staging in runs for row in control_totals_of(expected, staging)]
     assert [row[2] for row in totals[8:]] == [0, 0, 0, 0]
     assert_same_rows(queries.migrate_next_delivery(spark, awkward_dir), totals)
 
@@ -194,6 +200,25 @@ def test_a_small_delivery_meets_only_the_stored_keys_of_its_orders(spark, tmp_pa
     assert rows_of(plan.new_rows(LINES).select("src_seq", "order_line_id")) == [(3, 100)]
 
 
+def test_a_feed_without_an_order_of_arrival_is_turned_away(spark, empty_dir):
+    plan = LoadPlan(frame(spark, STAGING, [header(None, 1)]), Dataset(spark, empty_dir).stored())
+    with pytest.raises(ValueError, match="src_seq"):
+        plan.new_rows(ORDERS)
+
+
+def test_files_are_loaded_in_order_of_name_and_line(spark, awkward_dir):
+    expected = Expected(awkward_dir)
+    expected.keep(
+        "files",
+        f"""
+        SELECT row_number() OVER (ORDER BY file_name, line_no) AS src_seq,
+               * EXCLUDE (file_name, line_no, well_formed), NULL::TIMESTAMP AS sent_at
+        FROM ({sql_definition("ingest_order_files")}) WHERE well_formed
+        """,
+    )
+    assert_same_rows(load_order_files(spark, awkward_dir), control_totals_of(expected, "files"))
+
+
 def test_load_and_report(spark, awkward_dir, tmp_path):
     expected = Expected(awkward_dir)
     expected.load()

@@ -12,9 +12,8 @@ from orderloom.plans.quality.queries import check_email
 from orderloom.plans.reports.details import order_details
 from orderloom.plans.reports.invoices import invoice_report
 from orderloom.plans.reports.steps import supplier_order_total
-from orderloom.session import apply_defaults
+from orderloom.session import apply_defaults, settings
 from orderloom.sources.dataset import Dataset
-from tests.support import settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
