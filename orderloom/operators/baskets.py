@@ -22,41 +22,30 @@ def frequent_pairs(rows: DataFrame, min_baskets: int, tile_items: int = TILE_ITE
     probed for them. A basket that holds nearly everything thus proposes no pairs at all.
     """
     held = materialize(rows.select("basket", "item").distinct(), "baskets")
-    sizes = held.groupBy("basket").agg(F.count("*").alias("size"))
-    supports = held.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_baskets)
-    entries = lookup(lookup(held, supports, "item"), sizes, "basket").withColumn("place", F.struct("size", "basket"))
-    entries = materialize(entries, "frequent-items")
+    entries = materialize(_frequent_entries(held, min_baskets), "frequent-items")
     deferred = materialize(_largest_baskets(entries, min_baskets), "deferred")
 
     proposing = entries.join(deferred.select("item", "last_proposing"), "item").where("place <= last_proposing")
-    candidates = _meetings(proposing, tile_items)
-    for side in "ab":
-        candidates = candidates.join(
-            deferred.select(F.col("item").alias(f"item_{side}"), F.struct("*").alias(side)), f"item_{side}"
-        )
-
-    # Every shared basket not counted yet is deferred by the item that stops proposing first.
-    a_stops_first = F.col("a.last_proposing") <= F.col("b.last_proposing")
-    probes = candidates.select(
-        "item_a",
-        "item_b",
-        "meetings",
-        F.col("a.support").alias("baskets_a"),
-        F.col("b.support").alias("baskets_b"),
-        F.explode_outer(F.when(a_stops_first, F.col("a.deferred")).otherwise(F.col("b.deferred"))).alias("basket"),
-        F.when(a_stops_first, F.col("item_b")).otherwise(F.col("item_a")).alias("item"),
-    )
-    all_baskets = sizes.agg(F.count("*").cast("double")).scalar()
+    probes = _probes(_meetings(proposing, tile_items), deferred)
+    all_baskets = held.agg(F.count_distinct("basket").cast("double")).scalar()
     return (
-        probes.join(entries.select("basket", "item", "size"), ["basket", "item"], "left")
+        probes.join(entries.select("basket", "item", F.lit(True).alias("found")), ["basket", "item"], "left")
         .groupBy("item_a", "item_b", "baskets_a", "baskets_b")
-        .agg((F.max("meetings") + F.count("size")).alias("shared"))
+        .agg((F.max("meetings") + F.count("found")).alias("shared"))
         .where(F.col("shared") >= min_baskets)
         .withColumn("lift", F.col("shared") * all_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b")))
         .select("item_a", "item_b", "shared", "baskets_a", "baskets_b", "lift")
     )
 
 
+def _frequent_entries(held: DataFrame, min_baskets: int) -> DataFrame:
+    """The entries of frequent items, with the item's ``support`` and the basket's ``size`` and ``place`` by size."""
+    supports = held.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_baskets)
+    frequent = lookup(held, supports, "item")
+    sizes = frequent.groupBy("basket").agg(F.count("*").alias("size"))
+    return lookup(frequent, sizes, "basket").withColumn("place", F.struct("size", "basket"))
+
+
 def _largest_baskets(entries: DataFrame, count: int) -> DataFrame:
     """Per item, its ``count - 1`` largest baskets as ``deferred``, and the place of the next largest."""
     return (
@@ -86,3 +75,23 @@ def _meetings(entries: DataFrame, tile_items: int) -> DataFrame:
         .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("meetings"))
     )
+
+
+def _probes(candidates: DataFrame, deferred: DataFrame) -> DataFrame:
+    """For each candidate pair, every ``basket`` that may still add to it and the ``item`` to look for there.
+
+    A shared basket that was not counted as a meeting is deferred by the item that stops proposing first.
+    """
+    a, b = (deferred.selectExpr(f"item AS item_{side}", f"struct(*) AS {side}") for side in "ab")
+    return (
+        candidates.join(a, "item_a")
+        .join(b, "item_b")
+        .withColumn("a_stops_first", F.col("a.last_proposing") <= F.col("b.last_proposing"))
+        .selectExpr(
+            *candidates.columns,
+            "a.support AS baskets_a",
+            "b.support AS baskets_b",
+            "explode_outer(IF(a_stops_first, a.deferred, b.deferred)) AS basket",
+            "IF(a_stops_first, item_b, item_a) AS item",
+        )
+    )

@@ -2,8 +2,8 @@
 
 A window sends each of its groups to a single task. These operators range-partition the rows on
 group and sort order instead, so that a large group is cut into consecutive *blocks*. Each block is
-processed alone, and one summary row per block carries the result across the cuts. Block numbers
-depend on sampled boundaries, so they are fixed in a written table before anything uses them.
+processed alone, and a summary of each block's edges carries the result across the cuts. Block
+numbers depend on sampled boundaries, so they are fixed in a written table before anything uses them.
 
 The sort order must be unique within a group, and its columns must not be null.
 """
@@ -118,51 +118,62 @@ class Sequences:
 
     def with_running(self, **totals: Running) -> Sequences:
         """Add a column for each running aggregate."""
-        per_block = self.blocks.groupBy(_BLOCK, self._group_key().alias("_group")).agg(
-            *(total.aggregate(total.value).alias(name) for name, total in totals.items())
-        )
-        # Only a block's last group can continue in the next block.
-        open_ends = per_block.groupBy(_BLOCK).agg(F.max(F.struct("_group", *totals)).alias("_end"))
-        so_far = Window.partitionBy("_end._group").orderBy(_BLOCK)
-        carried = F.struct(*(t.aggregate(F.col("_end")[name]).over(so_far).alias(name) for name, t in totals.items()))
-
-        in_block = self._in_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = self._block_per_task().withColumns(
-            {name: t.aggregate(t.value).over(in_block) for name, t in totals.items()}
+        so_far = self._in_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        aggregates = {name: total.aggregate(total.value) for name, total in totals.items()}
+        local = self._block_per_task().withColumns({name: value.over(so_far) for name, value in aggregates.items()})
+
+        subtotals = self.blocks.groupBy(_BLOCK, self._group_key().alias("_group")).agg(
+            F.struct(*(value.alias(name) for name, value in aggregates.items())).alias("_part")
         )
-        joined = self._hand_over(local, open_ends, carried, F.lead)
+        carried = {name: total.aggregate(F.col("_part")[name]) for name, total in totals.items()}
         combined = {name: total.combine(F.col(name), F.col("_carried")[name]) for name, total in totals.items()}
+        joined = self._with_carried(local, subtotals, carried, F.asc)
         return replace(self, blocks=joined.withColumns(combined).drop("_carried"))
 
     def with_previous(self, name: str, value: Column) -> Sequences:
         """Add the value of the row before, null in a group's first row."""
-        return self._with_neighbour(name, value, neighbour=F.lag, edge=F.max_by, receiver=F.lead)
+        return self._with_neighbour(name, value, F.lag, F.max, F.asc)
 
     def with_next(self, name: str, value: Column) -> Sequences:
         """Add the value of the row after, null in a group's last row."""
-        return self._with_neighbour(name, value, neighbour=F.lead, edge=F.min_by, receiver=F.lag)
-
-    def _with_neighbour(self, name: str, value: Column, neighbour, edge, receiver) -> Sequences:
-        edge_row = F.struct(self._group_key().alias("_group"), value.alias("value"))
-        ends = self.blocks.groupBy(_BLOCK).agg(edge(edge_row, F.struct(*self.group, *self.order)).alias("_end"))
-        wrapped = F.struct(value.alias("value"))
-        local = self._block_per_task().withColumn("_local", neighbour(wrapped).over(self._in_block()))
-        joined = self._hand_over(local, ends, F.struct("_end.value"), receiver)
-        blocks = joined.withColumn(name, F.coalesce("_local", "_carried")["value"]).drop("_local", "_carried")
-        return replace(self, blocks=blocks)
-
-    def _hand_over(self, rows: DataFrame, ends: DataFrame, carried: Column, receiver) -> DataFrame:
-        """Give ``_carried`` to the rows that continue, in the adjacent block, the group at a block's end.
-
-        ``ends`` has one row per shuffle partition, which bounds both the window and the broadcast.
+        return self._with_neighbour(name, value, F.lead, F.min, F.desc)
+
+    def _with_neighbour(
+        self, name: str, value: Column, neighbour: Callable, nearest: Callable, direction: Callable
+    ) -> Sequences:
+        # In a struct, a null value can be told from having no neighbour within the block.
+        local = self._block_per_task().withColumn(
+            "_local", neighbour(F.struct(value.alias("value"))).over(self._in_block())
+        )
+        placed = F.struct(*self.order, value.alias("value"))
+        rows = self.blocks.select(_BLOCK, self._group_key().alias("_group"), placed.alias("_part"))
+        joined = self._with_carried(local, rows, {"row": nearest("_part")}, direction)
+        found = F.when(F.isnull("_local"), F.col("_carried.row.value")).otherwise(F.col("_local.value"))
+        return replace(self, blocks=joined.withColumn(name, found).drop("_local", "_carried"))
+
+    def _with_carried(
+        self, rows: DataFrame, parts: DataFrame, aggregates: Mapping[str, Column], direction: Callable
+    ) -> DataFrame:
+        """Add ``_carried``: aggregates over the ``_part`` of the row's group in the blocks on one side of it.
+
+        Only the first and the last group of a block can reach into another. Two parts per block are
+        therefore enough, so the number of shuffle partitions bounds both the window and the broadcast.
         """
-        handed = ends.select(
-            receiver(_BLOCK).over(Window.orderBy(_BLOCK)).alias("_to_block"),
-            F.col("_end._group").alias("_to_group"),
-            carried.alias("_carried"),
+        part = F.struct("_group", "_part")
+        edges = parts.groupBy(_BLOCK).agg(F.array_distinct(F.array(F.min(part), F.max(part))).alias("_edges"))
+        beyond = (
+            Window.partitionBy("_group")
+            .orderBy(direction("_edge_block"))
+            .rangeBetween(Window.unboundedPreceding, -1)
+        )
+        carried = (
+            edges.select(F.col(_BLOCK).alias("_edge_block"), F.inline("_edges"))
+            .withColumn("_carried", F.struct(*(value.over(beyond).alias(name) for name, value in aggregates.items())))
+            .drop("_part")
+            .distinct()
         )
-        continues = (F.col(_BLOCK) == F.col("_to_block")) & (self._group_key() == F.col("_to_group"))
-        return rows.join(F.broadcast(handed), continues, "left").drop("_to_block", "_to_group")
+        at_edge = (F.col(_BLOCK) == F.col("_edge_block")) & (self._group_key() == F.col("_group"))
+        return rows.join(F.broadcast(carried), at_edge, "left").drop("_edge_block", "_group")
 
     def _block_per_task(self) -> DataFrame:
         """Hashing the block numbers would give some tasks several blocks and others none."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import or_zero
@@ -68,7 +68,7 @@ def merge_duplicates(warehouse: Warehouse) -> DataFrame:
     alone = F.when((name == "") | (contact == ""), F.col("supplier_id"))
     suppliers = warehouse.recover().read(SUPPLIERS).withColumn("likeness", F.concat_ws(" ", name, contact, alone))
 
-    def oldest(number: str):
+    def oldest(number: str) -> Column:
         return F.min_by(number, F.when(F.col(number).isNotNull(), F.col("supplier_id"))).alias(number)
 
     groups = (

@@ -1,12 +1,12 @@
 """The three readings of the flat feed: as suppliers, as order headers and as order lines.
 
-Each reading names and types its columns as the stored table does, and keeps the row as it was sent
-in the struct ``raw``. A value that cannot be read becomes null here and is caught by the rules.
+Each reading names and types its columns as the stored table does, and keeps the text of a parsed
+column as ``<column>_text``. A value that cannot be read becomes null here and is caught by the rules.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import booked_invoice_text, parse_amount, repair_slip
@@ -19,9 +19,9 @@ SUPPLIER_COLUMNS = ("supplier_name", "supp_contact_name", "supp_address", "supp_
 
 
 def feed_rows(staging: DataFrame) -> DataFrame:
-    """Staging rows with empty strings as null, plus ``raw``."""
+    """Staging rows with empty strings as null."""
     columns = [f"nullif({name}, '') AS {name}" if name in FEED_COLUMNS else f"`{name}`" for name in staging.columns]
-    return staging.selectExpr(*columns, "struct(*) AS raw")
+    return staging.selectExpr(*columns)
 
 
 def as_suppliers(feed: DataFrame) -> DataFrame:
@@ -31,12 +31,12 @@ def as_suppliers(feed: DataFrame) -> DataFrame:
 
 def as_headers(feed: DataFrame, ref_len: int = REF_LEN) -> DataFrame:
     """The headers, with date and total parsed. Slips in a total are not repaired."""
-    return feed.where(is_header(ref_len)).withColumns(
-        {
-            "order_date": parse_day_first(F.col("order_date")),
-            "order_total_amount": parse_amount(F.col("order_total_amount")),
-        }
-    )
+    parsed = {
+        **_texts("order_date", "order_total_amount"),
+        "order_date": parse_day_first(F.col("order_date")),
+        "order_total_amount": parse_amount(F.col("order_total_amount")),
+    }
+    return feed.where(is_header(ref_len)).withColumns(parsed)
 
 
 def as_lines(feed: DataFrame, ref_len: int = REF_LEN, corrected: bool = False) -> DataFrame:
@@ -46,6 +46,7 @@ def as_lines(feed: DataFrame, ref_len: int = REF_LEN, corrected: bool = False) -
     """
     line, invoice = F.col("order_line_amount"), F.col("invoice_amount")
     repaired = {
+        **_texts("order_line_amount", "invoice_amount", "invoice_date"),
         "order_line_amount": repair_slip(line),
         "invoice_amount": repair_slip(invoice) if corrected else booked_invoice_text(invoice, line),
     }
@@ -63,3 +64,7 @@ def keyed_lines(staging: DataFrame, ref_len: int = REF_LEN) -> DataFrame:
     return as_lines(feed_rows(staging), ref_len).where(
         "order_description IS NOT NULL AND order_line_amount IS NOT NULL"
     )
+
+
+def _texts(*columns: str) -> dict[str, Column]:
+    return {f"{name}_text": F.col(name) for name in columns}

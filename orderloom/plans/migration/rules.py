@@ -26,10 +26,14 @@ _SOURCE_COLUMN = {
 
 
 class Rule(NamedTuple):
-    """A constraint of ``table`` on one feed column. ``broken`` is a SQL condition on a parsed row."""
+    """A constraint of ``table`` on one feed ``column``.
+
+    In a parsed row, ``text`` is the column with the value as sent, and ``broken`` is a SQL condition.
+    """
 
     table: Table
     column: str
+    text: str
     name: str
     broken: str
 
@@ -49,27 +53,34 @@ def header_rules(ref_len: int = REF_LEN) -> list[Rule]:
 def line_rules(ref_len: int = REF_LEN) -> list[Rule]:
     """A line and its payment stand or fall together, so an invoiced line must keep both tables' rules."""
     return _rules_of(LINES, ref_len) + [
-        rule._replace(broken=f"invoice_reference IS NOT NULL AND ({rule.broken})") for rule in _rules_of(
-            PAYMENTS, ref_len
-        )
+        rule._replace(broken=f"invoice_reference IS NOT NULL AND ({rule.broken})")
+        for rule in _rules_of(PAYMENTS, ref_len)
     ]
 
 
 def _rules_of(table: Table, ref_len: int) -> list[Rule]:
     """One rule per feed column and kind of fault. Ids and links do not come from the feed."""
-    conditions: dict[tuple[str, str], list[str]] = {}
+    rules: dict[str, Rule] = {}
     for field in table.fields:
-        if source := _SOURCE_COLUMN.get(field.name):
-            for name, broken in _faults_of(field, f"raw.{source}", ref_len):
-                conditions.setdefault((source, name), []).append(broken)
-    return [Rule(table, source, name, " OR ".join(broken)) for (source, name), broken in conditions.items()]
+        if field.name in _SOURCE_COLUMN:
+            for name, broken in _faults_of(field, ref_len):
+                rule = Rule(table, _SOURCE_COLUMN[field.name], _text_of(field), name, broken)
+                if same_column := rules.get(rule.reason):
+                    rule = rule._replace(broken=f"{same_column.broken} OR {broken}")
+                rules[rule.reason] = rule
+    return list(rules.values())
+
+
+def _text_of(field: Field) -> str:
+    """The column of a parsed row that holds a field's text as it was sent."""
+    return f"{field.name}_text" if field.type in _UNREADABLE else _SOURCE_COLUMN[field.name]
 
 
-def _faults_of(field: Field, sent: str, ref_len: int) -> Iterator[tuple[str, str]]:
+def _faults_of(field: Field, ref_len: int) -> Iterator[tuple[str, str]]:
     if field.required:
-        yield MISSING, f"coalesce({sent}, '') = ''"
+        yield MISSING, f"{_text_of(field)} IS NULL"
     if field.type in _UNREADABLE:
-        yield _UNREADABLE[field.type], f"{sent} <> '' AND {field.name} IS NULL"
+        yield _UNREADABLE[field.type], f"{_text_of(field)} IS NOT NULL AND {field.name} IS NULL"
     if (width := field.max_width(ref_len)) is not None:
         yield TOO_WIDE, f"length({field.name}) > {width}"
     if field.allowed:
@@ -92,13 +103,10 @@ def is_fit() -> Column:
 
 def violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per feed row and broken rule, with the value as it was sent."""
-    column = F.substring_index("fault", ": ", 1)
-    tables = {rule.column: rule.table.name for rule in rules}
-    faults = with_reason(rows, rules).where(~is_fit()).withColumn("fault", F.explode(F.split("reason", "; ")))
-    return faults.select(
-        "src_seq",
-        column.alias("column_name"),
-        F.substring_index("fault", ": ", -1).alias("rule"),
-        F.map_from_arrays(F.lit(list(tables)), F.lit(list(tables.values())))[column].alias("target_table"),
-        F.map_from_arrays(F.lit(list(tables)), F.array(*(f"raw.{name}" for name in tables)))[column].alias("value"),
+    described = ", ".join(
+        f"'{rule.reason}', named_struct('column_name', '{rule.column}', 'rule', '{rule.name}',"
+        f" 'target_table', '{rule.table.name}', 'value', {rule.text})"
+        for rule in rules
     )
+    unfit = with_reason(rows, rules).where(~is_fit())
+    return unfit.selectExpr("src_seq", f"inline(transform(split(reason, '; '), fault -> map({described})[fault]))")

@@ -42,11 +42,8 @@ def line_categories(orders: DataFrame, lines: DataFrame, cut_off: date = TRAININ
 
     tallies = _with_terms(training).groupBy("term", "category").agg(F.sum("lines").alias("lines"))
     purity = F.max("lines") / (F.sum("lines") + _DOUBT_LINES)
-    votes = tallies.groupBy("term").agg(
-        _leading_category("lines").alias("category"), F.when(F.col("term") == "", 0.0).otherwise(purity**3).alias(
-            "vote"
-        )
-    )
+    vote = F.when(F.col("term") == "", 0.0).otherwise(purity**3)
+    votes = tallies.groupBy("term").agg(_leading_category("lines").alias("category"), vote.alias("vote"))
     predicted = (
         lookup(_with_terms(unlabelled.select("article").distinct()), votes, "term")
         .groupBy("article", "category")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,77 +16,108 @@ from orderloom.sources.scratch import materialize
 
 HALF_LIFE_MONTHS = 18
 
-_MONTHS_FOR_SEASON = 18
 _MONTHS_FOR_TREND = 6
+_MONTHS_FOR_SEASON = 18
+_REACH_MONTHS = 120
+_NEARLY_WHOLE = 0.9
 _Z_80_PERCENT = 1.2816
 
 
+class History(NamedTuple):
+    """The first and last month with orders, counted from year 0, and how much of the last has elapsed."""
+
+    first: int = 0
+    last: int = 0
+    elapsed: float = 1.0
+
+
 def spend_forecast(orders: DataFrame, horizon: int = 3) -> DataFrame:
-    """Each category's expected spend in the months after the last order, with an 80% interval.
+    """Each category's expected spend in the months after the last order, with a nominal 80% interval.
 
     Single large orders make monthly spend too noisy to show a category's own trend and season. Those
     are learned from the number of all orders per month, by Poisson regression. Each category then has
-    one figure of its own, its spend per unit of that activity, with recent months weighing more.
+    one figure of its own, its spend per unit of that activity. The interval allows for the category's
+    scatter but not for error in the activity, so it errs on the narrow side.
     """
-    monthly = orders.groupBy(
-        spend_category(F.col("order_description")).alias("category"),
-        (F.year("order_date") * 12 + F.month("order_date") - 1).alias("month"),
-    ).agg(
+    monthly = materialize(_monthly_spend(orders), "monthly-spend")
+    history = _history_of(monthly)
+    activity = _fit_activity(monthly, history)
+
+    month = F.col("month")
+    expected = F.col("level") * activity
+    margin = _Z_80_PERCENT * F.sqrt(F.col("scatter") * activity + F.col("level_variance") * activity**2)
+    return (
+        _fit_levels(monthly, history, activity)
+        .withColumn("month", F.explode(F.sequence(F.lit(history.last + 1), F.lit(history.last + horizon))))
+        .select(
+            "category",
+            F.make_date(F.floor(month / 12), month % 12 + 1, F.lit(1)).alias("forecast_month"),
+            expected.cast(MONEY_TOTAL).alias("forecast_spend"),
+            F.greatest(expected - margin, F.least(expected, F.lit(0.0))).cast(MONEY_TOTAL).alias("low_spend"),
+            (expected + margin).cast(MONEY_TOTAL).alias("high_spend"),
+            "active_months",
+        )
+    )
+
+
+def _monthly_spend(orders: DataFrame) -> DataFrame:
+    category = spend_category(F.col("order_description"))
+    month = F.year("order_date") * 12 + F.month("order_date") - 1
+    return orders.groupBy(category.alias("category"), month.alias("month")).agg(
         F.count("*").alias("orders"),
         total("order_total_amount").cast("double").alias("spend"),
         F.sum(F.col("order_total_amount").cast("double") ** 2).alias("squared_totals"),
         F.max(F.dayofmonth("order_date") / F.dayofmonth(F.last_day("order_date"))).alias("elapsed"),
     )
-    monthly = materialize(monthly, "monthly-spend")
-    first, latest = monthly.agg(F.min("month"), F.max(F.struct("month", "elapsed"))).first()
-    first, (last, elapsed) = first or 0, latest or (0, 1.0)
-    activity = _fit_activity(monthly, first, last if elapsed > 0.9 else last - 1, last)
 
-    month = F.col("month")
-    exposure = activity * F.when(month == last, elapsed).otherwise(1.0)
-    weight = F.pow(0.5, (last - month) / HALF_LIFE_MONTHS)
-    calendar = orders.sparkSession.range(first, last + 1, numPartitions=1).toDF("month")
-    all_weight, all_exposure = calendar.agg(F.sum(weight), F.sum(weight * exposure)).first()
 
-    # Months without orders add nothing to either sum, so they need no rows.
-    level = F.sum(weight * F.col("spend")) / all_exposure
-    scatter = (F.sum(weight * F.col("spend") ** 2 / exposure) - level**2 * all_exposure) / all_weight
-    # Even a steady category varies by the luck of which orders fall into a month.
-    luck = F.sum(weight * F.col("squared_totals")) / all_exposure - level**2 * all_exposure / F.sum(
-        weight * F.col("orders")
-    )
-    ahead = (
-        monthly.groupBy("category")
-        .agg(
-            level.alias("level"),
-            F.greatest(scatter, luck, F.lit(0.0)).alias("scatter"),
-            F.count("*").alias("active_months"),
-        )
-        .withColumn("month", F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon))))
-    )
-    expected = F.col("level") * activity
-    # The second term allows for the error in the level itself.
-    margin = _Z_80_PERCENT * F.sqrt(F.col("scatter") * (activity + activity**2 / all_exposure))
-    return ahead.select(
-        "category",
-        F.make_date(F.floor(month / 12), month % 12 + 1, F.lit(1)).alias("forecast_month"),
-        expected.cast(MONEY_TOTAL).alias("forecast_spend"),
-        F.greatest(expected - margin, F.least(expected, F.lit(0.0))).cast(MONEY_TOTAL).alias("low_spend"),
-        (expected + margin).cast(MONEY_TOTAL).alias("high_spend"),
-        "active_months",
-    )
+def _history_of(monthly: DataFrame) -> History:
+    """One mistyped year must not open a history of centuries, so it starts within reach of the last month."""
+    (latest,) = monthly.agg(F.max(F.struct("month", "elapsed"))).first()
+    if latest is None:
+        return History()
+    (first,) = monthly.where(F.col("month") >= latest.month - _REACH_MONTHS).agg(F.min("month")).first()
+    return History(first, *latest)
 
 
-def _fit_activity(monthly: DataFrame, first: int, last_whole: int, last: int) -> Column:
+def _fit_activity(monthly: DataFrame, history: History) -> Column:
     """The relative number of orders in a ``month``, from as rich a model as the whole months support."""
-    months = last_whole - first + 1
-    if months < _MONTHS_FOR_TREND:
+    first = history.first
+    last = history.last if history.elapsed > _NEARLY_WHOLE else history.last - 1
+    if last - first + 1 < _MONTHS_FOR_TREND:
         return F.lit(1.0)
-    terms = [(F.col("month") - last) / 12]
-    if months >= _MONTHS_FOR_SEASON:
+    terms = [(F.greatest("month", F.lit(first)) - last) / 12]
+    if last - first + 1 >= _MONTHS_FOR_SEASON:
         angle = F.col("month") % 12 * (math.pi / 6)
         terms += [F.sin(angle), F.cos(angle)]
     counts = monthly.groupBy("month").agg(F.sum("orders").alias("orders"))
-    calendar = monthly.sparkSession.range(first, last_whole + 1, numPartitions=1).toDF("month")
-    history = materialize(calendar.join(counts, "month", "left").withColumn("orders", or_zero("orders")), "activity")
-    return F.exp(fit_linear(history, terms, "orders", "poisson"))
+    # Half an order is added to every month, so that the fit stays finite over a long silence.
+    counts = _months(monthly, first, last).join(counts, "month", "left").withColumn("orders", or_zero("orders") + 0.5)
+    return F.exp(fit_linear(materialize(counts, "activity"), terms, "orders", "poisson"))
+
+
+def _fit_levels(monthly: DataFrame, history: History, activity: Column) -> DataFrame:
+    """Each category's spend per unit of activity as ``level``, and its variance per unit as ``scatter``.
+
+    Recent months weigh more. Months without orders add to none of a category's sums, so they need no rows.
+    """
+    exposure = activity * F.when(F.col("month") == history.last, history.elapsed).otherwise(1.0)
+    weight = F.pow(0.5, (history.last - F.col("month")) / HALF_LIFE_MONTHS)
+    calendar = _months(monthly, history.first, history.last)
+    all_weight, all_exposure = calendar.agg(F.sum(weight), F.sum(weight * exposure)).first()
+
+    orders, spend, squared_totals = (F.sum(weight * F.col(name)) for name in ("orders", "spend", "squared_totals"))
+    between_months = (F.sum(weight * F.col("spend") ** 2 / exposure) - spend**2 / all_exposure) / all_weight
+    # Even a category that has been steady varies by the luck of which orders fall into a month.
+    between_orders = (squared_totals - F.try_divide(spend**2, orders)) / all_exposure
+    scatter = F.greatest(between_months, between_orders, F.lit(0.0))
+    return monthly.groupBy("category").agg(
+        (spend / all_exposure).alias("level"),
+        scatter.alias("scatter"),
+        (scatter / all_exposure).alias("level_variance"),
+        F.count("*").alias("active_months"),
+    )
+
+
+def _months(like: DataFrame, first: int, last: int) -> DataFrame:
+    return like.sparkSession.range(first, last + 1, numPartitions=1).toDF("month")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import or_zero
@@ -59,7 +59,7 @@ def _with_past_rates(examples: DataFrame) -> DataFrame:
     for key in ("order_ref", "supplier_id", "category"):
         examples = lookup(examples, training.groupBy(key).agg(tally.alias(f"{key}_tally")), key, "left")
 
-    def excess_rate(key: str):
+    def excess_rate(key: str) -> Column:
         rows, pending = (
             or_zero(f"{key}_tally.{name}") - or_zero(f"order_ref_tally.{name}") for name in ("rows", "pending")
         )
@@ -99,10 +99,10 @@ def invoice_lags(
     for key, prior_rows in _LAG_PRIOR_ROWS.items():
         residual = stable_sum(F.col("log_lags") - F.col("orders") * F.col("estimate"))
         effects = cells.groupBy(key).agg((residual / (F.sum("orders") + prior_rows)).alias("effect"))
-        cells, scored = (
-            lookup(rows, effects, key, "left").withColumn("estimate", F.col("estimate") + or_zero("effect")).drop(
-                "effect"
-            )
-            for rows in (cells, scored)
-        )
+        cells, scored = _with_effect(cells, effects, key), _with_effect(scored, effects, key)
     return scored.select("order_ref", F.expm1("estimate").alias("predicted_lag_days"))
+
+
+def _with_effect(rows: DataFrame, effects: DataFrame, key: str) -> DataFrame:
+    joined = lookup(rows, effects, key, "left")
+    return joined.withColumn("estimate", F.col("estimate") + or_zero("effect")).drop("effect")

@@ -29,7 +29,7 @@ def supplier_matches(staging: DataFrame, suppliers: DataFrame, threshold: float
     """
     key = list(SUPPLIERS.key)
     spellings = as_suppliers(feed_rows(staging.select(*SUPPLIER_COLUMNS).distinct())).dropna(subset=key)
-    spellings = materialize(spellings.drop("raw"), "supplier-spellings")
+    spellings = materialize(spellings, "supplier-spellings")
     candidates = materialize(_candidates(spellings, suppliers), "supplier-candidates")
 
     agrees = [F.bit_get("agreement", F.lit(index)) for index in range(len(DETAILS))]

@@ -56,9 +56,8 @@ def ageing(orders: DataFrame, lines: DataFrame, payments: DataFrame, as_of: date
 def hold_reasons(payments: DataFrame) -> DataFrame:
     """Pending payments per month and hold reason, with the reason's share of the month."""
     reason = F.coalesce(empty_to_null(F.lower(F.trim("invoice_hold_reason"))), F.lit(NO_REASON))
-    pending = payments.where(F.col("invoice_status") == PENDING).withColumn(
-        "invoice_month", F.trunc("invoice_date", "month")
-    )
+    month = F.trunc("invoice_date", "month")
+    pending = payments.where(F.col("invoice_status") == PENDING).withColumn("invoice_month", month)
     per_reason = pending.groupBy("invoice_month", reason.alias("hold_reason")).agg(
         F.count("*").alias("payment_count"),
         F.count_distinct("invoice_reference").alias("invoice_count"),

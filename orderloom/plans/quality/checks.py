@@ -29,15 +29,12 @@ def feed_violations(staging: DataFrame, kinds: Sequence[str], ref_len: int = REF
     """The breaches of the load's own rules of the given kinds, in all rows, repeats too."""
     feed = feed_rows(staging)
     readings = (
-        (rules.supplier_rules(), lambda: as_suppliers(feed)),
-        (rules.header_rules(ref_len), lambda: as_headers(feed, ref_len)),
-        (rules.line_rules(ref_len), lambda: as_lines(feed, ref_len)),
+        (as_suppliers(feed), rules.supplier_rules()),
+        (as_headers(feed, ref_len), rules.header_rules(ref_len)),
+        (as_lines(feed, ref_len), rules.line_rules(ref_len)),
     )
-    found = []
-    for reading_rules, read in readings:
-        if wanted := [rule for rule in reading_rules if rule.name in kinds]:
-            found.append(rules.violations(read(), wanted))
-    return union_all(found)
+    checks = ((rows, [rule for rule in its_rules if rule.name in kinds]) for rows, its_rules in readings)
+    return union_all(rules.violations(rows, wanted) for rows, wanted in checks if wanted)
 
 
 def missing_values(staging: DataFrame, ref_len: int = REF_LEN) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import or_zero, total
@@ -87,7 +87,7 @@ def abc_classes(orders: DataFrame, period: Period = REPORT_PERIOD) -> DataFrame:
     all_spend = ranking.rows.agg(F.sum("spend")).scalar()
     ranked = ranking.with_running(spend_rank=running_count(), so_far=running_sum(F.col("spend"))).rows
 
-    def starts_below(percent: int):
+    def starts_below(percent: int) -> Column:
         return (F.col("so_far") - F.col("spend")) * 100 < F.col("all_spend") * percent
 
     spend_class = F.when(starts_below(CLASS_A_PERCENT), "A").when(starts_below(CLASS_B_PERCENT), "B").otherwise("C")

@@ -74,9 +74,8 @@ def watch_quality(
 ) -> StreamingQuery:
     """Keep the feed's volume, repairs and unreadable values per hour of sending in ``feed_quality``."""
     sent_amount = F.col("order_line_amount")
-    rows = staging.where(F.col("sent_at").isNotNull()).withColumn(
-        "readable", parse_amount(repair_slip(sent_amount)).isNotNull()
-    )
+    readable = parse_amount(repair_slip(sent_amount)).isNotNull()
+    rows = staging.where(F.col("sent_at").isNotNull()).withColumn("readable", readable)
     hours = rows.groupBy(F.window("sent_at", "1 hour")).agg(
         F.count("*").alias("row_count"),
         F.count_if(is_header(ref_len)).alias("header_rows"),
@@ -119,9 +118,8 @@ def match_lines_to_headers(
         known_lines = lookup(LINE_MATCHES.read(warehouse, spans.select("order_parent_ref")), spans, "order_parent_ref")
         reopened = known_lines.where(F.col("sent_at").between(F.col("first") - reach, F.col("last") + reach))
         lines = SENT_HEADERS.conform(reopened).unionByName(new_lines)
-        headers = with_keys_in(warehouse.read_or_empty(SENT_HEADERS), batch, ["order_parent_ref"]).unionByName(
-            new_headers
-        )
+        known_headers = with_keys_in(warehouse.read_or_empty(SENT_HEADERS), batch, ["order_parent_ref"])
+        headers = known_headers.unionByName(new_headers)
 
         as_event = ("src_seq AS id", "order_parent_ref AS key", "sent_at AS time")
         matches = nearby_events(lines.selectExpr(*as_event), headers.selectExpr(*as_event), reach)

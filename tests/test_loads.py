@@ -173,6 +173,12 @@ def test_faults_in_repeats_are_not_fatal(spark, strict_dir):
     assert fatal_rows(LoadPlan(data.next_staging, data.stored())).isEmpty()
 
 
+def test_fatal_rows_match_their_definition(spark, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    fatal = fatal_rows(LoadPlan(data.staging, data.stored()))
+    assert_same_rows(fatal.drop("reason"), Expected(awkward_dir).result("fatal_feed_rows"))
+
+
 def test_a_refusal_names_the_rows_at_fault(spark, strict_dir):
     data = Dataset(spark, strict_dir)
     warehouse = Warehouse.copy_of(data)
@@ -233,9 +239,8 @@ def test_a_refresh_lists_the_difference_between_the_reports(spark, awkward_dir):
     expected.load("order_staging_next")
     new = bag(expected.result("order_invoice_report"))
     assert old - new
-    changes = [("added", *row) for row in (new - old).elements()] + [
-        ("removed", *row) for row in (old - new).elements()
-    ]
+    changes = [("added", *row) for row in (new - old).elements()]
+    changes += [("removed", *row) for row in (old - new).elements()]
     assert_same_rows(refresh_invoice_report(spark, awkward_dir), changes)
 
 

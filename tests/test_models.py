@@ -127,10 +127,10 @@ def test_the_forecast_beats_repeating_the_last_month(data, truth):
     assert mean(row.low_spend <= spend <= row.high_spend for row, spend in outcomes) >= 0.7
 
 
-def test_a_half_finished_month_does_not_lower_the_forecast(spark):
-    days = [date(2022, month, day) for month in range(1, 10) for day in (15, 28)][:-1]
+def test_neither_a_half_finished_month_nor_a_stray_year_moves_the_forecast(spark):
+    days = [date(2022, month, day) for month in range(1, 10) for day in (15, 28)][:-1] + [date(202, 5, 1)]
     orders = frame(spark, ORDERS, [(ref(index), day, 1, 500, "Tools", "Open") for index, day in enumerate(days)])
-    assert rows_of(spend_forecast(orders, horizon=1)) == [("Tools", date(2022, 10, 1), 1000, 1000, 1000, 9)]
+    assert rows_of(spend_forecast(orders, horizon=1)) == [("Tools", date(2022, 10, 1), 1000, 1000, 1000, 10)]
 
 
 def test_renamed_suppliers_are_recognised_and_strangers_are_not(small):

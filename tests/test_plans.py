@@ -65,6 +65,5 @@ def test_a_status_filter_reaches_the_scan(spark, sample_dir, plan_of):
 
 
 def test_a_check_reads_only_its_columns(spark, sample_dir, plan_of):
-    assert "ReadSchema: struct<src_seq:bigint,supp_email:string>" in plan_of(
-        check_email(spark, sample_dir), "formatted"
-    )
+    plan = plan_of(check_email(spark, sample_dir), "formatted")
+    assert "ReadSchema: struct<src_seq:bigint,supp_email:string>" in plan
