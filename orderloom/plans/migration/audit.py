@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.amounts import has_slip, parse_amount, repair_slip
+from orderloom.functions.amounts import has_slip, parse_amount, repair_slip, total
 from orderloom.functions.refs import row_kind
+from orderloom.functions.text import empty_to_null
 from orderloom.plans.migration.plan import LoadPlan
-from orderloom.plans.migration.rules import is_fit
+from orderloom.plans.migration.rules import UNKNOWN_ORDER, is_fit
 from orderloom.schema import LINES, MONEY_TOTAL, ORDERS, PAYMENTS, SUPPLIERS, Table
 
 
@@ -47,6 +48,26 @@ def _fates(plan: LoadPlan, table: Table, judged: DataFrame, *further: Column) ->
     return judged.join(added, list(table.key), "left").select("src_seq", fate.alias("fate"), reason, *further)
 
 
+def faults_by_supplier(plan: LoadPlan) -> DataFrame:
+    """Per supplier name with rejected rows, their number and share and the line amounts that they hold up."""
+    is_rejected_line = F.col("target_table") == LINES.name
+    rejected = (
+        plan.rejected()
+        .groupBy(empty_to_null(F.col("supplier_name")).alias("supplier_name"))
+        .agg(
+            F.count_distinct("src_seq").alias("rejected_rows"),
+            F.count_if(F.col("reason") == UNKNOWN_ORDER).alias("awaiting_order"),
+            total(parse_amount(repair_slip(F.col("order_line_amount"))), is_rejected_line).alias("held_amount"),
+        )
+    )
+    sent = plan.feed.groupBy(F.col("supplier_name").alias("sender")).agg(F.count("*").alias("sent_rows"))
+    return (
+        rejected.join(sent, F.col("supplier_name").eqNullSafe(F.col("sender")))
+        .withColumn("rejected_share", F.col("rejected_rows") / F.col("sent_rows"))
+        .drop("sender")
+    )
+
+
 def header_conflicts(plan: LoadPlan) -> DataFrame:
     """One row per fit header and column in which it differs from the order that is kept."""
     compared = [name for name in ORDERS.columns if name not in ORDERS.key]

@@ -129,6 +129,12 @@ def migrate_row_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.row_outcomes(plan)
 
 
+def rejects_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose rows the load would reject, and how much money they hold up, to know whom to ask for corrections."""
+    data = Dataset(spark, data_dir)
+    return audit.faults_by_supplier(LoadPlan(data.staging, data.stored((SUPPLIERS, ORDERS, LINES))))
+
+
 def conflicting_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes to orders that the load discards because the first header wins."""
     data = Dataset(spark, data_dir)

@@ -1,13 +1,14 @@
-"""Audit tests: payments entered twice, implausible amounts, and a sample to check by hand."""
+"""Audit tests: payments entered twice, split orders, implausible amounts, and a sample to check by hand."""
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.text import article
+from orderloom.functions.amounts import total
+from orderloom.functions.text import article, spend_category
 from orderloom.operators.keys import lookup
 from orderloom.operators.ordering import Sequences, exact_quantiles, running_sum
 from orderloom.plans.joins import payments_by_order
@@ -38,6 +39,28 @@ def possible_duplicates(orders: DataFrame, lines: DataFrame, payments: DataFrame
     )
 
 
+def possible_splits(orders: DataFrame, approval_limit: int = 50_000, days: int = 7) -> DataFrame:
+    """Runs of orders that each stay below an approval limit but reach it together.
+
+    One row per supplier, category and day on which such a run of at most ``days`` days ends. Orders are
+    summed per day first, so the calendar bounds the window.
+    """
+    daily = (
+        orders.where((F.col("order_total_amount") > 0) & (F.col("order_total_amount") < approval_limit))
+        .groupBy("supplier_id", spend_category(F.col("order_description")).alias("category"), "order_date")
+        .agg(F.count("*").alias("orders"), total("order_total_amount").alias("amount"))
+    )
+    run = Window.partitionBy("supplier_id", "category").orderBy(F.unix_date("order_date")).rangeBetween(1 - days, 0)
+    return daily.select(
+        "supplier_id",
+        "category",
+        F.min("order_date").over(run).alias("first_date"),
+        F.col("order_date").alias("last_date"),
+        F.sum("orders").over(run).alias("order_count"),
+        F.sum("amount").over(run).alias("combined_amount"),
+    ).where(F.col("combined_amount") >= approval_limit)
+
+
 def amount_outliers(lines: DataFrame, factor: int = 20, min_lines: int = 10) -> DataFrame:
     """Lines whose amount is at least ``factor`` times above or below the exact median of their article."""
     amount, median = F.col("order_line_amount"), F.col("median_amount")

@@ -69,6 +69,11 @@ def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.possible_duplicates(data.orders, data.lines, data.payments)
 
 
+def split_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders to one supplier that stay below 50,000 singly but reach it together within a week."""
+    return audit.possible_splits(Dataset(spark, data_dir).orders)
+
+
 def line_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line amounts so far from their article's median that they are likely keying slips."""
     return audit.amount_outliers(Dataset(spark, data_dir).lines)

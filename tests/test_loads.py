@@ -84,16 +84,9 @@ def test_the_quarantine_gets_each_unfit_row_as_it_was_sent(spark, awkward_dir):
 
 
 def test_held_lines_are_replayed_after_the_next_delivery(spark, awkward_dir):
-    # The held lines are those that would be fit if every order that a line names existed.
-    lenient = Expected(awkward_dir)
-    lenient.keep(
-        "purchase_orders", "FROM purchase_orders UNION BY NAME SELECT order_ref[:12] AS order_ref FROM order_staging"
-    )
-    otherwise_fit = lenient.result("fit_lines")["src_seq"].to_pylist()
     expected = Expected(awkward_dir)
-    held = set(otherwise_fit) - set(expected.result("fit_lines")["src_seq"].to_pylist())
-
-    expected.keep("held", f"FROM order_staging WHERE src_seq IN {sorted(held)}")
+    valid, fit = (set(expected.result(name)["src_seq"].to_pylist()) for name in ("valid_lines", "fit_lines"))
+    expected.keep("held", f"FROM order_staging WHERE src_seq IN {sorted(valid - fit)}")
     expected.load()
     expected.load("order_staging_next")
     expected.keep("order_staging", "FROM held")
