@@ -39,8 +39,9 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         staging = spark.read.schema(STAGING.ddl).parquet(args.staging)
     run_load = migrate_strictly if args.strict else migrate
-    done = run_load(warehouse, staging, args.delivery or args.staging, ref_len=args.ref_len, corrected=args.corrected)
-    control_totals(warehouse, done.id).show(truncate=False)
+    delivery = args.delivery or args.staging
+    load_id = run_load(warehouse, staging, delivery, ref_len=args.ref_len, corrected=args.corrected)
+    control_totals(warehouse, load_id).show(truncate=False)
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.keys import spread
+from orderloom.sources.scratch import materialize
 
 MAX_EDITS = 2
 LONG_TEXT = 100
@@ -17,18 +18,34 @@ def near_pairs(texts: DataFrame, long_text: int = LONG_TEXT) -> DataFrame:
     Texts meet through keys that any such pair must share, and each meeting is then measured, so no
     pair is missed and none is wrong.
     """
-    distinct = spread(texts.select("text").dropna().distinct())
-    size = F.length("text")
-    short = _meetings(_deletion_keys(distinct.where(size <= long_text + MAX_EDITS)))
-    long = _long_meetings(distinct.where(size > long_text))
+    distinct = materialize(texts.select("text").dropna().distinct().withColumn("id", F.xxhash64("text")), "texts")
+    short = _deletion_keys(spread(distinct.where(F.length("text") <= long_text + MAX_EDITS)))
+    thirds, sought_thirds = _third_keys(distinct.where(F.length("text") > long_text))
     return (
-        short.unionByName(long)
+        _meetings(short, short)
+        .unionByName(_meetings(thirds, sought_thirds))
         .distinct()
-        .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
+        .join(distinct.toDF("one", "id_a"), "id_a")
+        .join(distinct.toDF("other", "id_b"), "id_b")
+        .select(
+            F.least("one", "other").alias("text_a"),
+            F.greatest("one", "other").alias("text_b"),
+            F.levenshtein("one", "other", MAX_EDITS).alias("distance"),
+        )
         .where(F.col("distance") > 0)
     )
 
 
+def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The pairs of ids with a key in common. The keys far outweigh the texts, so they must not be broadcast."""
+    return (
+        left.toDF("id_a", "key")
+        .join(right.toDF("id_b", "key").hint("merge"), "key")
+        .where("id_a < id_b")
+        .drop("key")
+    )
+
+
 def _deletion_keys(texts: DataFrame) -> DataFrame:
     """What remains of each text after deleting up to two characters.
 
@@ -37,36 +54,32 @@ def _deletion_keys(texts: DataFrame) -> DataFrame:
     only the first is deleted, since the others would leave the same remainder.
     """
     return (
-        texts.selectExpr("text", "explode(sequence(1, length(text) + 1)) AS first")
+        texts.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS first")
         .where("first = 1 OR substr(text, first, 1) <> substr(text, first - 1, 1)")
-        .selectExpr("text", "first", "overlay(text, '', first, 1) AS shorter")
-        .selectExpr("text", "shorter", "explode(sequence(first, length(shorter) + 1)) AS second")
+        .selectExpr("id", "first", "overlay(text, '', first, 1) AS shorter")
+        .selectExpr("*", "explode(sequence(first, length(shorter) + 1)) AS second")
         .where("second = first OR substr(shorter, second, 1) <> substr(shorter, second - 1, 1)")
-        .selectExpr("text", "xxhash64(overlay(shorter, '', second, 1)) AS key")
+        .selectExpr("id", "xxhash64(overlay(shorter, '', second, 1)) AS key")
     )
 
 
-def _meetings(keys: DataFrame) -> DataFrame:
-    left, right = keys.toDF("text_a", "key"), keys.toDF("text_b", "key")
-    return left.join(right.hint("merge"), "key").where("text_a < text_b").drop("key")
-
-
-def _long_meetings(texts: DataFrame) -> DataFrame:
-    """Deletion keys grow with the square of the length, so long texts meet through their thirds.
+def _third_keys(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The thirds of each text, and those that a near text could have.
 
+    Deletion keys grow with the square of the length, so long texts meet through their thirds instead.
     Two edits leave one third of a text intact, at most two places from where it was.
     """
-    thirds = texts.selectExpr("text", f"explode(sequence(0, {MAX_EDITS})) AS part")
+    thirds = texts.selectExpr("*", f"explode(sequence(0, {MAX_EDITS})) AS part")
     nearby = f"explode(sequence(-{MAX_EDITS}, {MAX_EDITS}))"
 
     def key(size: str, shift: str) -> str:
         width = f"(({size}) DIV {MAX_EDITS + 1})"
         return f"xxhash64({size}, part, substr(text, 1 + part * {width} + {shift}, {width})) AS key"
 
-    own = thirds.selectExpr("text AS text_a", key("length(text)", "0"))
+    own = thirds.selectExpr("id", key("length(text)", "0"))
     sought = (
         thirds.selectExpr("*", f"{nearby} AS growth")
         .selectExpr("*", f"{nearby} AS shift")
-        .selectExpr("text AS text_b", key("length(text) + growth", "shift"))
+        .selectExpr("id", key("length(text) + growth", "shift"))
     )
-    return own.join(sought.hint("merge"), "key").where("text_a < text_b").drop("key")
+    return own, sought

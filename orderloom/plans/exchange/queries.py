@@ -25,8 +25,8 @@ def load_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the delivered CSV files all the way into a copy of the four tables, and give the control totals."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.copy_of(data)
-    load = migrate(warehouse, delivery_from_files(warehouse, data.read(FILE_LINES)), FILE_LINES.name)
-    return control_totals(warehouse, load.id)
+    load_id = migrate(warehouse, delivery_from_files(warehouse, data.read(FILE_LINES)), FILE_LINES.name)
+    return control_totals(warehouse, load_id)
 
 
 def export_tables_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.refs import is_invoiced
-from orderloom.operators.keys import first_per_key, lookup, with_keys_in
+from orderloom.functions.refs import is_invoiced, parent_ref
+from orderloom.operators.keys import first_of_new_keys, lookup, with_keys_in
 from orderloom.operators.ordering import Counter, number_rows
+from orderloom.plans.migration.feed import as_lines, feed_rows
 from orderloom.plans.migration.load import additions
 from orderloom.plans.migration.plan import LoadPlan, highest_id
-from orderloom.plans.migration.rules import UNKNOWN_ORDER, is_fit
-from orderloom.schema import LINES, PAYMENTS, QUARANTINE, REF_LEN, STAGING
+from orderloom.plans.migration.rules import UNKNOWN_ORDER, is_fit, line_rules, with_reason
+from orderloom.schema import LINES, ORDERS, PAYMENTS, QUARANTINE, REF_LEN, STAGING, Stored
 from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Warehouse, append
 
@@ -39,14 +40,18 @@ def replay_held_lines(
     return outcomes
 
 
-def lost_invoices(plan: LoadPlan, lines: DataFrame, payments: DataFrame) -> DataFrame:
-    """The first feed row of each invoice that none of the stored lines with its line key has a payment for."""
+def lost_invoices(staging: DataFrame, stored: Stored, ref_len: int = REF_LEN, corrected: bool = False) -> DataFrame:
+    """The first fit feed row of each invoice that none of the stored lines with its line key has a payment for."""
     invoice_key = [*LINES.key, "invoice_reference"]
     invoice_columns = [name for name in PAYMENTS.columns if name in STAGING.columns]
-    invoiced = plan.lines.where(is_fit() & is_invoiced()).select("src_seq", *LINES.key, *invoice_columns)
-    known = payments.join(lines, "order_line_id").select(*invoice_key).distinct()
-    lost = materialize(first_per_key(invoiced, invoice_key).join(known, invoice_key, "left_anti"), "lost-invoices")
-    return with_line_ids(lost, with_keys_in(lines, lost, LINES.key))
+    invoiced = as_lines(feed_rows(staging), ref_len, corrected).where(is_invoiced())
+    valid = with_reason(invoiced, line_rules(ref_len)).where(is_fit()).select("src_seq", *LINES.key, *invoice_columns)
+    known = stored.payments.join(stored.lines, "order_line_id").select(*invoice_key)
+    unknown = materialize(first_of_new_keys(valid, known, invoice_key), "unknown-invoices")
+
+    orders = stored.orders.selectExpr("order_ref AS order_parent_ref")
+    fit = unknown.withColumn("order_parent_ref", parent_ref(ref_len)).join(orders, "order_parent_ref")
+    return with_line_ids(fit, with_keys_in(stored.lines, unknown, LINES.key))
 
 
 def with_line_ids(rows: DataFrame, lines: DataFrame) -> DataFrame:
@@ -54,10 +59,12 @@ def with_line_ids(rows: DataFrame, lines: DataFrame) -> DataFrame:
     return lookup(rows, lines.groupBy(*LINES.key).agg(F.min("order_line_id").alias("order_line_id")), LINES.key)
 
 
-def recover_invoices(warehouse: Warehouse, plan: LoadPlan) -> DataFrame:
-    """After a load, append the instalments and late invoices that it passed over, and return them."""
-    stored = warehouse.recover().stored((LINES, PAYMENTS))
-    lost = lost_invoices(plan, stored.lines, stored.payments)
+def recover_invoices(
+    warehouse: Warehouse, staging: DataFrame, ref_len: int = REF_LEN, corrected: bool = False
+) -> DataFrame:
+    """After a delivery was loaded, append the instalments and late invoices that were passed over, and return them."""
+    stored = warehouse.recover().stored((ORDERS, LINES, PAYMENTS))
+    lost = lost_invoices(staging, stored, ref_len, corrected)
     highest = stored.payments.agg(highest_id(PAYMENTS)).first()[0] or 0
     recovered = number_rows(lost, ["src_seq"], Counter("payment_id", highest + 1))
     warehouse.commit(append(PAYMENTS, recovered))

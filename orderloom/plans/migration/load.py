@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,25 +12,14 @@ from orderloom.operators.keys import first_of_new_keys, union_all
 from orderloom.plans.migration.plan import LoadPlan, faults_of, highest_id
 from orderloom.plans.migration.rules import AMBIGUOUS_SUPPLIER, is_fit
 from orderloom.schema import LINES, MONEY, MONEY_TOTAL, ORDERS, QUARANTINE, REF_LEN, STORED_TABLES, SUPPLIERS, Table
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.warehouse import LOAD_COLUMN, Warehouse, Write, append
 
 REFUSALS = Table("refusals", QUARANTINE.fields, QUARANTINE.key)
 
 
-class Load(NamedTuple):
-    """A load's id in the warehouse, and the plan that it follows."""
-
-    id: str
-    plan: LoadPlan
-
-
 class DeliveryRefused(Exception):
-    """An all-or-nothing load met fatal rows. They are in ``rows`` and in the ``refusals`` table."""
-
-    def __init__(self, delivery: str, rows: DataFrame) -> None:
-        super().__init__(f"delivery {delivery} was refused; the table {REFUSALS.name} lists the rows at fault")
-        self.rows = rows
+    """An all-or-nothing load met fatal rows. They are in the ``refusals`` table."""
 
 
 def prepare_load(
@@ -41,10 +29,11 @@ def prepare_load(
     tables: Sequence[Table] = STORED_TABLES,
     ref_len: int = REF_LEN,
     corrected: bool = False,
-) -> Load:
-    """Validate a delivery and save its new and its unfit rows, without touching the tables yet."""
+) -> str:
+    """Validate a delivery and save its new and its unfit rows, ready to be published. Returns the load's id."""
     plan = LoadPlan(staging, warehouse.recover().stored(tables), ref_len, corrected)
-    return Load(warehouse.prepare(*additions(plan), set_aside(warehouse, plan.rejected(), delivery)), plan)
+    with scratch_scope(warehouse.spark):
+        return warehouse.prepare(*additions(plan), set_aside(warehouse, plan.rejected(), delivery))
 
 
 def migrate(
@@ -54,28 +43,28 @@ def migrate(
     tables: Sequence[Table] = STORED_TABLES,
     ref_len: int = REF_LEN,
     corrected: bool = False,
-) -> Load:
+) -> str:
     """Append a delivery's new rows, parents first, and quarantine its unfit rows under its name.
 
     A load that an earlier run left unfinished is completed first. Loading the same delivery again
-    changes neither the tables nor the quarantine.
+    changes neither the tables nor the quarantine. Returns the load's id.
     """
-    load = prepare_load(warehouse, staging, delivery, tables, ref_len, corrected)
-    warehouse.publish(load.id)
-    return load
+    load_id = prepare_load(warehouse, staging, delivery, tables, ref_len, corrected)
+    warehouse.publish(load_id)
+    return load_id
 
 
 def migrate_strictly(
     warehouse: Warehouse, staging: DataFrame, delivery: str, ref_len: int = REF_LEN, corrected: bool = False
-) -> Load:
+) -> str:
     """Load all of a delivery, or raise :class:`DeliveryRefused` and leave the four tables as they are."""
     plan = LoadPlan(staging, warehouse.recover().stored(), ref_len, corrected)
-    fatal = materialize(fatal_rows(plan), "fatal-rows")
-    if not fatal.isEmpty():
-        at_fault = staging.join(fatal, "src_seq")
-        warehouse.commit(set_aside(warehouse, at_fault, delivery, REFUSALS))
-        raise DeliveryRefused(delivery, at_fault)
-    return Load(warehouse.commit(*additions(plan)), plan)
+    with scratch_scope(warehouse.spark):
+        fatal = materialize(fatal_rows(plan), "fatal-rows")
+        if fatal.isEmpty():
+            return warehouse.commit(*additions(plan))
+        warehouse.commit(set_aside(warehouse, staging.join(fatal, "src_seq"), delivery, REFUSALS))
+    raise DeliveryRefused(f"delivery {delivery} was refused; the table {REFUSALS.name} lists the rows at fault")
 
 
 def additions(plan: LoadPlan) -> list[Write]:

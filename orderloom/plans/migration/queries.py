@@ -80,8 +80,8 @@ def migrate_next_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.copy_of(data)
     totals = []
     for run_no, delivery in enumerate((STAGING, NEXT_STAGING, NEXT_STAGING), start=1):
-        load = migrate(warehouse, data.read(delivery), delivery.name)
-        totals.append(control_totals(warehouse, load.id).select(F.lit(run_no).alias("run_no"), "*"))
+        load_id = migrate(warehouse, data.read(delivery), delivery.name)
+        totals.append(control_totals(warehouse, load_id).select(F.lit(run_no).alias("run_no"), "*"))
     return union_all(totals)
 
 
@@ -92,7 +92,7 @@ def migrate_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     def attempt(delivery: Table) -> DataFrame:
         warehouse = Warehouse.copy_of(data)
         try:
-            load_id = migrate_strictly(warehouse, data.read(delivery), delivery.name).id
+            load_id = migrate_strictly(warehouse, data.read(delivery), delivery.name)
         except DeliveryRefused:
             load_id = None
         return control_totals(warehouse, load_id).select(
@@ -110,11 +110,11 @@ def migrate_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load between lines and payments, let a second run finish it, and list the lines it added."""
     data = Dataset(spark, data_dir)
     first_run = Warehouse.copy_of(data)
-    load = prepare_load(first_run, data.staging, STAGING.name)
-    first_run.publish(load.id, only=(SUPPLIERS, ORDERS, LINES))
+    load_id = prepare_load(first_run, data.staging, STAGING.name)
+    first_run.publish(load_id, only=(SUPPLIERS, ORDERS, LINES))
 
     second_run = Warehouse(spark, first_run.folder.location).recover()
-    added = second_run.read_with_load(LINES).where(F.col(LOAD_COLUMN) == load.id)
+    added = second_run.read_with_load(LINES).where(F.col(LOAD_COLUMN) == load_id)
     return added.join(second_run.read_with_load(PAYMENTS), [LOAD_COLUMN, "order_line_id"], "left").select(
         "order_line_id", "order_ref", "order_line_amount", "payment_id", "invoice_reference", "invoice_amount"
     )
@@ -151,8 +151,8 @@ def recover_lost_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed, then append and list the invoices it dropped because their line was known."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.copy_of(data)
-    load = migrate(warehouse, data.staging, STAGING.name)
-    return recover_invoices(warehouse, load.plan).select(
+    migrate(warehouse, data.staging, STAGING.name)
+    return recover_invoices(warehouse, data.staging).select(
         "order_line_id", "invoice_reference", "src_seq", "invoice_date", "invoice_status", "invoice_amount"
     )
 

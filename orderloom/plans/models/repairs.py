@@ -163,6 +163,7 @@ def _date(column: str, needed: Column, contexts: dict[str, Column]) -> Cell:
 def _status(column: str, needed: Column, allowed: tuple[str, ...], contexts: dict[str, Column]) -> Cell:
     spelt = F.lower(F.trim(column))
     reading = F.coalesce(*(F.when(F.levenshtein(spelt, F.lit(word.lower())) <= 1, word) for word in allowed))
-    return Cell(
-        column, needed, F.when(needed & F.col(column).isin(*allowed), F.col(column)), reading, _hashed(contexts)
-    )
+    value = F.when(needed & F.col(column).isin(*allowed), F.col(column))
+    # An unknown word, such as "Disputed", may well be meant. The statuses of other rows say nothing about it.
+    deliberate = value.isNull() & spelt.rlike("[a-z]{3}") & reading.isNull()
+    return Cell(column, needed, value, reading, F.when(deliberate, None).otherwise(_hashed(contexts)))

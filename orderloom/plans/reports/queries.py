@@ -93,5 +93,5 @@ def refresh_invoice_report(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.copy_of(data)
     warehouse.commit(replace(INVOICE_REPORT, invoice_report(publish_details(warehouse.stored()))))
-    load = migrate(warehouse, data.next_staging, NEXT_STAGING.name)
-    return update_invoice_report(warehouse, load.id)
+    load_id = migrate(warehouse, data.next_staging, NEXT_STAGING.name)
+    return update_invoice_report(warehouse, load_id)

@@ -16,7 +16,7 @@ from orderloom.plans.reports.invoices import invoice_report
 from orderloom.plans.reports.ranking import DEFAULT_POSITION, labelled_lines, nth_highest_order
 from orderloom.plans.reports.suppliers import supplier_report
 from orderloom.schema import INVOICE_REPORT, LINES, ORDERS, PAYMENTS, REF_LEN, SUPPLIER_REPORT, SUPPLIERS, Table
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.warehouse import LOAD_COLUMN, Warehouse, Write, replace, replace_files
 
 RANKED_ORDER_FOLDER = "ranked_order"
@@ -37,12 +37,13 @@ def refresh_reports(
 ) -> None:
     """Publish the detail view, join it once, and replace all three reports together."""
     stored = warehouse.recover().stored()
-    details = materialize(publish_details(stored, ref_len, corrected), "details")
-    warehouse.commit(
-        replace(INVOICE_REPORT, invoice_report(details)),
-        replace(SUPPLIER_REPORT, supplier_report(details, stored.suppliers, period, corrected)),
-        ranked_order_file(labelled_lines(nth_highest_order(details, position), position)),
-    )
+    with scratch_scope(warehouse.spark):
+        details = materialize(publish_details(stored, ref_len, corrected), "details")
+        warehouse.commit(
+            replace(INVOICE_REPORT, invoice_report(details)),
+            replace(SUPPLIER_REPORT, supplier_report(details, stored.suppliers, period, corrected)),
+            ranked_order_file(labelled_lines(nth_highest_order(details, position), position)),
+        )
 
 
 def load_and_refresh(

@@ -47,9 +47,13 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
     suppliers = [draw.supplier(3 * index + 1) for index in range(24)]
     order_refs = [*(ref(number) for number in range(1, 41)), "po0000000041", "PO00000042", "PO000000004x"]
     lines = [draw.line(2 * index + 5, [*order_refs[5:], ref(45), ref(99)]) for index in range(300)]
+    near_a_limit = [
+        (ref(100 + day), date(2022, 3, day), 7, amount, "Tools", "Open")
+        for day, amount in [(1, 49_999), (7, 1), (8, 25_000), (9, 50_000), (14, 25_000), (15, 24_999)]
+    ]
     return {
         "suppliers": suppliers,
-        "purchase_orders": [draw.order(order_ref) for order_ref in order_refs],
+        "purchase_orders": [draw.order(order_ref) for order_ref in order_refs] + near_a_limit,
         "order_lines": lines,
         "invoice_payments": [draw.payment(3 * index - 9) for index in range(350)],
         "order_staging": [draw.feed_row(7 * index - 100, lines, range(30, 70)) for index in range(900)],

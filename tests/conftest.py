@@ -22,8 +22,9 @@ def spark():
         .config("spark.driver.memory", "6g")
         # A zone with daylight saving, which no result may depend on.
         .config("spark.sql.session.timeZone", "America/St_Johns")
-        # The tests run many different plans over few rows, so compiling is most of their cost.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        # The tests run many different plans over few rows, so planning and compiling are most of their cost.
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

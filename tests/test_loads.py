@@ -116,9 +116,10 @@ def test_only_waiting_lines_stay_in_the_quarantine(spark, warehouse):
 
 def test_a_second_recovery_finds_nothing(spark, warehouse):
     feed = [header(1, 1), line(2, 1), line(3, 1, invoice_reference="INV_2"), line(4, 1, invoice_reference="INV_2")]
-    load = migrate(warehouse.create_tables(), frame(spark, STAGING, feed), "feed")
-    assert recover_invoices(warehouse, load.plan).count() == 1
-    assert recover_invoices(warehouse, load.plan).count() == 0
+    staging = frame(spark, STAGING, feed)
+    migrate(warehouse.create_tables(), staging, "feed")
+    assert recover_invoices(warehouse, staging).count() == 1
+    assert recover_invoices(warehouse, staging).count() == 0
     payments = warehouse.read(PAYMENTS).select("payment_id", "invoice_reference", "order_line_id")
     assert_same_rows(payments, [(1, "INV_1", 1), (2, "INV_2", 1)])
 

@@ -181,6 +181,8 @@ def test_legible_text_outweighs_its_context(spark):
         line(1, 1, order_status="Canceled", order_line_amount="S,ooo", invoice_date="2022-06-26"),
         header(2, 1, order_total_amount="$27,500", order_date="TBC"),
         header(3, 2, order_date="TBC"),
+        line(4, 1, invoice_status="Disputed"),
+        line(5, 1, invoice_status=None),
     ]
     expected = [
         (1, "order_status", "Cancelled"),
@@ -189,6 +191,8 @@ def test_legible_text_outweighs_its_context(spark):
         (2, "order_total_amount", "27500"),
         (2, "order_date", "2022-03-05"),
         (3, "order_date", None),
+        (4, "invoice_status", None),
+        (5, "invoice_status", "Paid"),
     ]
     assert_same_rows(
         repair_suggestions(frame(spark, STAGING, feed)).select("src_seq", "column_name", "suggested_value"), expected
