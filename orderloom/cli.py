@@ -18,6 +18,7 @@ from orderloom.plans.migration.load import DeliveryRefused, control_totals, migr
 from orderloom.plans.reports.ranking import DEFAULT_POSITION
 from orderloom.plans.reports.refresh import refresh_reports
 from orderloom.schema import REF_LEN, REPORT_TABLES, STAGING, STORED_TABLES
+from orderloom.session import STARTUP_SETTINGS
 from orderloom.sources.csv_files import read_file_lines
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.warehouse import Warehouse
@@ -112,7 +113,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:32} {inspect.getdoc(function).splitlines()[0]}")
         return 0
     try:
-        args.action(SparkSession.builder.getOrCreate(), args)
+        args.action(SparkSession.builder.config(map=STARTUP_SETTINGS).getOrCreate(), args)
     except DeliveryRefused as refusal:
         print(refusal, file=sys.stderr)
         return 1

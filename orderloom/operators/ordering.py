@@ -141,6 +141,7 @@ class Sequences:
     def _with_neighbour(
         self, name: str, value: Column, neighbour: Callable, nearest: Callable, direction: Callable
     ) -> Sequences:
+        """``neighbour`` looks within a block. ``nearest`` picks among the blocks that precede it in ``direction``."""
         # In a struct, a null value can be told from having no neighbour within the block.
         local = self._block_per_task().withColumn(
             "_local", neighbour(F.struct(value.alias("value"))).over(self._in_block())

@@ -98,14 +98,10 @@ class LoadPlan:
 
         The faults are written first, so that the feed is not shuffled to meet what are normally few rows.
         """
-        faults = union_all(
-            faults_of(
-                self.screened(table).where(~is_fit()), table, "spelling" if table == SUPPLIERS else "NULL AS spelling"
-            )
-            for table in self.tables
-            if table != PAYMENTS
-        )
-        faults = materialize(faults, "faults")
+        unfit = {table: self.screened(table).where(~is_fit()) for table in self.tables if table != PAYMENTS}
+        by_spelling = faults_of(unfit.pop(SUPPLIERS), SUPPLIERS, "spelling")
+        by_row = [faults_of(rows, table, "NULL AS spelling") for table, rows in unfit.items()]
+        faults = materialize(union_all([by_spelling, *by_row]), "faults")
         of_suppliers = self.staging.withColumn("spelling", _spelling()).join(faults.drop("src_seq"), "spelling")
         of_rows = self.staging.join(faults.where("spelling IS NULL"), "src_seq")
         return of_suppliers.unionByName(of_rows).drop("spelling")
@@ -136,6 +132,7 @@ class LoadPlan:
         rows = self._without_repeats(LINES, self.lines, LINES.columns + PAYMENTS.columns)
         counters = [Counter("order_line_id", self._next_id(LINES), is_fit())]
         if PAYMENTS in self.tables:
+            # The last counter decides the order in which the rows are written.
             counters.insert(0, Counter("payment_id", self._next_id(PAYMENTS), is_fit() & is_invoiced()))
         return number_rows(rows, ["src_seq"], *counters)
 

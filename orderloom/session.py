@@ -16,6 +16,14 @@ T = TypeVar("T")
 # cost a further shuffle, which is the case for every join that is followed by a grouping on its key.
 SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+# Optional, and only effective before the session starts. One load generates more classes than Spark
+# keeps by default, and each run of a stream would compile its own, so both would compile them over and over.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SKEW_SETTINGS) -> SparkSession:
     """Apply each setting that the session's owner has not chosen already."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.refs import is_header, is_line
-from orderloom.operators.keys import Increment, first_of_new_keys, first_per_key, lookup
+from orderloom.operators.keys import Increment, first_of_new_keys, first_per_key
 from orderloom.plans.migration.feed import keyed_lines
 from orderloom.plans.migration.load import set_aside
 from orderloom.plans.migration.plan import LoadPlan
@@ -133,8 +133,9 @@ def _order_writes(warehouse: Warehouse, plan: LoadPlan, held: DataFrame) -> list
     held_headers = held.where(is_header(plan.ref_len))
     if not held_headers.join(plan.new_rows(SUPPLIERS), list(SUPPLIERS.key), "left_semi").isEmpty():
         sources = warehouse.read(ORDER_SOURCES).groupBy("order_ref").agg(F.min("src_seq").alias("source_seq"))
-        earlier = lookup(plan.headers.where(is_fit()), sources, "order_ref").where("src_seq < source_seq")
-        revised = materialize(first_per_key(earlier.select(*orders.columns), ORDERS.key), "revised-orders")
+        earliest = first_per_key(plan.headers.where(is_fit()).select(*orders.columns), ORDERS.key)
+        earlier = earliest.join(sources, "order_ref").where("src_seq < source_seq").drop("source_seq")
+        revised = materialize(earlier, "revised-orders")
         orders = orders.unionByName(revised)
         write = warehouse.exchange(ORDERS, revised.select("order_ref"), orders)
     return [write, append(ORDER_SOURCES, orders)]

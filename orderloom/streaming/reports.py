@@ -2,7 +2,7 @@
 
 Each batch is reduced to what was not seen before, and only that is added to the figures so far. The
 joins run inside the batch, where adaptive execution can split a hot line or order; it is switched
-off in a query with streaming state.
+off in a query with streaming state. Suppliers, orders and lines are taken as they stand when a job starts.
 """
 
 from __future__ import annotations

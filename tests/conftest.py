@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from orderloom.session import settings
+from orderloom.session import STARTUP_SETTINGS, settings
 from orderloom.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_dataset
@@ -25,9 +25,7 @@ def spark():
         # The tests run many different plans over few rows, so planning and compiling are most of their cost.
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.ui.explainMode", "simple")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
