@@ -67,8 +67,9 @@ def _candidates(spellings: DataFrame, suppliers: DataFrame) -> DataFrame:
     )
     names = suppliers.selectExpr("supplier_id AS matched_supplier_id", "supplier_name AS matched_name")
     firm, matched_firm = (empty_to_null(folded(F.col(name))) for name in ("supplier_name", "matched_name"))
+    # Spark would judge the combinations by the size of the records, and might broadcast them.
     return (
-        lookup(_combinations(spellings), holders, ["details", "values"])
+        lookup(_combinations(spellings), holders.hint("merge"), ["details", "values"])
         .withColumn("matched_supplier_id", F.explode("holders"))
         .groupBy(*SUPPLIERS.key, "matched_supplier_id")
         .agg(F.bit_or("details").alias("agreement"))

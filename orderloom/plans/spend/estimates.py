@@ -15,7 +15,7 @@ from orderloom.sources.scratch import materialize
 QUANTILES = {"p50_amount": Fraction(1, 2), "p90_amount": Fraction(9, 10), "p99_amount": Fraction(99, 100)}
 
 _HLL_BITS = 14
-_QUANTILE_ACCURACY = 2_000
+_QUANTILE_ACCURACY = 1_000
 _EXACT_DOUBLES = 2.0**53
 
 
@@ -45,7 +45,7 @@ def monthly_distincts(orders: DataFrame, lines: DataFrame, payments: DataFrame)
 def invoice_quantiles(payments: DataFrame) -> DataFrame:
     """Median and upper percentiles of the amounts per year and status, each an amount that occurs.
 
-    An estimate's rank is off by at most 0.05% of the group. Spark's sketch works on doubles, so the
+    An estimate's rank is off by at most 0.1% of the group. Spark's sketch works on doubles, so the
     rare group whose estimates are too large for a double to hold exactly is worked out exactly instead.
     """
     group = ["invoice_year", "invoice_status"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,20 +17,32 @@ T = TypeVar("T")
 # cost a further shuffle, which is the case for every join that is followed by a grouping on its key.
 SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
-# Optional, and only effective before the session starts. One load generates more classes than Spark
-# keeps by default, and each run of a stream would compile its own, so both would compile them over and over.
+_SKEWED_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
+_EXACTLY_MEASURED_PARTITIONS = 2000
+
+# These take effect only if they are given before the session starts.
 STARTUP_SETTINGS = {
+    # In a shuffle of many partitions Spark reports average block sizes, which hides a hot key.
+    _SKEWED_BLOCKS: "5",
+    # A load generates more classes than Spark keeps by default, and each run of a stream would compile its own.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SKEW_SETTINGS) -> SparkSession:
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
     """Apply each setting that the session's owner has not chosen already."""
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+def ready_for_skew(spark: SparkSession) -> SparkSession:
+    """Have the session split hot join keys, and warn if it was started in a way that hides them."""
+    apply_defaults(spark, SKEW_SETTINGS)
+    if shuffle_partitions(spark) > _EXACTLY_MEASURED_PARTITIONS and spark.conf.get(_SKEWED_BLOCKS, None) is None:
+        warnings.warn(f"with this many shuffle partitions, hot join keys are split only if {_SKEWED_BLOCKS} is set")
     return spark
 
 

@@ -12,7 +12,7 @@ from orderloom.plans.quality.queries import check_email
 from orderloom.plans.reports.details import order_details
 from orderloom.plans.reports.invoices import invoice_report
 from orderloom.plans.reports.steps import supplier_order_total
-from orderloom.session import apply_defaults, settings
+from orderloom.session import ready_for_skew, settings
 from orderloom.sources.dataset import Dataset
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -30,7 +30,7 @@ def plan_of(capsys):
 @pytest.fixture
 def skewed(spark) -> DataFrame:
     """Two thirds of these rows have the key 0."""
-    return spark.range(90_000, numPartitions=12).selectExpr("IF(id % 3 = 0, id % 900, 0) AS key", "id AS src_seq")
+    return spark.range(90_000, numPartitions=12).selectExpr("IF(id % 3 = 0, id, 0) AS key", "id AS src_seq")
 
 
 def test_repeats_are_dropped_before_the_shuffle(skewed, plan_of):
@@ -38,12 +38,14 @@ def test_repeats_are_dropped_before_the_shuffle(skewed, plan_of):
     assert re.search("WindowGroupLimit .* Partial", below_shuffle)
 
 
-def test_a_lookup_splits_a_hot_key_even_ahead_of_a_grouping_on_it(spark, skewed, plan_of):
+@pytest.mark.parametrize("partitions", ["8", "2500"])
+def test_a_lookup_splits_a_hot_key_even_ahead_of_a_grouping_on_it(spark, skewed, plan_of, partitions):
     scaled_down = {
+        "spark.sql.shuffle.partitions": partitions,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with settings(apply_defaults(spark), NO_BROADCASTS | scaled_down):
+    with settings(ready_for_skew(spark), NO_BROADCASTS | scaled_down):
         joined = lookup(skewed, skewed.groupBy("key").count(), "key")
         result = joined.groupBy("key").agg(F.sum(F.col("src_seq") / F.col("count")))
         result.collect()
