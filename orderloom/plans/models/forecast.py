@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import or_zero, total
@@ -20,6 +20,7 @@ _MONTHS_FOR_TREND = 6
 _MONTHS_FOR_SEASON = 18
 _REACH_MONTHS = 120
 _NEARLY_WHOLE = 0.9
+_ONE_OFF_FACTOR = 3
 _Z_80_PERCENT = 1.2816
 
 
@@ -99,7 +100,8 @@ def _fit_activity(monthly: DataFrame, history: History) -> Column:
 def _fit_levels(monthly: DataFrame, history: History, activity: Column) -> DataFrame:
     """Each category's spend per unit of activity as ``level``, and its variance per unit as ``scatter``.
 
-    Recent months weigh more. Months without orders add to none of a category's sums, so they need no rows.
+    Recent months weigh more, and spend far beyond a busy month's is taken for a one-off that will not
+    recur. Months without orders add to none of a category's sums, so they need no rows.
     """
     exposure = activity * F.when(F.col("month") == history.last, history.elapsed).otherwise(1.0)
     weight = F.pow(0.5, (history.last - F.col("month")) / HALF_LIFE_MONTHS)
@@ -111,8 +113,10 @@ def _fit_levels(monthly: DataFrame, history: History, activity: Column) -> DataF
     # Even a category that has been steady varies by the luck of which orders fall into a month.
     between_orders = (squared_totals - F.try_divide(spend**2, orders)) / all_exposure
     scatter = F.greatest(between_months, between_orders, F.lit(0.0))
-    return monthly.groupBy("category").agg(
-        (spend / all_exposure).alias("level"),
+    busy_month = F.percentile(F.abs("spend") / exposure, 0.75).over(Window.partitionBy("category")) * exposure
+    recurring = monthly.withColumn("recurring", F.least("spend", _ONE_OFF_FACTOR * busy_month))
+    return recurring.groupBy("category").agg(
+        (F.sum(weight * F.col("recurring")) / all_exposure).alias("level"),
         scatter.alias("scatter"),
         (scatter / all_exposure).alias("level_variance"),
         F.count("*").alias("active_months"),

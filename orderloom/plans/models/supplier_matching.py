@@ -33,9 +33,7 @@ def supplier_matches(staging: DataFrame, suppliers: DataFrame, threshold: float
     candidates = materialize(_candidates(spellings, suppliers), "supplier-candidates")
 
     agrees = [F.bit_get("agreement", F.lit(index)) for index in range(len(DETAILS))]
-    labelled = candidates.withColumn("same_firm", F.when(F.col("name_distance") <= _SLIPS_IN_A_NAME, 1).otherwise(0))
-    labelled = materialize(with_keys_in(labelled, labelled.where("same_firm = 1"), key), "labelled")
-    score = fit_probability(labelled, agrees, "same_firm")
+    score = fit_probability(materialize(_labelled(candidates), "labelled"), agrees, "same_firm")
 
     scored = candidates.select(
         *key,
@@ -53,6 +51,18 @@ def supplier_matches(staging: DataFrame, suppliers: DataFrame, threshold: float
     return new.join(best, key, "left").fillna({"match_score": 0.0, "is_match": False})
 
 
+def _labelled(candidates: DataFrame) -> DataFrame:
+    """The ``agreement`` of the feed suppliers whose firm is known by name, with ``same_firm`` as 1 or 0.
+
+    Candidates agree in something by design. Each known supplier therefore also gets one pair without
+    any agreement, which stands for all the firms that it has nothing in common with.
+    """
+    same_firm = F.when(F.col("name_distance") <= _SLIPS_IN_A_NAME, 1).otherwise(0)
+    known = candidates.where(same_firm == 1).select(*SUPPLIERS.key).distinct()
+    pairs = with_keys_in(candidates, known, SUPPLIERS.key).select("agreement", same_firm.alias("same_firm"))
+    return pairs.unionByName(known.selectExpr("0 AS agreement", "0 AS same_firm"))
+
+
 def _candidates(spellings: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Stored suppliers to compare each feed supplier with, and a bit for every detail they agree in.
 
