@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.refs import is_header, is_invoiced
 from orderloom.operators.keys import last_per_key, lookup
-from orderloom.plans.migration.feed import as_lines, feed_rows
+from orderloom.plans.migration.feed import keyed_lines
 from orderloom.schema import LINES, ORDER_STATUSES, ORDERS, PAYMENT_STATUSES, PAYMENTS, REF_LEN, Table
 from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Warehouse, append
@@ -54,9 +54,7 @@ def merge_payment_statuses(
     """
     key = [*LINES.key, "invoice_reference"]
     state = F.struct("invoice_status", "invoice_hold_reason")
-    resent = as_lines(feed_rows(staging), ref_len).where(
-        is_invoiced() & F.col("invoice_status").isin(*PAYMENT_STATUSES)
-    )
+    resent = keyed_lines(staging, ref_len).where(is_invoiced() & F.col("invoice_status").isin(*PAYMENT_STATUSES))
     newest = last_per_key(resent.select(*key, "src_seq", state.alias("sent")), key)
 
     payments = warehouse.recover().read(PAYMENTS).join(lines.select("order_line_id", *LINES.key), "order_line_id")

@@ -60,10 +60,13 @@ def as_lines(feed: DataFrame, ref_len: int = REF_LEN, corrected: bool = False) -
 
 
 def keyed_lines(staging: DataFrame, ref_len: int = REF_LEN) -> DataFrame:
-    """The lines that can be recognised, having a description and a readable amount. Nothing else is checked."""
-    return as_lines(feed_rows(staging), ref_len).where(
-        "order_description IS NOT NULL AND order_line_amount IS NOT NULL"
-    )
+    """The lines that can be recognised, having a description and a readable amount. Only that amount is parsed."""
+    parsed = {
+        "order_parent_ref": parent_ref(ref_len),
+        "order_line_amount": parse_amount(repair_slip(F.col("order_line_amount"))),
+    }
+    lines = feed_rows(staging).where(is_line(ref_len)).withColumns(parsed)
+    return lines.where("order_description IS NOT NULL AND order_line_amount IS NOT NULL")
 
 
 def _texts(*columns: str) -> dict[str, Column]:

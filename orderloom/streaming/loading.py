@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.refs import is_header, is_line
-from orderloom.operators.keys import Increment, first_of_new_keys, first_per_key
+from orderloom.operators.keys import Increment, first_of_new_keys, first_per_key, union_all
 from orderloom.plans.migration.feed import keyed_lines
 from orderloom.plans.migration.load import set_aside
 from orderloom.plans.migration.plan import LoadPlan
@@ -67,27 +67,16 @@ def pass_on_new_lines(
 ) -> StreamingQuery:
     """Append each line that is not stored to ``new_lines``, once, as it was first sent.
 
-    A streaming ``dropDuplicates`` would shuffle every copy and keep an arbitrary one. An aggregate
-    merges copies before the shuffle, and a key is new if its first and last batch are the same.
+    The output table is the job's memory. A streaming ``dropDuplicates`` would hold every key a second
+    time, send all copies of a line to one task, and keep an arbitrary one of them.
     """
-    sightings = (
-        keyed_lines(staging, ref_len)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*LINES.key)
-        .agg(
-            F.min(F.struct("batch_time", "src_seq", "invoice_reference")).alias("first"),
-            F.max("batch_time").alias("last"),
-        )
-    )
-    first_sightings = sightings.where("first.batch_time = last").select(*LINES.key, "first.*")
-    stored_count = stored_lines.count()
 
     def writes_of(batch: DataFrame, _: int) -> list[Write]:
-        lines = materialize(NEW_LINES.conform(batch), "first-sightings")
-        stored = Increment(lines.count(), stored_count).narrow(stored_lines, "order_ref", lines.select("order_ref"))
-        return [append(NEW_LINES, first_of_new_keys(lines, stored.select(*LINES.key), LINES.key))]
+        known = union_all(lines.select(*LINES.key) for lines in (stored_lines, warehouse.read_or_empty(NEW_LINES)))
+        known = Increment(batch.count(), known.count()).narrow(known, "order_ref", batch.select("order_ref"))
+        return [append(NEW_LINES, first_of_new_keys(NEW_LINES.conform(keyed_lines(batch, ref_len)), known, LINES.key))]
 
-    return start_job("new-lines", first_sightings, warehouse, writes_of, every)
+    return start_job("new-lines", staging.select(*NEW_LINES.columns), warehouse, writes_of, every)
 
 
 def migrate_continuously(

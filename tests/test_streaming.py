@@ -69,7 +69,7 @@ def test_rows_wait_for_their_parents_and_the_earliest_header_wins(warehouse, lan
 
 
 @pytest.mark.parametrize("step", ["prepare", "publish"])
-def test_a_stateful_job_resumes_without_losing_or_doubling_rows(spark, warehouse, land, step):
+def test_new_lines_are_neither_lost_nor_doubled_by_a_stop(spark, warehouse, land, step):
     def run(stream, target: Warehouse) -> None:
         loading.pass_on_new_lines(stream, target, frame(spark, LINES, [])).awaitTermination()
 
@@ -80,6 +80,16 @@ def test_a_stateful_job_resumes_without_losing_or_doubling_rows(spark, warehouse
     assert_same_rows(warehouse.read(loading.NEW_LINES).select("src_seq"), [(1,), (4,), (6,)])
 
 
+@pytest.mark.parametrize("step", ["prepare", "publish"])
+def test_streaming_state_counts_a_repeated_batch_once(warehouse, land, step):
+    row = line(1, 1, sent_at=datetime(2023, 1, 5, 9))
+    monitors.watch_quality(land(row), warehouse).awaitTermination()
+    with pytest.raises(StreamingQueryException):
+        monitors.watch_quality(land(row, row), stopping_at(step, warehouse)).awaitTermination()
+    monitors.watch_quality(land(row), warehouse).awaitTermination()
+    assert rows_of(monitors.HOURLY_QUALITY.read(warehouse).select("row_count")) == [(4,)]
+
+
 def test_the_invoice_report_survives_a_stop_in_every_batch(spark, awkward_dir, warehouse):
     data = Dataset(spark, awkward_dir)
     for stream, step in zip(replay(data.payments, PAYMENTS, slices=2), ["publish", "prepare"]):
