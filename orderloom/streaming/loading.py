@@ -118,7 +118,8 @@ def _order_writes(warehouse: Warehouse, plan: LoadPlan, held: DataFrame) -> list
     While a header waits for its supplier, a later header of the same order may be loaded. One big load
     would have preferred the earlier one, so it takes the order over once it is fit.
     """
-    orders, write = plan.new_rows(ORDERS), append(ORDERS, plan.new_rows(ORDERS))
+    orders = plan.new_rows(ORDERS)
+    write = append(ORDERS, orders)
     held_headers = held.where(is_header(plan.ref_len))
     if not held_headers.join(plan.new_rows(SUPPLIERS), list(SUPPLIERS.key), "left_semi").isEmpty():
         sources = warehouse.read(ORDER_SOURCES).groupBy("order_ref").agg(F.min("src_seq").alias("source_seq"))

@@ -37,10 +37,13 @@ def start_job(
     not applied again. With ``every``, such as ``"5 minutes"``, the job keeps running; without, it
     stops once it has caught up.
     """
+    checkpoint = f"_streams/{name}"
+    if warehouse.has_load(_load_id(name, 0)) and not warehouse.folder.exists(checkpoint):
+        raise RuntimeError(f"the checkpoint of {name} is gone, so new batches would be taken for repeated ones")
     apply_defaults(stream.sparkSession, STATE_SETTINGS)
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"{name}-{batch_id:010d}"
+        load_id = _load_id(name, batch_id)
         if warehouse.recover().has_load(load_id):
             # Spark's own state advances only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
@@ -50,13 +53,17 @@ def start_job(
 
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", warehouse.folder / f"_streams/{name}")
+        .option("checkpointLocation", warehouse.folder / checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(commit_batch)
         .start()
     )
 
 
+def _load_id(job: str, batch_id: int) -> str:
+    return f"{job}-{batch_id:010d}"
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A keyed table that a stream keeps current.

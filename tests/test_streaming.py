@@ -90,6 +90,12 @@ def test_streaming_state_counts_a_repeated_batch_once(warehouse, land, step):
     assert rows_of(monitors.HOURLY_QUALITY.read(warehouse).select("row_count")) == [(4,)]
 
 
+def test_a_job_does_not_start_over_beside_its_earlier_output(warehouse, land):
+    warehouse.commit(load_id="feed-quality-0000000000")
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        monitors.watch_quality(land(line(1, 1)), warehouse)
+
+
 def test_the_invoice_report_survives_a_stop_in_every_batch(spark, awkward_dir, warehouse):
     data = Dataset(spark, awkward_dir)
     for stream, step in zip(replay(data.payments, PAYMENTS, slices=2), ["publish", "prepare"]):
