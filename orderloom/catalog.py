@@ -1,4 +1,4 @@
-"""All entry points that take a session and a dataset folder, by name."""
+"""All purchasing entry points that take a session and a dataset folder, by name."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import orderloom
+from orderloom import plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -18,7 +18,8 @@ def named_queries() -> dict[str, Query]:
     """The public functions of every ``queries`` and ``steps`` module."""
     return {
         name: function
-        for module in pkgutil.walk_packages(orderloom.__path__, "orderloom.")
+        for package in (plans, streaming)
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
         if module.name.endswith((".queries", ".steps"))
         for name, function in vars(import_module(module.name)).items()
         if inspect.isfunction(function) and function.__module__ == module.name and not name.startswith("_")

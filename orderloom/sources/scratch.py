@@ -9,15 +9,17 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.session import settings
 from orderloom.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _run_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
@@ -54,10 +56,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, into a scratch table, and return that table."""
-    spark = rows.sparkSession
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+def settle(spark: SparkSession, label: str, job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job of many steps and keep only its result, as a scratch table.
+
+    Each step's shuffle files are released when the step is written, and its table when the job is.
+    """
     path = scratch_path(spark, label)
+    with scratch_scope(spark), settings(spark, _RELEASE_SHUFFLES):
+        return _written(job(), path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _run_folder(spark: SparkSession) -> str:
