@@ -52,10 +52,9 @@ def suffix_array(
         for step in range(first, min(first + steps_per_pass, len(columns))):
             unfinished = lengths[growing] >= step
             growing, rows = growing[unfinished], rows[unfinished]
-            longer, above, below = transform.locate(rows, columns[step - 1, growing])
-            order = np.argsort(longer)
-            growing, rows = growing[order], longer[order]
-            transform.insert(rows, columns[step, growing], above[order], below[order])
+            order, rows, above, below = transform.locate(rows, columns[step - 1, growing])
+            growing = growing[order]
+            transform.insert(rows, columns[step, growing], above, below)
         size = _write(target, *transform.merged())
         source, target = target, source
     records = _read(source, size)
@@ -73,37 +72,38 @@ class _Transform:
         self._fresh_symbols = np.zeros(0, np.uint8)
         self._fresh_rows = np.zeros(0, np.int64)
 
-    def locate(self, rows: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def locate(self, rows: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
         """Extend the newest suffix of each unfinished string, given in ascending rows, by the symbol before it.
 
-        The longer suffix's row is the number of records with a lower symbol, or with the same symbol in a
-        higher row. Its neighbours extend the nearest suffixes with that symbol, so it shares with them one
-        more than the least common prefix in between. Returns that row and the prefixes above and below.
+        The longer suffix's row is the number of records with a lower symbol, or with the same symbol further
+        up. Its neighbours extend the nearest suffixes with that symbol, so it shares with them one more than
+        the least common prefix in between. Returns the order of the longer suffixes and, in that order, their
+        rows and their common prefixes with the suffixes above and below.
         """
-        wanted = symbols.astype(np.uint32) << _PLACE_BITS
-        fresh_keys = _by_symbol(self._fresh_symbols)
-        fresh_above = np.searchsorted(self._fresh_rows, rows)
-        in_file = np.searchsorted(self._keys, wanted | (rows - fresh_above).astype(np.uint32))
-        in_fresh = np.searchsorted(fresh_keys, wanted | fresh_above.astype(np.uint32))
-
-        # The newest suffixes are in the file in the first step of a pass, and fresh in all others.
-        is_fresh = int(len(fresh_keys) > 0)
+        order = np.argsort(symbols, kind="stable")
+        wanted = symbols[order].astype(np.uint32) << _PLACE_BITS
+        fresh_keys, own = _by_symbol(self._fresh_symbols), self._through(rows)
+        in_file = np.searchsorted(self._keys, wanted + own[0][order].astype(np.uint32))
+        in_fresh = np.searchsorted(fresh_keys, wanted + own[1][order].astype(np.uint32))
         filed_above = self._fresh_rows - np.arange(len(self._fresh_rows))
 
-        def rows_of(file_places: np.ndarray, fresh_places: np.ndarray, absent: int) -> np.ndarray:
-            found = np.full((2, len(rows)), absent)
+        def nearest(pick: np.ufunc, file_places: np.ndarray, fresh_places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """``_through`` for the nearer of a filed and a fresh record. Without either, for the suffix itself."""
+            filed, fresh = own[0].copy(), own[1].copy()
             alike, records = _with_symbol(self._keys, file_places, wanted)
-            found[0, alike] = records + np.searchsorted(filed_above, records, "right")
+            filed[order[alike]], fresh[order[alike]] = records + 1, np.searchsorted(filed_above, records, "right")
             alike, records = _with_symbol(fresh_keys, fresh_places, wanted)
-            found[1, alike] = self._fresh_rows[records]
-            return found
-
-        upper = rows_of(in_file - 1, in_fresh - 1, -1).max(axis=0)
-        lower = rows_of(in_file + 1 - is_fresh, in_fresh + is_fresh, _PLACES).min(axis=0)
-        own = (rows + 1 - fresh_above - is_fresh, fresh_above + is_fresh)
-        above = self._one_more(self._through(np.where(upper < 0, rows, upper)), own)
-        below = self._one_more(own, self._through(np.where(lower == _PLACES, rows, lower)))
-        return in_file + in_fresh + len(rows), above, below
+            alike, row = order[alike], self._fresh_rows[records]
+            so_far = filed[alike] + fresh[alike] - 1
+            nearer = (so_far == rows[alike]) | (pick(so_far, row) == row)
+            filed[alike[nearer]], fresh[alike[nearer]] = filed_above[records[nearer]], records[nearer] + 1
+            return filed, fresh
+
+        # The newest suffixes are in the file in the first step of a pass, and fresh in all others.
+        is_fresh = int(len(fresh_keys) > 0)
+        above = self._one_more(nearest(np.maximum, in_file - 2 + is_fresh, in_fresh - 1 - is_fresh), own)
+        below = self._one_more(own, nearest(np.minimum, in_file, in_fresh))
+        return order, in_file + in_fresh - 1 + len(rows), above[order], below[order]
 
     def insert(self, rows: np.ndarray, symbols: np.ndarray, above: np.ndarray, below: np.ndarray) -> None:
         """Add suffixes so that they end up in the given ascending rows."""
