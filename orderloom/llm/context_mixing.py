@@ -26,7 +26,7 @@ from orderloom.llm.tasks import from_text, tally
 from orderloom.llm.words import GOLDEN, SCRAMBLE
 
 # For each predictor, the bytes of context and the bits of its hash. A hash names a slot for one half-byte.
-PREDICTORS = {1: 13, 2: 15, 3: 16, 4: 17, 6: 17}
+PREDICTORS = {2: 15, 3: 16, 4: 17, 6: 17}
 _FIRST_CELLS = [0, *accumulate(16 << bits for bits in PREDICTORS.values())]
 
 # UTF-8 never has this byte. It stands before a text and ends it.
@@ -36,13 +36,13 @@ _PRIOR_COUNT = 0.3
 _ODDS_SCALE = 12
 _COUNT_BYTES = 1 << 15
 
-_BLOCK_BYTES = 128
-_LANES = 32
+_BLOCK_BYTES = 256
+_LANES = 16
 _SCORING_CHUNK_BYTES = 1 << 24
-_MIXER_RATE, _MAP_RATE = 0.002, 0.01
+_MIXER_RATE, _MAP_RATE = 0.0015, 0.007
 _CONFIDENCE_LEVELS = 8
-# One row per gate. In the first two the longest context is new, so the others have to add up to one.
-_FIRST_WEIGHTS = np.array([[0.1, 0.2, 0.3, 0.45, 0.0]] * 2 + [[0.0, 0.1, 0.2, 0.55, 0.25]] * 2, np.float32)
+# One row per gate. In the first two the longest context is new, so the shorter ones get its share.
+_FIRST_WEIGHTS = np.array([[0.25, 0.35, 0.45, 0.0]] * 2 + [[0.1, 0.25, 0.5, 0.2]] * 2, np.float32)
 
 
 def fit_predictors(documents: DataFrame) -> Broadcast:
