@@ -46,7 +46,7 @@ def fit_additive(features: np.ndarray, labels: np.ndarray, cycles: int = 60, pai
 
     tables = _boost({(column,): _cells(bins, (column,)) for column in range(len(bins))}, labels, scores, cycles)
     slopes, candidates = _slopes(labels, scores), combinations(range(len(bins)), 2)
-    strength = {pair: _quadrant_gain(_sums(_cells(bins, pair), pair, slopes)) for pair in candidates}
+    strength = {pair: _quadrant_gains(_sums(_cells(bins, pair), pair, slopes)).max() for pair in candidates}
     chosen = sorted(strength, key=strength.get, reverse=True)[:pairs]
     tables |= _boost({pair: _cells(bins, pair) for pair in chosen}, labels, scores, cycles)
     return AdditiveModel(edges, intercept, tables)
@@ -57,7 +57,8 @@ def _boost(cells: dict[Term, np.ndarray], labels: np.ndarray, scores: np.ndarray
     tables = {term: np.zeros(_shape(term)) for term in cells}
     for _ in range(cycles):
         for term, own in cells.items():
-            step = _LEARNING_RATE * _tree(_sums(own, term, _slopes(labels, scores)), _TREE_DEPTH)
+            sums = _sums(own, term, _slopes(labels, scores))
+            step = _LEARNING_RATE * (_tree(sums, _TREE_DEPTH) if len(term) == 1 else _pair_tree(sums))
             tables[term] += step
             scores += step.take(own)
     return tables
@@ -77,11 +78,17 @@ def _tree(sums: np.ndarray, depth: int) -> np.ndarray:
     return np.concatenate([_tree(side, depth - 1) for side in np.split(sums, [cut], axis)], axis - 1)
 
 
-def _quadrant_gain(sums: np.ndarray) -> float:
-    """What the best cut of a pair's histogram into four quadrants would gain."""
+def _pair_tree(sums: np.ndarray) -> np.ndarray:
+    """No single cut shows a pure interaction, so the root is placed where four quadrants would gain most."""
+    cut = _quadrant_gains(sums)[:-1].max(axis=1).argmax() + 1
+    return np.concatenate([_tree(side, _TREE_DEPTH - 1) for side in np.split(sums, [cut], axis=1)])
+
+
+def _quadrant_gains(sums: np.ndarray) -> np.ndarray:
+    """What each cut of a pair's histogram into four quadrants would gain."""
     corner = sums.cumsum(axis=1).cumsum(axis=2)
     rows, columns, total = corner[:, :, -1:], corner[:, -1:, :], corner[:, -1:, -1:]
-    return sum(map(_gain, (corner, rows - corner, columns - corner, total - rows - columns + corner))).max()
+    return sum(map(_gain, (corner, rows - corner, columns - corner, total - rows - columns + corner)))
 
 
 def _gain(sums: np.ndarray) -> np.ndarray:
