@@ -75,7 +75,7 @@ def text_probability(predictors: Broadcast) -> Column:
         longest_first = np.argsort(-lengths)
         for start in range(0, len(texts), _LANES):
             lanes = longest_first[start : start + _LANES]
-            costs[lanes] = coding_costs([texts[lane] for lane in lanes], predictors.value)
+            costs[lanes] = coding_costs([texts[lane].lower() for lane in lanes], predictors.value)
         return -costs / log(10), costs / log(2) / lengths
 
     return from_text(score, "score double, bits_per_byte double", _SCORING_CHUNK_BYTES)
@@ -83,7 +83,7 @@ def text_probability(predictors: Broadcast) -> Column:
 
 def coding_costs(texts: list[bytes], tables: np.ndarray) -> np.ndarray:
     """Negative natural logarithms of the texts' probabilities. They come longest first, and advance side by side."""
-    streams = [(_MARK * _HISTORY + text + _MARK).lower() for text in texts]
+    streams = [_MARK * _HISTORY + text + _MARK for text in texts]
     remaining = np.array([len(text) + 1 for text in texts])
     mixer, costs, width = _Mixer(len(texts)), np.zeros(len(texts)), _HISTORY + _BLOCK_BYTES
     for start in range(0, remaining[0], _BLOCK_BYTES):
