@@ -5,34 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.text import empty_to_null, folded
+from orderloom.functions.text import empty_to_null, folded, words
 from orderloom.operators.keys import first_per_key, lookup, spread, with_keys_in, without_keys_in
+from orderloom.operators.similarity import MAX_EDITS, near_pairs
 from orderloom.plans.migration.feed import SUPPLIER_COLUMNS, as_suppliers, feed_rows
 from orderloom.plans.models.fitting import fit_probability
 from orderloom.schema import SUPPLIERS
 from orderloom.sources.scratch import materialize
 
 DETAILS = ("contact", "address", "email", "domain", "number")
+CROWD = 20
 
-_ALL_DETAILS = (1 << len(DETAILS)) - 1
-_BY_NAME = 0
-_SLIPS_IN_A_NAME = 2
 
-
-def supplier_matches(staging: DataFrame, suppliers: DataFrame, threshold: float = 0.5) -> DataFrame:
+def supplier_matches(staging: DataFrame, suppliers: DataFrame, threshold: float = 0.5, crowd: int = CROWD) -> DataFrame:
     """For each name and contact of the feed that is not stored, the most likely stored supplier, if any.
 
     Nobody labels matches, but most feed rows name a stored firm, give or take a slip. Comparing their
     details with those of their own and of other firms teaches a logistic regression how much an equal
     contact, address, email, mail domain or number is worth. ``match_score`` comes from those details
-    alone. ``is_match`` also holds if the names differ only in case, spacing or punctuation.
+    alone, and the nearer name wins a tie. ``is_match`` also holds if the names differ only in case,
+    spacing or punctuation.
+
+    A value that more than ``crowd`` stored suppliers share, such as a bookkeeper's address, singles out
+    none of them. It leads to those that also have a like name, or a telling word of the name in common.
     """
     key = list(SUPPLIERS.key)
     spellings = as_suppliers(feed_rows(staging.select(*SUPPLIER_COLUMNS).distinct())).dropna(subset=key)
-    spellings = materialize(spellings, "supplier-spellings")
-    candidates = materialize(_candidates(spellings, suppliers), "supplier-candidates")
+    spellings = materialize(_described(spellings.withColumn("id", F.monotonically_increasing_id())), "spellings")
+    stored = materialize(_described(suppliers.withColumnRenamed("supplier_id", "id")), "stored-suppliers")
+    candidates = materialize(_compared(_pairs(spellings, stored, crowd), spellings, stored), "supplier-candidates")
 
-    agrees = [F.bit_get("agreement", F.lit(index)) for index in range(len(DETAILS))]
+    agrees = [F.col(name).cast("int") for name in DETAILS]
     score = fit_probability(materialize(_labelled(candidates), "labelled"), agrees, "same_firm")
 
     scored = candidates.select(
@@ -40,73 +43,83 @@ def supplier_matches(staging: DataFrame, suppliers: DataFrame, threshold: float
         "matched_supplier_id",
         "matched_name",
         "name_distance",
-        F.concat_ws(",", *(F.when(agree == 1, name) for name, agree in zip(DETAILS, agrees))).alias("shared_details"),
+        F.concat_ws(",", *(F.when(F.col(name), name) for name in DETAILS)).alias("shared_details"),
         score.alias("match_score"),
         ((F.col("name_distance") == 0) | (score > threshold)).alias("is_match"),
     )
-    best = first_per_key(
-        scored, key, [F.desc("is_match"), F.desc("match_score"), "name_distance", "matched_supplier_id"]
-    )
+    by_merit = [F.desc("is_match"), F.desc("match_score"), F.asc_nulls_last("name_distance"), "matched_supplier_id"]
     new = without_keys_in(spellings.select(*key).distinct(), suppliers, key)
-    return new.join(best, key, "left").fillna({"match_score": 0.0, "is_match": False})
+    return new.join(first_per_key(scored, key, by_merit), key, "left").fillna({"match_score": 0.0, "is_match": False})
 
 
-def _labelled(candidates: DataFrame) -> DataFrame:
-    """The ``agreement`` of the feed suppliers whose firm is known by name, with ``same_firm`` as 1 or 0.
-
-    Candidates agree in something by design. Each known supplier therefore also gets one pair without
-    any agreement, which stands for all the firms that it has nothing in common with.
-    """
-    same_firm = F.when(F.col("name_distance") <= _SLIPS_IN_A_NAME, 1).otherwise(0)
-    known = candidates.where(same_firm == 1).select(*SUPPLIERS.key).distinct()
-    pairs = with_keys_in(candidates, known, SUPPLIERS.key).select("agreement", same_firm.alias("same_firm"))
-    return pairs.unionByName(known.selectExpr("0 AS agreement", "0 AS same_firm"))
+def _described(records: DataFrame) -> DataFrame:
+    """Each record's ``firm``, the ``words`` of its name, and an array of values for each of its details."""
+    email = F.lower(F.trim("supp_email"))
+    values = {
+        "contact": [folded(F.col("supp_contact_name"))],
+        "address": [folded(F.col("supp_address"))],
+        "email": [email],
+        "domain": [F.regexp_extract(email, "@(.+)", 1)],
+        "number": [F.regexp_replace(name, "[^0-9]", "") for name in ("supp_mobile_number", "supp_phone_number")],
+    }
+    return records.select(
+        "id",
+        *SUPPLIERS.key,
+        empty_to_null(folded(F.col("supplier_name"))).alias("firm"),
+        F.coalesce(F.array_distinct(words(F.col("supplier_name"))), F.array()).alias("words"),
+        *(F.array_compact(F.array(*map(empty_to_null, own))).alias(name) for name, own in values.items()),
+    )
 
 
-def _candidates(spellings: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Stored suppliers to compare each feed supplier with, and a bit for every detail they agree in.
+def _pairs(spellings: DataFrame, stored: DataFrame, crowd: int) -> DataFrame:
+    """The ``id`` of each spelling with every ``holder`` of one of its clues that is not shared by a crowd.
 
-    Suppliers that agree in the same details get the same score, so the oldest and the newest stand for
-    all that share a combination of values. Every combination is tried, which is sure to reach a
-    supplier with the fullest agreement, yet a mail domain that everyone uses yields just two pairs.
+    A crowd that is all one firm does tell the firm, so its oldest record stands for it.
     """
-    holders = (
-        _combinations(suppliers)
-        .groupBy("details", "values")
-        .agg(F.array_distinct(F.array(F.min("supplier_id"), F.max("supplier_id"))).alias("holders"))
-    )
-    names = suppliers.selectExpr("supplier_id AS matched_supplier_id", "supplier_name AS matched_name")
-    firm, matched_firm = (empty_to_null(folded(F.col(name))) for name in ("supplier_name", "matched_name"))
-    # Spark would judge the combinations by the size of the records, and might broadcast them.
-    return (
-        lookup(_combinations(spellings), holders.hint("merge"), ["details", "values"])
-        .withColumn("matched_supplier_id", F.explode("holders"))
-        .groupBy(*SUPPLIERS.key, "matched_supplier_id")
-        .agg(F.bit_or("details").alias("agreement"))
-        .join(names, "matched_supplier_id")
-        .withColumn("name_distance", F.levenshtein(firm, matched_firm))
+    near = near_pairs(spellings.unionByName(stored).selectExpr("firm AS text"))
+    near = near.selectExpr("stack(2, text_a, text_b, text_b, text_a) AS (firm, like_firm)")
+    renamed = spellings.join(near, "firm").withColumns({"firm": F.col("like_firm"), "words": F.slice("words", 1, 0)})
+    sought = _clues(spellings.unionByName(renamed.drop("like_firm")))
+
+    held = materialize(_clues(stored), "clues")
+    sizes = held.groupBy("clue").agg(
+        (F.count("*") > crowd).alias("crowded"), F.min("id").alias("id"), F.expr("min(firm) = max(firm) AS one_firm")
     )
+    holders = lookup(held, sizes.where("NOT crowded").select("clue"), "clue").select("clue", "id")
+    holders = holders.unionByName(sizes.where("crowded AND one_firm").select("clue", "id"))
+    # Spark would judge the clues by the size of the records, and might broadcast them.
+    return sought.join(holders.toDF("clue", "holder").hint("merge"), "clue").select("id", "holder").distinct()
 
 
-def _combinations(records: DataFrame) -> DataFrame:
-    """One row per record and subset of its ``details``, with their ``values``; and one for its name."""
-    email = F.lower(F.trim("supp_email"))
-    details = {
-        "contact": folded(F.col("supp_contact_name")),
-        "address": folded(F.col("supp_address")),
-        "email": email,
-        "domain": F.regexp_extract(email, "@(.+)", 1),
-        "number": F.regexp_replace("number", "[^0-9]", ""),
-        "firm": folded(F.col("supplier_name")),
-    }
-    chosen = ", ".join(f"IF(bit_get(details, {index}) = 1, {name}, ''), '|'" for index, name in enumerate(DETAILS))
-    per_number = records.withColumn(
-        "number", F.explode_outer(F.array_compact(F.array("supp_mobile_number", "supp_phone_number")))
-    )
-    return (
-        spread(per_number.withColumns({name: empty_to_null(value) for name, value in details.items()}))
-        .withColumn("details", F.explode(F.sequence(F.lit(_BY_NAME), F.lit(_ALL_DETAILS))))
-        .withColumn("values", F.expr(f"IF(details = {_BY_NAME}, firm, concat({chosen}))"))
-        .where(F.col("values").isNotNull())
-        .withColumn("values", F.xxhash64("values"))
-    )
+def _clues(records: DataFrame) -> DataFrame:
+    """Hashes of a record's firm, and of each of its values alone, with the firm, and with each word of the name."""
+    values = ", ".join(f"transform({name}, value -> xxhash64('{name}', value))" for name in DETAILS)
+    refined = "transform(array_compact(concat(array('', firm), words)), part -> xxhash64(value, part))"
+    clues = f"flatten(transform(concat({values}), value -> {refined}))"
+    by_name = "IF(firm IS NULL, array(), array(xxhash64(firm)))"
+    return spread(records).selectExpr("id", "xxhash64(firm) AS firm", f"explode(array_union({clues}, {by_name})) clue")
+
+
+def _compared(pairs: DataFrame, spellings: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per feed supplier and candidate, whether any of its spellings agrees with the candidate in each detail."""
+    both = pairs.join(spellings, "id").join(stored.selectExpr("id AS holder", "struct(*) AS other"), "holder")
+    return both.groupBy(
+        *SUPPLIERS.key,
+        F.col("holder").alias("matched_supplier_id"),
+        F.col("other.supplier_name").alias("matched_name"),
+        F.levenshtein("firm", "other.firm").alias("name_distance"),
+    ).agg(*(F.bool_or(F.arrays_overlap(name, f"other.{name}")).alias(name) for name in DETAILS))
+
+
+def _labelled(candidates: DataFrame) -> DataFrame:
+    """The agreements of the feed suppliers whose firm is known by name, with ``same_firm`` as 1 or 0.
+
+    A merely similar name without a detail in common is no evidence either way. Candidates agree in
+    something by design, so each known supplier also gets one pair without any agreement, which stands
+    for all the firms that it has nothing in common with.
+    """
+    telling = candidates.where(f"name_distance = 0 OR {' OR '.join(DETAILS)}")
+    same_firm = F.when(F.col("name_distance") <= MAX_EDITS, 1).otherwise(0)
+    known = telling.where(same_firm == 1).select(*SUPPLIERS.key).distinct()
+    pairs = with_keys_in(telling, known, SUPPLIERS.key).select(*DETAILS, same_firm.alias("same_firm"))
+    return pairs.unionByName(known.selectExpr(*(f"false AS {name}" for name in DETAILS), "0 AS same_firm"))
