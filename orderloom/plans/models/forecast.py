@@ -2,53 +2,73 @@
 
 from __future__ import annotations
 
+import calendar
 import math
+from datetime import date
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.amounts import or_zero, total
+from orderloom.functions.amounts import total
 from orderloom.functions.text import spend_category
-from orderloom.plans.models.fitting import fit_linear
+from orderloom.plans.models.fitting import STABLE_DIGITS
 from orderloom.schema import MONEY_TOTAL
 from orderloom.sources.scratch import materialize
 
 HALF_LIFE_MONTHS = 18
 
-_MONTHS_FOR_TREND = 6
-_MONTHS_FOR_SEASON = 18
-_REACH_MONTHS = 120
-_NEARLY_WHOLE = 0.9
-_ONE_OFF_FACTOR = 3
+# A stretch of time belongs to the history if it averages this share of the usual orders per month.
+_TRICKLE = 0.1
+# In logarithms: the size that a yearly trend or a seasonal swing usually has, and a month's own noise.
+_USUAL_EFFECT, _MONTHLY_NOISE = 0.2, 0.1
+_TREND_YEARS = 5
+_OUTLYING_DEVIATIONS = 2.5
+_REWEIGHTINGS = 20
 _Z_80_PERCENT = 1.2816
 
 
 class History(NamedTuple):
-    """The first and last month with orders, counted from year 0, and how much of the last has elapsed."""
+    """The observed months, counted from year 0, with their number of orders and the share of each that has elapsed."""
 
-    first: int = 0
-    last: int = 0
-    elapsed: float = 1.0
+    months: np.ndarray
+    orders: np.ndarray
+    elapsed: np.ndarray
 
+    @property
+    def last(self) -> int:
+        return int(self.months[-1])
 
-def spend_forecast(orders: DataFrame, horizon: int = 3) -> DataFrame:
-    """Each category's expected spend in the months after the last order, with a nominal 80% interval.
+    @property
+    def recency(self) -> np.ndarray:
+        return 0.5 ** ((self.last - self.months) / HALF_LIFE_MONTHS)
+
+
+def spend_forecast(orders: DataFrame, horizon: int = 3, as_of: date | None = None) -> DataFrame:
+    """Each category's expected spend in the months after ``as_of``, with a nominal 80% interval.
+
+    All orders up to ``as_of`` are learned from, and ``later_orders`` counts the others. By default it is
+    the day on which steady ordering ends, which a few orders with a mistyped year cannot move.
 
     Single large orders make monthly spend too noisy to show a category's own trend and season. Those
-    are learned from the number of all orders per month, by Poisson regression. Each category then has
-    one figure of its own, its spend per unit of that activity. The interval allows for the category's
-    scatter but not for error in the activity, so it errs on the narrow side.
+    are learned from the number of all orders per month. Each category then has one figure of its own, its
+    spend per unit of that activity. Both fits give outlying months less weight. The interval allows for
+    the category's scatter but not for error in the activity, so it errs on the narrow side.
     """
-    monthly = materialize(_monthly_spend(orders), "monthly-spend")
-    history = _history_of(monthly)
-    activity = _fit_activity(monthly, history)
+    as_of = as_of or _end_of_steady_ordering(orders)
+    monthly = materialize(_monthly_spend(orders, as_of), "monthly-spend")
+    history = _history_of(monthly, as_of)
+    effects = _fit_activity(history)
 
     month = F.col("month")
+    angle = month % 12 * (math.pi / 6)
+    terms = ((month - history.last) / 12, F.sin(angle), F.cos(angle))
+    activity = F.exp(sum(float(effect) * term for effect, term in zip(effects, terms)))
     expected = F.col("level") * activity
     margin = _Z_80_PERCENT * F.sqrt(F.col("scatter") * activity + F.col("level_variance") * activity**2)
     return (
-        _fit_levels(monthly, history, activity)
+        _fit_levels(monthly, history, effects)
         .withColumn("month", F.explode(F.sequence(F.lit(history.last + 1), F.lit(history.last + horizon))))
         .select(
             "category",
@@ -57,71 +77,112 @@ def spend_forecast(orders: DataFrame, horizon: int = 3) -> DataFrame:
             F.greatest(expected - margin, F.least(expected, F.lit(0.0))).cast(MONEY_TOTAL).alias("low_spend"),
             (expected + margin).cast(MONEY_TOTAL).alias("high_spend"),
             "active_months",
+            "later_orders",
         )
     )
 
 
-def _monthly_spend(orders: DataFrame) -> DataFrame:
+def _month() -> Column:
+    return F.year("order_date") * 12 + F.month("order_date") - 1
+
+
+def _end_of_steady_ordering(orders: DataFrame) -> date:
+    """The calendar bounds the rows that are collected."""
+    dated = orders.where("order_date IS NOT NULL").groupBy(_month())
+    rows = sorted(dated.agg(F.count("*"), F.max(F.dayofmonth("order_date"))).collect())
+    if not rows:
+        return date.min
+    months, counts, days = np.array(rows).T
+    _, last = _steady_span(months, counts)
+    return date(months[last] // 12, months[last] % 12 + 1, days[last])
+
+
+def _steady_span(months: np.ndarray, counts: np.ndarray) -> tuple[int, int]:
+    """The places of the first and last month of the span that exceeds a trickle of orders by the most."""
+    reached = np.cumsum(counts)
+    low, middle, high = np.searchsorted(reached, reached[-1] * np.array([0.25, 0.5, 0.75]))
+    trickle = _TRICKLE * counts[low : high + 1].sum() / (months[high] - months[low] + 1)
+    surplus = reached - trickle * months
+    return np.argmin((surplus - counts)[: middle + 1]), middle + np.argmax(surplus[middle:])
+
+
+def _monthly_spend(orders: DataFrame, as_of: date) -> DataFrame:
+    """Orders after ``as_of`` are gathered under a null month."""
     category = spend_category(F.col("order_description"))
-    month = F.year("order_date") * 12 + F.month("order_date") - 1
+    month = F.when(F.col("order_date") <= F.lit(as_of.isoformat()).cast("date"), _month())
     return orders.groupBy(category.alias("category"), month.alias("month")).agg(
         F.count("*").alias("orders"),
         total("order_total_amount").cast("double").alias("spend"),
         F.sum(F.col("order_total_amount").cast("double") ** 2).alias("squared_totals"),
-        F.max(F.dayofmonth("order_date") / F.dayofmonth(F.last_day("order_date"))).alias("elapsed"),
     )
 
 
-def _history_of(monthly: DataFrame) -> History:
-    """One mistyped year must not open a history of centuries, so it starts within reach of the last month."""
-    (latest,) = monthly.agg(F.max(F.struct("month", "elapsed"))).first()
-    if latest is None:
-        return History()
-    (first,) = monthly.where(F.col("month") >= latest.month - _REACH_MONTHS).agg(F.min("month")).first()
-    return History(first, *latest)
-
-
-def _fit_activity(monthly: DataFrame, history: History) -> Column:
-    """The relative number of orders in a ``month``, from as rich a model as the whole months support."""
-    first = history.first
-    last = history.last if history.elapsed > _NEARLY_WHOLE else history.last - 1
-    if last - first + 1 < _MONTHS_FOR_TREND:
-        return F.lit(1.0)
-    terms = [(F.greatest("month", F.lit(first)) - last) / 12]
-    if last - first + 1 >= _MONTHS_FOR_SEASON:
-        angle = F.col("month") % 12 * (math.pi / 6)
-        terms += [F.sin(angle), F.cos(angle)]
-    counts = monthly.groupBy("month").agg(F.sum("orders").alias("orders"))
-    # Half an order is added to every month, so that the fit stays finite over a long silence.
-    counts = _months(monthly, first, last).join(counts, "month", "left").withColumn("orders", or_zero("orders") + 0.5)
-    return F.exp(fit_linear(materialize(counts, "activity"), terms, "orders", "poisson"))
-
-
-def _fit_levels(monthly: DataFrame, history: History, activity: Column) -> DataFrame:
+def _history_of(monthly: DataFrame, as_of: date) -> History:
+    """Every month with orders. Months without any count as well, but only since steady ordering began."""
+    counts = dict(monthly.where("month IS NOT NULL").groupBy("month").agg(F.sum("orders")).collect())
+    first = last = as_of.year * 12 + as_of.month - 1
+    if counts:
+        first = sorted(counts)[_steady_span(*np.array(sorted(counts.items())).T)[0]]
+    months = np.array(sorted({*counts, *range(first, last + 1)}))
+    elapsed = np.where(months == last, as_of.day / calendar.monthrange(as_of.year, as_of.month)[1], 1.0)
+    return History(months, np.array([counts.get(month, 0) for month in months]), elapsed)
+
+
+def _terms(history: History) -> np.ndarray:
+    """Trend and season. The trend flattens out far in the past, so that no stray date has much leverage."""
+    angle = history.months % 12 * (math.pi / 6)
+    years = _TREND_YEARS * np.tanh((history.months - history.last) / 12 / _TREND_YEARS)
+    return np.column_stack([years, np.sin(angle), np.cos(angle)])
+
+
+def _fit_activity(history: History) -> np.ndarray:
+    """The effects of trend and season on the logarithm of the monthly orders, by robust ridge regression.
+
+    The penalty keeps effects near zero until there are months enough to show them, so one model serves
+    a history of any length. Trend and season change slowly, so they forget half as fast as the levels.
+    """
+    design = np.column_stack([np.ones(len(history.months)), _terms(history)])
+    observed = np.log(history.orders / history.elapsed + 0.5)
+    precision = np.sqrt(history.recency) / (_MONTHLY_NOISE**2 + 1 / (history.orders + 0.5))
+    penalty = np.diag([0, 1, 1, 1]) / _USUAL_EFFECT**2
+    effects = np.array([np.median(observed), 0, 0, 0])
+    for _ in range(_REWEIGHTINGS):
+        deviations = (observed - design @ effects) ** 2 / (_MONTHLY_NOISE**2 + np.exp(-design @ effects))
+        weights = precision / (1 + deviations / _OUTLYING_DEVIATIONS**2)
+        effects = np.linalg.solve(design.T * weights @ design + penalty, design.T * weights @ observed)
+    return effects[1:].round(STABLE_DIGITS)
+
+
+def _fit_levels(monthly: DataFrame, history: History, effects: np.ndarray) -> DataFrame:
     """Each category's spend per unit of activity as ``level``, and its variance per unit as ``scatter``.
 
-    Recent months weigh more, and spend far beyond a busy month's is taken for a one-off that will not
-    recur. Months without orders add to none of a category's sums, so they need no rows.
+    Recent months weigh more. The level is a Huber estimate: a month far from the category's median counts
+    less the further it is. Months without orders add to none of a category's sums, so they need no rows.
     """
-    exposure = activity * F.when(F.col("month") == history.last, history.elapsed).otherwise(1.0)
-    weight = F.pow(0.5, (history.last - F.col("month")) / HALF_LIFE_MONTHS)
-    calendar = _months(monthly, history.first, history.last)
-    all_weight, all_exposure = calendar.agg(F.sum(weight), F.sum(weight * exposure)).first()
+    weights, exposures = history.recency, np.exp(_terms(history) @ effects) * history.elapsed
+    all_weight, all_exposure = float(weights.sum()), float(weights @ exposures)
+    # One row per month of the calendar at most.
+    months = monthly.sparkSession.range(1).select(
+        F.inline(F.arrays_zip(*(F.lit(values) for values in (history.months, weights, exposures))))
+    )
+    weighed = monthly.join(F.broadcast(months.toDF("month", "weight", "exposure")), "month", "left")
+
+    weight, exposure, own = F.col("weight"), F.col("exposure"), Window.partitionBy("category")
+    rate = F.col("spend") / exposure
+    weighed = weighed.withColumn("usual", F.median(rate).over(own)).withColumn("off", F.abs(rate - F.col("usual")))
+    reach = _OUTLYING_DEVIATIONS * (F.abs("usual") + F.median("off").over(own))
+    weighed = weighed.withColumn("doubt", F.when(F.col("off") > reach, 1 - reach / F.col("off")).otherwise(0.0))
 
     orders, spend, squared_totals = (F.sum(weight * F.col(name)) for name in ("orders", "spend", "squared_totals"))
-    between_months = (F.sum(weight * F.col("spend") ** 2 / exposure) - spend**2 / all_exposure) / all_weight
+    between_months = (F.sum(weight * F.col("spend") * rate) - spend**2 / all_exposure) / all_weight
     # Even a category that has been steady varies by the luck of which orders fall into a month.
     between_orders = (squared_totals - F.try_divide(spend**2, orders)) / all_exposure
     scatter = F.greatest(between_months, between_orders, F.lit(0.0))
-    busy_month = F.percentile(F.abs("spend") / exposure, 0.75).over(Window.partitionBy("category")) * exposure
-    recurring = monthly.withColumn("recurring", F.least("spend", _ONE_OFF_FACTOR * busy_month))
-    return recurring.groupBy("category").agg(
-        (F.sum(weight * F.col("recurring")) / all_exposure).alias("level"),
+    doubted_spend, doubted_exposure = (F.sum(weight * F.col("doubt") * F.col(name)) for name in ("spend", "exposure"))
+    return weighed.groupBy("category").agg(
+        F.coalesce(F.try_divide(spend - doubted_spend, all_exposure - doubted_exposure), F.lit(0.0)).alias("level"),
         scatter.alias("scatter"),
         (scatter / all_exposure).alias("level_variance"),
-        F.count("*").alias("active_months"),
+        F.count("month").alias("active_months"),
+        F.sum(F.when(F.isnull("month"), F.col("orders")).otherwise(0)).alias("later_orders"),
     )
-
-
-def _months(like: DataFrame, first: int, last: int) -> DataFrame:
-    return like.sparkSession.range(first, last + 1, numPartitions=1).toDF("month")

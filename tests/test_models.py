@@ -2,7 +2,9 @@
 
 import math
 from bisect import bisect_left, bisect_right
-from datetime import date
+from datetime import date, timedelta
+from decimal import Decimal
+from hashlib import md5
 from statistics import mean, median
 
 import numpy as np
@@ -17,8 +19,9 @@ from orderloom.plans.models.payments import invoice_lags, pending_scores
 from orderloom.plans.models.repairs import repair_suggestions
 from orderloom.plans.models.segments import supplier_segments
 from orderloom.plans.models.supplier_matching import supplier_matches
-from orderloom.schema import ORDERS, STAGING
+from orderloom.schema import ORDERS, STAGING, SUPPLIERS
 from orderloom.sources.dataset import Dataset
+from tests import stored
 from tests.feeds import header, line, ref
 from tests.support import Expected, assert_same_rows, frame, rows_of
 
@@ -130,7 +133,47 @@ def test_the_forecast_beats_repeating_the_last_month(data, truth):
 def test_neither_a_half_finished_month_nor_a_stray_year_moves_the_forecast(spark):
     days = [date(2022, month, day) for month in range(1, 10) for day in (15, 28)][:-1] + [date(202, 5, 1)]
     orders = frame(spark, ORDERS, [(ref(index), day, 1, 500, "Tools", "Open") for index, day in enumerate(days)])
-    assert rows_of(spend_forecast(orders, horizon=1)) == [("Tools", date(2022, 10, 1), 1000, 1000, 1000, 10)]
+    assert rows_of(spend_forecast(orders, horizon=1)) == [("Tools", date(2022, 10, 1), 1000, 1000, 1000, 10, 0)]
+
+
+@pytest.mark.parametrize("year", [2012, 2024, 2032, 2202, 9999])
+def test_one_mistyped_year_hardly_moves_the_forecast(spark, small, year):
+    def totals(orders):
+        return sorted(rows_of(spend_forecast(orders).groupBy("forecast_month").sum("forecast_spend", "later_orders")))
+
+    stray = frame(spark, ORDERS, [stored.order(1, total=500, day=date(year, 5, 1))])
+    for before, after in zip(totals(small.orders), totals(small.orders.unionByName(stray)), strict=True):
+        assert after == (before[0], pytest.approx(before[1], rel=Decimal("0.02")), int(year > 2022))
+
+
+def test_the_forecast_can_be_made_as_of_an_earlier_day(small):
+    earlier = spend_forecast(small.orders.where("order_date <= DATE '2022-05-31'"), as_of=date(2022, 5, 31))
+    forecast = spend_forecast(small.orders, as_of=date(2022, 5, 31)).where("active_months > 0")
+    assert_same_rows(forecast.drop("later_orders"), earlier.drop("later_orders"))
+
+
+@pytest.mark.parametrize("months", [1, 5, 17, 300])
+def test_steady_spend_is_forecast_alike_from_any_length_of_history(spark, months):
+    ends = [date(2000 + month // 12, month % 12 + 1, 1) - timedelta(1) for month in range(months)]
+    orders = frame(spark, ORDERS, [stored.order(index, total=700, day=day) for index, day in enumerate(ends)])
+    assert rows_of(spend_forecast(orders, horizon=1).select("forecast_spend", "active_months")) == [(700, months)]
+
+
+def test_the_nearest_name_wins_among_suppliers_with_the_same_details(spark):
+    names = ["HARBOUR FOODS LTD", "QUAYSIDE STEEL LTD", "NORTHGATE PAPER LTD"]
+    suppliers = [stored.supplier(*named, email="desk@firm.example", mobile="51112222") for named in enumerate(names)]
+    feed = [header(1, 1, supplier_name="QUAYSIDE STEL LTD"), header(2, 1, supplier_name="QUAYSIDE STEELWORKS")]
+    matches = supplier_matches(frame(spark, STAGING, feed), frame(spark, SUPPLIERS, suppliers))
+    assert rows_of(matches.select("matched_name")) == [("QUAYSIDE STEEL LTD",)] * 2
+
+
+def test_details_shared_by_a_crowd_are_split_by_name(spark):
+    names = [f"{md5(bytes([number])).hexdigest()[:9]} TRADING" for number in range(90)]
+    suppliers = [stored.supplier(*named, email="desk@firm.example", mobile="51112222") for named in enumerate(names)]
+    sent = [names[40][1:], names[50].replace("TRADING", "EXPORTS AND IMPORTS"), "STRANGER TRADING"]
+    feed = [header(seq, 1, supplier_name=name) for seq, name in enumerate(sent)]
+    matches = supplier_matches(frame(spark, STAGING, feed), frame(spark, SUPPLIERS, suppliers))
+    assert_same_rows(matches.select("supplier_name", "matched_supplier_id"), list(zip(sent, [40, 50, None])))
 
 
 def test_renamed_suppliers_are_recognised_and_strangers_are_not(small):
@@ -142,10 +185,10 @@ def test_renamed_suppliers_are_recognised_and_strangers_are_not(small):
     found = {(row.supplier_name, row.supp_contact_name): row for row in matches.collect()}
 
     recognised, mistaken = [], []
-    for stored in suppliers.collect():
-        if renamed := found.get(("~" + stored.supplier_name[::-1], stored.supp_contact_name)):
-            recognised.append(renamed.is_match and renamed.matched_name == stored.supplier_name)
-        if stranger := found.get((stored.supplier_name, stored.supp_contact_name)):
+    for known in suppliers.collect():
+        if renamed := found.get(("~" + known.supplier_name[::-1], known.supp_contact_name)):
+            recognised.append(renamed.is_match and renamed.matched_name == known.supplier_name)
+        if stranger := found.get((known.supplier_name, known.supp_contact_name)):
             mistaken.append(stranger.is_match)
     assert len(recognised) >= 10 and mean(recognised) >= 0.8
     assert len(mistaken) >= 10 and mean(mistaken) <= 0.2
