@@ -11,7 +11,7 @@ from orderloom.functions.amounts import parse_amount, repair_slip
 from orderloom.functions.dates import parse_day_first
 from orderloom.functions.refs import is_header, is_invoiced, is_line, parent_ref
 from orderloom.functions.text import article
-from orderloom.operators.keys import first_per_key, lookup, union_all
+from orderloom.operators.keys import first_per_key, lookup
 from orderloom.plans.migration.feed import feed_rows
 from orderloom.plans.models.fitting import STABLE_DIGITS, stable_sum
 from orderloom.schema import LINE_STATUSES, ORDER_STATUSES, PAYMENT_STATUSES, REF_LEN
@@ -46,7 +46,7 @@ def repair_suggestions(staging: DataFrame, ref_len: int = REF_LEN) -> DataFrame:
     the same value reinforce each other in ``confidence``. They are meant for review, not for loading.
     """
     feed, kinds = feed_rows(staging), _cell_kinds(ref_len)
-    broken = materialize(union_all(_broken_cells(feed, kind) for kind in kinds), "broken-cells")
+    broken = materialize(_broken_cells(feed, kinds), "broken-cells")
     in_context = broken.selectExpr("*", "explode(contexts) AS (evidence, context)")
     by_context = lookup(in_context, _usual_values(feed, kinds), ["evidence", "context"])
     by_reading = broken.where("reading IS NOT NULL").withColumns(
@@ -68,24 +68,24 @@ def repair_suggestions(staging: DataFrame, ref_len: int = REF_LEN) -> DataFrame:
     return broken.select(*key, "raw_value").join(best, key, "left")
 
 
-def _broken_cells(feed: DataFrame, kind: Cell) -> DataFrame:
-    return feed.where(kind.needed & kind.value.isNull()).select(
-        "src_seq",
-        F.lit(kind.column).alias("column_name"),
-        F.col(kind.column).alias("raw_value"),
-        kind.reading.cast("string").alias("reading"),
-        kind.contexts.alias("contexts"),
-    )
+def _broken_cells(feed: DataFrame, kinds: list[Cell]) -> DataFrame:
+    def described(kind: Cell) -> Column:
+        return F.struct(
+            F.lit(kind.column).alias("column_name"),
+            F.col(kind.column).alias("raw_value"),
+            kind.reading.cast("string").alias("reading"),
+            kind.contexts.alias("contexts"),
+        )
+
+    cells = F.array(*(F.when(kind.needed & kind.value.isNull(), described(kind)) for kind in kinds))
+    return feed.select("src_seq", F.inline(F.array_compact(cells)))
 
 
 def _usual_values(feed: DataFrame, kinds: list[Cell]) -> DataFrame:
     """The most common readable value of each context, and the ``trust`` that another row has it too."""
-    sightings = union_all(
-        feed.select(kind.value.cast("string").alias("suggested_value"), kind.contexts.alias("contexts")).selectExpr(
-            "suggested_value", "explode(IF(suggested_value IS NULL, NULL, contexts)) AS (evidence, context)"
-        )
-        for kind in kinds
-    )
+    cells = (F.struct(kind.value.cast("string").alias("value"), kind.contexts.alias("contexts")) for kind in kinds)
+    readable = feed.select(F.inline(F.filter(F.array(*cells), lambda cell: cell["value"].isNotNull())))
+    sightings = readable.selectExpr("value AS suggested_value", "explode(contexts) AS (evidence, context)")
     copies = F.col("copies")
     contexts = (
         sightings.where("context IS NOT NULL")
