@@ -12,26 +12,29 @@ from orderloom.sources.csv_files import parse_feed_lines
 from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Warehouse, append
 
-STAGED_RECORDS = Table.of("staged_records", FILE_LINES.key, file_name="string", line_no="bigint", **FEED_TYPES)
+# Senders reuse file names, so a line is recognised by its text as well as by its place.
+_LINE_KEY = ("file_name", "line_no", "text_hash")
+STAGED_RECORDS = Table.of(
+    "staged_records", _LINE_KEY, file_name="string", line_no="bigint", text_hash="bigint", **FEED_TYPES
+)
 MALFORMED_LINES = Table("malformed_lines", FILE_LINES.fields, FILE_LINES.key)
 
 
 def stage_file_lines(warehouse: Warehouse, file_lines: DataFrame) -> DataFrame:
     """Stage the well-formed records and quarantine the malformed lines with their text.
 
-    A line counts once however often its file was collected, in this run or an earlier one. Returns
-    the newly parsed lines of both kinds.
+    A line counts once however often its file was collected, in this run or an earlier one. Other text
+    under a known file name and line number is a new line. Returns the newly parsed lines of both kinds.
     """
-    key = list(FILE_LINES.key)
-    warehouse.recover()
-    taken = union_all(warehouse.read_or_empty(table).select(*key) for table in (STAGED_RECORDS, MALFORMED_LINES))
-    fresh = file_lines.distinct().join(taken, key, "left_anti")
+    staged, malformed = map(warehouse.recover().read_or_empty, (STAGED_RECORDS, MALFORMED_LINES))
+    taken = union_all(lines.select(*_LINE_KEY) for lines in (staged, _keyed(malformed)))
+    fresh = _keyed(file_lines.distinct()).join(taken, list(_LINE_KEY), "left_anti")
     parsed = parse_feed_lines(fresh).selectExpr("* EXCEPT (line_text)", "IF(well_formed, NULL, line_text) AS line_text")
     parsed = materialize(parsed, "parsed-lines")
     warehouse.commit(
         append(STAGED_RECORDS, parsed.where("well_formed")), append(MALFORMED_LINES, parsed.where("NOT well_formed"))
     )
-    return parsed.drop("line_text")
+    return parsed.drop("line_text", "text_hash")
 
 
 def delivery_from_files(warehouse: Warehouse, file_lines: DataFrame) -> DataFrame:
@@ -41,6 +44,10 @@ def delivery_from_files(warehouse: Warehouse, file_lines: DataFrame) -> DataFram
     stopped between staging and loading can simply be repeated.
     """
     stage_file_lines(warehouse, file_lines)
-    records = with_keys_in(warehouse.read(STAGED_RECORDS), file_lines, ["file_name"])
+    records = with_keys_in(warehouse.read(STAGED_RECORDS), _keyed(file_lines), _LINE_KEY)
     numbered = number_rows(records, STAGED_RECORDS.key, Counter("src_seq"))
     return STAGING.conform(numbered.withColumn("sent_at", F.lit(None)))
+
+
+def _keyed(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("text_hash", F.xxhash64("line_text"))

@@ -22,6 +22,8 @@ _FILES = {**_DIALECT, "header": "true", "encoding": "UTF-8", "lineSep": "\n", "d
 RECORDS_PER_FILE = 1_000_000
 
 _TITLE_LINE = r'\A(ORDER_REF(,|\z)|"ORDER_REF(",|"?\z))'
+_FIELD = r'(?>"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(FEED_COLUMNS) - 1}}}\z"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -40,12 +42,13 @@ def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:
     A large file is read in several splits, so a line's place is its split and its position within that.
     """
     lines = spark.read.text(folder).select(
+        "_metadata.file_path",
         "_metadata.file_name",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
-    files = Sequences.of(lines, ["file_name"], ["file_block_start", "position"])
+    files = Sequences.of(lines, ["file_path"], ["file_block_start", "position"])
     return FILE_LINES.conform(files.with_running(line_no=running_count()).rows)
 
 
@@ -58,18 +61,21 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     """Split each record's ``line_text`` into the feed columns, and add ``well_formed``.
 
     A record is well formed if it has exactly one field per column. Otherwise the columns are null,
-    since there is no telling which field belongs where.
+    since there is no telling which field belongs where. Only well-formed lines reach the CSV parser,
+    which would fail the whole job over a line with very many fields.
     """
-    ddl = ", ".join(f"{name} string" for name in (*FEED_COLUMNS, "_malformed"))
+    line = F.col("line_text")
     # A quote that is never closed runs to the end of the line.
-    closed = F.concat("line_text", F.repeat(F.lit('"'), F.regexp_count("line_text", F.lit('"')) % 2))
-    record = F.from_csv(closed, ddl, {**_DIALECT, "columnNameOfCorruptRecord": "_malformed"})
+    closed = F.concat(line, F.lit('"'))
+    checked = F.when(line.rlike(_RECORD), line).when(closed.rlike(_RECORD), closed).otherwise("")
+    record = F.from_csv("_checked", ", ".join(f"{name} string" for name in FEED_COLUMNS), _DIALECT)
     return (
         lines.where(is_record())
+        .withColumn("_checked", checked)
         .withColumn("_record", F.explode(F.array(record)))
         .selectExpr(
             *lines.columns,
-            "_record._malformed IS NULL AS well_formed",
-            *(f"IF(_record._malformed IS NULL, nullif(_record.{name}, ''), NULL) AS {name}" for name in FEED_COLUMNS),
+            "_checked != '' AS well_formed",
+            *(f"nullif(_record.{name}, '') AS {name}" for name in FEED_COLUMNS),
         )
     )

@@ -73,3 +73,11 @@ def test_lines_are_staged_or_quarantined_once_across_runs(spark, warehouse):
         warehouse.read(STAGED_RECORDS).select("file_name", "order_ref"), [("a.csv", "PO1"), ("b.csv", "PO3")]
     )
     assert_same_rows(warehouse.read(MALFORMED_LINES), [lines[2]])
+
+
+def test_a_line_of_any_width_is_quarantined(spark, warehouse):
+    wide = ["x," * 21_000, 'a"b' + "," * 21_000 + '"' + "," * 16, '"a"b' + "," * 21_000]
+    lines = [("a.csv", number, text) for number, text in enumerate([*wide, '"' + ',""' * 21_000 + '"' + "," * 16])]
+    stage_file_lines(warehouse, frame(spark, FILE_LINES, lines))
+    assert_same_rows(warehouse.read(MALFORMED_LINES), lines[:3])
+    assert_same_rows(warehouse.read(STAGED_RECORDS).select("order_ref"), [(',"' * 21_000,)])
