@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import ceil
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,9 +15,15 @@ from orderloom.session import shuffle_partitions
 
 ARRIVAL = ("src_seq",)
 
-# An increment is small if it has at most this many rows and the history outnumbers it this many times.
-SMALL_INCREMENT_ROWS = 2_000_000
+# An increment is small if the history outnumbers it this many times.
 SMALL_INCREMENT_RATIO = 20
+BROADCAST_KEYS = 2_000_000
+
+# Keys that differ only in their last digits form a stretch. A scan is given at most so many ranges of stretches.
+_STRETCH_DIGITS = 3
+_MAX_STRETCHES = 100_000
+_MAX_RANGES = 64
+_LAST_CHARACTER = "\U0010ffff"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -77,19 +85,42 @@ def without_keys_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> Da
     return lookup(rows, other.select(*key).distinct(), key, "left_anti")
 
 
+def key_ranges(column: str, wanted: DataFrame) -> Column:
+    """A condition that holds at least where a column equals, or as text starts with, a value in ``wanted``.
+
+    It consists of a few plain ranges, so it reaches the Parquet scan. Of a table that was written in order
+    of the column, only the row groups and pages near the wanted values are read.
+    """
+    wanted, value, is_text = wanted.toDF("value"), F.col("value"), wanted.dtypes[0][1] == "string"
+    stretch = F.left(value, F.length(value) - _STRETCH_DIGITS) if is_text else F.floor(value / 10**_STRETCH_DIGITS)
+    stretches = wanted.dropna().groupBy(stretch).agg(F.min(value), F.max(value)).limit(_MAX_STRETCHES + 1).collect()
+    if len(stretches) > _MAX_STRETCHES:
+        return F.lit(True)
+    stretches = sorted((low, high + _LAST_CHARACTER if is_text else high) for _, low, high in stretches)
+    step = ceil(len(stretches) / _MAX_RANGES) or 1
+    merged = (stretches[start : start + step] for start in range(0, len(stretches), step))
+    ranges = (F.col(column).between(run[0][0], max(high for _, high in run)) for run in merged)
+    return reduce(or_, ranges, F.lit(False))
+
+
 class Increment(NamedTuple):
     """The size of a delivery or micro-batch, beside that of the history it has to be compared with."""
 
     rows: int
     history_rows: int
 
-    def narrow(self, history: DataFrame, key: Column | str, wanted: DataFrame) -> DataFrame:
-        """Spare a small increment a shuffle of the whole history, by dropping other keys during the scan.
+    def narrow(self, history: DataFrame, column: str, wanted: DataFrame, prefix: int | None = None) -> DataFrame:
+        """Spare a small increment the reading and shuffling of the whole history.
 
-        ``wanted`` has one column, with at most one distinct key per row of the increment; that bounds
-        the broadcast. A large increment gets the history back whole, so this never replaces a join.
+        ``wanted`` holds values of the column, or of its first ``prefix`` characters. It has at most one
+        distinct value per row of the increment; that bounds the broadcast. Rows with other values may
+        remain, so this never replaces a join.
         """
-        if self.rows > min(SMALL_INCREMENT_ROWS, self.history_rows // SMALL_INCREMENT_RATIO):
+        if self.rows > self.history_rows // SMALL_INCREMENT_RATIO:
             return history
+        nearby = history.where(key_ranges(column, wanted))
+        if self.rows > BROADCAST_KEYS:
+            return nearby
+        key = column if prefix is None else F.substring(column, 1, prefix)
         hashes = wanted.select(F.xxhash64(*wanted.columns).alias("_wanted")).distinct()
-        return history.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+        return nearby.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")

@@ -63,7 +63,7 @@ def migrate_strictly(
         fatal = materialize(fatal_rows(plan), "fatal-rows")
         if fatal.isEmpty():
             return warehouse.commit(*additions(plan))
-        warehouse.commit(set_aside(warehouse, staging.join(fatal, "src_seq"), delivery, REFUSALS))
+        warehouse.commit(set_aside(warehouse, fatal, delivery, REFUSALS))
     raise DeliveryRefused(f"delivery {delivery} was refused; the table {REFUSALS.name} lists the rows at fault")
 
 
@@ -79,7 +79,7 @@ def set_aside(warehouse: Warehouse, rejected: DataFrame, delivery: str, table: T
 
 
 def fatal_rows(plan: LoadPlan) -> DataFrame:
-    """The ``src_seq``, ``target_table`` and ``reason`` of the rows that refuse an all-or-nothing load.
+    """The rows that refuse an all-or-nothing load as they were sent, with ``target_table`` and ``reason``.
 
     Those are the rows whose key or supplier cannot be looked up, and the unfit rows that are the
     first to bring a new key. Faults in mere repeats do no harm and are let through.
@@ -91,10 +91,9 @@ def fatal_rows(plan: LoadPlan) -> DataFrame:
     }
     fatal = []
     for table, fails in lookup_fails.items():
-        screened = plan.screened(table).select("src_seq", "reason", *table.key)
+        screened = plan.screened(table).select("src_seq", "reason", "sent", *table.key)
         unfit_firsts = first_of_new_keys(screened, plan.stored_keys(table), table.key).where(~is_fit() & ~fails)
-        failing = (plan.supplier_rows if table == SUPPLIERS else screened).where(fails)
-        fatal += [faults_of(unfit_firsts, table), faults_of(failing, table)]
+        fatal += [faults_of(unfit_firsts, table), faults_of(screened.where(fails), table)]
     return union_all(fatal)
 
 

@@ -11,9 +11,20 @@ from orderloom.functions.refs import is_invoiced, is_line, parent_ref
 from orderloom.operators.keys import Increment, first_of_new_keys, lookup, union_all
 from orderloom.operators.ordering import Counter, number_rows
 from orderloom.plans.migration import rules
-from orderloom.plans.migration.feed import SUPPLIER_COLUMNS, as_headers, as_lines, as_suppliers, feed_rows
+from orderloom.plans.migration.feed import as_headers, as_lines, as_suppliers, feed_rows
 from orderloom.plans.migration.rules import is_fit, with_reason
-from orderloom.schema import LINES, ORDERS, PAYMENTS, REF_LEN, STAGING, STORED_TABLES, SUPPLIERS, Stored, Table
+from orderloom.schema import (
+    FEED_COLUMNS,
+    LINES,
+    ORDERS,
+    PAYMENTS,
+    REF_LEN,
+    STAGING,
+    STORED_TABLES,
+    SUPPLIERS,
+    Stored,
+    Table,
+)
 from orderloom.sources.scratch import materialize
 
 
@@ -30,7 +41,7 @@ class LoadPlan:
 
     def __init__(self, staging: DataFrame, stored: Stored, ref_len: int = REF_LEN, corrected: bool = False) -> None:
         self.staging = staging
-        self.feed = feed_rows(staging)
+        self.feed = feed_rows(staging.withColumn("sent", F.struct(F.array(*FEED_COLUMNS).alias("texts"), "sent_at")))
         self.stored = stored
         self.ref_len = ref_len
         self.corrected = corrected
@@ -76,7 +87,7 @@ class LoadPlan:
     def screened(self, table: Table) -> DataFrame:
         """The rows that a table gains and the unfit ones, as a scratch table. Repeats are gone.
 
-        A line carries the columns of its payment. A supplier row stands for all that spell it alike.
+        A line carries the columns of its payment, and an unfit row carries itself as it was ``sent``.
         """
         if table == SUPPLIERS:
             return self._screened_suppliers
@@ -94,52 +105,40 @@ class LoadPlan:
         return self.stored.rows_of(table).unionByName(table.conform(self.new_rows(table)))
 
     def rejected(self) -> DataFrame:
-        """The unfit rows as they were sent, with a ``reason`` for each ``target_table`` that turns them down.
-
-        The faults are written first, so that the feed is not shuffled to meet what are normally few rows.
-        """
-        unfit = {table: self.screened(table).where(~is_fit()) for table in self.tables if table != PAYMENTS}
-        by_spelling = faults_of(unfit.pop(SUPPLIERS), SUPPLIERS, "spelling")
-        by_row = [faults_of(rows, table, "NULL AS spelling") for table, rows in unfit.items()]
-        faults = materialize(union_all([by_spelling, *by_row]), "faults")
-        of_suppliers = self.staging.withColumn("spelling", _spelling()).join(faults.drop("src_seq"), "spelling")
-        of_rows = self.staging.join(faults.where("spelling IS NULL"), "src_seq")
-        return of_suppliers.unionByName(of_rows).drop("spelling")
+        """The unfit rows as they were sent, with a ``reason`` for each ``target_table`` that turns them down."""
+        judged = (table for table in self.tables if table != PAYMENTS)
+        return union_all(faults_of(self.screened(table).where(~is_fit()), table) for table in judged)
 
     def stored_keys(self, table: Table) -> DataFrame:
         """The stored keys that the delivery has to be compared with."""
         keys = self.stored.rows_of(table).select(*table.key)
         if table == SUPPLIERS:
             return keys
-        order = parent_ref(self.ref_len)
         delivery = Increment(self._extents[STAGING.name].size, self._extents[table.name].size)
-        return delivery.narrow(keys, order, self.staging.select(order))
+        return delivery.narrow(keys, "order_ref", self.staging.select(parent_ref(self.ref_len)), self.ref_len)
 
     @cached_property
     def _screened_suppliers(self) -> DataFrame:
-        # Nearly all rows repeat a supplier word for word, so only the distinct spellings are judged.
-        spellings = self.staging.groupBy(*SUPPLIER_COLUMNS).agg(F.min("src_seq").alias("src_seq"))
-        judged = judged_suppliers(feed_rows(spellings.withColumn("spelling", _spelling())))
-        rows = self._without_repeats(SUPPLIERS, judged, [*SUPPLIERS.columns, "spelling"])
+        # Nearly all rows repeat a supplier word for word, and a hash aggregate drops those without sorting.
+        rows = _contenders(self.supplier_rows, SUPPLIERS.columns)
+        spellings = rows.groupBy(*rows.drop("src_seq").columns).agg(F.min("src_seq").alias("src_seq"))
+        rows = self._without_repeats(SUPPLIERS, spellings)
         return number_rows(rows, ["src_seq"], Counter("supplier_id", self._next_id(SUPPLIERS), is_fit()))
 
     @cached_property
     def _screened_headers(self) -> DataFrame:
-        return materialize(self._without_repeats(ORDERS, self.headers, ORDERS.columns), "headers")
+        return materialize(self._without_repeats(ORDERS, _contenders(self.headers, ORDERS.columns)), "headers")
 
     @cached_property
     def _screened_lines(self) -> DataFrame:
-        rows = self._without_repeats(LINES, self.lines, LINES.columns + PAYMENTS.columns)
+        rows = self._without_repeats(LINES, _contenders(self.lines, LINES.columns + PAYMENTS.columns))
         counters = [Counter("order_line_id", self._next_id(LINES), is_fit())]
         if PAYMENTS in self.tables:
             # The last counter decides the order in which the rows are written.
             counters.insert(0, Counter("payment_id", self._next_id(PAYMENTS), is_fit() & is_invoiced()))
         return number_rows(rows, ["src_seq"], *counters)
 
-    def _without_repeats(self, table: Table, judged: DataFrame, wanted: list[str]) -> DataFrame:
-        """Each unfit row competes in a group of its own, so one pass yields the new rows and the faults."""
-        columns = [name for name in judged.columns if name in wanted]
-        rows = judged.selectExpr("src_seq", "reason", *columns, "IF(reason = '', NULL, src_seq) AS alone")
+    def _without_repeats(self, table: Table, rows: DataFrame) -> DataFrame:
         return first_of_new_keys(rows, self.stored_keys(table), [*table.key, "alone"]).drop("alone")
 
     @cached_property
@@ -173,9 +172,14 @@ def judged_suppliers(feed: DataFrame) -> DataFrame:
     return with_reason(as_suppliers(feed), rules.supplier_rules())
 
 
-def faults_of(judged: DataFrame, table: Table, *further: str) -> DataFrame:
-    return judged.selectExpr("src_seq", f"'{table.name}' AS target_table", "reason", *further)
+def faults_of(unfit: DataFrame, table: Table) -> DataFrame:
+    """Screened rows in the form in which they were sent, with their ``target_table`` and ``reason``."""
+    texts = (f"sent.texts[{place}] AS {name}" for place, name in enumerate(FEED_COLUMNS))
+    return unfit.selectExpr("src_seq", *texts, "sent.sent_at AS sent_at", f"'{table.name}' AS target_table", "reason")
 
 
-def _spelling() -> Column:
-    return F.struct(*SUPPLIER_COLUMNS)
+def _contenders(judged: DataFrame, wanted: list[str]) -> DataFrame:
+    """Each unfit row competes ``alone``, so one pass yields the new rows and the faults."""
+    columns = [name for name in judged.columns if name in wanted]
+    if_unfit = ("IF(reason = '', NULL, src_seq) AS alone", "IF(reason = '', NULL, sent) AS sent")
+    return judged.selectExpr("src_seq", "reason", *columns, *if_unfit)
