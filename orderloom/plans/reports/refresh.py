@@ -65,8 +65,8 @@ def update_invoice_report(
 ) -> DataFrame:
     """Bring the written invoice report up to date with one load, and return the rows that changed.
 
-    Only the orders that the load touched are reported anew, and only the report files that hold a
-    changed order are rewritten. The result equals a full rebuild.
+    Only the orders that the load touched are reported anew, and only those loads of the report that hold
+    a changed order are rewritten. The result equals a full rebuild.
     """
     stored = warehouse.recover().stored()
     touched = materialize(_touched_orders(warehouse, load_id), "touched-orders")

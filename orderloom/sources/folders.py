@@ -25,11 +25,6 @@ class Folder:
     def _path(self, name: str):
         return self._new_path(self / name)
 
-    def name_of(self, uri: str) -> str:
-        """The relative name of a file, given the URI by which Spark reports it."""
-        path = self._fs.makeQualified(self._new_path(self._jvm.java.net.URI(uri)))
-        return path.toString().removeprefix(self / "")
-
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 

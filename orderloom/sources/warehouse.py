@@ -20,6 +20,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,11 @@ def append(table: Table, rows: DataFrame) -> Write:
     return Write(table.name, lambda path: table.conform(rows).write.parquet(path))
 
 
+def append_sorted(table: Table, rows: DataFrame, column: str) -> Write:
+    """Add rows in order of a column, so that readers can skip to the values they want."""
+    return append(table, table.conform(rows).sortWithinPartitions(column))
+
+
 def replace(table: Table, rows: DataFrame) -> Write:
     """Replace a table's whole contents. The rows may be computed from the table itself."""
     return Write(table.name, append(table, rows).save, supersedes=(table.name,))
@@ -91,6 +97,14 @@ class Warehouse:
         """The table's rows, each with the id of the load that wrote it."""
         return self._scan(table)
 
+    def written_by(self, table: Table, load_id: str) -> DataFrame:
+        """The rows that one load wrote to a table, even if a merge has superseded them since."""
+        name = f"{table.name}/{LOAD_COLUMN}={load_id}"
+        set_aside = (f"_replaced/{later}/{name}" for later in self.folder.children("_replaced"))
+        for place in filter(self.folder.exists, chain([name], set_aside)):
+            return self.spark.read.schema(table.ddl).parquet(self.folder / place)
+        raise ValueError(f"what load {load_id} wrote to {table.name} is unknown or has been expired")
+
     def stored(self, tables: Sequence[Table] = STORED_TABLES) -> Stored:
         return Stored(*(self.read(table) if table in tables else None for table in STORED_TABLES))
 
@@ -101,18 +115,19 @@ class Warehouse:
     def exchange(self, table: Table, outgoing: DataFrame, incoming: DataFrame | None = None) -> Write:
         """A write that takes out the rows matching the columns of ``outgoing`` and adds ``incoming``.
 
-        Only the files that hold an outgoing row are rewritten. ``outgoing`` is read twice, so it
-        should be materialised.
+        Only the loads that hold an outgoing row are rewritten, and each is set aside by one rename however
+        many files it has. ``outgoing`` is read twice, so it should be materialised.
         """
         key = outgoing.columns
         rows = self._no_rows(table) if incoming is None else table.conform(incoming)
-        located = self._scan(table).select(*key, F.col("_metadata.file_path").alias("_file"))
-        # One name per touched file: at most the listing that Spark already holds for the scan.
-        touched = with_keys_in(located, outgoing, key).select("_file").distinct().collect()
-        names = sorted(self.folder.name_of(row["_file"]) for row in touched)
-        if names:
-            old = self.spark.read.schema(table.ddl).parquet(*(self.folder / name for name in names))
+        if not self.folder.exists(table.name):
+            return append(table, rows)
+        touched = with_keys_in(self._scan(table), outgoing, key).select(LOAD_COLUMN).distinct().collect()
+        load_ids = sorted(load_id for (load_id,) in touched)
+        if load_ids:
+            old = table.conform(self._scan(table).where(F.col(LOAD_COLUMN).isin(load_ids)))
             rows = without_keys_in(old, outgoing, key).unionByName(rows)
+        names = (f"{table.name}/{LOAD_COLUMN}={load_id}" for load_id in load_ids)
         return Write(table.name, append(table, rows).save, supersedes=tuple(names))
 
     def commit(self, *writes: Write, load_id: str | None = None) -> str:

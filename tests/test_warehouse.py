@@ -1,5 +1,6 @@
 """Commits are all or nothing, survive a stop at any point, and destroy no data."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +8,7 @@ import pytest
 
 from orderloom.schema import REPORT_TABLES, STORED_TABLES, Table
 from orderloom.sources.folders import Folder
-from orderloom.sources.scratch import materialize, scratch_path, scratch_scope, shared_folder
+from orderloom.sources.scratch import materialize, scratch_path, scratch_scope, settle, shared_folder
 from orderloom.sources.warehouse import Warehouse, Write, append, replace
 from tests.support import assert_same_rows, frame
 
@@ -82,7 +83,7 @@ def test_a_replaced_table_is_kept_aside(spark, warehouse, rows):
     assert spark.read.parquet(warehouse.folder / f"_replaced/{load_id}/parents").count() == 2
 
 
-def test_an_upsert_rewrites_only_the_files_it_touches(warehouse, rows):
+def test_an_upsert_rewrites_only_the_loads_it_touches(warehouse, rows):
     warehouse.commit(append(PARENTS, rows((1, "a"), (2, "b"))), load_id="one")
     warehouse.commit(append(PARENTS, rows((3, "c"))), load_id="two")
     warehouse.commit(warehouse.upsert(PARENTS, rows((2, None), (4, "d"))), load_id="three")
@@ -90,6 +91,15 @@ def test_an_upsert_rewrites_only_the_files_it_touches(warehouse, rows):
     assert_same_rows(warehouse.read_with_load(PARENTS), expected)
 
 
+def test_a_merge_takes_two_renames_however_many_files_it_touches(warehouse, rows):
+    stored = rows(*((number, "old") for number in range(40)))
+    warehouse.commit(append(PARENTS, stored.repartition(20)), load_id="one")
+    warehouse.commit(warehouse.upsert(PARENTS, stored.selectExpr("id", "'new' AS name")), load_id="two")
+    assert len(json.loads(warehouse.folder.read_text("_done/two"))[PARENTS.name]) == 2
+    assert_same_rows(warehouse.read(PARENTS), [(number, "new") for number in range(40)])
+    assert_same_rows(warehouse.written_by(PARENTS, "one"), stored)
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert local(scratch_path(spark, "step")).is_relative_to(local(shared_folder(spark)))
 
@@ -103,6 +113,18 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
     assert outside.count() == 3
 
 
+def test_a_settled_job_leaves_only_its_result(spark):
+    steps = []
+
+    def job():
+        step = materialize(spark.range(3), "step")
+        steps.extend(map(local, step.inputFiles()))
+        return step.where("id > 0")
+
+    assert settle(spark, "result", job).count() == 2
+    assert steps and not any(file.exists() for file in steps)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
