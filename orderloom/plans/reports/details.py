@@ -13,29 +13,31 @@ from orderloom.schema import REF_LEN, Stored
 DETAIL_VIEW = "purchase_order_details"
 NUMERIC_DETAIL_VIEW = "purchase_order_details_numeric"
 
-ORDER_COLUMNS = ("order_reference", "order_period", "supplier_name", "order_total_amount", "order_status")
+ORDER_COLUMNS = ("order_ref", "order_reference", "order_period", "supplier_name", "order_total_amount", "order_status")
 PAYMENT_COLUMNS = ("invoice_reference", "invoice_amount", "invoice_status")
 
 
 def payment_details(stored: Stored, ref_len: int = REF_LEN) -> DataFrame:
-    """One row per payment that leads to a line, to an order with a well-formed ref, and to a supplier."""
+    """One row per payment that leads to a line, to an order with a well-formed ref, and to a supplier.
+
+    Lines meet their order by the stored ``order_ref``, so a filter on that column reaches both scans.
+    """
     names = stored.suppliers.select("supplier_id", title_case(F.col("supplier_name")).alias("supplier_name"))
-    orders = stored.orders.withColumns(
-        {"order_reference": order_number(F.col("order_ref"), ref_len), "order_period": F.col("order_date")}
-    )
-    lines = stored.lines.select(
-        "order_line_id", order_number(F.col("order_parent_ref"), ref_len).alias("order_reference")
-    )
+    # As a plain filter, the test of the ref's form would be copied to the other side and run on every line.
+    number = F.explode(F.array(order_number(F.col("order_ref"), ref_len)))
+    orders = stored.orders.withColumn("order_reference", number).where("order_reference IS NOT NULL")
+    orders = orders.withColumnRenamed("order_date", "order_period")
+    lines = stored.lines.selectExpr("order_line_id", "order_parent_ref AS order_ref")
     # The join on the order comes last, so that the groupings of the reports reuse its partitioning.
     return (
         stored.payments.join(lines, "order_line_id")
-        .join(orders.join(names, "supplier_id"), "order_reference")
+        .join(orders.join(names, "supplier_id"), "order_ref")
         .select(*ORDER_COLUMNS, *PAYMENT_COLUMNS)
     )
 
 
 def order_details(stored: Stored, ref_len: int = REF_LEN, corrected: bool = False) -> DataFrame:
-    """The rows of the detail view, with the order total as a number.
+    """The rows of the detail view, with the order total as a number and with the stored ``order_ref``.
 
     The standard view shows payments that are equal in order, invoice, amount and status only once,
     which can understate an invoice. With ``corrected``, each payment keeps its row.
@@ -49,7 +51,7 @@ def displayed(details: DataFrame) -> DataFrame:
 
     The sort goes on to the payment's columns, so that a very large order is not sorted by one task.
     """
-    in_order = details.orderBy("order_reference", *PAYMENT_COLUMNS)
+    in_order = details.drop("order_ref").orderBy("order_reference", *PAYMENT_COLUMNS)
     return in_order.withColumn("order_total_amount", money_text(F.col("order_total_amount")))
 
 

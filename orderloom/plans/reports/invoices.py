@@ -37,12 +37,12 @@ def action(row_count: str = "row_count") -> Column:
 def invoice_figures(details: DataFrame) -> DataFrame:
     """The status counts and ``invoice_total`` of each order and invoice.
 
-    A detail row without an invoice ref belongs to no invoice. It stays alone, told from the others
-    of its order by ``loose_payment``.
+    A detail row without an invoice ref belongs to no invoice. It is grouped only with rows just like
+    it, and told from the others of its order by ``loose_payment``.
     """
     loose = F.when(F.col("invoice_reference").isNull(), F.concat_ws(" ", "invoice_amount", "invoice_status"))
     return details.groupBy(*ORDER_COLUMNS, "invoice_reference", loose.alias("loose_payment")).agg(
-        *status_counts(), total("invoice_amount").alias("invoice_total")
+        *status_counts(), total("invoice_amount").alias("invoice_total"), F.max("invoice_amount").alias("largest_amount")
     )
 
 
@@ -58,8 +58,11 @@ def with_report_columns(figures: DataFrame) -> DataFrame:
 
 
 def invoice_report(details: DataFrame) -> DataFrame:
-    """Each order's invoices, with their totals and what to do about them."""
-    return INVOICE_REPORT.conform(with_report_columns(invoice_figures(details)))
+    """Each order's invoices, with their totals and what to do about them. A row without an invoice ref stays alone."""
+    payments = F.when(F.col("invoice_reference").isNull(), F.col("row_count")).otherwise(1)
+    figures = invoice_figures(details).withColumn("payment", F.explode(F.sequence(F.lit(1), payments)))
+    own_total = F.when(payments > 1, F.col("largest_amount")).otherwise(F.col("invoice_total"))
+    return INVOICE_REPORT.conform(with_report_columns(figures.withColumn("invoice_total", own_total)))
 
 
 def true_invoice_totals(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def orders_with_invoices(details: DataFrame) -> DataFrame:
 
 def ranked_orders(details: DataFrame) -> DataFrame:
     """Every invoiced order with its position by total, from 1."""
-    orders = orders_with_invoices(details).drop("order_period", "order_status")
+    orders = orders_with_invoices(details).drop("order_ref", "order_period", "order_status")
     return number_rows(_sortable(orders), _LARGEST_FIRST, Counter("row_num")).select(
         "order_reference",
         "row_num",
@@ -63,11 +63,11 @@ def ranked_orders(details: DataFrame) -> DataFrame:
 def nth_highest_order(details: DataFrame, position: int = DEFAULT_POSITION) -> DataFrame:
     """The invoiced order at a position by total, or no row if there are too few.
 
-    The order is found first, so that only its own invoices are listed.
+    The order is found first, so that only its own lines are read to list its invoices.
     """
-    totals = details.select("order_reference", "order_total_amount").distinct()
+    totals = details.select("order_ref", "order_reference", "order_total_amount").distinct()
     found = nth_row(_sortable(totals), _LARGEST_FIRST, position).first()
-    its_details = details.where(F.col("order_reference") == (found.order_reference if found else None))
+    its_details = details.where(F.col("order_ref") == (found.order_ref if found else None))
     return orders_with_invoices(its_details).select(
         "order_reference",
         long_date_text(F.col("order_period")).alias("order_period"),

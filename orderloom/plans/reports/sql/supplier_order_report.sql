@@ -8,5 +8,5 @@ FROM (
     SELECT title, count(DISTINCT order_reference) AS total_orders, sum(DISTINCT order_total_amount) AS total_value
     FROM detail_rows WHERE order_date BETWEEN '2022-01-01' AND '2022-08-31' GROUP BY title
 )
-JOIN (SELECT DISTINCT upper(supplier_name) AS name_key, COLUMNS('contact|number') FROM shown_contacts)
+JOIN (SELECT DISTINCT upper(title) AS name_key, COLUMNS('contact|number') FROM shown_contacts)
     ON upper(title) = name_key

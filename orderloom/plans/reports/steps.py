@@ -68,12 +68,12 @@ def format_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment with its order and supplier, before like payments are merged."""
-    return payment_details(Dataset(spark, data_dir).stored())
+    return payment_details(Dataset(spark, data_dir).stored()).drop("order_ref")
 
 
 def distinct_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail rows after like payments are merged, with the order total still a number."""
-    return order_details(Dataset(spark, data_dir).stored())
+    return _details(spark, data_dir).drop("order_ref")
 
 
 def invoice_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,29 +93,33 @@ def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collapse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that take part in the ranking, one row each."""
-    return invoiced_orders(distinct_details(spark, data_dir))
+    return invoiced_orders(_details(spark, data_dir)).drop("order_ref")
 
 
 def invoice_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invoiced order's distinct invoice refs, sorted and joined by bars."""
-    return orders_with_invoices(distinct_details(spark, data_dir)).select("order_reference", "invoice_references")
+    return orders_with_invoices(_details(spark, data_dir)).select("order_reference", "invoice_references")
 
 
 def join_supplier_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contacts that the supplier report pairs with each supplier name of the detail view."""
-    names = distinct_details(spark, data_dir).select("supplier_name").distinct()
+    names = _details(spark, data_dir).select("supplier_name").distinct()
     return with_contacts(names, Dataset(spark, data_dir).suppliers)
 
 
 def supplier_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of invoiced orders in the period, per supplier name."""
-    return totals_by_name(distinct_details(spark, data_dir)).select("supplier_name", "total_orders")
+    return totals_by_name(_details(spark, data_dir)).select("supplier_name", "total_orders")
 
 
 def supplier_order_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of the distinct totals of those orders, per supplier name."""
-    return totals_by_name(distinct_details(spark, data_dir)).select("supplier_name", "total_value")
+    return totals_by_name(_details(spark, data_dir)).select("supplier_name", "total_value")
+
+
+def _details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_details(Dataset(spark, data_dir).stored())
 
 
 def _invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return invoice_figures(distinct_details(spark, data_dir).where(F.col("invoice_reference").isNotNull()))
+    return invoice_figures(_details(spark, data_dir).where(F.col("invoice_reference").isNotNull()))

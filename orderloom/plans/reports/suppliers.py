@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.amounts import or_zero, total
 from orderloom.functions.dates import REPORT_PERIOD, Period
 from orderloom.functions.display import WIDE_MONEY, mobile_text, money_text, phone_text
+from orderloom.functions.text import title_case
 from orderloom.operators.keys import lookup
 from orderloom.plans.joins import invoiced_order_refs
 from orderloom.schema import SUPPLIER_REPORT, Stored
@@ -19,7 +20,7 @@ def totals_by_name(details: DataFrame, period: Period = REPORT_PERIOD, corrected
     The standard value counts orders with equal totals once. With ``corrected``, each order counts.
     """
     in_period = details.where(F.col("order_period").between(*period))
-    orders = in_period.select("order_reference", "supplier_name", "order_total_amount").distinct()
+    orders = in_period.select("order_ref", "supplier_name", "order_total_amount").distinct()
     by_total = orders.groupBy("supplier_name", "order_total_amount").agg(
         F.count("*").alias("orders"), total("order_total_amount").alias("all_orders")
     )
@@ -30,10 +31,12 @@ def totals_by_name(details: DataFrame, period: Period = REPORT_PERIOD, corrected
 
 
 def with_contacts(by_name: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Repeat the row of each supplier name for every distinct contact stored under it, in any case."""
-    contacts = suppliers.select(
-        F.upper("supplier_name").alias("name_key"), "supp_contact_name", "supp_mobile_number", "supp_phone_number"
-    )
+    """Repeat the row of each displayed supplier name for every distinct contact stored under it, in any case.
+
+    Title case can change a name's capitals, as with the dotted I, so the stored names go through it too.
+    """
+    name_key = F.upper(title_case(F.col("supplier_name"))).alias("name_key")
+    contacts = suppliers.select(name_key, "supp_contact_name", "supp_mobile_number", "supp_phone_number")
     keyed = by_name.withColumn("name_key", F.upper("supplier_name"))
     return lookup(contacts.distinct(), keyed, "name_key").drop("name_key")
 

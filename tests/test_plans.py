@@ -7,15 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.keys import first_per_key, lookup
+from orderloom.plans.migration.load import migrate
+from orderloom.plans.models.queries import suggest_reject_repairs
 from orderloom.plans.payables.queries import pending_invoice_ageing
 from orderloom.plans.quality.queries import check_email
 from orderloom.plans.reports.details import order_details
 from orderloom.plans.reports.invoices import invoice_report
+from orderloom.plans.reports.queries import second_highest_order
 from orderloom.plans.reports.steps import supplier_order_total
 from orderloom.session import ready_for_skew, settings
 from orderloom.sources.dataset import Dataset
+from orderloom.sources.warehouse import Warehouse
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+WHOLE_PATHS = {"spark.sql.maxMetadataStringLength": "10000"}
 
 
 @pytest.fixture
@@ -69,3 +74,27 @@ def test_a_status_filter_reaches_the_scan(spark, sample_dir, plan_of):
 def test_a_check_reads_only_its_columns(spark, sample_dir, plan_of):
     plan = plan_of(check_email(spark, sample_dir), "formatted")
     assert "ReadSchema: struct<src_seq:bigint,supp_email:string>" in plan
+
+
+def feed_scans(plans: list[str]) -> int:
+    return sum(len(re.findall(r"FileScan parquet .*order_staging\.parquet", plan)) for plan in plans)
+
+
+def test_a_load_scans_the_feed_four_times_and_not_for_its_quarantine(spark, sample_dir, written_plans):
+    data = Dataset(spark, sample_dir)
+    with settings(spark, NO_BROADCASTS | WHOLE_PATHS):
+        migrate(Warehouse.copy_of(data), data.staging, "feed")
+    (quarantine,) = (plan for plan in written_plans if "target_table" in plan)
+    assert feed_scans([quarantine]) == 0 and "Exchange" not in quarantine
+    assert feed_scans(written_plans) == 4
+
+
+def test_repair_suggestions_scan_the_feed_twice(spark, sample_dir, written_plans, plan_of):
+    with settings(spark, WHOLE_PATHS):
+        last_step = plan_of(suggest_reject_repairs(spark, sample_dir))
+    assert feed_scans([*written_plans, last_step]) == 2
+
+
+def test_the_ranked_order_is_looked_up_in_the_order_and_line_scans(spark, sample_dir, plan_of):
+    plan = plan_of(second_highest_order(spark, sample_dir), "formatted")
+    assert "EqualTo(order_ref,PO" in plan and "EqualTo(order_parent_ref,PO" in plan
