@@ -15,6 +15,7 @@ from orderloom.functions.dates import REPORT_PERIOD, Period
 from orderloom.plans.exchange.exports import export_csv
 from orderloom.plans.exchange.intake import delivery_from_files
 from orderloom.plans.migration.load import DeliveryRefused, control_totals, migrate, migrate_strictly
+from orderloom.plans.reports.details import DETAIL_VIEW, displayed, order_details
 from orderloom.plans.reports.ranking import DEFAULT_POSITION
 from orderloom.plans.reports.refresh import refresh_reports
 from orderloom.schema import REF_LEN, REPORT_TABLES, STAGING, STORED_TABLES
@@ -52,9 +53,11 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the stored and the report tables as CSV into the warehouse's exports folder."""
+    """Write the stored tables, the detail view and the reports as CSV into the warehouse's exports folder."""
     warehouse = Warehouse(spark, args.warehouse).recover()
-    export_csv(warehouse, {table.name: warehouse.read(table) for table in STORED_TABLES + REPORT_TABLES})
+    frames = {table.name: warehouse.read(table) for table in STORED_TABLES + REPORT_TABLES}
+    details = displayed(order_details(warehouse.stored(), args.ref_len, args.corrected))
+    export_csv(warehouse, {**frames, DETAIL_VIEW: details})
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,7 +100,7 @@ def build_parser() -> argparse.ArgumentParser:
     reporting.add_argument("--start", type=date.fromisoformat, default=REPORT_PERIOD.start)
     reporting.add_argument("--end", type=date.fromisoformat, default=REPORT_PERIOD.end)
 
-    command(export, warehouse)
+    command(export, warehouse, rules)
 
     querying = command(query)
     querying.add_argument("name", choices=named_queries(), metavar="name")

@@ -1,7 +1,10 @@
 """The command line, from an empty folder to exported reports."""
 
+import csv
+
 from orderloom.cli import main
-from tests.feeds import header, line
+from orderloom.schema import FEED_COLUMNS
+from tests.feeds import header, line, ref
 from tests.support import rows_of, write_dataset
 
 
@@ -21,6 +24,20 @@ def test_a_working_day(spark, tmp_path, capsys):
     (exported,) = (tmp_path / "warehouse/exports/order_invoice_report").glob("*.csv")
     assert exported.read_text().splitlines()[1] == '1,MAR-2022,Acme Ltd,"     1,000.00",Open,INV_1,       100.00,OK'
     assert rows_of(spark.read.parquet(saved).select("total_gap")) == [(900,)]
+    (details,) = (tmp_path / "warehouse/exports/purchase_order_details").glob("*.csv")
+    assert details.read_text().splitlines()[1] == '1,2022-03-05,Acme Ltd,"     1,000.00",Open,INV_1,100,Paid'
+
+
+def test_deliveries_may_reuse_a_file_name(spark, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    assert main(["init", warehouse]) == 0
+    for number, month in enumerate(["april", "may", "may"]):
+        (tmp_path / month).mkdir(exist_ok=True)
+        with (tmp_path / month / "orders.csv").open("w", newline="") as file:
+            csv.DictWriter(file, FEED_COLUMNS, extrasaction="ignore").writerow(header(1, number))
+        assert main(["load", warehouse, str(tmp_path / month), "--csv"]) == 0
+    orders = spark.read.parquet(f"{warehouse}/purchase_orders").select("order_ref")
+    assert sorted(rows_of(orders)) == [(ref(0),), (ref(1),), (ref(2),)]
 
 
 def test_every_query_is_listed_with_a_description(capsys):
