@@ -8,6 +8,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from orderloom.schema import Table
 from orderloom.session import run_together
@@ -15,17 +16,21 @@ from orderloom.sources.folders import Folder
 from orderloom.sources.scratch import scratch_path
 
 REPLAY_SLICES = 3
+BATCH_BYTES = 16 << 30
 
 # By default Spark ignores files that are a week older than the newest one. None may be too late here.
 _LANDING = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
-def table_stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The rows of the Parquet files that land in a folder, with the table's declared schema."""
-    return spark.readStream.schema(table.ddl).options(**_LANDING).parquet(folder)
+def table_stream(spark: SparkSession, folder: str, table: Table, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """The rows of the Parquet files that land in a folder, with the table's declared schema.
+
+    A batch takes the oldest files up to ``batch_bytes``, and at least one. The others wait for later batches.
+    """
+    return _landing_reader(spark, batch_bytes).schema(table.ddl).parquet(folder)
 
 
-def line_stream(spark: SparkSession, folder: str) -> DataFrame:
+def line_stream(spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """The ``file_name`` and ``line_text`` of the text files that land in a folder, each name taken once.
 
     A large file may be delivered as a folder of parts; its name is then the folder's.
@@ -34,7 +39,7 @@ def line_stream(spark: SparkSession, folder: str) -> DataFrame:
     depth = landing.location.replace("//", "/").count("/") + 1
     uri_segment = F.split("_metadata.file_path", "/+")[depth]
     file_name = F.url_decode(F.replace(uri_segment, F.lit("+"), F.lit("%2B")))
-    lines = spark.readStream.options(**_LANDING).text(landing.location)
+    lines = _landing_reader(spark, batch_bytes).text(landing.location)
     return lines.select(file_name.alias("file_name"), F.col("value").alias("line_text"))
 
 
@@ -42,6 +47,7 @@ def replay(rows: DataFrame, table: Table, slices: int = REPLAY_SLICES) -> Iterat
     """Play a table back as a stream, in order of its first column, to backfill or try out a streaming job.
 
     Each step lands one more slice of about equal size and yields the stream over all that has landed.
+    The files of a slice are in no order, so each slice is one batch.
     """
     spark, position = rows.sparkSession, F.col(table.id_column)
     folder = Folder(spark, scratch_path(spark, "replay"))
@@ -57,4 +63,9 @@ def replay(rows: DataFrame, table: Table, slices: int = REPLAY_SLICES) -> Iterat
     run_together(spark, [partial(write_slice, index, *bound) for index, bound in enumerate(bounds)])
     for index in range(len(bounds)):
         folder.move(f"waiting/{index}", f"landing/{index}")
-        yield table_stream(spark, folder / "landing", table)
+        yield table_stream(spark, folder / "landing", table, batch_bytes=None)
+
+
+def _landing_reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    reader = spark.readStream.options(**_LANDING)
+    return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)

@@ -6,16 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.functions.refs import is_header, is_line
-from orderloom.operators.keys import Increment, first_of_new_keys, first_per_key, union_all
+from orderloom.functions.refs import is_header, is_line, parent_ref
+from orderloom.operators.keys import Increment, first_of_new_keys, first_per_key, key_ranges, union_all, with_keys_in
 from orderloom.plans.migration.feed import keyed_lines
-from orderloom.plans.migration.load import set_aside
 from orderloom.plans.migration.plan import LoadPlan
 from orderloom.plans.migration.rules import UNKNOWN_ORDER, UNKNOWN_SUPPLIER, is_fit
-from orderloom.schema import FEED_TYPES, LINES, MONEY, ORDERS, PAYMENTS, REF_LEN, STAGING, SUPPLIERS, Table
+from orderloom.schema import FEED_TYPES, LINES, MONEY, ORDERS, PAYMENTS, QUARANTINE, REF_LEN, STAGING, SUPPLIERS, Table
 from orderloom.sources.csv_files import parse_feed_lines
 from orderloom.sources.scratch import materialize
-from orderloom.sources.warehouse import Warehouse, Write, append, replace
+from orderloom.sources.warehouse import Warehouse, Write, append, append_sorted
 from orderloom.streaming.sink import start_job
 
 LANDED_RECORDS = Table.of("landed_records", file_name="string", **FEED_TYPES)
@@ -74,7 +73,8 @@ def pass_on_new_lines(
     def writes_of(batch: DataFrame, _: int) -> list[Write]:
         known = union_all(lines.select(*LINES.key) for lines in (stored_lines, warehouse.read_or_empty(NEW_LINES)))
         known = Increment(batch.count(), known.count()).narrow(known, "order_ref", batch.select("order_ref"))
-        return [append(NEW_LINES, first_of_new_keys(NEW_LINES.conform(keyed_lines(batch, ref_len)), known, LINES.key))]
+        new = first_of_new_keys(NEW_LINES.conform(keyed_lines(batch, ref_len)), known, LINES.key)
+        return [append_sorted(NEW_LINES, new, "order_ref")]
 
     return start_job("new-lines", staging.select(*NEW_LINES.columns), warehouse, writes_of, every)
 
@@ -84,26 +84,38 @@ def migrate_continuously(
 ) -> StreamingQuery:
     """Load a feed that arrives in ``src_seq`` order, ending with the rows that one big load would give.
 
-    Rows that lack only their parent wait in ``held_rows`` and are offered again with each batch.
+    Rows that lack only their parent wait in ``held_rows``, untouched until a batch names that parent.
     Other unfit rows go to the quarantine.
     """
 
     def writes_of(batch: DataFrame, _: int) -> list[Write]:
-        held = warehouse.read_or_empty(HELD_ROWS)
-        plan = LoadPlan(materialize(held.unionByName(batch), "batch"), warehouse.stored(), ref_len, corrected)
-        rejected = materialize(plan.rejected(), "rejected")
+        released = materialize(_released(warehouse.read_or_empty(HELD_ROWS), batch, ref_len), "released")
+        plan = LoadPlan(materialize(released.unionByName(batch), "batch"), warehouse.stored(), ref_len, corrected)
+        rejected = plan.rejected()
+        # A released row's faults as a supplier were quarantined when it first came.
+        known_faults = released.select("src_seq", F.lit(SUPPLIERS.name).alias("target_table"))
+        unfit = rejected.where(~_awaits_parent()).join(known_faults, known_faults.columns, "left_anti")
         return [
             append(SUPPLIERS, plan.new_rows(SUPPLIERS)),
-            *_order_writes(warehouse, plan, held),
+            *_order_writes(warehouse, plan, released),
             append(LINES, plan.new_rows(LINES)),
             append(PAYMENTS, plan.new_rows(PAYMENTS)),
-            set_aside(warehouse, rejected.where(~_awaits_parent()), MIGRATION_JOB),
-            replace(HELD_ROWS, rejected.where(_awaits_parent())),
+            append(QUARANTINE, unfit.withColumn("delivery", F.lit(MIGRATION_JOB))),
+            warehouse.exchange(HELD_ROWS, released.select("src_seq"), rejected.where(_awaits_parent())),
         ]
 
     return start_job(MIGRATION_JOB, staging, warehouse, writes_of, every)
 
 
+def _released(held: DataFrame, batch: DataFrame, ref_len: int) -> DataFrame:
+    """The held headers whose supplier the batch names, and the held lines of their orders and of the batch's."""
+    headers = with_keys_in(held.where(is_header(ref_len)), batch, SUPPLIERS.key)
+    orders = headers.unionByName(batch.where(is_header(ref_len))).selectExpr("order_ref AS order_parent_ref")
+    lines = held.where(is_line(ref_len) & key_ranges("order_ref", orders))
+    lines = with_keys_in(lines.withColumn("order_parent_ref", parent_ref(ref_len)), orders, orders.columns)
+    return STAGING.conform(headers).unionByName(STAGING.conform(lines))
+
+
 def _awaits_parent() -> Column:
     """A rejected row lacks nothing but its order, or a supplier that can still arrive under its name."""
     key_fields = (field for field in SUPPLIERS.fields if field.name in SUPPLIERS.key)
@@ -112,7 +124,7 @@ def _awaits_parent() -> Column:
     return (reason == UNKNOWN_ORDER) | ((reason == UNKNOWN_SUPPLIER) & loadable_name.eqNullSafe(True))
 
 
-def _order_writes(warehouse: Warehouse, plan: LoadPlan, held: DataFrame) -> list[Write]:
+def _order_writes(warehouse: Warehouse, plan: LoadPlan, released: DataFrame) -> list[Write]:
     """Add the batch's orders, and revise those that a released header should have added.
 
     While a header waits for its supplier, a later header of the same order may be loaded. One big load
@@ -120,7 +132,7 @@ def _order_writes(warehouse: Warehouse, plan: LoadPlan, held: DataFrame) -> list
     """
     orders = plan.new_rows(ORDERS)
     write = append(ORDERS, orders)
-    held_headers = held.where(is_header(plan.ref_len))
+    held_headers = released.where(is_header(plan.ref_len))
     if not held_headers.join(plan.new_rows(SUPPLIERS), list(SUPPLIERS.key), "left_semi").isEmpty():
         sources = warehouse.read(ORDER_SOURCES).groupBy("order_ref").agg(F.min("src_seq").alias("source_seq"))
         earliest = first_per_key(plan.headers.where(is_fit()).select(*orders.columns), ORDERS.key)

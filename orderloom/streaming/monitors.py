@@ -11,14 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.amounts import has_slip, parse_amount, repair_slip
 from orderloom.functions.dates import parse_day_first
 from orderloom.functions.refs import is_header, is_invoiced, is_line, parent_ref
-from orderloom.operators.keys import last_per_key, lookup, with_keys_in
+from orderloom.operators.keys import key_ranges, last_per_key, lookup, with_keys_in
 from orderloom.operators.proximity import nearby_events
 from orderloom.plans.migration.feed import keyed_lines
 from orderloom.plans.reports.invoices import action, status_counts
 from orderloom.schema import LINES, MONEY, REF_LEN, Table
 from orderloom.session import settings, shuffle_partitions
 from orderloom.sources.scratch import materialize
-from orderloom.sources.warehouse import Warehouse, Write, append
+from orderloom.sources.warehouse import Warehouse, Write, append_sorted
 from orderloom.streaming.sink import LiveTable, start_job
 
 _INVOICE_KEY = ("order_parent_ref", "invoice_reference")
@@ -39,7 +39,8 @@ HOURLY_QUALITY = LiveTable(
 )
 SENT_HEADERS = Table.of("sent_headers", src_seq="bigint", order_parent_ref="string", sent_at="timestamp_ntz")
 LINE_MATCHES = LiveTable(
-    Table.of("line_matches", ("src_seq",), **SENT_HEADERS.types, header_seq="bigint", header_count="bigint")
+    Table.of("line_matches", ("src_seq",), **SENT_HEADERS.types, header_seq="bigint", header_count="bigint"),
+    sorted_by="order_parent_ref",
 )
 INVOICE_ENTRIES = LiveTable(
     Table.of(
@@ -118,13 +119,14 @@ def match_lines_to_headers(
         known_lines = lookup(LINE_MATCHES.read(warehouse, spans.select("order_parent_ref")), spans, "order_parent_ref")
         reopened = known_lines.where(F.col("sent_at").between(F.col("first") - reach, F.col("last") + reach))
         lines = SENT_HEADERS.conform(reopened).unionByName(new_lines)
-        known_headers = with_keys_in(warehouse.read_or_empty(SENT_HEADERS), batch, ["order_parent_ref"])
+        nearby = key_ranges("order_parent_ref", batch.select("order_parent_ref"))
+        known_headers = with_keys_in(warehouse.read_or_empty(SENT_HEADERS).where(nearby), batch, ["order_parent_ref"])
         headers = known_headers.unionByName(new_headers)
 
         as_event = ("src_seq AS id", "order_parent_ref AS key", "sent_at AS time")
         matches = nearby_events(lines.selectExpr(*as_event), headers.selectExpr(*as_event), reach)
         return [
-            append(SENT_HEADERS, new_headers),
+            append_sorted(SENT_HEADERS, new_headers, "order_parent_ref"),
             LINE_MATCHES.update(warehouse, matches.toDF(*LINE_MATCHES.table.columns), batch_id),
         ]
 

@@ -22,7 +22,7 @@ from orderloom.plans.reports.details import order_details
 from orderloom.plans.reports.invoices import invoice_figures, with_report_columns
 from orderloom.schema import INVOICE_REPORT, MONEY, MONEY_TOTAL, REF_LEN, Stored, Table
 from orderloom.sources.scratch import materialize
-from orderloom.sources.warehouse import Warehouse, Write, append
+from orderloom.sources.warehouse import Warehouse, Write, append_sorted
 from orderloom.streaming.sink import LiveTable, start_job
 
 _FIGURES = {"row_count": "bigint", "paid_count": "bigint", "pending_count": "bigint", "invoice_total": MONEY_TOTAL}
@@ -75,7 +75,7 @@ def keep_invoice_report(
         )
         figures = both.withColumns({name: F.expr(f"{name} + coalesce(before.{name}, 0)") for name in _FIGURES})
         return [
-            append(SEEN_DETAILS, unseen),
+            append_sorted(SEEN_DETAILS, unseen, "order_reference"),
             LIVE_INVOICE_REPORT.update(warehouse, with_report_columns(figures), batch_id),
         ]
 
@@ -117,7 +117,7 @@ def keep_supplier_report(
             "supplier_id", "order_total_amount AS size", "1 AS orders", "order_total_amount AS value"
         )
         return [
-            append(COUNTED_ORDERS, starting),
+            append_sorted(COUNTED_ORDERS, starting, "order_ref"),
             LIVE_SUPPLIER_REPORT.update(warehouse, _supplier_figures(before.unionByName(added)), batch_id),
         ]
 

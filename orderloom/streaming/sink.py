@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.operators.keys import last_per_key, with_keys_in
+from orderloom.operators.keys import key_ranges, last_per_key, with_keys_in
 from orderloom.schema import Field, Table
 from orderloom.session import apply_defaults
 from orderloom.sources.scratch import scratch_scope
-from orderloom.sources.warehouse import Warehouse, Write, append, replace
+from orderloom.sources.warehouse import Warehouse, Write, append_sorted, replace
 
 # State that is never evicted must not live on the executors' heap.
 STATE_SETTINGS = {
@@ -69,11 +69,13 @@ class LiveTable:
     """A keyed table that a stream keeps current.
 
     A batch appends only the rows that it changed, and the newest row of each key is the current one.
-    Every ``compact_every`` batches the table is rewritten without its outdated rows.
+    Every ``compact_every`` batches the table is rewritten without its outdated rows. Rows are written in
+    order of ``sorted_by``, by default the first key column, so that a batch reads only the parts it touches.
     """
 
     table: Table
     compact_every: int = 50
+    sorted_by: str | None = None
 
     @property
     def versions(self) -> Table:
@@ -82,14 +84,21 @@ class LiveTable:
     def read(self, warehouse: Warehouse, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those that agree with a row of ``matching`` in all its columns."""
         rows = warehouse.read_or_empty(self.versions)
-        if matching is not None:
-            rows = with_keys_in(rows, matching, matching.columns)
+        if matching is not None and warehouse.folder.exists(self.table.name):
+            nearby = rows.where(key_ranges(self._order, matching.select(self._order)))
+            rows = with_keys_in(nearby, matching, matching.columns)
         return self.table.conform(last_per_key(rows, self.table.key, ["batch_id"]))
 
     def update(self, warehouse: Warehouse, rows: DataFrame, batch_id: int) -> Write:
         """A write that makes ``rows`` the current ones of their keys."""
         changed = self.versions.conform(rows.withColumn("batch_id", F.lit(batch_id)))
         if (batch_id + 1) % self.compact_every:
-            return append(self.versions, changed)
+            return append_sorted(self.versions, changed, self._order)
         everything = warehouse.read_or_empty(self.versions).unionByName(changed)
-        return replace(self.versions, last_per_key(everything, self.table.key, ["batch_id"]))
+        current = last_per_key(everything, self.table.key, ["batch_id"])
+        in_order = current.repartitionByRange(self._order, *self.table.key).sortWithinPartitions(self._order)
+        return replace(self.versions, in_order)
+
+    @property
+    def _order(self) -> str:
+        return self.sorted_by or self.table.key[0]

@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from orderloom.plans.migration.plan import LoadPlan
 from orderloom.schema import INVOICE_REPORT, LINES, ORDERS, PAYMENTS, QUARANTINE, STAGING, SUPPLIERS, Table
+from orderloom.session import settings
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.streams import line_stream, replay, table_stream
 from orderloom.sources.warehouse import Warehouse
@@ -154,3 +156,48 @@ def test_compaction_drops_outdated_rows_only(spark, warehouse):
         stored.append(warehouse.read(live.versions).count())
     assert stored == [2, 4, 3, 4]
     assert_same_rows(live.read(warehouse), [("a", 2), (None, 3), ("b", 4)])
+
+
+def test_held_rows_are_left_alone_until_their_parent_is_named(warehouse, land, monkeypatch):
+    loading.migrate_continuously(land(line(1, 1), line(2, 2)), warehouse.create_tables()).awaitTermination()
+    judged = []
+
+    def counting_plan(staging, *arguments):
+        judged.append(sorted(seq for (seq,) in rows_of(staging.select("src_seq"))))
+        return LoadPlan(staging, *arguments)
+
+    monkeypatch.setattr(loading, "LoadPlan", counting_plan)
+    loading.migrate_continuously(land(header(3, 3)), warehouse).awaitTermination()
+    held = warehouse.read_with_load(loading.HELD_ROWS).select("src_seq", "load")
+    assert_same_rows(held, [(1, "migration-0000000000"), (2, "migration-0000000000")])
+    loading.migrate_continuously(land(header(4, 2)), warehouse).awaitTermination()
+    assert judged == [[3], [2, 4]]
+    assert rows_of(warehouse.read(loading.HELD_ROWS).select("src_seq")) == [(1,)]
+
+
+@pytest.mark.parametrize("kind, key", [("bigint", "id"), ("string", "format_string('PO%010d', id)")])
+def test_a_small_batch_reads_only_part_of_the_state(spark, warehouse, kind, key):
+    live = LiveTable(Table.of("state", ("key",), key=kind))
+    keys = spark.range(1_000_000).selectExpr("id", f"{key} AS key")
+    warehouse.commit(live.update(warehouse, keys.repartition(2), 0))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        touched = live.read(warehouse, keys.where("id IN (7, 999990, 999991)").select("key"))
+        assert len(touched.collect()) == 3
+    scan = touched._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 100_000
+
+
+def test_a_batch_size_delays_files_but_drops_none(spark, warehouse, land, tmp_path):
+    for number in range(3):
+        land(line(number, number))
+    stream = table_stream(spark, str(tmp_path / "landing"), STAGING, batch_bytes=1)
+    loading.pass_on_new_lines(stream, warehouse, frame(spark, LINES, [])).awaitTermination()
+    seqs, loads = zip(*rows_of(warehouse.read_with_load(loading.NEW_LINES).select("src_seq", "load")))
+    assert sorted(seqs) == [0, 1, 2] and len(set(loads)) == 3
+
+
+def test_a_very_wide_line_does_not_stop_the_file_stream(spark, warehouse, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / ("n" * 250)).write_text("x," * 21_000 + f"\n{ref(1)}-1" + "," * 16)
+    loading.stage_files(line_stream(spark, str(tmp_path / "in")), warehouse).awaitTermination()
+    assert_same_rows(loading.file_summary(warehouse), [("n" * 250, 1, 1, 0, 1)])
