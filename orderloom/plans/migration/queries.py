@@ -19,6 +19,7 @@ from orderloom.plans.migration.load import (
     set_aside,
 )
 from orderloom.plans.migration.plan import LoadPlan
+from orderloom.plans.migration.withdrawal import listed, withdraw
 from orderloom.schema import LINES, NEXT_STAGING, ORDERS, PAYMENTS, STAGING, STORED_TABLES, SUPPLIERS, Table
 from orderloom.session import run_together
 from orderloom.sources.dataset import Dataset
@@ -164,3 +165,17 @@ def replay_orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in (STAGING, NEXT_STAGING):
         migrate(warehouse, data.read(delivery), delivery.name)
     return replay_held_lines(warehouse, STAGING.name)
+
+
+def withdraw_delivery(spark: SparkSession, data_dir: str, withdrawn: Table = STAGING) -> DataFrame:
+    """Load both deliveries, back one out, load any later one again, and list what went, stayed and came back."""
+    data, deliveries = Dataset(spark, data_dir), [STAGING, NEXT_STAGING]
+    warehouse = Warehouse.copy_of(data)
+    load_ids = {delivery: migrate(warehouse, data.read(delivery), delivery.name) for delivery in deliveries}
+    outcomes = [withdraw(warehouse, load_ids[withdrawn])]
+    for later in deliveries[deliveries.index(withdrawn) + 1 :]:
+        load_id = migrate(warehouse, data.read(later), later.name)
+        for table in STORED_TABLES:
+            reloaded = warehouse.written_by(table, load_id).withColumn("outcome", F.lit("reloaded"))
+            outcomes.append(listed(table, reloaded))
+    return union_all(outcomes)

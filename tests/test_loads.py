@@ -170,7 +170,7 @@ def test_faults_in_repeats_are_not_fatal(spark, strict_dir):
 def test_fatal_rows_match_their_definition(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     fatal = fatal_rows(LoadPlan(data.staging, data.stored()))
-    assert_same_rows(fatal.drop("reason"), Expected(awkward_dir).result("fatal_feed_rows"))
+    assert_same_rows(fatal.select("src_seq", "target_table"), Expected(awkward_dir).result("fatal_feed_rows"))
 
 
 def test_a_refusal_names_the_rows_at_fault(spark, strict_dir):
@@ -269,3 +269,19 @@ def test_merging_suppliers_moves_their_orders_and_loses_none(spark, awkward_dir)
     assert_same_rows(
         warehouse.read(ORDERS), [(*order[:2], survivor.get(order[2], order[2]), *order[3:]) for order in orders]
     )
+
+
+def test_a_withdrawal_keeps_what_a_later_delivery_needs_or_repeats(spark, tmp_path):
+    first = [header(1, 1), line(2, 1), header(3, 2, supplier_name="GONE"), header(4, 3, supplier_name="BACK")]
+    second = [line(1, 1, order_description="Saw"), header(2, 3, supplier_name="BACK")]
+    fates = {1: "kept", 2: "removed", 3: "removed"}
+    expected = [
+        ("invoice_payments", "1", "removed"),
+        ("order_lines", "1", "removed"),
+        *(("purchase_orders", ref(number), outcome) for number, outcome in fates.items()),
+        *(("suppliers", str(number), outcome) for number, outcome in fates.items()),
+        ("suppliers", "2", "reloaded"),
+        ("purchase_orders", ref(3), "reloaded"),
+    ]
+    data_dir = write_dataset(tmp_path, order_staging=first, order_staging_next=second)
+    assert_same_rows(queries.withdraw_delivery(spark, data_dir), expected)
