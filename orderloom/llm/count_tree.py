@@ -32,20 +32,17 @@ class Box(NamedTuple):
 class CountTree:
     """An R-tree, bulk-loaded from the top by cutting each box into slabs across its widest side."""
 
-    def __init__(self, sets: Sequence[np.ndarray]) -> None:
-        self.sizes = np.array([len(tokens) for tokens in sets])
-        # With about one token per group, few differences between two sets cancel out.
-        dimensions = min(max(1 << int(self.sizes.mean()).bit_length(), _MIN_DIMENSIONS), _MAX_DIMENSIONS)
-        self.points = np.array(
-            [np.bincount(tokens.view(np.int64) & (dimensions - 1), minlength=dimensions) for tokens in sets], np.int32
-        )
-        self.root = self._box(np.arange(len(sets)))
+    def __init__(self, points: np.ndarray) -> None:
+        self.points, self.sizes = points, points.sum(axis=1)
+        self.root = self._box(np.arange(len(points)))
 
     def leaves_in_reach(self, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Send all points down the tree together, and give each leaf's members with the points that reach it."""
         pending = [(self.root, self.root.members)]
         while pending:
             box, probes = pending.pop()
+            if not len(probes):
+                continue
             points = self.points[probes]
             shared = np.minimum(points, box.high).sum(axis=1)
             united = np.maximum(np.maximum(points, box.low).sum(axis=1), self.sizes[probes] + box.smallest - shared)
@@ -70,20 +67,30 @@ class CountTree:
         return Box(members, low, high, sizes.min(), children)
 
 
-def spanning_links(sets: Sequence[np.ndarray], groups: Sequence[int], threshold: Fraction) -> Iterator[tuple[int, int]]:
-    """Similar pairs of sets, just enough to connect all that a chain of similar pairs connects.
+def count_vectors(sets: Sequence[np.ndarray], dimensions: int | None = None) -> np.ndarray:
+    """The points of some sets. By default a group has about one token, so that few differences cancel out."""
+    if dimensions is None:
+        mean_size = sum(map(len, sets)) // len(sets)
+        dimensions = min(max(1 << mean_size.bit_length(), _MIN_DIMENSIONS), _MAX_DIMENSIONS)
+    groups = (tokens.view(np.int64) & (dimensions - 1) for tokens in sets)
+    return np.array([np.bincount(own, minlength=dimensions) for own in groups], np.int32)
 
-    ``groups`` numbers what is known to be connected. Pairs within a group are never examined, so
-    n near copies cost n verifications and give n - 1 links.
+
+def connect(
+    points: np.ndarray, groups: Sequence[int], threshold: Fraction, sets: Sequence[np.ndarray] | None = None
+) -> np.ndarray:
+    """Merge the numbered groups of all points whose bound allows the similarity and whose sets, if given, have it.
+
+    Pairs within a group are never examined, so n near copies cost n verifications.
     """
-    tree, groups = CountTree(sets), np.array(groups)
+    tree, groups = CountTree(points), np.array(groups)
     for members, probes in tree.leaves_in_reach(threshold):
         for member in members:
             others = probes[(probes > member) & (groups[probes] != groups[member])]
             for other in tree.in_reach(member, others, threshold) if len(others) else ():
-                if groups[other] != groups[member] and _similar(sets[member], sets[other], threshold):
+                if groups[other] != groups[member] and (sets is None or _similar(sets[member], sets[other], threshold)):
                     groups[groups == groups[other]] = groups[member]
-                    yield member, other
+    return groups
 
 
 def _similar(left: np.ndarray, right: np.ndarray, threshold: Fraction) -> bool:

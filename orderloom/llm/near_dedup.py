@@ -5,13 +5,16 @@ sets are first dealt into overlapping *neighbourhoods* such that every similar p
 
 1. All shingles are put in one order, rare ones first. Similar sets share a shingle in their *prefixes*.
 2. The sets that share a prefix shingle join the neighbourhood of the lowest among them.
-3. A neighbourhood too large for a task is cut into tiles. Adjacent tiles are joined first, which connects
+3. A first tree, over short count vectors, dismisses the members that can be similar to no other. Only
+   the rest have their shingles sent to a second tree, where the surviving pairs are verified.
+4. A neighbourhood too large for a task is cut into tiles. Adjacent tiles are joined first, which connects
    a mass of near copies in linear time. Only what is left outside that mass meets the remaining tiles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Sequence
 from fractions import Fraction
 from hashlib import blake2b
 from itertools import groupby, pairwise
@@ -22,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.corpus import document_key, keep_documents, lowest_id_first, settled
-from orderloom.llm.count_tree import spanning_links
+from orderloom.llm.count_tree import connect, count_vectors
 from orderloom.llm.tasks import Rows, from_text, map_rows, tally
 from orderloom.llm.words import distinct, run_hashes, split_words
 from orderloom.operators.components import connected_components
@@ -33,6 +36,7 @@ from orderloom.sources.scratch import materialize
 TILE_SHINGLES = 500_000
 # What a set weighs in a tile besides its shingles. It bounds the number of sets in a tile.
 _SET_WEIGHT = 256
+_SHORT_DIMENSIONS = 128
 _SKETCH_CELLS = 1 << 21
 _LENGTH_BITS = 6
 
@@ -86,8 +90,9 @@ def _members(documents: DataFrame, words: int, similarity: float, tile_shingles:
         raise ValueError("a shingle has at least one word, and the similarity lies above 0 and at most at 1")
     threshold = Fraction(similarity).limit_denominator(1_000_000)
     signatures = materialize(_signatures(documents, words, threshold), "signatures")
-    worded = signatures.where("n_shingles > 0").drop("prefix")
-    components = _components(documents, worded, _neighbourhoods(signatures, threshold), words, threshold, tile_shingles)
+    worded = signatures.where("n_shingles > 0").drop("prefix", "point")
+    neighbourhoods = _screened(_neighbourhoods(signatures, threshold), signatures, threshold, tile_shingles)
+    components = _components(documents, worded, neighbourhoods, words, threshold, tile_shingles)
 
     rooted = materialize(_with_roots(worded, components).select("key", "n_shingles", "root"), "rooted")
     firsts = first_per_key(rooted, ["root"], lowest_id_first()).select("root", F.col("key").alias("first"))
@@ -97,7 +102,7 @@ def _members(documents: DataFrame, words: int, similarity: float, tile_shingles:
 
 
 def _signatures(documents: DataFrame, words: int, threshold: Fraction) -> DataFrame:
-    """Each row's set size, a 128-bit ``set_id`` and the prefix. Any order of the shingles gives the same links."""
+    """Each row's set size, 128-bit ``set_id``, prefix and short count vector. Any order gives the same links."""
 
     def cells(shingles: np.ndarray) -> np.ndarray:
         return shingles.view(np.int64) & (_SKETCH_CELLS - 1)
@@ -111,9 +116,10 @@ def _signatures(documents: DataFrame, words: int, threshold: Fraction) -> DataFr
 
     def sign(texts: list[bytes]) -> tuple[list, ...]:
         sets = shingle_sets(texts, words)
-        return [*map(len, sets)], [blake2b(own, digest_size=16).digest() for own in sets], [*map(prefix, sets)]
+        ids = [blake2b(own, digest_size=16).digest() for own in sets]
+        return [*map(len, sets)], ids, [*map(prefix, sets)], [*map(bytes, count_vectors(sets, _SHORT_DIMENSIONS))]
 
-    signature = from_text(sign, "n_shingles bigint, set_id binary, prefix array<bigint>")
+    signature = from_text(sign, "n_shingles bigint, set_id binary, prefix array<bigint>, point binary")
     signed = documents.select(document_key(), signature.alias("signature")).select("key", "signature.*")
     return signed.withColumn("handle", F.xxhash64("set_id"))
 
@@ -143,6 +149,24 @@ def _neighbourhoods(signatures: DataFrame, threshold: Fraction) -> DataFrame:
     return materialize(met.select("leader", "handle").distinct(), "neighbourhoods")
 
 
+def _screened(neighbourhoods: DataFrame, signatures: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
+    """Break neighbourhoods into the parts that their count vectors hold together. Crowded ones pass whole."""
+
+    def screen(rows: Rows) -> Rows:
+        for _, members in groupby(rows, lambda row: row[0]):
+            _, handles, packed = zip(*members)
+            points = np.frombuffer(b"".join(packed), np.int32).reshape(len(packed), -1)
+            for part in _parts(handles, connect(points, range(len(points)), threshold)):
+                yield from ((part[0], handle) for handle in part)
+
+    sizes = neighbourhoods.groupBy("leader").agg((F.count("*") * _SHORT_DIMENSIONS > tile_shingles).alias("crowded"))
+    seats = lookup(neighbourhoods, sizes, "leader")
+    placed = seats.where("NOT crowded").join(signatures.select("handle", "point").distinct(), "handle")
+    gathered = _dealt(placed.select("leader", "handle", "point"), "leader")
+    parts = map_rows(gathered, screen, "leader bigint, handle bigint")
+    return materialize(parts.unionByName(seats.where("crowded").drop("crowded")).distinct(), "screened")
+
+
 def _components(
     documents: DataFrame, worded: DataFrame, neighbourhoods: DataFrame, words: int, threshold: Fraction, tile: int
 ) -> DataFrame:
@@ -194,18 +218,29 @@ def _remaining_tiles(seats: DataFrame, tile_shingles: int) -> DataFrame:
 def _links(cells: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Join the sets of each cell in one tree. Those with the same ``root`` are known to be connected."""
 
-    def join(rows: Rows) -> Iterator[tuple[bytes, bytes]]:
+    def join(rows: Rows) -> Rows:
         for _, cell in groupby(rows, lambda row: row[:2]):
-            _, _, ids, roots, packed = zip(*cell)
+            _, _, roots, packed = zip(*cell)
             numbers = {root: number for number, root in enumerate(roots)}
             shingles = [np.frombuffer(own, np.uint64) for own in packed]
-            for left, right in spanning_links(shingles, [numbers[root] for root in roots], threshold):
-                yield max(ids[left], ids[right]), min(ids[left], ids[right])
+            groups = connect(count_vectors(shingles), [numbers[root] for root in roots], threshold, shingles)
+            yield from ((member, lowest) for lowest, *others in _parts(roots, groups) for member in others)
+
+    filled = cells.join(sets, "set_id").select("leader", "cell", "root", "shingles")
+    return map_rows(_dealt(filled, "leader", "cell"), join, "member binary, root binary").distinct()
+
+
+def _dealt(rows: DataFrame, *group: str) -> DataFrame:
+    """Bring each group's rows together, in all the tasks there are: the work is far more than the bytes suggest."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *group).sortWithinPartitions(*group)
+
 
-    filled = cells.join(sets, "set_id").select("leader", "cell", "set_id", "root", "shingles")
-    dealt = filled.repartition(shuffle_partitions(cells.sparkSession), "leader", "cell")
-    in_order = dealt.sortWithinPartitions("leader", "cell", "set_id")
-    return map_rows(in_order, join, "member binary, root binary").distinct()
+def _parts(names: Sequence, groups: np.ndarray) -> list[list]:
+    """The sorted names of each group that has several."""
+    members = defaultdict(set)
+    for name, group in zip(names, groups.tolist()):
+        members[group].add(name)
+    return [sorted(own) for own in members.values() if len(own) > 1]
 
 
 def _with_roots(sets: DataFrame, components: DataFrame) -> DataFrame:
