@@ -92,7 +92,8 @@ def test_payloads_survive_and_repeats_become_revisits(convert, tmp_path):
     assert len(by_id) == 10 and all(row.intact for row in by_id.values())
     late = next(row for row in by_id.values() if row.target_uri == "http://late.example/")
     assert by_id[late.refers_to].target_uri == "http://early.example/a%20b"
-    assert (late.payload_digest, late.http_head) == (f"sha1:{b32encode(sha1(b'same').digest()).decode()}", HEAD.decode())
+    assert late.payload_digest == "sha1:" + b32encode(sha1(b"same").digest()).decode()
+    assert late.http_head == HEAD.decode()
     for file in (tmp_path / "warc").glob("part-*"):
         content = gzip.decompress(file.read_bytes())
         assert not content or content.startswith(b"WARC/1.1\r\n") and content.endswith(b"\r\n\r\n")

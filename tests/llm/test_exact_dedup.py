@@ -17,7 +17,7 @@ def by_grouping(rows: list[tuple]) -> list[tuple]:
     groups = defaultdict(list)
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
         groups[sha256(re.sub(r"[\x20\x09-\x0D]+", " ", text or "").encode()).hexdigest()].append(doc_id)
-    return [(own, ids[0], len(ids), not place, digest) for digest, ids in groups.items() for place, own in enumerate(ids)]
+    return [(own, ids[0], len(ids), at == 0, digest) for digest, ids in groups.items() for at, own in enumerate(ids)]
 
 
 def test_the_index_agrees_with_a_dictionary_through_growth_and_deletions():

@@ -47,7 +47,8 @@ def test_the_whole_text_counts_and_letterless_texts_are_undetermined(spark, mode
     found = rows_of(frame(spark, rows).select("doc_id", language_of(model)))
     assert len(found) == len(rows) and all(0 <= result["score"] <= 1 for _, result in found)
     languages = {doc_id: result["lang_pred"] for doc_id, result in found}
-    assert [languages[doc_id] for doc_id in (1, 3, -9009, 2, 9001, 9002, 9003)] == ["greek", "greek", "low", *["und"] * 4]
+    assert [languages[doc_id] for doc_id in (1, 3, -9009)] == ["greek", "greek", "low"]
+    assert {languages[doc_id] for doc_id in (2, 9001, 9002, 9003)} == {"und"}
 
 
 def test_training_ignores_partitioning_and_repeats(spark, model):

@@ -40,9 +40,8 @@ def test_the_mix_meets_its_targets_and_does_not_depend_on_partitioning(spark, ma
     sources = ["hot"] * 9 + ["Zed", "é", "é", None, None, None]
     rows = [(number, "word " * (1 + number % 20), None, sources[number % 15]) for number in range(600)]
     documents = frame(spark, rows)
-    mixture, again = (
-        mix_sources(own, rotating_weights, block_words=40, shard_blocks=16) for own in (documents, documents.coalesce(1))
-    )
+    mixture = mix_sources(documents, rotating_weights, block_words=40, shard_blocks=16)
+    again = mix_sources(documents.coalesce(1), rotating_weights, block_words=40, shard_blocks=16)
     usage = {row.doc_id: row for row in mixture.usage().collect()}
     sizes, taken = Counter(), Counter()
     for doc_id, text, _, source in rows:

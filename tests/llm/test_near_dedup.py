@@ -21,7 +21,8 @@ def by_all_pairs(rows: list[tuple], width: int, percent: int) -> list[tuple]:
         if shared and 100 * shared >= percent * (len(sets[left]) + len(sets[right]) - shared):
             groups = [groups[left] if group == groups[right] else group for group in groups]
     ids = [[doc_id for (doc_id, _), other in zip(rows, groups) if other == group] for group in groups]
-    return [(row[0], len(own), min(set(near) - {None}, default=None), len(near)) for row, own, near in zip(rows, sets, ids)]
+    lowest = [min(set(linked) - {None}, default=None) for linked in ids]
+    return list(zip((doc_id for doc_id, _ in rows), map(len, sets), lowest, map(len, ids)))
 
 
 def numbered(first: int, last: int) -> str:
@@ -56,7 +57,7 @@ def test_masses_of_near_copies_and_their_stragglers(spark, many_partitions, tile
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 200)
-    documents = frame(spark, [(None, text), (3, text), (2, edited(text, 1, 0), "x"), (2, edited(text, 1, 0), "x"), (4,)])
+    documents = frame(spark, [(None, text), (3, text), *[(2, edited(text, 1, 0), "x")] * 2, (4,)])
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes
     assert_same_rows(kept.select("doc_id", "lang"), [(2, "x"), (4, None)])

@@ -35,7 +35,8 @@ def test_a_table_shows_the_shape_of_its_feature():
 
 def test_features_are_worked_out_per_text():
     _, features, _ = text_features([b"before", b"Go go go!\nGo go go!\n#12345", b"after"])
-    expected = [26, 20 / 7, 6, 2 / 26, 5 / 26, 0, 2 / 26, 1 / 26, 2 / 26, 4 / 26, 6 / 7, 3 / 7, 2 / 7, 4 / 5, 2 / 3, 2 / 3]
+    of_bytes = [count / 26 for count in (2, 5, 0, 2, 1, 2, 4)]
+    expected = [26, 20 / 7, 6, *of_bytes, 6 / 7, 3 / 7, 2 / 7, 4 / 5, 2 / 3, 2 / 3]
     assert dict(zip(FEATURES, features)) == pytest.approx(dict(zip(FEATURES, expected, strict=True)))
 
 
