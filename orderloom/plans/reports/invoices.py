@@ -42,7 +42,9 @@ def invoice_figures(details: DataFrame) -> DataFrame:
     """
     loose = F.when(F.col("invoice_reference").isNull(), F.concat_ws(" ", "invoice_amount", "invoice_status"))
     return details.groupBy(*ORDER_COLUMNS, "invoice_reference", loose.alias("loose_payment")).agg(
-        *status_counts(), total("invoice_amount").alias("invoice_total"), F.max("invoice_amount").alias("largest_amount")
+        *status_counts(),
+        total("invoice_amount").alias("invoice_total"),
+        F.max("invoice_amount").alias("largest_amount"),
     )
 
 
