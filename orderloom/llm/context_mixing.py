@@ -6,7 +6,7 @@ The design is that of Mahoney, "Adaptive Weighing of Context Models for Lossless
   next bit. The odds are counted over all training texts.
 - A *mixer* adds the predictors' log-odds with weights. A gate picks one of several sets of weights by
   whether a word is under way and whether the longest context was ever seen.
-- An *adaptive map* corrects the result by how confident it is.
+- An *adaptive map* refines the mixed log-odds, by a correction that is interpolated between a few knots.
 
 Mixer and map start afresh in every document and learn from each block of it after predicting that block.
 A score is thus a true probability of the text, and does not depend on what else is scored.
@@ -23,12 +23,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 
 from orderloom.llm.tasks import from_text, tally
-from orderloom.llm.words import GOLDEN, SCRAMBLE
+from orderloom.llm.words import GOLDEN, mix
 
 # For each predictor, the bytes of context and the bits of its hash. A hash names a slot for one half-byte.
 PREDICTORS = {2: 15, 3: 16, 4: 17, 6: 17}
 _FIRST_CELLS = [0, *accumulate(16 << bits for bits in PREDICTORS.values())]
 
+_BOTH = 1 << 32 | 1
+# What a byte adds to the cells of its two halves: each half's value, and for the second a slot offset by the first.
+_HIGH, _LOW = np.divmod(np.arange(256, dtype=np.uint64), np.uint64(16))
+_HALVES = _HIGH | (mix(_HIGH + GOLDEN) << np.uint64(4) | _LOW) << np.uint64(32)
+
 # UTF-8 never has this byte. It stands before a text and ends it.
 _MARK = b"\xff"
 _HISTORY = 8
@@ -37,12 +42,13 @@ _ODDS_SCALE = 12
 _COUNT_BYTES = 1 << 15
 
 _BLOCK_BYTES = 256
-_LANES = 16
-_SCORING_CHUNK_BYTES = 1 << 24
-_MIXER_RATE, _MAP_RATE = 0.0015, 0.007
-_CONFIDENCE_LEVELS = 8
-# One row per gate. In the first two the longest context is new, so the shorter ones get its share.
-_FIRST_WEIGHTS = np.array([[0.25, 0.35, 0.45, 0.0]] * 2 + [[0.1, 0.25, 0.5, 0.2]] * 2, np.float32)
+_LANES = 32
+_SCORING_CHUNK_BYTES = 1 << 23
+_MIXER_RATE, _MAP_RATE = 0.0015, 0.002
+_KNOTS = (1, 2, 4)
+# One row per gate. Where the longest context is new, the shorter ones get its share.
+_FIRST_WEIGHTS = np.array([[0.25, 0.35, 0.45, 0.0], [0.1, 0.25, 0.5, 0.2]] * 2, np.float32)
+_GATES = np.arange(len(_FIRST_WEIGHTS), dtype=np.uint8)[:, None]
 
 
 def fit_predictors(documents: DataFrame) -> Broadcast:
@@ -57,10 +63,11 @@ def fit_predictors(documents: DataFrame) -> Broadcast:
         for start in range(_HISTORY, len(stream), _COUNT_BYTES):
             history, current = _with_history(stream[None, start - _HISTORY : start + _COUNT_BYTES])
             wanted = counted[start : start + _COUNT_BYTES]
-            yield from _cells(history[0, wanted], current[0, wanted])
+            for own, first in zip(_cells(history[0][wanted], current[0][wanted]), _FIRST_CELLS):
+                yield own + np.intp(first)
 
     counts = tally(documents, _FIRST_CELLS[-1], cells)
-    tables = np.concatenate([_log_odds(own) for own in np.split(counts, _FIRST_CELLS[1:-1])])
+    tables = [_log_odds(own) for own in np.split(counts, _FIRST_CELLS[1:-1])]
     return documents.sparkSession.sparkContext.broadcast(tables)
 
 
@@ -81,7 +88,7 @@ def text_probability(predictors: Broadcast) -> Column:
     return from_text(score, "score double, bits_per_byte double", _SCORING_CHUNK_BYTES)
 
 
-def coding_costs(texts: list[bytes], tables: np.ndarray) -> np.ndarray:
+def coding_costs(texts: list[bytes], tables: list[np.ndarray]) -> np.ndarray:
     """Negative natural logarithms of the texts' probabilities. They come longest first, and advance side by side."""
     streams = [_MARK * _HISTORY + text + _MARK for text in texts]
     remaining = np.array([len(text) + 1 for text in texts])
@@ -90,10 +97,12 @@ def coding_costs(texts: list[bytes], tables: np.ndarray) -> np.ndarray:
         remaining = remaining[remaining > 0]
         block = b"".join(stream[start : start + width].ljust(width) for stream in streams[: len(remaining)])
         history, current = _with_history(np.frombuffer(block, np.uint8).reshape(-1, width))
-        found = np.stack([tables.take(cells) for cells in _cells(history, current)], axis=1)
-        in_word = np.repeat(history >= ord("a") << 56, 2, axis=1)
-        gates = in_word + 2 * (found[:, -1] != 0).view(np.uint8)
-        costs[: len(remaining)] += mixer.code(found.view(np.int8), gates, 8 * remaining)
+        odds = np.empty((len(tables), len(remaining), 2 * _BLOCK_BYTES), np.uint32)
+        for table, cells, found in zip(tables, _cells(history, current), odds):
+            table.take(cells, out=found, mode="clip")
+        in_word = ((history >= ord("a") << 56) * np.uint16(0x0202)).view(np.uint8)
+        gates = in_word | (odds[-1] != 0)
+        costs[: len(remaining)] += mixer.code(odds, gates, 8 * remaining)
         remaining = remaining - _BLOCK_BYTES
     return costs
 
@@ -102,34 +111,37 @@ class _Mixer:
     """The gated weights and the adaptive map of several documents, one per lane."""
 
     def __init__(self, lanes: int) -> None:
-        self._weights = np.tile(_FIRST_WEIGHTS / _ODDS_SCALE, (lanes, 1, 1))
-        self._corrections = np.zeros(lanes * _CONFIDENCE_LEVELS, np.float32)
+        self._weights = np.tile(_FIRST_WEIGHTS.T / _ODDS_SCALE, (lanes, 1, 1))
+        self._corrections = np.zeros((len(_KNOTS), lanes), np.float32)
 
     def code(self, odds: np.ndarray, gates: np.ndarray, remaining_bits: np.ndarray) -> np.ndarray:
         """The cost of each lane's next block, from which it then learns.
 
-        ``odds`` has, by lane, predictor and bit, the log-odds of the value that the bit really has. All that
-        is computed from them changes sign with them, so the two values' probabilities always add up to one.
+        ``odds`` has, by predictor, lane and half-byte, the log-odds of the values that its bits really have. All
+        that is computed from them changes sign with them, so a bit's two probabilities always add up to one.
         """
-        lanes, _, bits = odds.shape
-        inputs, weights = odds.astype(np.float32), self._weights[:lanes]
-        per_bit = (gates * np.uint32(0x01010101)).view(np.uint8)
-        is_open = (per_bit[:, None] == np.arange(len(_FIRST_WEIGHTS), dtype=np.uint8)[:, None]).astype(np.float32)
-        mixed = np.einsum("lgb,lgb->lb", weights @ inputs, is_open)
-
-        levels = np.minimum(np.abs(mixed), _CONFIDENCE_LEVELS - 1).astype(np.intp)
-        levels += _CONFIDENCE_LEVELS * np.arange(lanes)[:, None]
-        side = ((mixed > 0).view(np.int8) - (mixed < 0).view(np.int8)).astype(np.float32)
-        against = np.exp(np.minimum(-mixed - side * self._corrections.take(levels), 30))
-        if remaining_bits[-1] < bits:
-            against *= np.arange(bits) < remaining_bits[:, None]
-
-        error = against / (1 + against)
-        is_open *= error[:, None]
-        weights += np.clip(_MIXER_RATE / _ODDS_SCALE * (is_open @ inputs.transpose(0, 2, 1)), -0.1, 0.1) / _ODDS_SCALE
-        pull = np.bincount(levels.ravel(), (side * error).ravel(), len(self._corrections))
-        self._corrections += np.clip(_MAP_RATE * pull, -0.5, 0.5)
-        return np.log1p(against).sum(axis=1)
+        predictors, lanes, halves = odds.shape
+        weights, corrections = self._weights[:lanes], self._corrections[:, :lanes]
+        inputs = np.empty((4, predictors, lanes, halves), np.float32)
+        for bit, own in enumerate(inputs):
+            own[:] = (odds.view(np.int32) << 24 - 8 * bit) >> 24
+        is_open = (gates[:, None] == _GATES).view(np.uint8).astype(np.float32)
+        mixed = np.einsum("lph,bplh->blh", weights @ is_open, inputs)
+
+        ramps = [mixed.clip(-knot, knot) for knot in _KNOTS]
+        for ramp, slope in zip(ramps, corrections):
+            mixed += ramp * slope[:, None]
+        against = np.exp(-mixed.clip(-20, 20))
+        if remaining_bits[-1] < 4 * halves:
+            against *= (4 * np.arange(halves) < remaining_bits[:, None]).astype(np.float32)
+
+        surprise = 1 + against
+        error = against / surprise
+        pull = np.einsum("blh,bplh->lph", error, inputs) @ is_open.transpose(0, 2, 1)
+        weights += (_MIXER_RATE / _ODDS_SCALE * pull).clip(-0.1, 0.1) / _ODDS_SCALE
+        pull = np.array([np.vecdot(error, ramp).sum(axis=0) / knot**2 for ramp, knot in zip(ramps, _KNOTS)])
+        corrections += (_MAP_RATE * pull).clip(-0.1, 0.1)
+        return np.log(surprise.prod(axis=0)).sum(axis=1)
 
 
 def _with_history(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,18 +152,16 @@ def _with_history(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _cells(history: np.ndarray, current: np.ndarray) -> Iterator[np.ndarray]:
     """Per predictor, the cell of each half-byte: its context's slot and, within that, its own value."""
-    history, shape = np.repeat(history, 2, axis=-1), (*current.shape[:-1], -1)
-    values = np.stack([current >> 4, current & 15], axis=-1).reshape(shape).astype(np.uint64)
-    begun = np.stack([np.zeros_like(current), current >> 4 | 16], axis=-1).reshape(shape) * SCRAMBLE
-    for (order, bits), first in zip(PREDICTORS.items(), _FIRST_CELLS):
+    halves = _HALVES.take(current)
+    for order, bits in PREDICTORS.items():
+        # Both cells of a byte are worked out side by side in one 64-bit number.
         cells = history >> np.uint64(64 - 8 * order)
-        cells += begun
         cells *= GOLDEN
         cells >>= np.uint64(64 - bits)
-        cells <<= np.uint64(4)
-        cells += values
-        cells += np.uint64(first)
-        yield cells.view(np.int64)
+        cells *= np.uint64(16 * _BOTH)
+        cells ^= halves
+        cells &= np.uint64(((16 << bits) - 1) * _BOTH)
+        yield cells.view(np.uint32)
 
 
 def _log_odds(counts: np.ndarray) -> np.ndarray:
