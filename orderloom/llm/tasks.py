@@ -10,12 +10,13 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderloom.llm.corpus import whole_text
+from orderloom.session import apply_defaults
 
 T = TypeVar("T")
 Rows = Iterator[tuple]
@@ -24,6 +25,8 @@ Rows = Iterator[tuple]
 CHUNK_BYTES = 1 << 18
 _BATCH_BYTES = 1 << 22
 _VALUE_BYTES = 32
+# By default a batch may hold 64 MB, and the executor and its Python worker each keep several copies of it.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 _SLICE_CELLS = 1 << 15
 _TASKS_PER_SUBTOTAL = 1024
@@ -49,6 +52,7 @@ def row_bytes(row: tuple) -> int:
 
 def map_rows(rows: DataFrame, transform: Callable[[Rows], Iterable[tuple]], columns: str) -> DataFrame:
     """Stream each partition through a function from tuples to tuples of the declared columns."""
+    apply_defaults(rows.sparkSession, _SMALL_BATCHES)
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,6 +66,7 @@ def map_rows(rows: DataFrame, transform: Callable[[Rows], Iterable[tuple]], colu
 
 def from_text(compute: Callable[[list[bytes]], Sequence], fields: str, chunk_bytes: int = CHUNK_BYTES) -> Column:
     """A struct computed from ``text``. The function gets UTF-8 texts and returns one sequence per field."""
+    apply_defaults(SparkSession.active(), _SMALL_BATCHES)
     result = StructType.fromDDL(fields)
     schema = to_arrow_schema(result)
 

@@ -8,15 +8,17 @@ even the commonest word one row per block.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from math import log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.corpus import KEY_TYPE, document_key, settled, whole_text
-from orderloom.llm.tasks import Rows, chunked, map_rows, pack, row_bytes, unpack
+from orderloom.llm.tasks import CHUNK_BYTES, Rows, chunked, map_rows, pack, row_bytes, unpack
 from orderloom.llm.words import split_words
 from orderloom.sources.scratch import materialize
 
@@ -64,13 +66,22 @@ def unigram_scores(documents: DataFrame, learn_from: Column, block_bytes: int =
 
 def _blocks(rows: Rows, block_bytes: int) -> Rows:
     """In a block, a word's *code* is its place in ``words``, and ``counts`` covers the documents to learn from."""
-    for block in chunked(rows, block_bytes, row_bytes):
-        keys, learn, texts = zip(*block)
-        hashes, lengths = zip(*((words.hashes, np.diff(words.offsets)) for words in map(split_words, chunked(texts))))
-        lengths, coded = np.concatenate(lengths), pa.array(np.concatenate(hashes).view(np.int64)).dictionary_encode()
-        codes = coded.indices.to_numpy()
-        counts = np.bincount(codes[np.repeat(learn, lengths)], minlength=len(coded.dictionary))
-        yield list(keys), pack(lengths), pack(codes), sum(learn), coded.dictionary.to_numpy(), counts
+    parts = map(_hashed, chunked(rows, min(block_bytes, CHUNK_BYTES), row_bytes))
+    for block in chunked(parts, block_bytes, lambda part: part[0]):
+        _, keys, learn, hashes, lengths = zip(*block)
+        # Arrow's own allocator would keep the hash table's memory for as long as the worker lives.
+        coded = pc.dictionary_encode(np.concatenate(hashes), memory_pool=pa.system_memory_pool())
+        learn, lengths = np.concatenate(learn), np.concatenate(lengths)
+        words, codes = coded.dictionary, coded.indices.to_numpy()
+        counts = np.bincount(codes[np.repeat(learn, lengths)], minlength=len(words))
+        yield [*chain(*keys)], pack(lengths), pack(codes), learn.sum(), words.to_numpy(), counts
+
+
+def _hashed(rows: list[tuple]) -> tuple:
+    """A few documents' size in bytes, keys, whether to learn from each, word hashes and numbers of words."""
+    keys, learn, texts = zip(*rows)
+    words = split_words(texts)
+    return sum(map(row_bytes, rows)), keys, learn, words.hashes.view(np.int64), np.diff(words.offsets)
 
 
 def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
