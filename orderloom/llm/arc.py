@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
 import zlib
@@ -14,13 +13,16 @@ HEADER_FIELDS = {
     1: ("url", "ip", "date", "content_type", "length"),
     2: ("url", "ip", "date", "content_type", "status", "checksum", "location", "offset", "filename", "length"),
 }
-_SHAPES = {"url": rb".+?", "date": rb"\d{4,17}", "content_type": rb".*?", "length": rb"\d{1,18}"}
+# Old crawlers left spaces in URLs and content types.
+_SPACED = rb"[^ \n]*(?: [^ \n]*)*?"
+_SHAPES = {"url": _SPACED, "date": rb"\d{4,17}", "content_type": _SPACED, "length": rb"\d{1,18}"}
 _HEADERS = {
     version: re.compile(b" ".join(b"(%s)" % _SHAPES.get(name, rb"\S+") for name in names) + rb"\r?\n")
     for version, names in HEADER_FIELDS.items()
 }
 _DESCRIPTION = "filedesc:"
-_MAX_HEADER_BYTES = 1 << 20
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+_BUFFER_BYTES = 1 << 15
 _READ_BYTES = 1 << 24
 
 
@@ -39,7 +41,31 @@ class ArcRecord(NamedTuple):
 def open_archive(content: bytes) -> BinaryIO:
     """A stream over an archive that is plain, or gzipped as a whole or record by record."""
     stream = io.BytesIO(content)
-    return gzip.GzipFile(fileobj=stream) if content.startswith(b"\x1f\x8b") else stream
+    return io.BufferedReader(_GzipMembers(stream), _BUFFER_BYTES) if content.startswith(b"\x1f\x8b") else stream
+
+
+class _GzipMembers(io.RawIOBase):
+    """Consecutive gzip members as one stream. With a member per record, ``gzip.GzipFile`` takes twice as long."""
+
+    def __init__(self, source: BinaryIO) -> None:
+        self._source, self._member = source, zlib.decompressobj(_GZIP_FORMAT)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while True:
+            left_over = self._member.unused_data if self._member.eof else self._member.unconsumed_tail
+            compressed = left_over or self._source.read(_BUFFER_BYTES)
+            if self._member.eof:
+                if not compressed:
+                    return 0
+                self._member = zlib.decompressobj(_GZIP_FORMAT)
+            if data := self._member.decompress(compressed, len(buffer)):
+                buffer[: len(data)] = data
+                return len(data)
+            if not compressed and not self._member.eof:
+                raise EOFError("the archive ends inside a gzip member")
 
 
 def arc_records(content: bytes) -> Iterator[ArcRecord]:
@@ -50,7 +76,7 @@ def arc_records(content: bytes) -> Iterator[ArcRecord]:
     """
     stream, version, stray = open_archive(content), 1, bytearray()
     try:
-        while line := stream.readline(_MAX_HEADER_BYTES):
+        while line := stream.readline():
             fields = _header(line, version)
             if fields is None:
                 stray += line
@@ -62,7 +88,7 @@ def arc_records(content: bytes) -> Iterator[ArcRecord]:
             if record.describes_file:
                 version = 2 if record.block.startswith(b"2 ") else 1
             yield record
-    except (EOFError, gzip.BadGzipFile, zlib.error):
+    except (EOFError, zlib.error):
         yield ArcRecord({}, bytes(stray), truncated=True)
     else:
         if stray.strip():
@@ -71,6 +97,8 @@ def arc_records(content: bytes) -> Iterator[ArcRecord]:
 
 def _header(line: bytes, version: int) -> dict[str, str] | None:
     """A file description precedes the version it declares, so it is tried in both layouts."""
+    if not line.rstrip()[-1:].isdigit():
+        return None
     for layout in (2, 1) if line.startswith(_DESCRIPTION.encode()) else (version,):
         if match := _HEADERS[layout].fullmatch(line):
             return {name: value.decode(errors="replace") for name, value in zip(HEADER_FIELDS[layout], match.groups())}
@@ -83,6 +111,6 @@ def _block(stream: BinaryIO, length: int) -> tuple[bytes, bool]:
     try:
         while len(block) < length and (portion := stream.read1(min(length - len(block), _READ_BYTES))):
             block += portion
-    except EOFError:
+    except (EOFError, zlib.error):
         return bytes(block), True
     return bytes(block), len(block) < length

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import uuid
 from datetime import datetime
+from hashlib import sha1
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,7 +51,7 @@ def convert_archives(
 @settled
 def _revisits(files: DataFrame, min_bytes: int, prefer: Column) -> DataFrame:
     """Per file, the ``number`` of each repeated capture with the original's id, URL and date."""
-    columns = "path string, number bigint, id string, url string, date string, http_head string, payload string"
+    columns = "path string, number bigint, id string, url string, date string, http_head string, payload binary"
     captures = materialize(map_rows(files, lambda rows: _captures(rows, min_bytes), columns), "captures")
     originals = first_per_key(captures, ["payload"], [prefer, "path", "number"]).select("payload", "id", "url", "date")
     repeats = lookup(captures.selectExpr("path", "number", "id AS own", "payload"), originals, "payload")
@@ -64,7 +65,7 @@ def _captures(files: Rows, min_bytes: int) -> Rows:
             head, payload = split_http(record.block)
             if record.fields and head and not record.truncated and len(payload) >= min_bytes:
                 identity = path, number, _record_id(path, number), _uri(record), _date(record)
-                yield *identity, head.decode("latin-1"), digest(payload)
+                yield *identity, head.decode("latin-1"), sha1(payload).digest()
 
 
 def _converted(files: Rows) -> Rows:

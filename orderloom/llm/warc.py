@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.llm.arc import open_archive
 from orderloom.llm.tasks import Rows, map_rows
 
-_GZIP_LEVEL = 2
+_GZIP_LEVEL = 1
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _RECORD_END = b"\r\n\r\n"
 
