@@ -32,7 +32,8 @@ from orderloom.session import shuffle_partitions
 from orderloom.sources.folders import Folder
 from orderloom.sources.scratch import materialize, scratch_path
 
-COLLECTION_PIECES = 2048
+FAMILY_PIECES = 256
+_COLLECTION_PIECES = 2048
 _MIN_ANCHOR_BYTES = 8
 _MAX_WINDOW_BYTES = 2000
 _SPLIT_WAYS = 4
@@ -42,9 +43,7 @@ _POSITION = np.uint64(0xFFFFFFFF)
 _PIECE_FIELDS = ("family", "variant", "start", "length", "lead", "reach", "copies")
 
 
-def remove_repeats(
-    documents: DataFrame, min_bytes: int = 400, collection_pieces: int = COLLECTION_PIECES
-) -> DataFrame:
+def remove_repeats(documents: DataFrame, min_bytes: int = 400, family_pieces: int = FAMILY_PIECES) -> DataFrame:
     """For every row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
     A byte of the UTF-8 text goes if it lies in a string of ``min_bytes`` that also starts anywhere else in
@@ -58,7 +57,7 @@ def remove_repeats(
     if not _MIN_ANCHOR_BYTES <= min_bytes <= _MAX_WINDOW_BYTES:
         raise ValueError(f"min_bytes lies between {_MIN_ANCHOR_BYTES} and {_MAX_WINDOW_BYTES}")
     texts = documents.select(document_key(), F.make_valid_utf8(whole_text()).cast("binary").alias("text"))
-    marked = texts.join(_repeated_spans(texts, min_bytes, collection_pieces), "key", "left")
+    marked = texts.join(_repeated_spans(texts, min_bytes, family_pieces), "key", "left")
     spans = F.coalesce("spans", F.array().cast(marked.schema["spans"].dataType))
     gaps = F.zip_with(
         F.array_prepend(spans["end"], 0),
@@ -74,15 +73,15 @@ def remove_repeats(
 
 
 @settled
-def _repeated_spans(texts: DataFrame, window: int, collection_pieces: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, window: int, family_pieces: int) -> DataFrame:
     """Each ``key`` that loses anything, with its ``spans``."""
     copied, members = _without_copies(_shared_pieces(texts, window))
     members = _with_content(members, texts)
     known, bounded = [copied], []
     for places in _bin_widths(window):
         members = materialize(members, "members")
-        bounded.append(members.where(F.col("members") <= collection_pieces))
-        crowded = members.where(F.col("members") > collection_pieces)
+        bounded.append(members.where(F.col("members") <= family_pieces))
+        crowded = members.where(F.col("members") > family_pieces)
         if crowded.isEmpty():
             break
         copied, members = _without_copies(_split(crowded, window, places))
@@ -92,7 +91,7 @@ def _repeated_spans(texts: DataFrame, window: int, collection_pieces: int) -> Da
         for key, spans in groupby(rows, lambda row: row[:2]):
             yield *key, _merged(row[2:] for row in spans)
 
-    spans = union_all([*known, _search(union_all(bounded), window, collection_pieces)]).distinct()
+    spans = union_all([*known, _search(union_all(bounded), window)]).distinct()
     in_order = spans.repartition("doc_id", "text_hash").sortWithinPartitions("text_hash", "doc_id", "start")
     merged = map_rows(in_order, merge, "doc_id bigint, text_hash bigint, spans array<struct<start: int, end: int>>")
     return merged.select(F.struct("doc_id", "text_hash").alias("key"), "spans")
@@ -100,7 +99,7 @@ def _repeated_spans(texts: DataFrame, window: int, collection_pieces: int) -> Da
 
 def _anchor_bytes(window: int) -> int:
     """Longer anchors make more pieces, and shorter ones put more unrelated pieces in a family."""
-    return max(window // 3, _MIN_ANCHOR_BYTES)
+    return max(window // 2, _MIN_ANCHOR_BYTES)
 
 
 def _shared_pieces(texts: DataFrame, window: int) -> DataFrame:
@@ -201,7 +200,7 @@ def _split(members: DataFrame, window: int, places: int) -> DataFrame:
     return parts.withColumn("variant", F.xxhash64("content"))
 
 
-def _search(members: DataFrame, window: int, collection_pieces: int) -> DataFrame:
+def _search(members: DataFrame, window: int) -> DataFrame:
     """The spans that the suffix arrays find in the pieces without a copy."""
     spark = members.sparkSession
     folder = Folder(spark, scratch_path(spark, "transforms"))
@@ -211,7 +210,7 @@ def _search(members: DataFrame, window: int, collection_pieces: int) -> DataFram
     def search(rows: Rows) -> Rows:
         families = (list(family) for _, family in groupby(rows, lambda row: row[0]))
         with _work_file(location) as source, _work_file(location) as target:
-            for collection in chunked(families, collection_pieces):
+            for collection in chunked(families, _COLLECTION_PIECES):
                 _, contents, copies, doc_ids, text_hashes, origins = zip(*chain.from_iterable(collection))
                 for piece, start, end in _repeated_runs(suffix_array(contents, (source, target)), window):
                     if copies[piece] == 1:

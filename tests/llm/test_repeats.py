@@ -66,7 +66,7 @@ def test_crowded_families_are_split_without_losing_a_repeat(spark, many_partitio
     original, footer = prose(4, 60), prose(5, 5)
     rows = [(number, edited(original, 8, number)) for number in range(40)]
     rows += [(number, prose(number, 9, "ab", 5) + footer + prose(-number, 9, "ab", 5)) for number in range(40, 120)]
-    assert_same_rows(removed(spark, rows, min_bytes=48, collection_pieces=3), by_counting(rows, 48))
+    assert_same_rows(removed(spark, rows, min_bytes=48, family_pieces=3), by_counting(rows, 48))
 
 
 def test_no_documents(spark):
