@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.corpus import document_key, whole_text
+from orderloom.session import settings
 from orderloom.sources.scratch import materialize
 
 # Everything in ASCII but digits and letters.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Up to this many 64-bit values are broadcast to thin the index during its scan.
 BROADCAST_VALUES = 2_000_000
+_COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def words_of_text() -> Column:
@@ -94,7 +96,8 @@ def build_index(documents: DataFrame, broadcast_values: int = BROADCAST_VALUES)
     words = keyed.select("doc_id", "text_hash", F.posexplode_outer("words").alias("position", "word"))
     term = F.when(F.col("word").isNotNull(), term_of(F.col("word"))).alias("term")
     postings = words.select(term, "doc_id", "text_hash", "position")
-    return PositionalIndex(materialize(postings, "postings"), broadcast_values)
+    with settings(documents.sparkSession, _COMPACT_FILES):
+        return PositionalIndex(materialize(postings, "postings"), broadcast_values)
 
 
 def _confirmed(starts: DataFrame, terms: DataFrame, lists: DataFrame, slop: int) -> DataFrame:
