@@ -1,4 +1,4 @@
-"""What all operators assume about a table of documents: a ``doc_id`` and a ``text``.
+"""What all operators assume about a table of documents: an integer ``doc_id`` and a ``text``.
 
 Ids may be null or repeated, so results find their way back to the rows by a *key* of id and text.
 Operators select the columns they read before they add any, so other columns never get in the way.
@@ -31,8 +31,12 @@ def whole_text() -> Column:
 
 def document_key() -> Column:
     """``key``: equal for rows with the same id, null included, and the same text."""
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(whole_text()).alias("text_hash")).alias("key")
+    return key_of(F.col("doc_id"), F.xxhash64(whole_text()))
+
+
+def key_of(doc_id: Column, text_hash: Column) -> Column:
+    """The cast gives a key the type it has when read from a table. Otherwise joining the two costs a shuffle."""
+    return F.struct(doc_id, text_hash).cast(KEY_TYPE).alias("key")
 
 
 def lowest_id_first() -> list[Column]:
