@@ -48,7 +48,7 @@ def near_duplicates(
 
     A document's set holds its distinct runs of ``words`` words, with A-Z in lower case; a shorter text
     is one shingle. Two documents are linked if their Jaccard similarity reaches ``similarity``, and a
-    component is named by the lowest id that its links reach. Shingles are compared by 64-bit hashes.
+    component is named by the lowest id that its links reach. Shingles are compared by length and hash.
 
     A text that is null or has no words is linked to nothing. A null id names a component only if it has
     no other. Repeated rows are copies, and each gets a row. Texts of any length are compared whole.
