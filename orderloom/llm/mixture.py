@@ -19,11 +19,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.corpus import BLANKS, details_hash, whole_row, whole_text
+from orderloom.llm.corpus import BLANKS, details_hash, key_of, whole_row, whole_text
 from orderloom.llm.tasks import Rows, map_rows
 from orderloom.llm.words import mix
 from orderloom.operators.keys import first_per_key
 from orderloom.operators.ordering import Sequences, running_sum
+from orderloom.session import shuffle_partitions
 from orderloom.sources.scratch import materialize
 
 MAX_SOURCES = 100_000
@@ -51,7 +52,8 @@ class Mixture(NamedTuple):
     def documents(self) -> DataFrame:
         """Each copy with all its columns, and ``shard``, ``position`` and ``epoch`` in place of any of those names."""
         rows = first_per_key(_keyed(self.input), ["key"], ["key"])
-        drawn = self.draws.join(rows, "key")
+        # Hashing the shard numbers would give some tasks several shards and others none.
+        drawn = self.draws.join(rows, "key").repartitionById(shuffle_partitions(rows.sparkSession), "shard")
         shuffled = Window.partitionBy("shard").orderBy("chance", "source_number", "offset")
         placed = drawn.withColumn("position", F.row_number().over(shuffled) - 1)
         added = ("shard", "position", "epoch")
@@ -152,7 +154,7 @@ def permuted(numbers: np.ndarray, size: int, key: Sequence[int]) -> np.ndarray:
 def _keyed(documents: DataFrame, *further: Column) -> DataFrame:
     """Each ``row`` with a ``key`` that is equal only for rows that are equal in all columns."""
     row = F.col("row")
-    key = F.struct(row["doc_id"].alias("doc_id"), F.xxhash64(row["text"], details_hash(row)).alias("row_hash"))
+    key = key_of(row["doc_id"], F.xxhash64(row["text"], details_hash(row)))
     return documents.select(whole_row(), *further).withColumn("key", key)
 
 
