@@ -7,7 +7,6 @@ even the commonest word one row per block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import chain
 from math import log10
 
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from orderloom.llm.corpus import KEY_TYPE, document_key, settled, whole_text
 from orderloom.llm.tasks import CHUNK_BYTES, Rows, chunked, map_rows, pack, row_bytes, unpack
 from orderloom.llm.words import split_words
+from orderloom.session import shuffle_partitions
 from orderloom.sources.scratch import materialize
 
 BLOCK_BYTES = 16 << 20
@@ -41,7 +41,8 @@ def unigram_scores(documents: DataFrame, learn_from: Column, block_bytes: int =
     """
     texts = documents.select(document_key(), F.coalesce(learn_from, F.lit(False)), whole_text().cast("binary"))
     packed = map_rows(texts.toDF("key", "learn", "text"), lambda rows: _blocks(rows, block_bytes), _BLOCK)
-    blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()), "blocks")
+    numbered = packed.withColumns({"task": F.spark_partition_id(), "block": F.monotonically_increasing_id()})
+    blocks = materialize(numbered, "blocks")
 
     listed = blocks.select(F.inline(F.arrays_zip("words", "counts")).alias("word", "count"))
     vocabulary = materialize(listed.where("count > 0").groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
@@ -49,11 +50,11 @@ def unigram_scores(documents: DataFrame, learn_from: Column, block_bytes: int =
     ends = blocks.agg(F.sum("learned")).first()[0] or 0
     tokens, distinct_tokens = (words or 0) + ends, distinct_words + (ends > 0)
 
-    wanted = blocks.select("block", F.posexplode("words").alias("code", "word"))
-    counted = wanted.join(vocabulary, "word")
-    known = counted.groupBy("block").agg(F.collect_list(F.struct("code", "count")).alias("known"))
-    supplied = blocks.join(known, "block", "left").select("keys", "lengths", "codes", "known.code", "known.count")
-    sums = supplied.mapInArrow(_sums, f"key {KEY_TYPE}, words bigint, known bigint, logs double").distinct()
+    wanted = blocks.select("task", "block", F.posexplode("words").alias("code", "word"))
+    # Renaming gives the columns new identities, without which Spark cannot tell the two sides apart.
+    known = wanted.join(vocabulary, "word").drop("word").toDF("task", "block", "code", "count")
+    supplied = _by_block(blocks.drop("words", "counts")).cogroup(_by_block(known))
+    sums = supplied.applyInArrow(_sums, f"key {KEY_TYPE}, words bigint, known bigint, logs double").distinct()
     n_tokens = F.col("words") + 1
     return sums.select(
         "key",
@@ -84,15 +85,16 @@ def _hashed(rows: list[tuple]) -> tuple:
     return sum(map(row_bytes, rows)), keys, learn, words.hashes.view(np.int64), np.diff(words.offsets)
 
 
-def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_block(rows: DataFrame) -> GroupedData:
+    """Blocks are few and large, so hashing would deal them unevenly. They go by the task that packed them."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "task").groupBy("task", "block")
+
+
+def _sums(block: pa.Table, known: pa.Table) -> pa.Table:
     """Per document: its words, how many of them are known, and the sum of log10(c + 1) over them."""
-    for batch in batches:
-        for keys, lengths, codes, known_codes, known_counts in zip(*batch.columns):
-            lengths, codes = unpack(lengths.as_py(), np.int64), unpack(codes.as_py(), np.int32)
-            logs = np.zeros(codes.max(initial=0) + 1)
-            if known_codes.is_valid:
-                logs[known_codes.values.to_numpy()] = np.log10(known_counts.values.to_numpy() + 1)
-            document, values = np.repeat(np.arange(len(lengths)), lengths), logs[codes]
-            known = np.bincount(document[values > 0], minlength=len(lengths))
-            sums = np.bincount(document, values, len(lengths)).astype(float)
-            yield pa.record_batch([keys.values, lengths, known, sums], ["key", "words", "known", "logs"])
+    lengths, codes = unpack(block["lengths"][0].as_py(), np.int64), unpack(block["codes"][0].as_py(), np.int32)
+    logs = np.zeros(codes.max(initial=0) + 1)
+    logs[known["code"].to_numpy()] = np.log10(known["count"].to_numpy() + 1)
+    documents = map(logs.take, np.split(codes, np.cumsum(lengths)[:-1]))
+    counts, sums = zip(*((np.count_nonzero(own), own.sum()) for own in documents))
+    return pa.table({"key": block["keys"][0].values, "words": lengths, "known": counts, "logs": sums})
