@@ -159,14 +159,24 @@ def _keyed(documents: DataFrame, *further: Column) -> DataFrame:
 
 
 def _tapes(entries: DataFrame, seed: int) -> DataFrame:
-    """The copies whose middle lies before the target, each with its ``epoch``, ``offset`` and ``block``."""
+    """The copies that end within the target, and of the others the one that best closes the gap, if any helps.
+
+    Each has its ``epoch``, ``offset`` and ``block``.
+    """
     worded = entries.where("size > 0 AND quota > 0").withColumn("place", F.xxhash64("key", F.lit(seed)))
     laid = Sequences.of(worded, ["source_number"], ["place", "entry"]).with_running(end=running_sum(F.col("size"))).rows
     epochs = F.sequence(F.lit(0), (F.ceil(F.col("target") / F.col("source_size")) - 1).cast("int"))
-    copies = laid.withColumn("epoch", F.explode(epochs))
-    copies = copies.withColumn("offset", F.expr("epoch * source_size + end - size"))
+    copies = laid.withColumn("epoch", F.explode(epochs)).withColumn("end", F.expr("epoch * source_size + end"))
+    copies = materialize(copies.withColumn("offset", F.col("end") - F.col("size")), "tapes")
+
+    # One copy of each source lies across its target.
+    cuts = copies.where("offset < target AND end > target").select("source_number", "offset")
+    spare = copies.where("end > target").drop("offset").join(F.broadcast(cuts), "source_number")
+    by_fit = [F.expr("abs(offset + size - target)"), "end"]
+    closing = first_per_key(spare.where("offset + size / 2 < target"), ["source_number"], by_fit)
     block = F.expr("least(floor(offset / target * quota), quota - 1)").alias("block")
-    return copies.where("offset + size / 2 < target").select("entry", "key", "source_number", "epoch", "offset", block)
+    taken = copies.where("end <= target").unionByName(closing)
+    return taken.select("entry", "key", "source_number", "epoch", "offset", block)
 
 
 def _dealt_blocks(spark: SparkSession, quotas: Sequence[int], shard_blocks: int, seed: int) -> DataFrame:

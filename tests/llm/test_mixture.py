@@ -64,6 +64,13 @@ def test_the_mix_meets_its_targets_and_does_not_depend_on_partitioning(spark, ma
     assert len(shards) == 10 and all(len(set(own)) >= 3 for own in shards.values())
 
 
+def test_the_best_fitting_document_closes_the_gap(spark):
+    rows = [(number, "word " * (1 + number // 8), None, str(number % 8)) for number in range(8 * 200)]
+    usage = mix_sources(frame(spark, rows), dict.fromkeys("01234567", 1), budget=0.1).usage()
+    taken = rows_of(usage.groupBy(usage.doc_id % 8).sum("taken"))
+    assert len(taken) == 8 and all(abs(words - 2010) <= 2 for _, words in taken)
+
+
 def test_odd_rows_are_separate_documents(spark):
     mixture = mix_sources(frame(spark, ODD_ROWS), {None: 1}, budget=2)
     sizes = [(doc_id, len(words_of(text))) for doc_id, text in ODD_ROWS]
