@@ -15,7 +15,7 @@ from orderloom.schema import FEED_TYPES, LINES, MONEY, ORDERS, PAYMENTS, QUARANT
 from orderloom.sources.csv_files import parse_feed_lines
 from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Warehouse, Write, append, append_sorted
-from orderloom.streaming.sink import start_job
+from orderloom.streaming.sink import LiveTable, start_job
 
 LANDED_RECORDS = Table.of("landed_records", file_name="string", **FEED_TYPES)
 LANDED_MALFORMED = Table.of("landed_malformed_lines", file_name="string", line_text="string")
@@ -28,7 +28,7 @@ NEW_LINES = Table.of(
     invoice_reference="string",
 )
 HELD_ROWS = Table("held_rows", STAGING.fields, STAGING.key)
-ORDER_SOURCES = Table.of("order_sources", order_ref="string", src_seq="bigint")
+ORDER_SOURCES = LiveTable(Table.of("order_sources", ORDERS.key, order_ref="string", src_seq="bigint"))
 
 MIGRATION_JOB = "migration"
 
@@ -88,7 +88,7 @@ def migrate_continuously(
     Other unfit rows go to the quarantine.
     """
 
-    def writes_of(batch: DataFrame, _: int) -> list[Write]:
+    def writes_of(batch: DataFrame, batch_id: int) -> list[Write]:
         released = materialize(_released(warehouse.read_or_empty(HELD_ROWS), batch, ref_len), "released")
         plan = LoadPlan(materialize(released.unionByName(batch), "batch"), warehouse.stored(), ref_len, corrected)
         rejected = plan.rejected()
@@ -97,7 +97,7 @@ def migrate_continuously(
         unfit = rejected.where(~_awaits_parent()).join(known_faults, known_faults.columns, "left_anti")
         return [
             append(SUPPLIERS, plan.new_rows(SUPPLIERS)),
-            *_order_writes(warehouse, plan, released),
+            *_order_writes(warehouse, plan, released, batch_id),
             append(LINES, plan.new_rows(LINES)),
             append(PAYMENTS, plan.new_rows(PAYMENTS)),
             append(QUARANTINE, unfit.withColumn("delivery", F.lit(MIGRATION_JOB))),
@@ -124,7 +124,7 @@ def _awaits_parent() -> Column:
     return (reason == UNKNOWN_ORDER) | ((reason == UNKNOWN_SUPPLIER) & loadable_name.eqNullSafe(True))
 
 
-def _order_writes(warehouse: Warehouse, plan: LoadPlan, released: DataFrame) -> list[Write]:
+def _order_writes(warehouse: Warehouse, plan: LoadPlan, released: DataFrame, batch_id: int) -> list[Write]:
     """Add the batch's orders, and revise those that a released header should have added.
 
     While a header waits for its supplier, a later header of the same order may be loaded. One big load
@@ -134,10 +134,10 @@ def _order_writes(warehouse: Warehouse, plan: LoadPlan, released: DataFrame) ->
     write = append(ORDERS, orders)
     held_headers = released.where(is_header(plan.ref_len))
     if not held_headers.join(plan.new_rows(SUPPLIERS), list(SUPPLIERS.key), "left_semi").isEmpty():
-        sources = warehouse.read(ORDER_SOURCES).groupBy("order_ref").agg(F.min("src_seq").alias("source_seq"))
+        sources = ORDER_SOURCES.read(warehouse, held_headers.select("order_ref")).toDF("order_ref", "source_seq")
         earliest = first_per_key(plan.headers.where(is_fit()).select(*orders.columns), ORDERS.key)
         earlier = earliest.join(sources, "order_ref").where("src_seq < source_seq").drop("source_seq")
         revised = materialize(earlier, "revised-orders")
         orders = orders.unionByName(revised)
         write = warehouse.exchange(ORDERS, revised.select("order_ref"), orders)
-    return [write, append(ORDER_SOURCES, orders)]
+    return [write, ORDER_SOURCES.update(warehouse, orders, batch_id)]

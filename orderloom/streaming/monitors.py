@@ -11,14 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.amounts import has_slip, parse_amount, repair_slip
 from orderloom.functions.dates import parse_day_first
 from orderloom.functions.refs import is_header, is_invoiced, is_line, parent_ref
-from orderloom.operators.keys import key_ranges, last_per_key, lookup, with_keys_in
+from orderloom.operators.keys import last_per_key, lookup
 from orderloom.operators.proximity import nearby_events
 from orderloom.plans.migration.feed import keyed_lines
 from orderloom.plans.reports.invoices import action, status_counts
 from orderloom.schema import LINES, MONEY, REF_LEN, Table
 from orderloom.session import settings, shuffle_partitions
 from orderloom.sources.scratch import materialize
-from orderloom.sources.warehouse import Warehouse, Write, append_sorted
+from orderloom.sources.warehouse import Warehouse, Write
 from orderloom.streaming.sink import LiveTable, start_job
 
 _INVOICE_KEY = ("order_parent_ref", "invoice_reference")
@@ -37,9 +37,12 @@ HOURLY_QUALITY = LiveTable(
         bad_dates="bigint",
     )
 )
-SENT_HEADERS = Table.of("sent_headers", src_seq="bigint", order_parent_ref="string", sent_at="timestamp_ntz")
+SENT_HEADERS = LiveTable(
+    Table.of("sent_headers", ("src_seq",), src_seq="bigint", order_parent_ref="string", sent_at="timestamp_ntz"),
+    sorted_by="order_parent_ref",
+)
 LINE_MATCHES = LiveTable(
-    Table.of("line_matches", ("src_seq",), **SENT_HEADERS.types, header_seq="bigint", header_count="bigint"),
+    Table.of("line_matches", ("src_seq",), **SENT_HEADERS.table.types, header_seq="bigint", header_count="bigint"),
     sorted_by="order_parent_ref",
 )
 INVOICE_ENTRIES = LiveTable(
@@ -112,21 +115,19 @@ def match_lines_to_headers(
     )
 
     def writes_of(batch: DataFrame, batch_id: int) -> list[Write]:
-        new_lines, new_headers = (SENT_HEADERS.conform(batch.where(kind)) for kind in ("is_line", "NOT is_line"))
+        new_lines, new_headers = (SENT_HEADERS.table.conform(batch.where(kind)) for kind in ("is_line", "NOT is_line"))
         spans = new_headers.groupBy("order_parent_ref").agg(
             F.min("sent_at").alias("first"), F.max("sent_at").alias("last")
         )
         known_lines = lookup(LINE_MATCHES.read(warehouse, spans.select("order_parent_ref")), spans, "order_parent_ref")
         reopened = known_lines.where(F.col("sent_at").between(F.col("first") - reach, F.col("last") + reach))
-        lines = SENT_HEADERS.conform(reopened).unionByName(new_lines)
-        nearby = key_ranges("order_parent_ref", batch.select("order_parent_ref"))
-        known_headers = with_keys_in(warehouse.read_or_empty(SENT_HEADERS).where(nearby), batch, ["order_parent_ref"])
-        headers = known_headers.unionByName(new_headers)
+        lines = SENT_HEADERS.table.conform(reopened).unionByName(new_lines)
+        headers = SENT_HEADERS.read(warehouse, batch.select("order_parent_ref")).unionByName(new_headers)
 
         as_event = ("src_seq AS id", "order_parent_ref AS key", "sent_at AS time")
         matches = nearby_events(lines.selectExpr(*as_event), headers.selectExpr(*as_event), reach)
         return [
-            append_sorted(SENT_HEADERS, new_headers, "order_parent_ref"),
+            SENT_HEADERS.update(warehouse, new_headers, batch_id),
             LINE_MATCHES.update(warehouse, matches.toDF(*LINE_MATCHES.table.columns), batch_id),
         ]
 

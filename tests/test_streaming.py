@@ -1,5 +1,6 @@
 """What the streaming jobs do at the edges of batches, and when they are stopped at the worst moment."""
 
+from dataclasses import replace
 from datetime import datetime
 from itertools import count
 
@@ -67,6 +68,7 @@ def test_rows_wait_for_their_parents_and_the_earliest_header_wins(warehouse, lan
         warehouse.read(PAYMENTS).select("order_line_id", "invoice_reference"), [(1, "INV_1"), (2, "INV_1")]
     )
     assert warehouse.read(loading.HELD_ROWS).isEmpty()
+    assert_same_rows(loading.ORDER_SOURCES.read(warehouse), [(ref(1), 2), (ref(2), 6)])
     assert rows_of(warehouse.read(QUARANTINE).select("src_seq", "target_table")) == [(2, "suppliers")]
 
 
@@ -158,6 +160,15 @@ def test_compaction_drops_outdated_rows_only(spark, warehouse):
     assert_same_rows(live.read(warehouse), [("a", 2), (None, 3), ("b", 4)])
 
 
+def test_remembered_headers_are_compacted_and_still_found(warehouse, land, monkeypatch):
+    monkeypatch.setattr(monitors, "SENT_HEADERS", replace(monitors.SENT_HEADERS, compact_every=2))
+    sent = {"sent_at": datetime(2023, 1, 5, 9)}
+    for row in (header(1, 1, **sent), header(2, 1, **sent), line(3, 1, **sent)):
+        monitors.match_lines_to_headers(land(row), warehouse).awaitTermination()
+    assert len(warehouse.folder.children("sent_headers")) == 2
+    assert rows_of(monitors.LINE_MATCHES.read(warehouse).select("src_seq", "header_count")) == [(3, 2)]
+
+
 def test_held_rows_are_left_alone_until_their_parent_is_named(warehouse, land, monkeypatch):
     loading.migrate_continuously(land(line(1, 1), line(2, 2)), warehouse.create_tables()).awaitTermination()
     judged = []
