@@ -7,8 +7,8 @@ sets are first dealt into overlapping *neighbourhoods* such that every similar p
 2. The sets that share a prefix shingle join the neighbourhood of the lowest among them.
 3. A first tree, over short count vectors, dismisses the members that can be similar to no other. Only
    the rest have their shingles sent to a second tree, where the surviving pairs are verified.
-4. A neighbourhood too large for a task is cut into tiles. Adjacent tiles are joined first, which connects
-   a mass of near copies in linear time. Only what is left outside that mass meets the remaining tiles.
+4. A large neighbourhood is cut into tiles. Adjacent tiles are joined first, which connects a mass of
+   near copies in linear time. Only what is left outside that mass meets the remaining tiles.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ from orderloom.sources.scratch import materialize
 TILE_SHINGLES = 500_000
 # What a set weighs in a tile besides its shingles. It bounds the number of sets in a tile.
 _SET_WEIGHT = 256
+# A neighbourhood that would fit in one task is still shared among several: up to so many tiles of so many sets.
+_SHARED_TILES, _SHARED_TILE_SETS = 16, 128
 _SHORT_DIMENSIONS = 128
 _SKETCH_CELLS = 1 << 21
 _LENGTH_BITS = 6
@@ -159,7 +161,8 @@ def _screened(neighbourhoods: DataFrame, signatures: DataFrame, threshold: Fract
             for part in _parts(handles, connect(points, range(len(points)), threshold)):
                 yield from ((part[0], handle) for handle in part)
 
-    sizes = neighbourhoods.groupBy("leader").agg((F.count("*") * _SHORT_DIMENSIONS > tile_shingles).alias("crowded"))
+    most = min(2 * _SHARED_TILE_SETS, tile_shingles // _SHORT_DIMENSIONS)
+    sizes = neighbourhoods.groupBy("leader").agg((F.count("*") > most).alias("crowded"))
     seats = lookup(neighbourhoods, sizes, "leader")
     placed = seats.where("NOT crowded").join(signatures.select("handle", "point").distinct(), "handle")
     gathered = _dealt(placed.select("leader", "handle", "point"), "leader")
@@ -188,7 +191,9 @@ def _components(
 
 
 def _tiles(tile_shingles: int) -> Column:
-    return F.ceil(F.sum("weight") / tile_shingles).alias("tiles")
+    """As many as memory requires or sharing the work suggests. A set may be sent once to each, so the latter are few."""
+    shared = F.least(F.ceil(F.count("*") / _SHARED_TILE_SETS), F.lit(_SHARED_TILES))
+    return F.greatest(F.ceil(F.sum("weight") / tile_shingles), shared).alias("tiles")
 
 
 def _adjacent_tiles(seats: DataFrame) -> DataFrame:

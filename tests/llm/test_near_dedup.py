@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from orderloom.llm import near_dedup
 from orderloom.llm.count_tree import CountTree, count_vectors
 from orderloom.llm.near_dedup import drop_near_duplicates, near_duplicates, shingle_sets
 from tests.llm.support import LONG_TEXT, ODD_ROWS, edited, frame, prose, words_of
@@ -17,7 +18,7 @@ def by_all_pairs(rows: list[tuple], width: int, percent: int) -> list[tuple]:
     sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for own in texts]
     groups = list(range(len(rows)))
     for left, right in combinations(range(len(rows)), 2):
-        shared = len(sets[left] & sets[right])
+        shared = groups[left] != groups[right] and len(sets[left] & sets[right])
         if shared and 100 * shared >= percent * (len(sets[left]) + len(sets[right]) - shared):
             groups = [groups[left] if group == groups[right] else group for group in groups]
     ids = [[doc_id for (doc_id, _), other in zip(rows, groups) if other == group] for group in groups]
@@ -55,6 +56,19 @@ def test_masses_of_near_copies_and_their_stragglers(spark, many_partitions, tile
     assert_same_rows(near_duplicates(frame(spark, rows), tile_shingles=tile_shingles), expected)
 
 
+def test_a_group_that_would_fit_in_one_task_is_shared_among_several(spark, monkeypatch):
+    original, links, cell_sizes = prose(1, 150), near_dedup._links, []
+
+    def measured(cells, *arguments):
+        cell_sizes.extend(size for _, _, size in cells.groupBy("leader", "cell").count().collect())
+        return links(cells, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_links", measured)
+    rows = [(number, edited(original, 1 if number % 20 else 3, number)) for number in range(1500)]
+    assert_same_rows(near_duplicates(frame(spark, rows)), by_all_pairs(rows, 5, 80))
+    assert max(cell_sizes) < 320
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 200)
     documents = frame(spark, [(None, text), (3, text), *[(2, edited(text, 1, 0), "x")] * 2, (4,)])
