@@ -8,6 +8,7 @@ Similarity Search", 2020).
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from typing import NamedTuple
@@ -17,6 +18,9 @@ import numpy as np
 _LEAF_POINTS = 16
 _FANOUT = 4
 _MIN_DIMENSIONS, _MAX_DIMENSIONS = 16, 1024
+_MIN_SHORT_DIMENSIONS, _MAX_SHORT_DIMENSIONS = 128, 1 << 14
+# With this many tokens in a group, the bound gives unrelated sets a similarity of about two thirds.
+_SHORT_GROUP_TOKENS = 8
 
 
 class Box(NamedTuple):
@@ -76,6 +80,36 @@ def count_vectors(sets: Sequence[np.ndarray], dimensions: int | None = None) ->
     return np.array([np.bincount(own, minlength=dimensions) for own in groups], np.int32)
 
 
+def short_vector(tokens: np.ndarray) -> np.ndarray:
+    """A point far smaller than its set. It grows with the set, because all large sets look alike in few groups."""
+    dimensions = 1 << (len(tokens) // _SHORT_GROUP_TOKENS).bit_length()
+    return count_vectors([tokens], min(max(dimensions, _MIN_SHORT_DIMENSIONS), _MAX_SHORT_DIMENSIONS))[0]
+
+
+def possible_parts(points: Sequence[np.ndarray], threshold: Fraction) -> Iterator[list[int]]:
+    """The numbers of the short vectors that the bound holds together, in parts of two or more.
+
+    Vectors are folded to the length of the shortest. A part whose vectors are all longer gets a closer look.
+    """
+    pending = [(list(range(len(points))), 0)]
+    while pending:
+        members, tried = pending.pop()
+        dimensions = min(len(points[member]) for member in members)
+        if dimensions == tried:
+            yield members
+            continue
+        folded = np.array([points[member].reshape(-1, dimensions).sum(axis=0) for member in members], np.int32)
+        pending += [(part, dimensions) for part in parts_of(members, connect(folded, members, threshold))]
+
+
+def parts_of(names: Sequence, groups: np.ndarray) -> list[list]:
+    """The sorted names of each group that has several."""
+    members = defaultdict(set)
+    for name, group in zip(names, groups.tolist()):
+        members[group].add(name)
+    return [sorted(own) for own in members.values() if len(own) > 1]
+
+
 def connect(
     points: np.ndarray, groups: Sequence[int], threshold: Fraction, sets: Sequence[np.ndarray] | None = None
 ) -> np.ndarray:

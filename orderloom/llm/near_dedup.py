@@ -13,8 +13,6 @@ sets are first dealt into overlapping *neighbourhoods* such that every similar p
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
 from fractions import Fraction
 from hashlib import blake2b
 from itertools import groupby, pairwise
@@ -25,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.corpus import document_key, keep_documents, lowest_id_first, settled
-from orderloom.llm.count_tree import connect, count_vectors
+from orderloom.llm.count_tree import connect, count_vectors, parts_of, possible_parts, short_vector
 from orderloom.llm.tasks import Rows, from_text, map_rows, tally
 from orderloom.llm.words import distinct, run_hashes, split_words
 from orderloom.operators.components import connected_components
@@ -38,7 +36,6 @@ TILE_SHINGLES = 500_000
 _SET_WEIGHT = 256
 # A neighbourhood that would fit in one task is still shared among several: up to so many tiles of so many sets.
 _SHARED_TILES, _SHARED_TILE_SETS = 16, 128
-_SHORT_DIMENSIONS = 128
 _SKETCH_CELLS = 1 << 21
 _LENGTH_BITS = 6
 
@@ -119,7 +116,7 @@ def _signatures(documents: DataFrame, words: int, threshold: Fraction) -> DataFr
     def sign(texts: list[bytes]) -> tuple[list, ...]:
         sets = shingle_sets(texts, words)
         ids = [blake2b(own, digest_size=16).digest() for own in sets]
-        return [*map(len, sets)], ids, [*map(prefix, sets)], [*map(bytes, count_vectors(sets, _SHORT_DIMENSIONS))]
+        return [*map(len, sets)], ids, [*map(prefix, sets)], [short_vector(own).tobytes() for own in sets]
 
     signature = from_text(sign, "n_shingles bigint, set_id binary, prefix array<bigint>, point binary")
     signed = documents.select(document_key(), signature.alias("signature")).select("key", "signature.*")
@@ -157,11 +154,11 @@ def _screened(neighbourhoods: DataFrame, signatures: DataFrame, threshold: Fract
     def screen(rows: Rows) -> Rows:
         for _, members in groupby(rows, lambda row: row[0]):
             _, handles, packed = zip(*members)
-            points = np.frombuffer(b"".join(packed), np.int32).reshape(len(packed), -1)
-            for part in _parts(handles, connect(points, range(len(points)), threshold)):
-                yield from ((part[0], handle) for handle in part)
+            for part in possible_parts([np.frombuffer(own, np.int32) for own in packed], threshold):
+                leader = min(handles[member] for member in part)
+                yield from ((leader, handles[member]) for member in part)
 
-    most = min(2 * _SHARED_TILE_SETS, tile_shingles // _SHORT_DIMENSIONS)
+    most = 2 * min(_SHARED_TILE_SETS, tile_shingles // _SET_WEIGHT)
     sizes = neighbourhoods.groupBy("leader").agg((F.count("*") > most).alias("crowded"))
     seats = lookup(neighbourhoods, sizes, "leader")
     placed = seats.where("NOT crowded").join(signatures.select("handle", "point").distinct(), "handle")
@@ -229,7 +226,7 @@ def _links(cells: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
             numbers = {root: number for number, root in enumerate(roots)}
             shingles = [np.frombuffer(own, np.uint64) for own in packed]
             groups = connect(count_vectors(shingles), [numbers[root] for root in roots], threshold, shingles)
-            yield from ((member, lowest) for lowest, *others in _parts(roots, groups) for member in others)
+            yield from ((member, lowest) for lowest, *others in parts_of(roots, groups) for member in others)
 
     filled = cells.join(sets, "set_id").select("leader", "cell", "root", "shingles")
     return map_rows(_dealt(filled, "leader", "cell"), join, "member binary, root binary").distinct()
@@ -240,14 +237,6 @@ def _dealt(rows: DataFrame, *group: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *group).sortWithinPartitions(*group)
 
 
-def _parts(names: Sequence, groups: np.ndarray) -> list[list]:
-    """The sorted names of each group that has several."""
-    members = defaultdict(set)
-    for name, group in zip(names, groups.tolist()):
-        members[group].add(name)
-    return [sorted(own) for own in members.values() if len(own) > 1]
-
-
 def _with_roots(sets: DataFrame, components: DataFrame) -> DataFrame:
     found = sets.join(components.withColumnRenamed("member", "set_id"), "set_id", "left")
     return found.withColumn("root", F.coalesce("root", "set_id"))

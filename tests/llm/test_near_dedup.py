@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from orderloom.llm import near_dedup
-from orderloom.llm.count_tree import CountTree, count_vectors
+from orderloom.llm.count_tree import CountTree, count_vectors, possible_parts, short_vector
 from orderloom.llm.near_dedup import drop_near_duplicates, near_duplicates, shingle_sets
 from tests.llm.support import LONG_TEXT, ODD_ROWS, edited, frame, prose, words_of
 from tests.support import assert_same_rows
@@ -86,5 +86,13 @@ def test_the_tree_keeps_probes_away_from_distant_leaves():
     assert list(tree.in_reach(0, np.arange(128), Fraction(9, 10))) == [0]
 
 
+def test_short_vectors_part_unrelated_long_texts_and_keep_similar_ones_of_any_length():
+    similar = [numbered(0, 2040), numbered(0, 2100), LONG_TEXT, edited(LONG_TEXT, 500, 1)]
+    unrelated = [prose(seed, 9000 + seed) for seed in range(1, 13)]
+    points = [short_vector(own) for own in shingle_sets([text.encode() for text in [*similar, *unrelated, "a"]], 5)]
+    assert len(points[0]) < len(points[1])
+    assert sorted(possible_parts(points, Fraction(4, 5))) == [[0, 1], [2, 3]]
+
+
 def test_no_documents(spark):
     assert near_duplicates(frame(spark, [])).isEmpty()
