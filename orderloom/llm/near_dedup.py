@@ -233,8 +233,13 @@ def _links(cells: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _dealt(rows: DataFrame, *group: str) -> DataFrame:
-    """Bring each group's rows together, in all the tasks there are: the work is far more than the bytes suggest."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *group).sortWithinPartitions(*group)
+    """Bring each group's rows together, in all the tasks there are: the work is far more than the bytes suggest.
+
+    A leader is a hash already. Its cells go to consecutive tasks, where hashing would give some task several.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    task = sum(F.pmod(name, F.lit(tasks)) for name in group) % tasks
+    return rows.repartitionById(tasks, task.cast("int")).sortWithinPartitions(*group)
 
 
 def _with_roots(sets: DataFrame, components: DataFrame) -> DataFrame:
