@@ -13,7 +13,7 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from orderloom.llm.corpus import KEY_TYPE, document_key, settled, whole_text
