@@ -159,12 +159,12 @@ def _screened(neighbourhoods: DataFrame, signatures: DataFrame, threshold: Fract
                 yield from ((leader, handles[member]) for member in part)
 
     most = 2 * min(_SHARED_TILE_SETS, tile_shingles // _SET_WEIGHT)
-    sizes = neighbourhoods.groupBy("leader").agg((F.count("*") > most).alias("crowded"))
-    seats = lookup(neighbourhoods, sizes, "leader")
-    placed = seats.where("NOT crowded").join(signatures.select("handle", "point").distinct(), "handle")
+    crowds = materialize(neighbourhoods.groupBy("leader").count().where(F.col("count") > most), "crowds")
+    crowded, sparse = (neighbourhoods.join(crowds, "leader", how) for how in ("left_semi", "left_anti"))
+    placed = sparse.join(signatures.select("handle", "point").distinct(), "handle")
     gathered = _dealt(placed.select("leader", "handle", "point"), "leader")
     parts = map_rows(gathered, screen, "leader bigint, handle bigint")
-    return materialize(parts.unionByName(seats.where("crowded").drop("crowded")).distinct(), "screened")
+    return materialize(parts.unionByName(crowded).distinct(), "screened")
 
 
 def _components(
