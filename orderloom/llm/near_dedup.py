@@ -188,7 +188,7 @@ def _components(
 
 
 def _tiles(tile_shingles: int) -> Column:
-    """As many as memory requires or sharing the work suggests. A set may be sent once to each, so the latter are few."""
+    """As many as memory requires, or a few to share the work. Only a few, as a set may be sent once to each."""
     shared = F.least(F.ceil(F.count("*") / _SHARED_TILE_SETS), F.lit(_SHARED_TILES))
     return F.greatest(F.ceil(F.sum("weight") / tile_shingles), shared).alias("tiles")
 
