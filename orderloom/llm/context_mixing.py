@@ -1,109 +1,97 @@
-"""A bit-level language model that mixes hashed-context predictors online.
+"""A bit-level language model that mixes context predictors online.
 
 The design is that of Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression", 2005:
 
-- Each *predictor* hashes the last few bytes, and the bits of the current byte so far, to the odds of the
-  next bit. The odds are counted over all training texts.
+- Each *predictor* maps the last few bytes, and the bits of the current byte so far, to the odds of the
+  next bit. The odds are counted over all training texts, for each context apart.
 - A *mixer* adds the predictors' log-odds with weights. A gate picks one of several sets of weights by
   whether a word is under way and whether the longest context was ever seen.
 - An *adaptive map* refines the mixed log-odds, by a correction that is interpolated between a few knots.
 
-Mixer and map start afresh in every document and learn from each block of it after predicting that block.
+Mixer and map start afresh in every document and learn from each *step* of it after predicting that step.
 A score is thus a true probability of the text, and does not depend on what else is scored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Callable
 from math import log
 
 import numpy as np
-from pyspark import Broadcast
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-
-from orderloom.llm.tasks import from_text, tally
-from orderloom.llm.words import GOLDEN, mix
-
-# For each predictor, the bytes of context and the bits of its hash. A hash names a slot for one half-byte.
-PREDICTORS = {2: 15, 3: 16, 4: 17, 6: 17}
-_FIRST_CELLS = [0, *accumulate(16 << bits for bits in PREDICTORS.values())]
-
-_BOTH = 1 << 32 | 1
-# What a byte adds to the cells of its two halves: each half's value, and for the second a slot offset by the first.
-_HIGH, _LOW = np.divmod(np.arange(256, dtype=np.uint64), np.uint64(16))
-_HALVES = _HIGH | (mix(_HIGH + GOLDEN) << np.uint64(4) | _LOW) << np.uint64(32)
-
-# UTF-8 never has this byte. It stands before a text and ends it.
-_MARK = b"\xff"
-_HISTORY = 8
-_PRIOR_COUNT = 0.3
-_ODDS_SCALE = 12
-_COUNT_BYTES = 1 << 15
-
-_BLOCK_BYTES = 256
+from pyspark.sql import functions as F
+
+from orderloom.llm.contexts import (
+    HISTORY,
+    LISTED,
+    ODDS_SCALE,
+    Places,
+    added,
+    count_grams,
+    grams_of,
+    map_with_odds,
+    marked,
+    stored_blocks,
+)
+from orderloom.llm.corpus import KEY_TYPE, document_key, settled, whole_text
+from orderloom.llm.tasks import Rows, chunked, map_rows, pack, row_bytes, unpack
+from orderloom.operators.keys import first_per_key
+
+# A block of documents ends once it has so many bytes or, if its texts are very varied, so many distinct grams.
+BLOCK_BYTES = 32 << 20
+_BLOCK_GRAMS = 5 << 19
+_PART_BYTES = 3 << 20
+_BLOCK = f"keys array<{KEY_TYPE}>, lengths binary, texts array<binary>, {LISTED}"
+
+_STEP_BYTES = 256
 _LANES = 32
-_SCORING_CHUNK_BYTES = 1 << 23
 _MIXER_RATE, _MAP_RATE = 0.0015, 0.002
 _KNOTS = (1, 2, 4)
 # One row per gate. Where the longest context is new, the shorter ones get its share.
 _FIRST_WEIGHTS = np.array([[0.25, 0.35, 0.45, 0.0], [0.1, 0.25, 0.5, 0.2]] * 2, np.float32)
 _GATES = np.arange(len(_FIRST_WEIGHTS), dtype=np.uint8)[:, None]
 
+Predictors = Callable[[np.ndarray], np.ndarray]
 
-def fit_predictors(documents: DataFrame) -> Broadcast:
-    """Count the contexts of every ``text``, with A-Z in lower case, into tables of a fixed 23 MB.
 
-    Null text is empty, and repeated rows count each time. With no rows, all bits have even odds.
-    """
+@settled
+def text_probabilities(documents: DataFrame, learn_from: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """For each distinct ``key``: ``score``, the log10 probability of the whole text and its end, and ``bits_per_byte``.
 
-    def cells(texts: list[bytes]) -> Iterator[np.ndarray]:
-        stream = np.frombuffer(b"".join(_MARK * _HISTORY + text + _MARK for text in texts).lower(), np.uint8)
-        counted = np.repeat([False, True] * len(texts), [size for text in texts for size in (_HISTORY, len(text) + 1)])
-        for start in range(_HISTORY, len(stream), _COUNT_BYTES):
-            history, current = _with_history(stream[None, start - _HISTORY : start + _COUNT_BYTES])
-            wanted = counted[start : start + _COUNT_BYTES]
-            for own, first in zip(_cells(history[0][wanted], current[0][wanted]), _FIRST_CELLS):
-                yield own + np.intp(first)
-
-    counts = tally(documents, _FIRST_CELLS[-1], cells)
-    tables = [_log_odds(own) for own in np.split(counts, _FIRST_CELLS[1:-1])]
-    return documents.sparkSession.sparkContext.broadcast(tables)
-
-
-def text_probability(predictors: Broadcast) -> Column:
-    """A struct of ``score``, the log10 probability of the whole of ``text`` and its end, and ``bits_per_byte``.
+    The model is learned from the rows that meet ``learn_from``, with A-Z in lower case. Repeated rows count
+    each time. With nothing to learn from, all bits have even odds.
 
     The end counts as a byte, so a null or empty text has a score too. Equal texts get equal scores.
     """
+    blocks = _document_blocks(documents, learn_from, block_bytes)
+    scores = map_with_odds(blocks, _scores, f"key {KEY_TYPE}, score double, bits_per_byte double")
+    return first_per_key(scores, ["key"], ["score"])
+
+
+def predictors_of(grams: np.ndarray, odds: np.ndarray) -> Predictors:
+    """A function from rows of these grams to their odds by predictor, row and half-byte."""
+    places = Places(grams)
 
-    def score(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        lengths, costs = np.array([len(text) + 1 for text in texts]), np.zeros(len(texts))
-        longest_first = np.argsort(-lengths)
-        for start in range(0, len(texts), _LANES):
-            lanes = longest_first[start : start + _LANES]
-            costs[lanes] = coding_costs([texts[lane].lower() for lane in lanes], predictors.value)
-        return -costs / log(10), costs / log(2) / lengths
+    def predict(rows: np.ndarray) -> np.ndarray:
+        found = odds.take(places.of(rows.ravel()), axis=0)
+        return found.T.copy().reshape(-1, *rows.shape).view(np.uint32)
 
-    return from_text(score, "score double, bits_per_byte double", _SCORING_CHUNK_BYTES)
+    return predict
 
 
-def coding_costs(texts: list[bytes], tables: list[np.ndarray]) -> np.ndarray:
+def coding_costs(texts: list[bytes], predictors: Predictors) -> np.ndarray:
     """Negative natural logarithms of the texts' probabilities. They come longest first, and advance side by side."""
-    streams = [_MARK * _HISTORY + text + _MARK for text in texts]
+    streams = list(map(marked, texts))
     remaining = np.array([len(text) + 1 for text in texts])
-    mixer, costs, width = _Mixer(len(texts)), np.zeros(len(texts)), _HISTORY + _BLOCK_BYTES
-    for start in range(0, remaining[0], _BLOCK_BYTES):
+    mixer, costs, width = _Mixer(len(texts)), np.zeros(len(texts)), HISTORY + _STEP_BYTES
+    for start in range(0, remaining[0], _STEP_BYTES):
         remaining = remaining[remaining > 0]
-        block = b"".join(stream[start : start + width].ljust(width) for stream in streams[: len(remaining)])
-        history, current = _with_history(np.frombuffer(block, np.uint8).reshape(-1, width))
-        odds = np.empty((len(tables), len(remaining), 2 * _BLOCK_BYTES), np.uint32)
-        for table, cells, found in zip(tables, _cells(history, current), odds):
-            table.take(cells, out=found, mode="clip")
-        in_word = ((history >= ord("a") << 56) * np.uint16(0x0202)).view(np.uint8)
-        gates = in_word | (odds[-1] != 0)
-        costs[: len(remaining)] += mixer.code(odds, gates, 8 * remaining)
-        remaining = remaining - _BLOCK_BYTES
+        step = b"".join(stream[start : start + width].ljust(width) for stream in streams[: len(remaining)])
+        grams = grams_of(np.frombuffer(step, np.uint8).reshape(-1, width))
+        odds = predictors(grams)
+        costs[: len(remaining)] += mixer.code(odds, _gates(grams, odds), 8 * remaining)
+        remaining = remaining - _STEP_BYTES
     return costs
 
 
@@ -111,11 +99,11 @@ class _Mixer:
     """The gated weights and the adaptive map of several documents, one per lane."""
 
     def __init__(self, lanes: int) -> None:
-        self._weights = np.tile(_FIRST_WEIGHTS.T / _ODDS_SCALE, (lanes, 1, 1))
+        self._weights = np.tile(_FIRST_WEIGHTS.T / ODDS_SCALE, (lanes, 1, 1))
         self._corrections = np.zeros((len(_KNOTS), lanes), np.float32)
 
     def code(self, odds: np.ndarray, gates: np.ndarray, remaining_bits: np.ndarray) -> np.ndarray:
-        """The cost of each lane's next block, from which it then learns.
+        """The cost of each lane's next step, from which it then learns.
 
         ``odds`` has, by predictor, lane and half-byte, the log-odds of the values that its bits really have. All
         that is computed from them changes sign with them, so a bit's two probabilities always add up to one.
@@ -138,38 +126,52 @@ class _Mixer:
         surprise = 1 + against
         error = against / surprise
         pull = np.einsum("blh,bplh->lph", error, inputs) @ is_open.transpose(0, 2, 1)
-        weights += (_MIXER_RATE / _ODDS_SCALE * pull).clip(-0.1, 0.1) / _ODDS_SCALE
+        weights += (_MIXER_RATE / ODDS_SCALE * pull).clip(-0.1, 0.1) / ODDS_SCALE
         pull = np.array([np.vecdot(error, ramp).sum(axis=0) / knot**2 for ramp, knot in zip(ramps, _KNOTS)])
         corrections += (_MAP_RATE * pull).clip(-0.1, 0.1)
         return np.log(surprise.prod(axis=0)).sum(axis=1)
 
 
-def _with_history(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of some rows after the first eight: the eight before it as a number, the latest highest."""
-    history = np.ndarray((len(rows), rows.shape[1] - _HISTORY), "<u8", rows, strides=(rows.shape[1], 1))
-    return history.copy(), rows[:, _HISTORY:]
-
-
-def _cells(history: np.ndarray, current: np.ndarray) -> Iterator[np.ndarray]:
-    """Per predictor, the cell of each half-byte: its context's slot and, within that, its own value."""
-    halves = _HALVES.take(current)
-    for order, bits in PREDICTORS.items():
-        # Both cells of a byte are worked out side by side in one 64-bit number.
-        cells = history >> np.uint64(64 - 8 * order)
-        cells *= GOLDEN
-        cells >>= np.uint64(64 - bits)
-        cells *= np.uint64(16 * _BOTH)
-        cells ^= halves
-        cells &= np.uint64(((16 << bits) - 1) * _BOTH)
-        yield cells.view(np.uint32)
-
-
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """For each cell, the log-odds of its half-byte's four bits in turn, packed as four signed bytes."""
-    counts = counts.reshape(-1, 16).astype(np.float32)
-    odds = np.empty((*counts.shape, 4), np.int8)
-    for bit in range(4):
-        outcomes = np.log(counts.reshape(-1, 1 << bit, 2, 8 >> bit).sum(axis=3) + _PRIOR_COUNT)
-        scaled = np.clip(np.rint((outcomes - outcomes[:, :, ::-1]) * _ODDS_SCALE), -127, 127)
-        odds[:, :, bit] = np.repeat(scaled.reshape(len(counts), -1), 8 >> bit, axis=1)
-    return odds.view(np.uint32).ravel()
+def _gates(grams: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    """Per half-byte: 2 if a word is under way, plus 1 if the longest context tells anything."""
+    in_word = (((grams & np.uint64(0xFF00)) >= ord("a") << 8) * np.uint16(0x0202)).view(np.uint8)
+    return in_word | (odds[-1] != 0)
+
+
+def _document_blocks(documents: DataFrame, learn_from: Column, block_bytes: int) -> DataFrame:
+    texts = documents.select(document_key(), F.coalesce(learn_from, F.lit(False)), whole_text().cast("binary"))
+    return stored_blocks(map_rows(texts.toDF("key", "learn", "text"), lambda rows: _blocks(rows, block_bytes), _BLOCK))
+
+
+def _blocks(rows: Rows, block_bytes: int) -> Rows:
+    """Blocks are counted and compressed in parts, so that only their distinct grams are held."""
+    parts = chunked(rows, min(block_bytes, _PART_BYTES), row_bytes)
+    while True:
+        keys, lengths, packed, listed, held = [], [], [], [], 0
+        for part in parts:
+            texts, by_role = [], {}
+            for key, learn, text in part:
+                keys.append(key)
+                lengths.append(len(text))
+                texts.append(text.lower())
+                by_role.setdefault(learn, []).append(texts[-1])
+            packed.append(pack(np.frombuffer(b"".join(texts), np.uint8)))
+            listed = [added([*listed, *(count_grams(own, learn) for learn, own in by_role.items())])]
+            held += sum(map(row_bytes, part))
+            if held >= block_bytes or len(listed[0].grams) >= _BLOCK_GRAMS:
+                break
+        if not keys:
+            return
+        yield keys, pack(np.array(lengths, np.int64)), packed, *listed[0].packed()
+
+
+def _scores(block: pa.Table, grams: np.ndarray, odds: np.ndarray) -> pa.Table:
+    predictors, lengths = predictors_of(grams, odds), unpack(block["lengths"][0].as_py(), np.int64)
+    joined = np.concatenate([unpack(part.as_py(), np.uint8) for part in block["texts"][0].values])
+    texts, costs = np.split(joined, np.cumsum(lengths)[:-1]), np.zeros(len(lengths))
+    longest_first = np.argsort(-lengths)
+    for start in range(0, len(texts), _LANES):
+        lanes = longest_first[start : start + _LANES]
+        costs[lanes] = coding_costs([texts[lane].tobytes() for lane in lanes], predictors)
+    bits_per_byte = costs / log(2) / (lengths + 1)
+    return pa.table({"key": block["keys"][0].values, "score": -costs / log(10), "bits_per_byte": bits_per_byte})

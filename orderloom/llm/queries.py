@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm.context_mixing import fit_predictors, text_probability
+from orderloom.llm.context_mixing import text_probabilities
 from orderloom.llm.corpus import document_key, in_fold, read_table
 from orderloom.llm.decontamination import contamination
 from orderloom.llm.exact_dedup import exact_duplicates
@@ -58,10 +58,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under context mixing and under a word baseline, with a seventh held out."""
     documents, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
-    mixed = text_probability(fit_predictors(documents.where(~held_out)))
-    scored = documents.select(document_key(), held_out.alias("held_out"), mixed.alias("mixed"))
+    mixed = text_probabilities(documents, ~held_out)
+    scored = documents.select(document_key(), held_out.alias("held_out")).join(mixed, "key")
     return scored.join(unigram_scores(documents, ~held_out), "key").select(
-        "key.doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "mixed.*"
+        "key.doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
 
 

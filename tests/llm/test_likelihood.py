@@ -1,65 +1,132 @@
 """Context mixing as a proper, learning model, and the word baseline against counting."""
 
 from collections import Counter
+from itertools import product
 from math import isfinite, log10
+from random import Random
+from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm import context_mixing
-from orderloom.llm.context_mixing import coding_costs, fit_predictors, text_probability
+from orderloom.llm.context_mixing import coding_costs, predictors_of, text_probabilities
+from orderloom.llm.contexts import (
+    HISTORY,
+    LISTED,
+    ORDERS,
+    Places,
+    count_grams,
+    grams_of,
+    map_with_odds,
+    marked,
+    stored_blocks,
+)
+from orderloom.llm.corpus import document_key
 from orderloom.llm.unigrams import unigram_scores
 from tests.llm.support import ODD_ROWS, frame, prose, words_of
 from tests.support import assert_same_rows, rows_of
 
+TRAINING = [prose(seed, 2000, vocabulary=200) for seed in range(10)]
+
+
+def corpus(spark, training: list[str], rows) -> tuple:
+    """Texts to learn from beside rows to score, and the condition that tells them apart."""
+    return frame(spark, [*((-1, text, "learn") for text in training), *rows]), F.col("lang") == "learn"
+
+
+def scored(spark, rows, training=TRAINING, **options):
+    documents, learn = corpus(spark, training, rows)
+    wanted = documents.where("lang IS NULL").select(document_key(), "doc_id", "text")
+    return wanted.join(text_probabilities(documents, learn, **options), "key")
+
+
+def odds_table(spark, training: list[str], texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The grams of any bytes with their odds, after learning from a block for each training text."""
+    lists = [(False, *count_grams([text.encode()]).packed()) for text in training]
+    blocks = spark.createDataFrame([*lists, (True, *count_grams(texts, False).packed())], f"wanted boolean, {LISTED}")
+
+    def keep(block, grams, odds):
+        return pa.table({"wanted": block["wanted"], "grams": [grams.tobytes()], "odds": [odds.tobytes()]})
+
+    found = map_with_odds(stored_blocks(blocks), keep, "wanted boolean, grams binary, odds binary")
+    ((_, grams, odds),) = found.where("wanted").collect()
+    return np.frombuffer(grams, np.uint64), np.frombuffer(odds, np.uint64).reshape(-1, len(ORDERS))
+
 
 @pytest.fixture(scope="module")
-def predictors(spark):
-    return fit_predictors(frame(spark, [(seed, prose(seed, 2000, vocabulary=200)) for seed in range(10)]))
+def model_for(spark):
+    """What ``coding_costs`` needs to know for some texts."""
+    return lambda texts: (predictors_of(*odds_table(spark, TRAINING, texts)),)
+
+
+def test_contexts_never_seen_get_even_odds_however_many_others_were(spark):
+    # The gibberish is made up for the test. Only its first byte follows a context that the training texts have.
+    training = ["".join(Random(seed).choices(ascii_lowercase, k=50_000)) for seed in range(8)]
+    digits = "".join(Random(0).choices("0123456789", k=1001))
+    scores = dict(rows_of(scored(spark, [(0, digits[:1]), (1, digits)], training).select("doc_id", "score")))
+    assert scores[1] - scores[0] == pytest.approx(-8000 * log10(2))
+
+
+def test_the_odds_of_every_order_match_counting(spark, many_partitions):
+    training, text = [prose(seed, 200, vocabulary=50) for seed in range(4)], prose(9, 60, vocabulary=70).encode()
+
+    def bits(text: bytes):
+        stream = marked(text)
+        for at, order, bit in product(range(HISTORY, len(stream)), ORDERS, range(7, -1, -1)):
+            yield stream[at - order : at], bit, stream[at] >> bit
+
+    seen = Counter(outcome for own in training for outcome in bits(own.encode()))
+    ratios = [(seen[*known, value] + 0.3) / (seen[*known, value ^ 1] + 0.3) for *known, value in bits(text)]
+    grams, odds = odds_table(spark, training, [text])
+    found = odds[Places(grams).of(grams_of(np.frombuffer(marked(text), np.uint8)[None])[0])]
+    assert found.view(np.int8).ravel().tolist() == np.rint(12 * np.log(ratios)).tolist()
 
 
-def test_the_probabilities_of_all_next_bytes_add_up_to_one(predictors, monkeypatch):
+def test_the_probabilities_of_all_next_bytes_add_up_to_one(model_for, monkeypatch):
     code = context_mixing._Mixer.code
 
     def costs_without_last(texts: list[bytes], left_out: int) -> np.ndarray:
         monkeypatch.setattr(context_mixing._Mixer, "code", lambda *given: code(*given[:-1], given[-1] - 8 * left_out))
-        return coding_costs(texts, predictors.value)
+        return coding_costs(texts, *model)
 
     start = prose(20, 200, vocabulary=200).encode()[:515]
     texts = [start + bytes([byte]) for byte in range(256)]
+    model = model_for(texts)
     assert np.exp(costs_without_last(texts, 2) - costs_without_last(texts, 1)).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_unseen_text_of_the_same_kind_costs_fewer_bits_than_other_text(spark, predictors):
+def test_unseen_text_of_the_same_kind_costs_fewer_bits_than_other_text(spark):
     alike = prose(21, 500, vocabulary=200)
     texts = [alike, alike.replace("a", "A"), alike[::-1], prose(21, 500, "qrstuvwxyz")]
-    scored = frame(spark, enumerate(texts)).select("doc_id", text_probability(predictors)["bits_per_byte"])
-    bits = dict(rows_of(scored))
+    bits = dict(rows_of(scored(spark, enumerate(texts)).select("doc_id", "bits_per_byte")))
     assert bits[0] == bits[1] < 2 and min(bits[2], bits[3]) > 4
 
 
-def test_mixer_and_map_each_adapt_within_a_document(predictors, monkeypatch):
+def test_mixer_and_map_each_adapt_within_a_document(model_for, monkeypatch):
     text, costs = prose(22, 3000).encode(), []
+    model = model_for([text])
     for rate in ("_MIXER_RATE", "_MAP_RATE"):
-        costs.append(coding_costs([text], predictors.value)[0])
+        costs.append(coding_costs([text], *model)[0])
         monkeypatch.setattr(context_mixing, rate, 0)
-    assert costs[0] < costs[1] < coding_costs([text], predictors.value)[0]
+    assert costs[0] < costs[1] < coding_costs([text], *model)[0]
 
 
-def test_a_score_does_not_depend_on_the_texts_beside_it(spark, predictors):
-    found = rows_of(frame(spark, ODD_ROWS).select("text", text_probability(predictors)["score"]))
+def test_a_score_does_not_depend_on_the_texts_beside_it(spark, model_for):
+    found = rows_of(scored(spark, ODD_ROWS, block_bytes=9000).select("text", "score"))
+    model = model_for([(text or "").encode().lower() for _, text in ODD_ROWS])
     assert len(found) == len(ODD_ROWS)
     for text, score in found:
-        alone = coding_costs([(text or "").encode().lower()], predictors.value)[0]
+        alone = coding_costs([(text or "").encode().lower()], *model)[0]
         assert isfinite(score) and score == pytest.approx(-alone / np.log(10)) and score < 0
 
 
 def test_an_untrained_model_spends_eight_bits_on_each_byte_and_the_end(spark):
-    probability = text_probability(fit_predictors(frame(spark, [])))
-    ((found,),) = frame(spark, [(1, "abc")]).select(probability).collect()
+    (found,) = scored(spark, [(1, "abc")], training=[]).select("score", "bits_per_byte").collect()
     assert tuple(found) == pytest.approx((-32 * log10(2), 8))
-    assert frame(spark, []).select(probability).collect() == []
+    assert text_probabilities(frame(spark, []), F.lit(True)).collect() == []
 
 
 @pytest.mark.parametrize("learned_ids", [range(-10_000, 9009, 2), range(0)])
