@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import empty_to_null, folded, words
-from orderloom.operators.keys import first_per_key, lookup, spread, with_keys_in, without_keys_in
+from orderloom.operators.keys import first_per_key, spread, with_keys_in, without_keys_in
 from orderloom.operators.similarity import MAX_EDITS, near_pairs
 from orderloom.plans.migration.feed import SUPPLIER_COLUMNS, as_suppliers, feed_rows
 from orderloom.plans.models.fitting import fit_probability
@@ -26,8 +26,9 @@ def supplier_matches(staging: DataFrame, suppliers: DataFrame, threshold: float
     alone, and the nearer name wins a tie. ``is_match`` also holds if the names differ only in case,
     spacing or punctuation.
 
-    A value that more than ``crowd`` stored suppliers share, such as a bookkeeper's address, singles out
-    none of them. It leads to those that also have a like name, or a telling word of the name in common.
+    A value that more than ``crowd`` stored firms share, such as a bookkeeper's address, singles out none
+    of them. It is tried in every combination with the other details, and each of those also with a like
+    name and with each word of the name. A firm counts once, however many records it has.
     """
     key = list(SUPPLIERS.key)
     spellings = as_suppliers(feed_rows(staging.select(*SUPPLIER_COLUMNS).distinct())).dropna(subset=key)
@@ -72,32 +73,54 @@ def _described(records: DataFrame) -> DataFrame:
 
 
 def _pairs(spellings: DataFrame, stored: DataFrame, crowd: int) -> DataFrame:
-    """The ``id`` of each spelling with every ``holder`` of one of its clues that is not shared by a crowd.
+    """The ``id`` of each spelling with every ``holder`` of one of its clues that no crowd of firms shares.
 
-    A crowd that is all one firm does tell the firm, so its oldest record stands for it.
+    Where a clue has many records, each firm's oldest stands for it. A record that agrees in more than that
+    one does is found by the clue that combines all it agrees in.
     """
     near = near_pairs(spellings.unionByName(stored).selectExpr("firm AS text"))
     near = near.selectExpr("stack(2, text_a, text_b, text_b, text_a) AS (firm, like_firm)")
+    common = stored.select(F.explode(_values()).alias("value")).groupBy("value").count().where(F.col("count") > crowd)
+    common = materialize(common.select("value"), "common-values")
+    spellings, stored = _with_common(spellings, common), _with_common(stored, common)
     renamed = spellings.join(near, "firm").withColumns({"firm": F.col("like_firm"), "words": F.slice("words", 1, 0)})
     sought = _clues(spellings.unionByName(renamed.drop("like_firm")))
 
     held = materialize(_clues(stored), "clues")
-    sizes = held.groupBy("clue").agg(
-        (F.count("*") > crowd).alias("crowded"), F.min("id").alias("id"), F.expr("min(firm) = max(firm) AS one_firm")
-    )
-    holders = lookup(held, sizes.where("NOT crowded").select("clue"), "clue").select("clue", "id")
-    holders = holders.unionByName(sizes.where("crowded AND one_firm").select("clue", "id"))
+    firms = held.groupBy("clue", "firm").agg(F.count("*").alias("records"), F.min("id").alias("id"))
+    sizes = firms.groupBy("clue").agg((F.count("*") > crowd).alias("crowded"), (F.sum("records") > crowd).alias("many"))
+    large = materialize(sizes.where("many"), "large-clues")
+    oldest = with_keys_in(firms, large.where("NOT crowded"), ["clue"]).select("clue", "id")
+    holders = without_keys_in(held, large, ["clue"]).select("clue", "id").unionByName(oldest)
     # Spark would judge the clues by the size of the records, and might broadcast them.
     return sought.join(holders.toDF("clue", "holder").hint("merge"), "clue").select("id", "holder").distinct()
 
 
-def _clues(records: DataFrame) -> DataFrame:
-    """Hashes of a record's firm, and of each of its values alone, with the firm, and with each word of the name."""
+def _values() -> Column:
+    """Hashes of the distinct values of a record's details."""
     values = ", ".join(f"transform({name}, value -> xxhash64('{name}', value))" for name in DETAILS)
-    refined = "transform(array_compact(concat(array('', firm), words)), part -> xxhash64(value, part))"
-    clues = f"flatten(transform(concat({values}), value -> {refined}))"
-    by_name = "IF(firm IS NULL, array(), array(xxhash64(firm)))"
-    return spread(records).selectExpr("id", "xxhash64(firm) AS firm", f"explode(array_union({clues}, {by_name})) clue")
+    return F.expr(f"array_distinct(concat({values}))")
+
+
+def _with_common(records: DataFrame, common: DataFrame) -> DataFrame:
+    """Add ``common``: those of a record's values that many stored records have, in ascending order."""
+    own = with_keys_in(records.select("id", F.explode(_values()).alias("value")), common, ["value"])
+    own = own.groupBy("id").agg(F.array_sort(F.collect_set("value")).alias("common"))
+    return records.join(own, "id", "left").withColumn("common", F.coalesce("common", F.array()))
+
+
+def _clues(records: DataFrame) -> DataFrame:
+    """Hashes of a record's firm, of each of its values, and of each combination of its common values.
+
+    A combination comes alone, with the firm, and with each word of the name. A rare value needs none of
+    that, because it leads to all its holders by itself.
+    """
+    subsets = "aggregate(common, array(0L), (made, item) -> concat(made, transform(made, one -> xxhash64(one, item))))"
+    refined = "transform(array_compact(concat(array('', firm), words)), part -> xxhash64(subset, part))"
+    combined = F.expr(f"flatten(transform(array_remove({subsets}, 0L), subset -> {refined}))")
+    by_name = F.expr("IF(firm IS NULL, array(), array(xxhash64(firm)))")
+    clues = F.array_distinct(F.concat(_values(), combined, by_name))
+    return spread(records).select("id", F.xxhash64("firm").alias("firm"), F.explode(clues).alias("clue"))
 
 
 def _compared(pairs: DataFrame, spellings: DataFrame, stored: DataFrame) -> DataFrame:

@@ -176,6 +176,29 @@ def test_details_shared_by_a_crowd_are_split_by_name(spark):
     assert_same_rows(matches.select("supplier_name", "matched_supplier_id"), list(zip(sent, [40, 50, None])))
 
 
+def test_many_records_of_few_firms_are_no_crowd(spark):
+    # The firms, contacts and details are made up for the test.
+    details = ("1 Main Road", "51112222", None, "desk@firm.example")
+    suppliers = [(number, "ACME FOODS LTD", f"Clerk {number}", *details) for number in range(20)]
+    suppliers.append((20, "ACME FOODS LIMITED", "Clerk 20", *details))
+    feed = [header(1, 1, supplier_name="ACME HOLDINGS")]
+    matches = supplier_matches(frame(spark, STAGING, feed), frame(spark, SUPPLIERS, suppliers))
+    assert rows_of(matches.select("matched_supplier_id", "shared_details")) == [(0, "address,email,domain,number")]
+
+
+def test_crowded_details_single_out_a_firm_together(spark):
+    # The firms and details are made up for the test. Any two of the feed's three details are shared by 21 firms.
+    sent, other = ("1 Main Road", "51112222", "desk@firm.example"), ("9 Side Lane", "59998888", "post@other.example")
+    details = [(*sent[:odd], other[odd], *sent[odd + 1 :]) for odd in range(3)] * 21 + [sent]
+    suppliers = [
+        (number, md5(bytes([number])).hexdigest(), "Clerk", address, mobile, None, email)
+        for number, (address, mobile, email) in enumerate(details)
+    ]
+    feed = [header(1, 1, supplier_name="RENAMED")]
+    matches = supplier_matches(frame(spark, STAGING, feed), frame(spark, SUPPLIERS, suppliers))
+    assert rows_of(matches.select("matched_supplier_id")) == [(63,)]
+
+
 def test_renamed_suppliers_are_recognised_and_strangers_are_not(small):
     chosen = "pmod(xxhash64(supplier_name), 8)"
     disguised = F.expr(f"IF({chosen} = 0, concat('~', reverse(supplier_name)), supplier_name)")
