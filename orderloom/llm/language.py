@@ -38,7 +38,8 @@ def fit_languages(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS
     Rows without a language or without a letter are passed over, and a repeated text counts once.
     The sample depends on the texts and the seed only, so reruns agree.
     """
-    excerpts = _excerpts(documents.select("lang", "text").where("lang IS NOT NULL"), sample_documents, seed)
+    labelled = documents.select("lang", "text").where(F.col("lang").isNotNull() & _has_letter())
+    excerpts = _excerpts(labelled, sample_documents, seed)
     generator = np.random.default_rng(seed)
     network = random_network(len(excerpts), generator)
     if excerpts:
@@ -90,17 +91,30 @@ def _padded(windows: list[bytes]) -> np.ndarray:
 
 
 def _excerpts(labelled: DataFrame, sample_documents: int, seed: int) -> dict[str, list[bytes]]:
-    """Each language is thinned during the scan to about twice its share, so only that much is shuffled."""
-    sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    """Each language is thinned during the scan to about twice its share, so only that much is shuffled.
+
+    The rate follows its number of distinct texts. A language that still falls short is drawn again at a higher
+    rate, until it has its share or all its texts.
+    """
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text")).limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > min(MAX_LANGUAGES, sample_documents):
         raise ValueError(f"a model learns at most {MAX_LANGUAGES} languages, and needs a document for each")
     if not sizes:
         return {}
     share = sample_documents // len(sizes)
-    rates = F.create_map(*(F.lit(value) for name, size in sizes for value in (name, 2 * share / size)))
+    excerpts, rates = {}, {name: 2 * share / max(size, 1) for name, size in sizes}
+    while rates:
+        excerpts |= _drawn(labelled, rates, share, seed)
+        rates = {name: 4 * rate for name, rate in rates.items() if rate < 1 and len(excerpts.get(name, ())) < share}
+    return dict(sorted(excerpts.items()))
+
+
+def _drawn(labelled: DataFrame, rates: dict[str, float], share: int, seed: int) -> dict[str, list[bytes]]:
+    """Excerpts of at most ``share`` distinct texts of each language that has a rate."""
+    rate = F.create_map(*(F.lit(value) for entry in rates.items() for value in entry))[F.col("lang")]
     chance, content = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(_CHANCES)), F.col("text").cast("binary")
     start = (chance % (F.greatest(F.length(content) - _EXCERPT_BYTES, F.lit(0)) + 1)).cast("int")
-    candidates = labelled.where((chance < rates[F.col("lang")] * _CHANCES) & _has_letter()).select(
+    candidates = labelled.where(chance < rate * _CHANCES).select(
         "lang", chance.alias("chance"), F.substring(content, start + 1, F.lit(_EXCERPT_BYTES)).alias("excerpt")
     )
     excerpts: dict[str, list[bytes]] = {}

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from orderloom.llm import language
 from orderloom.llm.convnet import Network, random_network
 from orderloom.llm.corpus import read_table
 from orderloom.llm.language import drop_unidentified, fit_languages, language_of
@@ -57,6 +58,27 @@ def test_training_ignores_partitioning_and_repeats(spark, model):
     assert all(map(np.array_equal, again.network, model.network))
 
 
+@pytest.fixture
+def sample_sizes(monkeypatch) -> list[int]:
+    """How many excerpts of each language the network is given."""
+    sizes = []
+    monkeypatch.setattr(language, "_training_batches", lambda excerpts, _: sizes.extend(map(len, excerpts)))
+    monkeypatch.setattr(language, "train", lambda *_: None)
+    return sizes
+
+
+def test_copies_and_letterless_rows_do_not_shrink_a_share(spark, sample_sizes):
+    rows = [(number, f"{name} {number}", name) for name in ("rare", "usual") for number in range(50)]
+    rows += [(1, "rare 0", "rare")] * 3000 + [(2, str(number), "rare") for number in range(3000)] + [(3, "7", "digits")]
+    assert fit_languages(frame(spark, rows), sample_documents=20).languages == ("rare", "usual")
+    assert sample_sizes == [10, 10]
+
+
+def test_no_language_is_lost_to_an_unlucky_draw(spark, sample_sizes):
+    fit_languages(frame(spark, [(n, f"text {n}", f"tongue {n % 40}") for n in range(2000)]), sample_documents=40)
+    assert sample_sizes == [1] * 40
+
+
 def test_doubtful_documents_are_dropped(spark, model):
     mixed = prose(1, 300, LETTERS["low"]) + " " + prose(1, 300, LETTERS["high"])
     documents = frame(spark, [(1, prose(60, 50)), (2, None), (3, "42"), (4, mixed)])
