@@ -8,14 +8,16 @@ The design is that of Mahoney, "Adaptive Weighing of Context Models for Lossless
   whether a word is under way and whether the longest context was ever seen.
 - An *adaptive map* refines the mixed log-odds, by a correction that is interpolated between a few knots.
 
-Mixer and map start afresh in every document and learn from each *step* of it after predicting that step.
-A score is thus a true probability of the text, and does not depend on what else is scored.
+Mixer and map are fitted to all training texts. Every document starts from that fit, and they go on learning from
+each *step* of 256 bytes after predicting it. A score is thus a true probability of the text, and does not depend on
+what else is scored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from math import log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +28,22 @@ from orderloom.llm.contexts import (
     HISTORY,
     LISTED,
     ODDS_SCALE,
+    ORDERS,
+    Counts,
     Places,
     added,
     count_grams,
     grams_of,
+    learned_grams,
     map_with_odds,
     marked,
     stored_blocks,
+    unpacked,
 )
 from orderloom.llm.corpus import KEY_TYPE, document_key, settled, whole_text
 from orderloom.llm.tasks import Rows, chunked, map_rows, pack, row_bytes, unpack
 from orderloom.operators.keys import first_per_key
+from orderloom.sources.scratch import materialize, scratch_scope
 
 # A block of documents ends once it has so many bytes or, if its texts are very varied, so many distinct grams.
 BLOCK_BYTES = 32 << 20
@@ -48,13 +55,24 @@ _STEP_BYTES = 256
 _LANES = 32
 _MIXER_RATE, _MAP_RATE = 0.0015, 0.002
 _KNOTS = (1, 2, 4)
-# One row per gate. Where the longest context is new, the shorter ones get its share.
-_FIRST_WEIGHTS = np.array([[0.25, 0.35, 0.45, 0.0], [0.1, 0.25, 0.5, 0.2]] * 2, np.float32)
-_GATES = np.arange(len(_FIRST_WEIGHTS), dtype=np.uint8)[:, None]
+_GATES = np.arange(4, dtype=np.uint8)[:, None]
+
+# Equal weights and no correction. The fit sets out from here, and stays here in whatever the texts do not decide.
+_NEUTRAL = np.array([1 / len(ORDERS)] * (len(_GATES) * len(ORDERS)) + [0] * len(_KNOTS))
+# The fit ends when a further pass promises to save less than this share of the cost.
+_TOLERANCE = 1e-4
+_CASE_GRAMS, _CASES_AT_ONCE = 1 << 17, 1 << 13
 
 Predictors = Callable[[np.ndarray], np.ndarray]
 
 
+class Start(NamedTuple):
+    """The weights by gate and predictor, and the map's correction by knot, with which every document begins."""
+
+    weights: np.ndarray
+    corrections: np.ndarray
+
+
 @settled
 def text_probabilities(documents: DataFrame, learn_from: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """For each distinct ``key``: ``score``, the log10 probability of the whole text and its end, and ``bits_per_byte``.
@@ -65,8 +83,28 @@ def text_probabilities(documents: DataFrame, learn_from: Column, block_bytes: in
     The end counts as a byte, so a null or empty text has a score too. Equal texts get equal scores.
     """
     blocks = _document_blocks(documents, learn_from, block_bytes)
-    scores = map_with_odds(blocks, _scores, f"key {KEY_TYPE}, score double, bits_per_byte double")
-    return first_per_key(scores, ["key"], ["score"])
+    start, columns = fit_start(blocks), f"key {KEY_TYPE}, score double, bits_per_byte double"
+    return first_per_key(map_with_odds(blocks, lambda *given: _scores(*given, start), columns), ["key"], ["score"])
+
+
+def fit_start(blocks: DataFrame) -> Start:
+    """The weights and map that code all counted bytes in the fewest bits, by Gauss-Newton passes.
+
+    Each byte is predicted without its own count. Otherwise no context would ever be new, and the longest
+    would seem far surer than it is on other texts.
+    """
+    with scratch_scope(blocks.sparkSession):
+        cases = materialize(map_with_odds(learned_grams(blocks), _cases, LISTED, left_out=1), "cases")
+        best = _NEUTRAL
+        cost, move, gain = _newton_move(cases, best)
+        while gain > _TOLERANCE * cost:
+            tried = _newton_move(cases, best + move)
+            if tried[0] < cost:
+                best, (cost, move, gain) = best + move, tried
+            else:
+                move, gain = move / 2, gain / 2
+    # Floating-point sums differ in their last bits with the order of their terms. Rounding hides that.
+    return _as_start(best.round(4).astype(np.float32))
 
 
 def predictors_of(grams: np.ndarray, odds: np.ndarray) -> Predictors:
@@ -80,11 +118,11 @@ def predictors_of(grams: np.ndarray, odds: np.ndarray) -> Predictors:
     return predict
 
 
-def coding_costs(texts: list[bytes], predictors: Predictors) -> np.ndarray:
+def coding_costs(texts: list[bytes], predictors: Predictors, first: Start) -> np.ndarray:
     """Negative natural logarithms of the texts' probabilities. They come longest first, and advance side by side."""
     streams = list(map(marked, texts))
     remaining = np.array([len(text) + 1 for text in texts])
-    mixer, costs, width = _Mixer(len(texts)), np.zeros(len(texts)), HISTORY + _STEP_BYTES
+    mixer, costs, width = _Mixer(len(texts), first), np.zeros(len(texts)), HISTORY + _STEP_BYTES
     for start in range(0, remaining[0], _STEP_BYTES):
         remaining = remaining[remaining > 0]
         step = b"".join(stream[start : start + width].ljust(width) for stream in streams[: len(remaining)])
@@ -98,9 +136,9 @@ def coding_costs(texts: list[bytes], predictors: Predictors) -> np.ndarray:
 class _Mixer:
     """The gated weights and the adaptive map of several documents, one per lane."""
 
-    def __init__(self, lanes: int) -> None:
-        self._weights = np.tile(_FIRST_WEIGHTS.T / ODDS_SCALE, (lanes, 1, 1))
-        self._corrections = np.zeros((len(_KNOTS), lanes), np.float32)
+    def __init__(self, lanes: int, start: Start) -> None:
+        self._weights = np.tile(start.weights.T / ODDS_SCALE, (lanes, 1, 1))
+        self._corrections = np.tile(start.corrections[:, None], lanes)
 
     def code(self, odds: np.ndarray, gates: np.ndarray, remaining_bits: np.ndarray) -> np.ndarray:
         """The cost of each lane's next step, from which it then learns.
@@ -165,13 +203,66 @@ def _blocks(rows: Rows, block_bytes: int) -> Rows:
         yield keys, pack(np.array(lengths, np.int64)), packed, *listed[0].packed()
 
 
-def _scores(block: pa.Table, grams: np.ndarray, odds: np.ndarray) -> pa.Table:
+def _as_start(values: np.ndarray) -> Start:
+    return Start(values[: -len(_KNOTS)].reshape(len(_GATES), -1), values[-len(_KNOTS) :])
+
+
+def _cases(block: pa.Table, grams: np.ndarray, odds: np.ndarray) -> pa.Table:
+    """A *case* is a bit's gate and the four log-odds of its value, as one number. Cases are listed like grams."""
+    counts, lists = unpacked(block["grams"][0].as_py(), block["counts"][0].as_py()).counts, []
+    for start in range(0, len(grams), _CASE_GRAMS):
+        own = slice(start, start + _CASE_GRAMS)
+        gates = _gates(grams[own], odds[own].T.copy().view(np.uint32)).repeat(4).astype(np.uint64)
+        inputs = odds[own].view(np.int8).reshape(-1, len(ORDERS), 8).transpose(0, 2, 1).copy().view(np.uint32)
+        lists.append(added([Counts(gates << np.uint64(32) | inputs.ravel(), counts[own].repeat(8))]).packed())
+    return pa.table(list(map(list, zip(*lists))), ["size", "grams", "counts"])
+
+
+def _newton_move(cases: DataFrame, values: np.ndarray) -> tuple[float, np.ndarray, float]:
+    """In one pass: the cost of all cases under some starting values, the move to better ones, and what it promises."""
+    (weights, corrections), places = _as_start(values), _as_start(np.arange(len(values)))
+    knots = np.array(_KNOTS, float)[:, None]
+
+    def sums(rows: Rows) -> Rows:
+        cost, pull, curvature = 0.0, np.zeros(len(values)), np.zeros((len(values), len(values)))
+        for gate, inputs, counts in (part for listed in rows for part in _by_gate(*unpacked(*listed))):
+            mixed = weights[gate] @ inputs
+            ramps = mixed.clip(-knots, knots)
+            against = np.exp(-(mixed + corrections @ ramps).clip(-20, 20))
+            slopes = np.vstack([inputs * (1 + corrections @ (ramps == mixed)), ramps])
+            errors, own = counts * against / (1 + against), np.r_[places.weights[gate], places.corrections]
+            cost += counts @ np.log1p(against)
+            pull[own] += slopes @ errors
+            curvature[np.ix_(own, own)] += slopes * (errors / (1 + against)) @ slopes.T
+        yield from enumerate([cost, *pull, *curvature.ravel()])
+
+    totals = np.zeros(1 + len(values) * (1 + len(values)))
+    parts = map_rows(cases.select("grams", "counts"), sums, "place int, value double")
+    for place, total in parts.groupBy("place").sum("value").collect():
+        totals[place] = total
+    drift = values - _NEUTRAL
+    pull, curvature = totals[1 : 1 + len(values)] - drift, totals[1 + len(values) :].reshape(len(values), -1)
+    move = np.linalg.solve(curvature + np.eye(len(values)), pull)
+    return totals[0] + drift @ drift / 2, move, pull @ move / 2
+
+
+def _by_gate(cases: np.ndarray, counts: np.ndarray) -> Rows:
+    """Runs of cases with one gate: the gate, the log-odds by predictor and case, and the counts."""
+    edges = np.searchsorted(cases, np.arange(len(_GATES) + 1, dtype=np.uint64) << np.uint64(32))
+    inputs = cases.view(np.int8).reshape(-1, 8)[:, : len(ORDERS)].T.copy()
+    for gate, (first, end) in enumerate(zip(edges, edges[1:])):
+        for start in range(first, end, _CASES_AT_ONCE):
+            own = slice(start, min(start + _CASES_AT_ONCE, end))
+            yield gate, inputs[:, own] / ODDS_SCALE, counts[own].astype(float)
+
+
+def _scores(block: pa.Table, grams: np.ndarray, odds: np.ndarray, first: Start) -> pa.Table:
     predictors, lengths = predictors_of(grams, odds), unpack(block["lengths"][0].as_py(), np.int64)
     joined = np.concatenate([unpack(part.as_py(), np.uint8) for part in block["texts"][0].values])
     texts, costs = np.split(joined, np.cumsum(lengths)[:-1]), np.zeros(len(lengths))
     longest_first = np.argsort(-lengths)
     for start in range(0, len(texts), _LANES):
         lanes = longest_first[start : start + _LANES]
-        costs[lanes] = coding_costs([texts[lane].tobytes() for lane in lanes], predictors)
+        costs[lanes] = coding_costs([texts[lane].tobytes() for lane in lanes], predictors, first)
     bits_per_byte = costs / log(2) / (lengths + 1)
     return pa.table({"key": block["keys"][0].values, "score": -costs / log(10), "bits_per_byte": bits_per_byte})

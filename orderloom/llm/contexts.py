@@ -102,12 +102,31 @@ def stored_blocks(blocks: DataFrame) -> DataFrame:
     return materialize(blocks.withColumns(numbers), "gram-blocks")
 
 
+def learned_grams(blocks: DataFrame) -> DataFrame:
+    """New blocks that list each counted gram just once among them, with its total."""
+    buckets = _bucket_count(blocks)
+
+    def deal(rows: Rows) -> Rows:
+        for listed in rows:
+            grams, counts = unpacked(*listed)
+            grams, counts = grams[counts > 0], counts[counts > 0]
+            for bucket, own in _dealt(grams, buckets) if len(grams) else ():
+                yield bucket, *Counts(grams[own], counts[own]).packed()
+
+    def add(lists: pa.Table) -> pa.Table:
+        return pa.table([[value] for value in added(_lists(lists)).packed()], ["size", "grams", "counts"])
+
+    dealt = map_rows(blocks.select("grams", "counts"), deal, f"bucket int, {LISTED}")
+    return stored_blocks(_grouped(dealt, "bucket").applyInArrow(add, LISTED))
+
+
 def map_with_odds(
-    blocks: DataFrame, use: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table], columns: str
+    blocks: DataFrame, use: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table], columns: str, left_out: int = 0
 ) -> DataFrame:
     """Apply a function to each stored block, its grams and their odds by the counts of all blocks together.
 
     The odds have a row per gram and a column per order, with the log-odds of its eight bits as signed bytes.
+    A gram's odds ignore ``left_out`` of its own occurrences.
     """
     buckets = _bucket_count(blocks)
 
@@ -122,7 +141,7 @@ def map_with_odds(
     def answer(asked: pa.Table) -> pa.Table:
         lists = _lists(asked)
         total = added(lists)
-        odds, places = _log_odds(total), Places(total.grams)
+        odds, places = _log_odds(total, left_out), Places(total.grams)
         answers = pa.array([_pack_planes(odds[places.of(own.grams)]) for own in lists])
         return asked.select(["task", "block", "bucket"]).append_column("odds", answers)
 
@@ -185,13 +204,13 @@ def _gathered(longest: np.ndarray, answers: pa.Table, buckets: int) -> np.ndarra
     return odds
 
 
-def _log_odds(total: Counts) -> np.ndarray:
+def _log_odds(total: Counts, left_out: int) -> np.ndarray:
     """For each gram, the log-odds of its last byte's eight bits in turn, packed as eight signed bytes."""
     odds, agreeing = np.empty((len(total.grams), 8), np.int8), total.counts
     for open_bits in range(1, 9):
         starts = _run_starts(total.grams >> np.uint64(open_bits))
         either = np.repeat(np.add.reduceat(total.counts, starts), np.diff(starts, append=len(odds)))
-        ratio = (agreeing + _PRIOR_COUNT) / (either - agreeing + _PRIOR_COUNT)
+        ratio = (agreeing - left_out + _PRIOR_COUNT) / (either - agreeing + _PRIOR_COUNT)
         odds[:, -open_bits] = np.clip(np.rint(np.log(ratio) * ODDS_SCALE), -127, 127)
         agreeing = either
     return odds.view(np.uint64).ravel()

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm import context_mixing
-from orderloom.llm.context_mixing import coding_costs, predictors_of, text_probabilities
+from orderloom.llm.context_mixing import coding_costs, fit_start, predictors_of, text_probabilities
 from orderloom.llm.contexts import (
     HISTORY,
     LISTED,
@@ -59,7 +59,16 @@ def odds_table(spark, training: list[str], texts: list[bytes]) -> tuple[np.ndarr
 @pytest.fixture(scope="module")
 def model_for(spark):
     """What ``coding_costs`` needs to know for some texts."""
-    return lambda texts: (predictors_of(*odds_table(spark, TRAINING, texts)),)
+    counted = count_grams([text.encode() for text in TRAINING]).packed()
+    start = fit_start(stored_blocks(spark.createDataFrame([counted], LISTED)))
+    return lambda texts: (predictors_of(*odds_table(spark, TRAINING, texts)), start)
+
+
+def test_a_text_shorter_than_a_step_gains_from_the_fitted_start(spark):
+    # The gibberish is made up for the test. Each letter holds four bits, and long contexts only mislead.
+    *training, text = ["".join(Random(seed).choices(ascii_lowercase[:16], k=20_000)) for seed in range(11)]
+    ((bits,),) = rows_of(scored(spark, [(1, text[:250])], training).select("bits_per_byte"))
+    assert bits < 4.15
 
 
 def test_contexts_never_seen_get_even_odds_however_many_others_were(spark):
