@@ -1,5 +1,7 @@
 """Context mixing as a proper, learning model, and the word baseline against counting."""
 
+import pickle
+import tracemalloc
 from collections import Counter
 from itertools import product
 from math import isfinite, log10
@@ -132,6 +134,21 @@ def test_a_score_does_not_depend_on_the_texts_beside_it(spark, model_for):
         assert isfinite(score) and score == pytest.approx(-alone / np.log(10)) and score < 0
 
 
+def test_a_full_block_is_packed_into_small_rows_in_bounded_memory():
+    # The gibberish is made up for the test. Eight letters give about as many distinct grams as prose has.
+    draw = np.random.default_rng(0)
+    texts = (draw.integers(ord("a"), ord("i"), 50_000, np.uint8).tobytes() for _ in range(700))
+    rows = (({"doc_id": number, "text_hash": 0}, True, text) for number, text in enumerate(texts))
+    tracemalloc.start()
+    try:
+        sizes = [len(pickle.dumps(row)) for row in context_mixing._blocks(rows, context_mixing.BLOCK_BYTES)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert max(sizes) < 4 << 20
+    assert peak < 224 << 20
+
+
 def test_an_untrained_model_spends_eight_bits_on_each_byte_and_the_end(spark):
     (found,) = scored(spark, [(1, "abc")], training=[]).select("score", "bits_per_byte").collect()
     assert tuple(found) == pytest.approx((-32 * log10(2), 8))
