@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
@@ -25,6 +26,7 @@ from orderloom.schema import (
     Stored,
     Table,
 )
+from orderloom.session import sized_for
 from orderloom.sources.scratch import materialize
 
 
@@ -77,7 +79,8 @@ class LoadPlan:
         named = self.staging.where(is_line(self.ref_len)).select(parent_ref(self.ref_len).alias("order_ref"))
         known = self.stored_keys(ORDERS).unionByName(self.new_rows(ORDERS).select("order_ref"))
         absent = named.distinct().join(known, "order_ref", "left_anti")
-        absent = materialize(absent.selectExpr("order_ref AS order_parent_ref", "true AS orphan"), "absent-orders")
+        with self._sized_for(ORDERS):
+            absent = materialize(absent.selectExpr("order_ref AS order_parent_ref", "true AS orphan"), "absent-orders")
         return with_reason(
             as_lines(self.feed, self.ref_len, self.corrected).join(absent, "order_parent_ref", "left"),
             rules.line_rules(self.ref_len),
@@ -123,11 +126,13 @@ class LoadPlan:
         rows = _contenders(self.supplier_rows, SUPPLIERS.columns)
         spellings = rows.groupBy(*rows.drop("src_seq").columns).agg(F.min("src_seq").alias("src_seq"))
         rows = self._without_repeats(SUPPLIERS, spellings)
-        return number_rows(rows, ["src_seq"], Counter("supplier_id", self._next_id(SUPPLIERS), is_fit()))
+        with self._sized_for(SUPPLIERS):
+            return number_rows(rows, ["src_seq"], Counter("supplier_id", self._next_id(SUPPLIERS), is_fit()))
 
     @cached_property
     def _screened_headers(self) -> DataFrame:
-        return materialize(self._without_repeats(ORDERS, _contenders(self.headers, ORDERS.columns)), "headers")
+        with self._sized_for(ORDERS):
+            return materialize(self._without_repeats(ORDERS, _contenders(self.headers, ORDERS.columns)), "headers")
 
     @cached_property
     def _screened_lines(self) -> DataFrame:
@@ -136,7 +141,12 @@ class LoadPlan:
         if PAYMENTS in self.tables:
             # The last counter decides the order in which the rows are written.
             counters.insert(0, Counter("payment_id", self._next_id(PAYMENTS), is_fit() & is_invoiced()))
-        return number_rows(rows, ["src_seq"], *counters)
+        with self._sized_for(LINES):
+            return number_rows(rows, ["src_seq"], *counters)
+
+    def _sized_for(self, table: Table) -> AbstractContextManager:
+        """Room for the shuffles in which the delivery meets a stored table."""
+        return sized_for(self.staging.sparkSession, self._extents[STAGING.name].size + self._extents[table.name].size)
 
     def _without_repeats(self, table: Table, rows: DataFrame) -> DataFrame:
         return first_of_new_keys(rows, self.stored_keys(table), [*table.key, "alone"]).drop("alone")

@@ -21,7 +21,7 @@ from orderloom.plans.migration.load import (
 from orderloom.plans.migration.plan import LoadPlan
 from orderloom.plans.migration.withdrawal import listed, withdraw
 from orderloom.schema import LINES, NEXT_STAGING, ORDERS, PAYMENTS, STAGING, STORED_TABLES, SUPPLIERS, Table
-from orderloom.session import run_together
+from orderloom.session import run_together, sized_for
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.warehouse import LOAD_COLUMN, Warehouse
 
@@ -104,7 +104,9 @@ def migrate_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
             "rows_after",
         )
 
-    return union_all(run_together(spark, [partial(attempt, delivery) for delivery in (STAGING, NEXT_STAGING)]))
+    # The loads share the session's settings, so room for both is made before either starts.
+    with sized_for(spark, sum(data.read(table).count() for table in (STAGING, NEXT_STAGING, SUPPLIERS, ORDERS, LINES))):
+        return union_all(run_together(spark, [partial(attempt, delivery) for delivery in (STAGING, NEXT_STAGING)]))
 
 
 def migrate_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from orderloom.plans.reports.invoices import invoice_report
 from orderloom.plans.reports.ranking import DEFAULT_POSITION, labelled_lines, nth_highest_order
 from orderloom.plans.reports.suppliers import supplier_report
 from orderloom.schema import INVOICE_REPORT, LINES, ORDERS, PAYMENTS, REF_LEN, SUPPLIER_REPORT, SUPPLIERS, Table
+from orderloom.session import sized_for
 from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.warehouse import LOAD_COLUMN, Warehouse, Write, replace, replace_files
 
@@ -37,7 +38,7 @@ def refresh_reports(
 ) -> None:
     """Publish the detail view, join it once, and replace all three reports together."""
     stored = warehouse.recover().stored()
-    with scratch_scope(warehouse.spark):
+    with scratch_scope(warehouse.spark), sized_for(warehouse.spark, stored.lines.count() + stored.payments.count()):
         details = materialize(publish_details(stored, ref_len, corrected), "details")
         warehouse.commit(
             replace(INVOICE_REPORT, invoice_report(details)),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import schema
 from orderloom.schema import Stored, Table
-from orderloom.session import ready_for_skew
+from orderloom.session import ready_for_tables
 from orderloom.sources.folders import Folder
 
 
@@ -14,7 +14,7 @@ class Dataset:
     """Parquet tables named ``<table>.parquet`` or, as in a warehouse, ``<table>``. No schema is inferred."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = ready_for_skew(spark)
+        self.spark = ready_for_tables(spark)
         self.folder = Folder(spark, folder)
 
     def read(self, table: Table) -> DataFrame:

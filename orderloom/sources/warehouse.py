@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.keys import with_keys_in, without_keys_in
 from orderloom.schema import REPORT_TABLES, STORED_TABLES, Stored, Table
-from orderloom.session import ready_for_skew, run_together
+from orderloom.session import ready_for_tables, run_together
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.folders import Folder
 from orderloom.sources.scratch import scratch_path
@@ -69,7 +69,7 @@ class Warehouse:
     """The tables below one root folder. Without a root, it is a scratch warehouse for this application."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
-        self.spark = ready_for_skew(spark)
+        self.spark = ready_for_tables(spark)
         self.folder = Folder(spark, root or scratch_path(spark, "warehouse"))
 
     @classmethod
