@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom import session
 from orderloom.operators.baskets import frequent_pairs
 from orderloom.operators.components import linked_groups
 from orderloom.operators.keys import first_of_new_keys, last_per_key
@@ -96,6 +97,15 @@ def test_running_aggregates_and_neighbours_carry_over_block_ends(spark, sequence
     assert_same_rows(actual.rows, expected)
 
 
+def test_blocks_grow_in_number_beyond_the_partitions_of_the_session(spark, sequences, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 20)
+    blocks = Sequences.of(table(spark, sequences, "key string, at bigint, value bigint"), ["key"], ["at"])
+    found = rows_of(blocks.with_running(count=running_count()).rows.withColumn("task", F.spark_partition_id()))
+    assert max(Tally(row[-1] for row in found).values()) <= 40
+    expected = [(*row, index) for members in by_group(sequences) for index, row in enumerate(members, start=1)]
+    assert_same_rows([row[:-1] for row in found], expected)
+
+
 def test_exact_quantiles(spark, sequences):
     filled = [row for row in sequences if None not in row]
     quantiles = {"median": Fraction(1, 2), "p90": Fraction(9, 10), "top": Fraction(1)}
