@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.refs import is_invoiced, is_line, parent_ref
 from orderloom.operators.keys import Increment, first_of_new_keys, lookup, union_all
-from orderloom.operators.ordering import Counter, number_rows
+from orderloom.operators.ordering import Counter, even_cuts, number_rows
 from orderloom.plans.migration import rules
 from orderloom.plans.migration.feed import as_headers, as_lines, as_suppliers, feed_rows
 from orderloom.plans.migration.rules import is_fit, with_reason
@@ -141,8 +141,9 @@ class LoadPlan:
         if PAYMENTS in self.tables:
             # The last counter decides the order in which the rows are written.
             counters.insert(0, Counter("payment_id", self._next_id(PAYMENTS), is_fit() & is_invoiced()))
+        cuts = even_cuts(self.staging, "src_seq", self._extents[STAGING.name].size)
         with self._sized_for(LINES):
-            return number_rows(rows, ["src_seq"], *counters)
+            return number_rows(rows, ["src_seq"], *counters, cuts=cuts)
 
     def _sized_for(self, table: Table) -> AbstractContextManager:
         """Room for the shuffles in which the delivery meets a stored table."""

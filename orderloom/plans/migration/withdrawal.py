@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.keys import lookup, union_all, without_keys_in
+from orderloom.operators.keys import union_all, without_keys_in
 from orderloom.schema import FOREIGN_KEYS, STORED_TABLES, Table
 from orderloom.sources.scratch import materialize
-from orderloom.sources.warehouse import Warehouse
+from orderloom.sources.warehouse import LOAD_COLUMN, Warehouse, replace_load
 
 
 def withdraw(warehouse: Warehouse, load_id: str) -> DataFrame:
@@ -16,24 +16,46 @@ def withdraw(warehouse: Warehouse, load_id: str) -> DataFrame:
 
     Returns the ``table_name``, ``row_key`` and ``outcome``, ``removed`` or ``kept``, of each of them. Rows
     that a later delivery merely repeated go too; loading that delivery again brings them back.
+
+    The load's files are set aside whole, and only its kept rows are written again. Where a merge has
+    rewritten those files since, the rows are searched for by id.
     """
     warehouse.recover()
     children = {parent: (child, column) for child, column, parent in FOREIGN_KEYS}
-    removed, outcomes = {}, []
+    remaining, writes, outcomes = {}, [], []
     for table in reversed(STORED_TABLES):
-        added = warehouse.written_by(table, load_id).select(table.id_column)
+        added, key = warehouse.written_by(table, load_id), table.id_column
         if table in children:
             child, column = children[table]
-            remaining = without_keys_in(warehouse.read(child), removed[child], [child.id_column])
-            needed = remaining.select(F.col(column).alias(table.id_column), F.lit("kept").alias("outcome")).distinct()
-            judged = materialize(lookup(added, needed, table.id_column, "left").fillna("removed", "outcome"), "judged")
+            needed = _references_near(added, key, remaining[child].select(F.col(column).alias(key)))
         else:
-            judged = materialize(added.withColumn("outcome", F.lit("removed")), "judged")
-        removed[table] = judged.where("outcome = 'removed'").drop("outcome")
+            needed = added.select(key).limit(0)
+        judged = added.select(key).join(needed.withColumn("outcome", F.lit("kept")), key, "left")
+        judged = materialize(judged.fillna("removed", "outcome"), "judged")
         outcomes.append(listed(table, judged))
-    warehouse.commit(*(warehouse.exchange(table, ids) for table, ids in removed.items()))
+
+        if warehouse.in_place(table, load_id):
+            kept = added.join(needed, key, "left_semi")
+            others = warehouse.read_with_load(table).where(F.col(LOAD_COLUMN) != load_id).drop(LOAD_COLUMN)
+            remaining[table] = others.unionByName(kept)
+            writes.append(replace_load(table, load_id, kept))
+        else:
+            removed = judged.where("outcome = 'removed'").drop("outcome")
+            remaining[table] = without_keys_in(warehouse.read(table), removed, [key])
+            writes.append(warehouse.exchange(table, removed))
+    warehouse.commit(*writes)
     return union_all(outcomes)
 
 
+def _references_near(added: DataFrame, key: str, references: DataFrame) -> DataFrame:
+    """The distinct references from the lowest to the highest added key.
+
+    They are written first and are normally few, in which case Spark broadcasts them and no table is shuffled.
+    """
+    span = F.broadcast(added.agg(F.min(key).alias("lowest"), F.max(key).alias("highest")))
+    near = references.join(span, F.col(key).between(F.col("lowest"), F.col("highest")), "left_semi")
+    return materialize(near.distinct(), "references")
+
+
 def listed(table: Table, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"'{table.name}' AS table_name", f"string({table.id_column}) AS row_key", "outcome")

@@ -60,6 +60,11 @@ def replace(table: Table, rows: DataFrame) -> Write:
     return Write(table.name, append(table, rows).save, supersedes=(table.name,))
 
 
+def replace_load(table: Table, load_id: str, rows: DataFrame) -> Write:
+    """Replace what one load wrote to a table, and leave the other loads alone."""
+    return Write(table.name, append(table, rows).save, supersedes=(f"{table.name}/{LOAD_COLUMN}={load_id}",))
+
+
 def replace_files(name: str, save: Callable[[str], None]) -> Write:
     """Replace a folder of files in another format, such as an export."""
     return Write(name, save, supersedes=(name,), partitioned=False)
@@ -105,6 +110,10 @@ class Warehouse:
             return self.spark.read.schema(table.ddl).parquet(self.folder / place)
         raise ValueError(f"what load {load_id} wrote to {table.name} is unknown or has been expired")
 
+    def in_place(self, table: Table, load_id: str) -> bool:
+        """Whether the table still holds what a load wrote to it just as it was written."""
+        return self.folder.exists(f"{table.name}/{LOAD_COLUMN}={load_id}")
+
     def stored(self, tables: Sequence[Table] = STORED_TABLES) -> Stored:
         return Stored(*(self.read(table) if table in tables else None for table in STORED_TABLES))
 

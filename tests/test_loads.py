@@ -12,6 +12,7 @@ from orderloom.plans.migration import queries
 from orderloom.plans.migration.catch_up import recover_invoices, replay_held_lines
 from orderloom.plans.migration.load import REFUSALS, DeliveryRefused, fatal_rows, migrate, migrate_strictly
 from orderloom.plans.migration.plan import LoadPlan
+from orderloom.plans.migration.withdrawal import withdraw
 from orderloom.plans.reports.details import order_details
 from orderloom.plans.reports.invoices import invoice_report
 from orderloom.plans.reports.queries import load_and_report, refresh_invoice_report
@@ -285,3 +286,21 @@ def test_a_withdrawal_keeps_what_a_later_delivery_needs_or_repeats(spark, tmp_pa
     ]
     data_dir = write_dataset(tmp_path, order_staging=first, order_staging_next=second)
     assert_same_rows(queries.withdraw_delivery(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("merged", [(), (LINES, SUPPLIERS)])
+def test_a_withdrawal_searches_by_id_only_in_merged_tables(spark, warehouse, written_plans, merged):
+    first = [header(1, 1), line(2, 1), header(3, 2, supplier_name="GONE"), line(4, 2, supplier_name="GONE")]
+    load_id = migrate(warehouse.create_tables(STORED_TABLES), frame(spark, STAGING, first), "first")
+    instalment = frame(spark, PAYMENTS, [{"payment_id": 3, "order_line_id": 1}])
+    warehouse.commit(warehouse.upsert(PAYMENTS, instalment), *(replace(own, warehouse.read(own)) for own in merged))
+    written_plans.clear()
+
+    expected = [(PAYMENTS.name, "1", "removed"), (PAYMENTS.name, "2", "removed")]
+    for table, key in ((LINES, str), (ORDERS, ref), (SUPPLIERS, str)):
+        expected += [(table.name, key(1), "kept"), (table.name, key(2), "removed")]
+    assert_same_rows(withdraw(warehouse, load_id), expected)
+    left = [rows_of(warehouse.read(table).select(table.id_column)) for table in STORED_TABLES]
+    assert left == [[(1,)], [(ref(1),)], [(1,)], [(3,)]]
+    assert not any("hashpartitioning(payment_id" in plan for plan in written_plans)
+    assert any("LeftAnti" in plan for plan in written_plans) == bool(merged)

@@ -18,6 +18,7 @@ from orderloom.operators.keys import first_of_new_keys, last_per_key
 from orderloom.operators.ordering import (
     Counter,
     Sequences,
+    even_cuts,
     exact_quantiles,
     nth_row,
     number_rows,
@@ -74,6 +75,17 @@ def test_numbers_are_gapless_across_partitions(spark, sequences):
     assert_same_rows(numbered.select("at", "some", "every"), expected)
 
 
+def test_cuts_spare_the_sampling_and_leave_the_numbers_alone(spark, sequences, monkeypatch, written_plans):
+    monkeypatch.setattr(session, "TASK_ROWS", 40)
+    rows = table(spark, sequences, "key string, at bigint, value bigint")
+    even = even_cuts(rows, "at", len(sequences))
+    assert len(even) == 9
+    for cuts in (even, [-(2**63), -5000, 0, 2**63 - 1]):
+        numbered = number_rows(rows, ["at"], Counter("every"), cuts=cuts)
+        assert_same_rows(numbered.select("every", "at"), list(enumerate(sorted(at for _, at, _ in sequences), start=1)))
+    assert not any("rangepartitioning" in plan for plan in written_plans)
+
+
 @pytest.mark.parametrize(("position", "expected"), [(1, [(0,)]), (2, [(1,)]), (2500, [(2499,)]), (3001, [])])
 def test_nth_row(spark, position, expected):
     assert rows_of(nth_row(spark.range(3000).repartition(5), ["id"], position)) == expected
