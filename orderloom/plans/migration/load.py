@@ -101,18 +101,31 @@ def _lacks_key(table: Table) -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in table.key))
 
 
-def control_totals(warehouse: Warehouse, load_id: str | None) -> DataFrame:
-    """Per table, what a load added and what the table holds now, counted from the written files."""
-    added = F.col(LOAD_COLUMN) == load_id
+def control_totals(warehouse: Warehouse, load_id: str | None, *later_ids: str) -> DataFrame:
+    """Per table, what a load added and what the table held afterwards, counted from the written files.
 
-    def totals_of(table: Table) -> DataFrame:
+    Loads that appended to the tables after it, given in their order, get their totals from the same scan.
+    A first column, ``run_no``, then tells the loads apart. All other rows count as stored beforehand.
+    """
+    load, load_ids = F.col(LOAD_COLUMN), [load_id, *later_ids]
+
+    def totals_of_run(table: Table, run_no: int) -> Column:
         amount = next((name for name, kind in table.types.items() if kind == MONEY), None)
-        return warehouse.read_with_load(table).agg(
+        own, *later = load_ids[run_no - 1 :]
+        added, present = load == own, ~load.isin(later)
+        highest = F.max(F.when(present, F.col(table.id_column))) if later and table != ORDERS else highest_id(table)
+        return F.struct(
+            F.lit(run_no).alias("run_no"),
             F.lit(table.name).alias("table_name"),
             F.count_if(added).alias("rows_added"),
-            F.count("*").alias("rows_after"),
+            F.count_if(present).alias("rows_after"),
             (total(amount, added) if amount else F.lit(None)).cast(MONEY_TOTAL).alias("amount_added"),
-            highest_id(table).alias("highest_id"),
+            highest.alias("highest_id"),
         )
 
-    return union_all(map(totals_of, STORED_TABLES))
+    def totals_of(table: Table) -> DataFrame:
+        runs = F.array(*(totals_of_run(table, run_no) for run_no in range(1, len(load_ids) + 1)))
+        return warehouse.read_with_load(table).agg(runs.alias("runs")).select(F.inline("runs"))
+
+    totals = union_all(map(totals_of, STORED_TABLES))
+    return totals if later_ids else totals.drop("run_no")

@@ -79,11 +79,9 @@ def migrate_next_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both deliveries in turn, repeat the second, and give the control totals of each run."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.copy_of(data)
-    totals = []
-    for run_no, delivery in enumerate((STAGING, NEXT_STAGING, NEXT_STAGING), start=1):
-        load_id = migrate(warehouse, data.read(delivery), delivery.name)
-        totals.append(control_totals(warehouse, load_id).select(F.lit(run_no).alias("run_no"), "*"))
-    return union_all(totals)
+    deliveries = (STAGING, NEXT_STAGING, NEXT_STAGING)
+    load_ids = [migrate(warehouse, data.read(delivery), delivery.name) for delivery in deliveries]
+    return control_totals(warehouse, *load_ids)
 
 
 def migrate_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,9 @@ def test_control_totals_of_successive_deliveries(spark, awkward_dir):
     runs = enumerate(["order_staging", "order_staging_next", "order_staging_next"], start=1)
     totals = [(run_no, *row) for run_no, staging in runs for row in control_totals_of(expected, staging)]
     assert [row[2] for row in totals[8:]] == [0, 0, 0, 0]
-    assert_same_rows(queries.migrate_next_delivery(spark, awkward_dir), totals)
+    result = queries.migrate_next_delivery(spark, awkward_dir)
+    assert result._jdf.queryExecution().executedPlan().toString().count("FileScan") == len(STORED_TABLES)
+    assert_same_rows(result, totals)
 
 
 def test_every_row_is_accounted_for(spark, awkward_dir):
