@@ -89,9 +89,9 @@ def migrate_continuously(
     """
 
     def writes_of(batch: DataFrame, batch_id: int) -> list[Write]:
-        released = materialize(_released(warehouse.read_or_empty(HELD_ROWS), batch, ref_len), "released")
+        released = _released(warehouse.read_or_empty(HELD_ROWS), batch, ref_len)
         plan = LoadPlan(materialize(released.unionByName(batch), "batch"), warehouse.stored(), ref_len, corrected)
-        rejected = plan.rejected()
+        rejected = materialize(plan.rejected(), "rejected")
         # A released row's faults as a supplier were quarantined when it first came.
         known_faults = released.select("src_seq", F.lit(SUPPLIERS.name).alias("target_table"))
         unfit = rejected.where(~_awaits_parent()).join(known_faults, known_faults.columns, "left_anti")
@@ -108,12 +108,20 @@ def migrate_continuously(
 
 
 def _released(held: DataFrame, batch: DataFrame, ref_len: int) -> DataFrame:
-    """The held headers whose supplier the batch names, and the held lines of their orders and of the batch's."""
-    headers = with_keys_in(held.where(is_header(ref_len)), batch, SUPPLIERS.key)
-    orders = headers.unionByName(batch.where(is_header(ref_len))).selectExpr("order_ref AS order_parent_ref")
+    """The held headers whose supplier the batch names, and the held lines of their orders and of the batch's.
+
+    Spark decodes all columns of a micro-batch each time it is used, so the parents that it names are taken
+    out in one pass, and only if a row is waiting. The result is cheap to read again.
+    """
+    if held.isEmpty():
+        return held.limit(0)
+    header_ref = F.when(is_header(ref_len), F.col("order_ref")).alias("order_ref")
+    named = materialize(batch.select(*SUPPLIERS.key, header_ref).distinct(), "named-parents")
+    headers = materialize(with_keys_in(held.where(is_header(ref_len)), named, SUPPLIERS.key), "released-headers")
+    orders = union_all(rows.selectExpr("order_ref AS order_parent_ref") for rows in (headers, named)).dropna()
     lines = held.where(is_line(ref_len) & key_ranges("order_ref", orders))
     lines = with_keys_in(lines.withColumn("order_parent_ref", parent_ref(ref_len)), orders, orders.columns)
-    return STAGING.conform(headers).unionByName(STAGING.conform(lines))
+    return materialize(STAGING.conform(headers).unionByName(STAGING.conform(lines)), "released")
 
 
 def _awaits_parent() -> Column:

@@ -186,6 +186,22 @@ def test_held_rows_are_left_alone_until_their_parent_is_named(warehouse, land, m
     assert rows_of(warehouse.read(loading.HELD_ROWS).select("src_seq")) == [(1,)]
 
 
+def test_a_batch_is_read_once_and_only_once_more_if_rows_are_held(warehouse, land):
+    def times_read(*rows) -> float:
+        job = loading.migrate_continuously(land(*rows), warehouse)
+        job.awaitTermination()
+        return sum(progress.numInputRows for progress in job.recentProgress) / len(rows)
+
+    # The rows without a supplier or a ref, and the row that comes twice, are made up for the test.
+    warehouse.create_tables()
+    assert times_read(header(1, 1, supplier_name=None), line(2, 1), line(3, 2), line(4, 3)) == 1
+    assert times_read(header(5, 2), header(5, 2), line(6, 3, supplier_name=None), {"src_seq": 7}) == 2
+    assert rows_of(warehouse.read(LINES).select("order_parent_ref")) == [(ref(2),)]
+    assert_same_rows(warehouse.read(loading.HELD_ROWS).select("src_seq"), [(2,), (4,), (6,)])
+    unfit = [(1, SUPPLIERS.name), (1, ORDERS.name), (6, SUPPLIERS.name), (7, SUPPLIERS.name)]
+    assert_same_rows(warehouse.read(QUARANTINE).select("src_seq", "target_table"), unfit)
+
+
 @pytest.mark.parametrize("kind, key", [("bigint", "id"), ("string", "format_string('PO%010d', id)")])
 def test_a_small_batch_reads_only_part_of_the_state(spark, warehouse, kind, key):
     live = LiveTable(Table.of("state", ("key",), key=kind))
