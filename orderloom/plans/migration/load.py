migrate_all_or_nothing: compare a delivery's lines once

Symptom: A strict load compared its lines with all stored lines twice, and numbered them even when a supplier or header had refused the delivery.
Evidence: At sf0.01 the query read 357,069 rows and shuffled 4.5 MB; the search for fatal rows shuffled the screened and the stored lines again.
Fix: The first line of a new key wins whether fit or not, so one comparison gives the new and the fatal lines; ids are assigned only while the delivery can still be loaded.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1530 -> 1425 s, shuffle 5.62 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.51 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5876 -> 4758 s, shuffle 35.57 -> 17.83 GB, spill 0.17 -> 0.17 GB, read 23.87 -> 21.07 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 1544 -> 1544 MB; with hot keys, at 1 GB of input CPU 1597 -> 1468 s, shuffle 6.11 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 3.57 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import total
 from orderloom.operators.keys import first_of_new_keys, union_all
-from orderloom.plans.migration.plan import LoadPlan, faults_of, highest_id
+from orderloom.plans.migration.plan import LoadPlan, StrictPlan, faults_of, highest_id, lacks_key
 from orderloom.plans.migration.rules import AMBIGUOUS_SUPPLIER, is_fit
 from orderloom.schema import LINES, MONEY, MONEY_TOTAL, ORDERS, QUARANTINE, REF_LEN, STORED_TABLES, SUPPLIERS, Table
 from orderloom.sources.scratch import materialize, scratch_scope
@@ -58,9 +58,9 @@ def migrate_strictly(
     warehouse: Warehouse, staging: DataFrame, delivery: str, ref_len: int = REF_LEN, corrected: bool = False
 ) -> str:
     """Load all of a delivery, or raise :class:`DeliveryRefused` and leave the four tables as they are."""
-    plan = LoadPlan(staging, warehouse.recover().stored(), ref_len, corrected)
+    plan = StrictPlan(staging, warehouse.recover().stored(), ref_len, corrected)
     with scratch_scope(warehouse.spark):
-        fatal = materialize(fatal_rows(plan), "fatal-rows")
+        fatal = fatal_rows(plan)
         if fatal.isEmpty():
             return warehouse.commit(*additions(plan))
         warehouse.commit(set_aside(warehouse, fatal, delivery, REFUSALS))
@@ -82,13 +82,20 @@ def fatal_rows(plan: LoadPlan) -> DataFrame:
     """The rows that refuse an all-or-nothing load as they were sent, with ``target_table`` and ``reason``.
 
     Those are the rows whose key or supplier cannot be looked up, and the unfit rows that are the
-    first to bring a new key. Faults in mere repeats do no harm and are let through.
+    first to bring a new key. Faults in mere repeats do no harm and are let through. The result is
+    read from scratch tables, so it is cheap to read again.
     """
-    lookup_fails = {
-        SUPPLIERS: _lacks_key(SUPPLIERS),
-        ORDERS: F.col("reason").contains(AMBIGUOUS_SUPPLIER),
-        LINES: _lacks_key(LINES),
-    }
+    parents = materialize(_fatal_parents(plan), "fatal-parents")
+    if isinstance(plan, StrictPlan) and parents.isEmpty():
+        # The delivery may still be loaded, so the screening that numbers its lines serves as their check.
+        lines = plan.screened(LINES).where(~is_fit())
+    else:
+        lines = plan.unfit_first_lines()
+    return parents.unionByName(faults_of(lines, LINES))
+
+
+def _fatal_parents(plan: LoadPlan) -> DataFrame:
+    lookup_fails = {SUPPLIERS: lacks_key(SUPPLIERS), ORDERS: F.col("reason").contains(AMBIGUOUS_SUPPLIER)}
     fatal = []
     for table, fails in lookup_fails.items():
         screened = plan.screened(table).select("src_seq", "reason", "sent", *table.key)
@@ -97,10 +104,6 @@ def fatal_rows(plan: LoadPlan) -> DataFrame:
     return union_all(fatal)
 
 
-def _lacks_key(table: Table) -> Column:
-    return F.expr(" OR ".join(f"{name} IS NULL" for name in table.key))
-
-
 def control_totals(warehouse: Warehouse, load_id: str | None, *later_ids: str) -> DataFrame:
     """Per table, what a load added and what the table held afterwards, counted from the written files.
 

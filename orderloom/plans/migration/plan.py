@@ -112,6 +112,12 @@ class LoadPlan:
         judged = (table for table in self.tables if table != PAYMENTS)
         return union_all(faults_of(self.screened(table).where(~is_fit()), table) for table in judged)
 
+    def unfit_first_lines(self) -> DataFrame:
+        """The unfit lines that lack a key or are the first of a new one, as a scratch table. No line is numbered."""
+        firsts = self._without_repeats(LINES, _fit_or_not(_contenders(self.lines, list(LINES.key))))
+        with self._sized_for(LINES):
+            return materialize(firsts.where(~is_fit()), "unfit-lines")
+
     def stored_keys(self, table: Table) -> DataFrame:
         """The stored keys that the delivery has to be compared with."""
         keys = self.stored.rows_of(table).select(*table.key)
@@ -174,6 +180,22 @@ class LoadPlan:
         return (self._extents[table.name].highest or 0) + 1
 
 
+class StrictPlan(LoadPlan):
+    """The plan of an all-or-nothing load, in which the first line of a new key wins, fit or not.
+
+    An unfit winner refuses the delivery, and if there is none the winners are those of a :class:`LoadPlan`. One
+    screening therefore yields both the new and the fatal lines. Suppliers and headers are screened as usual,
+    since their children are judged against the first fit row.
+    """
+
+    def _without_repeats(self, table: Table, rows: DataFrame) -> DataFrame:
+        return super()._without_repeats(table, _fit_or_not(rows) if table == LINES else rows)
+
+
+def lacks_key(table: Table) -> Column:
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in table.key))
+
+
 def highest_id(table: Table) -> Column:
     """Aggregate: the highest id in use. It is null for an empty table and for orders, which go by ref."""
     return F.lit(None).cast("bigint") if table == ORDERS else F.max(table.id_column)
@@ -194,3 +216,8 @@ def _contenders(judged: DataFrame, wanted: list[str]) -> DataFrame:
     columns = [name for name in judged.columns if name in wanted]
     if_unfit = ("IF(reason = '', NULL, src_seq) AS alone", "IF(reason = '', NULL, sent) AS sent")
     return judged.selectExpr("src_seq", "reason", *columns, *if_unfit)
+
+
+def _fit_or_not(lines: DataFrame) -> DataFrame:
+    """Have unfit lines compete with the others of their key. Only a line that lacks a key stays ``alone``."""
+    return lines.withColumn("alone", F.when(lacks_key(LINES), F.col("src_seq")))

@@ -1,5 +1,6 @@
 """Jobs made of several loads, against the same chain of loads in SQL; and what refuses a strict load."""
 
+import re
 from datetime import date
 
 import pytest
@@ -185,6 +186,21 @@ def test_a_refusal_names_the_rows_at_fault(spark, strict_dir):
     assert_same_rows(warehouse.read(REFUSALS).select("src_seq", "target_table"), expected)
 
 
+@pytest.mark.parametrize("bad_headers", [[], [header(30, 3, order_date="?")]])
+def test_a_strict_load_compares_its_lines_once(spark, strict_dir, written_plans, bad_headers):
+    # Lines without a key, rows that come twice and a repeat of an unfit line, all made up for the test.
+    feed = HARMLESS + 2 * FATAL["order_lines"] + [line(26, 1, order_description=None), line(27, 9)] + bad_headers
+    warehouse = Warehouse.copy_of(Dataset(spark, strict_dir))
+    with pytest.raises(DeliveryRefused):
+        migrate_strictly(warehouse, frame(spark, STAGING, feed), "faulty")
+    expected = [(seq, LINES.name) for seq in (3, 23, 24, 25, 26)] + [(30, ORDERS.name)] * len(bad_headers)
+    assert_same_rows(warehouse.read(REFUSALS).select("src_seq", "target_table"), expected)
+
+    (comparison,) = (plan for plan in written_plans if re.search(r"hashpartitioning\(.*order_line_amount", plan))
+    numbered = "monotonically_increasing_id" in comparison
+    assert numbered == (not bad_headers)
+
+
 def test_all_or_nothing(spark, strict_dir):
     before = dict(zip((table.name for table in STORED_TABLES), (3, 1, 1, 0)))
     expected = [("order_staging", name, False, rows, rows) for name, rows in before.items()]
